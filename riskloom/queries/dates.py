@@ -1,0 +1,12 @@
+"""The dates that the ready-made queries assume for the standard tables."""
+
+from datetime import date, datetime
+
+# The Monday midnight from which `time_s` counts.
+HISTORY_START = datetime(2025, 3, 3)
+
+# The first week is the baseline against which drift is measured.
+BASELINE_END = date(2025, 3, 10)
+
+RETENTION_RUN_DATE = date(2025, 3, 24)
+RETENTION_DAYS = 14
