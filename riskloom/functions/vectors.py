@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def numbered_values(features: Sequence[str]) -> Column:
-    """Generator: one `(feature_no, value)` row per feature. Numbers group and shuffle faster than names."""
-    return F.posexplode(F.array(*features)).alias("feature_no", "value")
+def row_per_feature(rows: DataFrame, features: Sequence[str], *kept: Column | str) -> DataFrame:
+    """Return the `kept` columns with `feature_no` and `value`, for every non-null value of the features.
+
+    Numbers group and shuffle faster than names. The kept columns are computed before the rows multiply.
+    """
+    narrow = rows.select(*kept, F.array(*features).alias("_values"))
+    values = narrow.select("*", F.posexplode("_values").alias("feature_no", "value"))
+    return values.drop("_values").where("value IS NOT NULL")
 
 
 def feature_name(features: Sequence[str]) -> Column:

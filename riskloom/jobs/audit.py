@@ -20,7 +20,7 @@ def log_decisions(transactions: DataFrame, models: DataFrame, rollouts: DataFram
     decisions = decide(transactions, models, rollouts)
     logged = read_or_empty(spark, log_dir, decisions.schema)
     dated = transactions.select(date_of("received_at").alias("decision_date"))
-    undecided = decisions.join(on_dates_of(logged, dated, "decision_date"), "record_id", "anti")
+    undecided = decisions.join(logged.where(on_dates_of(dated, "decision_date")), "record_id", "anti")
     write_by_date(undecided, log_dir, "decision_date")
     return read_or_empty(spark, log_dir, decisions.schema).select(*decisions.columns)
 

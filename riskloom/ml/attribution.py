@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import draws
 from riskloom.functions.stats import sigmoid
-from riskloom.functions.vectors import feature_name, numbered_values
+from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.ml.linear import LinearModel
 from riskloom.operators.evaluation import ranking_metrics
 from riskloom.policy import ALERT_THRESHOLD, DEFAULT_SEED
@@ -80,7 +80,7 @@ def permutation_importance(labelled: DataFrame, model: LinearModel, seed: int =
 
 def partial_dependence(rows: DataFrame, model: LinearModel, steps: int = 10) -> DataFrame:
     """Return the mean probability over all rows as each feature is set to even steps across its range."""
-    values = rows.withColumn("log_odds", model.log_odds()).select("log_odds", numbered_values(model.features))
+    values = row_per_feature(rows, model.features, model.log_odds().alias("log_odds"))
     range_per_feature = values.groupBy("feature_no").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     slope = F.lit([term.slope for term in model.terms]).cast("array<double>")[F.col("feature_no")]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskloom.functions.stats import steady_std
-from riskloom.functions.vectors import numbered_values
+from riskloom.functions.vectors import row_per_feature
 from riskloom.ml.linear import PLAIN, LinearModel, Term
 from riskloom.operators.sampling import ClassCounts, is_test_row
 from riskloom.plans.skew import task_count
@@ -117,7 +117,7 @@ def with_class_weights(labelled: DataFrame) -> DataFrame:
 
 def measure_deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Return each feature's sample deviation, 0 where it is undefined."""
-    values = rows.select(numbered_values(features))
+    values = row_per_feature(rows, features)
     measured = dict(values.groupBy("feature_no").agg(steady_std("value")).collect())
     return {name: measured.get(number) or 0.0 for number, name in enumerate(features)}
 

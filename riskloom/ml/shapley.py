@@ -90,14 +90,14 @@ def shapley_values(model: PipelineModel, rows: DataFrame) -> DataFrame:
     probability = vector_to_array("probability")[1].alias(SCORE)
     explained = model.transform(rows).select("row_id", probability, explain(vector_to_array("features")).alias("values"))
     values = stage(explained, "shapley").select("row_id", SCORE, F.posexplode("values").alias("feature_no", "shapley_value"))
-    row_per_feature = (
+    ranked_features = (
         values.groupBy("feature_no")
         .agg(F.avg(F.abs("shapley_value")).alias("mean_abs_shapley"))
         .select("*", feature_name(features))
         .withColumn("feature_rank", F.row_number().over(Window.orderBy(F.desc("mean_abs_shapley"), "feature")))
     )
     base_value = F.lit(math.fsum(leaf.expected_value() for leaf in leaves)).alias("base_value")
-    return values.join(F.broadcast(row_per_feature), "feature_no").select(
+    return values.join(F.broadcast(ranked_features), "feature_no").select(
         "row_id", "feature", SCORE, base_value, "shapley_value", "mean_abs_shapley", "feature_rank"
     )
 

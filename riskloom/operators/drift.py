@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of
 from riskloom.functions.stats import add_up, flag, holds, steady_mean
-from riskloom.functions.vectors import feature_name, numbered_values
+from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.operators.evaluation import ranking_metrics
 from riskloom.plans.distributions import histogram, value_at, value_ranks
 from riskloom.schema import PAYMENT_FEATURES
@@ -40,18 +40,15 @@ def feature_drift(
 
     Both compare shares of the ten bins between the baseline's exact deciles.
     """
-
-    def values_of(rows: DataFrame) -> DataFrame:
-        return rows.select(_date_or_baseline(baseline_end), numbered_values(features)).where("value IS NOT NULL")
-
-    baseline = values_of(transactions.where(date_of("event_time") < baseline_end))
+    baseline = row_per_feature(transactions.where(date_of("event_time") < baseline_end), features)
     positions = [F.ceil(step * F.col("n_total") / DRIFT_BINS) - 1 for step in range(1, DRIFT_BINS)]
     edges_per_feature = (
         value_ranks(baseline, ["feature_no"], "value")
         .groupBy("feature_no")
         .agg(F.array(*[value_at("value", position) for position in positions]).alias("edges"))
     )
-    values = values_of(transactions).join(F.broadcast(edges_per_feature), "feature_no")
+    dated = row_per_feature(transactions, features, _date_or_baseline(baseline_end))
+    values = dated.join(F.broadcast(edges_per_feature), "feature_no")
     edges_below = add_up(flag(F.col("edges")[edge] < F.col("value")) for edge in range(DRIFT_BINS - 1))
     counted = histogram(values, ["feature_no", "event_date"], edges_below, DRIFT_BINS, {"n": F.count("*")})
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.stats import approximate_quantiles, interpolate, ratio, steady_std
-from riskloom.functions.vectors import numbered_values
+from riskloom.functions.vectors import row_per_feature
 from riskloom.plans.distributions import equal_width_bin, histogram, value_at, value_ranks
 from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows, local_table
@@ -45,7 +45,7 @@ def fraud_quartiles(history: DataFrame, rank_error: float = 0.0001) -> DataFrame
 
 def label_correlations(history: DataFrame, features: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Rank features by Pearson's correlation with the label, which is null where either side is constant."""
-    pairs = complete_rows(history.select(LABEL, numbered_values(features)), [LABEL, "value"])
+    pairs = row_per_feature(complete_rows(history, [LABEL]), features, LABEL)
     correlation = ratio(F.covar_samp("value", LABEL), steady_std("value") * steady_std(LABEL))
     within_range = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     measured = pairs.groupBy("feature_no").agg(F.count("*").alias("n_pairs"), within_range.alias("correlation"))

@@ -141,15 +141,14 @@ class FeatureSet:
         }
 
     def _with_statistics(self, rows: DataFrame, timeline: WindowSpec) -> DataFrame:
-        columns = {}
+        columns = list(rows.columns)
         for payments in self.lookbacks:
             recent = timeline.rowsBetween(-payments, -1)
-            mean, std, peak = (aggregate("amount").over(recent) for aggregate in (F.avg, F.stddev_samp, F.max))
-            columns[f"mean_amount_last_{payments}"] = mean
-            columns[f"std_amount_last_{payments}"] = std
-            columns[f"max_amount_last_{payments}"] = peak
-            columns[f"amount_zscore_{payments}"] = zscore("amount", mean, std)
-        return rows.withColumns(columns)
+            mean, std, peak = (f"{figure}_amount_last_{payments}" for figure in ("mean", "std", "max"))
+            aggregates = {mean: F.avg("amount"), std: F.stddev_samp("amount"), peak: F.max("amount")}
+            rows = rows.withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
+            columns += [mean, std, peak, zscore("amount", mean, std).alias(f"amount_zscore_{payments}")]
+        return rows.select(*columns)
 
 
 def rolling_percentiles(

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from riskloom.functions.stats import flag
+
 MIN_GROUP_ROWS_SETTING = "spark.riskloom.minRowsToSplit"
 DEFAULT_MIN_GROUP_ROWS = 65_536
 
@@ -25,9 +27,9 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The rows at which the oversized keys of a table are cut into pieces.
+    """The rows, in ascending order, at which the oversized keys of a table are cut into pieces.
 
-    There are about four cuts per shuffle partition at most, however large the table is, so they fit in a plan.
+    However large the table is, there are at most about four cuts per shuffle partition, so they fit in a plan.
     """
 
     keys: tuple[str, ...]
@@ -44,24 +46,24 @@ class Cuts:
         entries = ", ".join(f"{key}L, {cuts + 1}" for key, cuts in Counter(self.key_hashes).items())
         return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
-    def passed(self, order: Sequence[str], inclusive: bool = True) -> Column:
-        """Count, by binary search, the cuts that lie before a hot row in key and `order`; 0 on other rows."""
-        columns = [*self.keys, *order]
-        layout = ArrayType(StructType([self.layout[name] for name in columns]))
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.rows_as_json)}]"), layout, _EXACT_JSON))
-        row = F.struct(*columns)
-
-        def advance(count: Column, step: Column) -> Column:
-            cut = F.get(cuts, count + step - 1)
-            return F.when(cut <= row if inclusive else cut < row, count + step).otherwise(count)
+    def count_passed(self, rows: DataFrame, name: str, order: Sequence[str], inclusive: bool = True) -> DataFrame:
+        """Add the number of cuts that lie before each row in key and `order`.
 
-        steps = [1 << bit for bit in reversed(range(len(self.rows_as_json).bit_length()))]
-        return F.when(self.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+        This is a binary search with one projection per bit of the answer. Unlike a higher-order function, that
+        stays inside generated code.
+        """
+        columns = [*self.keys, *order]
+        layout = ArrayType(StructType([self.layout[column] for column in columns]))
+        rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*columns)})
+        for bit in reversed(range(len(self.rows_as_json).bit_length())):
+            midpoints = ",".join(self.rows_as_json[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout, _EXACT_JSON), F.col(name))
+            is_passed = midpoint <= F.col("_sought") if inclusive else midpoint < F.col("_sought")
+            rows = rows.withColumn(name, 2 * F.col(name) + flag(is_passed))
+        return rows.drop("_sought")
 
 
-def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), min_piece_rows: int = 1
-) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), min_piece_rows: int = 1) -> Cuts | None:
     """Choose where to cut the keys that exceed a fair share of a task; None if no key does.
 
     A sample only places the cuts, so it affects how even the pieces are and never a result. If `order` is
@@ -79,15 +81,17 @@ def find_cuts(
     stride = max(min(_SAMPLES_PER_PIECE, piece_rows), min_piece_rows)
     sample = rows.select(*keys, *order).sample(min(1.0, stride / piece_rows), seed=0)
     earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, *order)) - 1
+    position = F.struct(*keys, *order)
     found = (
         sample.withColumn("_is_cut", (earlier > 0) & (earlier % stride == 0))
         .where("_is_cut")
-        .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), _EXACT_JSON))
+        .select(position, F.xxhash64(*keys), F.to_json(position, _EXACT_JSON))
         .collect()
     )
     if not found:
         return None
-    key_hashes, rows_as_json = zip(*found, strict=True)
+    nulls_first = sorted(found, key=lambda cut: [(value is not None, value) for value in cut[0]])
+    _, key_hashes, rows_as_json = zip(*nulls_first, strict=True)
     return Cuts(tuple(keys), sample.schema, key_hashes, rows_as_json)
 
 
@@ -101,10 +105,10 @@ def look_up(
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key, spreading each hot key over several tasks.
 
-    Adaptive execution cannot split a skewed join against an aggregate of the same key, the usual case here.
-    Hot rows are salted by `row_key`, and only their table rows are repeated. Whether the table is small
-    enough to broadcast is left to Spark's own size check. If `rows` are costly to compute, `keyed_like`
-    is a cheaper table with the same keys in which to find the hot ones.
+    Adaptive execution cannot split a skewed join against an aggregate of the same key, the usual case here. Hot
+    rows are salted by `row_key`, and only their table rows are repeated. Whether the table is small enough to
+    broadcast is left to Spark's own size check. If `rows` are costly to compute, `keyed_like` is a cheaper table
+    with the same keys in which to find the hot ones.
     """
     cuts = find_cuts(rows if keyed_like is None else keyed_like, keys)
     if cuts is None:

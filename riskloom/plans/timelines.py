@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import moments
 from riskloom.functions.clock import as_column
-from riskloom.plans.skew import Cuts, find_cuts
+from riskloom.functions.stats import flag
+from riskloom.plans.skew import Cuts, find_cuts, task_count
 
 _SEGMENT = "_segment"
 _BLOCK = "_block"
-_ON_CUT = "_on_cut"
 _LEAD_IN = "_lead_in"
 _CARRY = "_carry"
 
@@ -41,6 +41,16 @@ class Running:
     combine: Callable[[Column, Column], Column]
     extent: Extent
 
+    def over(self, frame: Callable[[int, int], WindowSpec]) -> Column:
+        return self.aggregate(self.value).over(frame(Window.unboundedPreceding, self.extent.value))
+
+    def continued(self, name: str) -> Column:
+        """Complete the column `name`, which covers the row's own segment, with what lies outside that."""
+        carry = F.col(_CARRY)[name]
+        if self.extent is Extent.WHOLE_KEY:
+            return self.combine(F.coalesce(carry["reached"], F.col(name)), F.lit(None))
+        return self.combine(carry["earlier"], F.col(name))
+
 
 def running_sum(value: Column | str, extent: Extent = Extent.THROUGH_ROW) -> Running:
     """The sum so far; 0 over no rows."""
@@ -65,6 +75,7 @@ class Timelines:
     order: tuple[str, ...]
     depth: int = 0
     cuts: Cuts | None = None
+    is_shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int = 0) -> "Timelines":
@@ -73,24 +84,24 @@ class Timelines:
         `order` must be unique within a key. `depth` is the number of rows that `look_back` may reach back.
         """
         cuts = find_cuts(rows, keys, order, min_piece_rows=depth)
-        labelled = rows.withColumn(_SEGMENT, cuts.passed(order)) if cuts else rows
-        return cls(labelled, tuple(keys), tuple(order), depth, cuts)
+        if cuts:
+            segment = F.when(cuts.is_hot(), F.col(_SEGMENT)).otherwise(F.hash(*keys))
+            rows = cuts.count_passed(rows, _SEGMENT, order).withColumn(_SEGMENT, segment)
+        return cls(rows, tuple(keys), tuple(order), depth, cuts)
 
     @property
     def rows(self) -> DataFrame:
         return self.labelled.drop(_SEGMENT)
 
-    def look_back(
-        self, derive: Callable[[DataFrame, WindowSpec], DataFrame], reads: Sequence[str] = ()
-    ) -> "Timelines":
-        """Add columns that depend on at most `depth` preceding rows.
+    def look_back(self, derive: Callable[[DataFrame, WindowSpec], DataFrame], reads: Sequence[str] = ()) -> "Timelines":
+        """Add columns that depend on at most `depth` preceding rows. This is best made the first step.
 
         `derive` gets the rows and the ordered window to use. Of earlier rows it may read the key and order
         columns and those named in `reads`.
         """
         window = self._segments().orderBy(*self.order)
         if not self.cuts:
-            return replace(self, labelled=derive(self.labelled, window))
+            return self._followed_by(derive(self.labelled, window))
         age = F.row_number().over(self._segments().orderBy(*[F.desc(name) for name in self.order]))
         lead_in = (
             self.labelled.where(self.cuts.is_hot())
@@ -98,115 +109,116 @@ class Timelines:
             .where(F.col(_LEAD_IN) <= self.depth)
             .withColumn(_SEGMENT, F.col(_SEGMENT) + 1)
         )
-        derived = derive(self.labelled.unionByName(lead_in, allowMissingColumns=True), window)
-        return replace(self, labelled=derived.where(F.col(_LEAD_IN).isNull()).drop(_LEAD_IN))
+        derived = derive(_deal_out(self.labelled.unionByName(lead_in, allowMissingColumns=True)), window)
+        return self._followed_by(derived.where(F.col(_LEAD_IN).isNull()).drop(_LEAD_IN))
 
     def running(self, measures: Mapping[str, Running], within: Sequence[str] = ()) -> "Timelines":
         """Add running aggregates, over the key's rows or only those that share the row's `within` values."""
-        window = self._segments(*within).orderBy(*self.order)
-        rows = self._with_totals(self.labelled, measures, _SEGMENT, within)
-        values = {
-            name: self._continued(name, measure, measure.value, window.rowsBetween)
-            for name, measure in measures.items()
-        }
-        return replace(self, labelled=rows.withColumns(values).drop(_CARRY))
+        frame = self._segments(*within).orderBy(*self.order).rowsBetween
+        rows = self._shuffled().withColumns({name: each.over(frame) for name, each in measures.items()})
+        rows = self._with_totals(rows, self.labelled, measures, [*within, _SEGMENT])
+        return self._followed_by(rows.withColumns({name: each.continued(name) for name, each in measures.items()}))
 
     def running_with_ties(self, measures: Mapping[str, Running]) -> "Timelines":
         """Add running aggregates in which rows that tie on the first order column count as one step.
 
-        `Extent.BEFORE_ROW` needs that column to be an integer. A cut may fall among tied rows. Those rows
-        form a block of their own and take their value from the block totals alone.
+        `Extent.BEFORE_ROW` needs that column to be an integer. A cut may fall among tied rows. Those rows form
+        a block of their own and take their value from the totals of whole blocks alone.
         """
-        time = self.order[:1]
-        window = self._segments().orderBy(*time)
-        rows = self.labelled.withColumn(_ON_CUT, F.lit(False))
-        if self.cuts:
-            before, through = self.cuts.passed(time, inclusive=False), self.cuts.passed(time)
-            rows = rows.withColumns({_ON_CUT: before < through, _BLOCK: before + through})
-        rows = self._with_totals(rows, measures, _BLOCK)
-
-        values = {}
-        for name, measure in measures.items():
-            off_cut = F.when(~F.col(_ON_CUT), measure.value)
-            values[name] = self._continued(name, measure, off_cut, window.rangeBetween)
-            if self.cuts:
-                of_blocks = measure.combine(F.col(_CARRY)[name]["reached"], F.lit(None))
-                values[name] = F.when(F.col(_ON_CUT), of_blocks).otherwise(values[name])
-        return replace(self, labelled=rows.withColumns(values).drop(_CARRY, _ON_CUT, _BLOCK))
+        frame = self._segments().orderBy(self.order[0]).rangeBetween
+        on_cut = F.col(_BLOCK) % 2 == 1
+        local, values = {}, {}
+        for name, each in measures.items():
+            local[name] = replace(each, value=F.when(~on_cut, each.value)).over(frame)
+            of_blocks = each.combine(F.col(_CARRY)[name]["reached"], F.lit(None))
+            values[name] = F.when(on_cut, of_blocks).otherwise(each.continued(name))
+        rows = self._with_blocks(self._shuffled()).withColumns(local)
+        rows = self._with_totals(rows, self._with_blocks(self.labelled), measures, [_BLOCK])
+        return self._followed_by(rows.withColumns(values).drop(_BLOCK))
 
     def prior_moments(self, name: str, value: str) -> "Timelines":
         """Add the `moments` summary of `value` over all the key's preceding rows."""
         prior = self._segments().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        n, total, variance, low, high = (
-            aggregate(value).over(prior) for aggregate in (F.count, F.sum, F.var_pop, F.min, F.max)
-        )
+        aggregates = (F.count, F.sum, F.var_pop, F.min, F.max)
+        figures = F.struct(*[aggregate(value).over(prior).alias(aggregate.__name__) for aggregate in aggregates])
+        n, total, variance, low, high = (F.col(name)[aggregate.__name__] for aggregate in aggregates)
         mean = F.when(low == high, low).otherwise(total / n)
         local = F.when(n > 0, moments.summary(n, total, mean, variance * n, low, high))
-        rows = self.labelled.withColumn(name, local)
+        rows = self._shuffled().withColumn(name, figures).withColumn(name, local)
         if self.cuts:
-            rows = self._with_carry(rows, moments.summarise(value), _earlier_moments, _SEGMENT)
-            rows = rows.withColumn(name, moments.merge(F.col(_CARRY), F.col(name))).drop(_CARRY)
-        return replace(self, labelled=rows)
+            rows = self._with_carry(rows, self.labelled, [_SEGMENT], moments.summarise(value), _earlier_moments)
+            rows = rows.withColumn(name, moments.merge(F.col(_CARRY), F.col(name)))
+        return self._followed_by(rows)
+
+    def _followed_by(self, rows: DataFrame) -> "Timelines":
+        return replace(self, labelled=rows.drop(_CARRY), is_shuffled=True)
+
+    def _shuffled(self) -> DataFrame:
+        return _deal_out(self.labelled) if self.cuts and not self.is_shuffled else self.labelled
 
     def _segments(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([_SEGMENT] if self.cuts else []), *within)
 
-    def _continued(
-        self, name: str, measure: Running, value: Column, frame: Callable[[int, int], WindowSpec]
-    ) -> Column:
-        """Aggregate within the segment and add what lies outside it."""
-        local = measure.aggregate(value).over(frame(Window.unboundedPreceding, measure.extent.value))
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number the times of the cuts with odd numbers, and the stretches between them with even ones."""
         if not self.cuts:
-            return measure.combine(local, F.lit(None))
-        carry = F.col(_CARRY)[name]
-        if measure.extent is Extent.WHOLE_KEY:
-            return measure.combine(F.coalesce(carry["reached"], local), F.lit(None))
-        return measure.combine(carry["earlier"], local)
+            return rows.withColumn(_BLOCK, F.lit(0))
+        time = self.order[:1]
+        rows = self.cuts.count_passed(self.cuts.count_passed(rows, "_through", time), "_before", time, inclusive=False)
+        block = 2 * F.col("_before") + flag(F.col("_before") < F.col("_through"))
+        return rows.withColumn(_BLOCK, block).drop("_before", "_through")
 
     def _with_totals(
-        self, rows: DataFrame, measures: Mapping[str, Running], piece: str, within: Sequence[str] = ()
+        self, rows: DataFrame, source: DataFrame, measures: Mapping[str, Running], piece: Sequence[str]
     ) -> DataFrame:
-        """Attach each measure over the `earlier` pieces, and over the pieces its extent has `reached`."""
-        if not self.cuts:
-            return rows
-
-        def accumulate(totals: Column, pieces: WindowSpec) -> Column:
-            def up_to(name: str, end: int) -> Column:
-                frame = pieces.rowsBetween(Window.unboundedPreceding, end)
-                return measures[name].aggregate(totals[name]).over(frame)
+        """Attach each measure over the `earlier` pieces, and over the pieces that its extent has `reached`."""
 
-            def both(name: str) -> Column:
-                reached = up_to(name, measures[name].extent.value)
-                return F.struct(up_to(name, -1).alias("earlier"), reached.alias("reached")).alias(name)
+        def both(name: str, earlier: Column, reached: Column) -> Column:
+            return F.struct(earlier.alias("earlier"), reached.alias("reached")).alias(name)
 
-            return F.struct(*map(both, measures))
+        def accumulate(totals: Column, pieces: WindowSpec) -> Column:
+            fields = []
+            for name, each in measures.items():
+                reached = replace(each, value=totals[name])
+                earlier = replace(reached, extent=Extent.BEFORE_ROW)
+                fields.append(both(name, earlier.over(pieces.rowsBetween), reached.over(pieces.rowsBetween)))
+            return F.struct(*fields)
 
-        totals = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
-        return self._with_carry(rows, F.struct(*totals), accumulate, piece, within)
+        if not self.cuts:
+            return rows.withColumn(_CARRY, F.struct(*[both(name, F.lit(None), F.lit(None)) for name in measures]))
+        totals = F.struct(*[each.aggregate(each.value).alias(name) for name, each in measures.items()])
+        return self._with_carry(rows, source, piece, totals, accumulate)
 
     def _with_carry(
         self,
         rows: DataFrame,
+        source: DataFrame,
+        piece: Sequence[str],
         summary: Column,
         accumulate: Callable[[Column, WindowSpec], Column],
-        piece: str,
-        within: Sequence[str] = (),
     ) -> DataFrame:
-        """Summarise each piece of the hot keys, accumulate along the pieces, and join the result back."""
-        groups = [*self.keys, *within]
-        address = F.struct(*groups, piece).alias("_address")
-        pieces = Window.partitionBy(*groups).orderBy(piece)
+        """Summarise each piece of the hot keys of `source`, accumulate along the pieces, and join that to `rows`.
+
+        The last of the `piece` columns numbers the pieces; any others divide a key further.
+        """
+        *groups, number = columns = [*self.keys, *piece]
+        address = F.struct(*columns).alias("_address")
         carry = (
-            rows.where(self.cuts.is_hot())
-            .groupBy(*groups, piece)
+            source.where(self.cuts.is_hot())
+            .groupBy(*columns)
             .agg(summary.alias("_summary"))
-            .select(address, accumulate(F.col("_summary"), pieces).alias(_CARRY))
+            .select(address, accumulate(F.col("_summary"), Window.partitionBy(*groups).orderBy(number)).alias(_CARRY))
         )
-        # Without further grouping columns there are at most three rows per cut.
-        sized = carry if within else F.broadcast(carry)
+        # Undivided, the keys have at most three pieces per cut.
+        sized = F.broadcast(carry) if len(piece) == 1 else carry
         return rows.select("*", address).join(sized, "_address", "left").drop("_address")
 
 
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """Send consecutive segments to consecutive tasks; hashing would pile several large ones onto one."""
+    return rows.repartitionById(task_count(rows.sparkSession), _SEGMENT)
+
+
 def _earlier_moments(segment: Column, segments: WindowSpec) -> Column:
     """Pool the summaries of the preceding segments, measuring from the first mean to avoid cancellation."""
     earlier = segments.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import to_micros
+from riskloom.functions.clock import from_micros, to_micros
 from riskloom.jobs import ingest
 from riskloom.schema import PAYMENT_KEY
 from riskloom.sources.history_store import HistoryStore
@@ -55,6 +55,6 @@ def history_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = transactions.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
     borders = [first + (last + 1 - first) * load // HISTORY_LOADS for load in range(HISTORY_LOADS + 1)]
     store = HistoryStore(spark, new_folder(spark, "history"))
-    for start, end in pairwise(borders):
-        store.load(transactions.where((arrival >= start) & (arrival < end)))
+    for start, end in pairwise(from_micros(F.lit(border)) for border in borders):
+        store.load(transactions.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
     return store.daily_totals()

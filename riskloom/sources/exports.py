@@ -13,7 +13,7 @@ STAND_IN_USERS = 1000
 _PADDING = '[ "]*+'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _FIELD = f"{_PADDING}(?:{_NUMBER})?+{_PADDING}"
-_ONLY_NUMBERS = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_ONLY_NUMBERS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_FIELDS) - 1}}}\r?\z"
 _HEADER = rf'\A *+(?:Time|" *+Time *+") *+(?:,|\r?\z)'
 _BLANK = r"(?U)\A\s*+\z"
 _QUOTED = '"[^"]*+"?'

@@ -11,7 +11,6 @@ from riskloom.functions.stats import total
 from riskloom.schema import PAYMENT_KEY, TABLES
 from riskloom.session import in_parallel
 from riskloom.sources.tables import complete_rows, on_dates_of, read_or_empty, write_by_date
-from riskloom.workspace import stage
 
 _DELIVERY_SCHEMA = f"{TABLES['card_txns']}, event_date date"
 _PAYMENT_SCHEMA = f"{TABLES['card_txns']}, n_deliveries bigint, event_date date"
@@ -57,15 +56,20 @@ class HistoryStore:
 
     def _accept(self, transactions: DataFrame) -> None:
         offered = complete_rows(transactions, _REQUIRED).withColumn("event_date", date_of("event_time"))
-        known = read_or_empty(self.spark, f"{self.path}/deliveries", _DELIVERY_SCHEMA)
-        fresh = stage(offered.join(on_dates_of(known, offered, "event_date"), "record_id", "anti"), "deliveries")
-        if fresh.isEmpty():
-            return
-        # Payments go first: after a failure between the writes, the retry finds the same records to be fresh.
-        touched = on_dates_of(known, fresh, "event_date").unionByName(fresh)
-        write_by_date(_first_deliveries(touched), f"{self.path}/payments", "event_date", "overwrite")
+        is_offered = on_dates_of(offered, "event_date")
+        fresh = offered.join(self._deliveries().where(is_offered), "record_id", "anti")
         write_by_date(fresh, f"{self.path}/deliveries", "event_date")
 
+        # Comparing counts also finds the dates that an earlier, failed attempt at this load left behind.
+        delivered = self._deliveries().where(is_offered)
+        merged = self.payments().where(is_offered).groupBy("event_date").agg(F.sum("n_deliveries").alias("count"))
+        outdated = delivered.groupBy("event_date").count().join(merged, ["event_date", "count"], "anti")
+        rebuilt = _first_deliveries(delivered.where(on_dates_of(outdated, "event_date")))
+        write_by_date(rebuilt, f"{self.path}/payments", "event_date", "overwrite")
+
+    def _deliveries(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/deliveries", _DELIVERY_SCHEMA)
+
     def _quarantine(self, transactions: DataFrame) -> None:
         unusable = transactions.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED))
         fresh = unusable.join(self.rejected(), "record_id", "anti")

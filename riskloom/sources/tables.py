@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,7 +77,6 @@ def write_by_date(rows: DataFrame, path: str, date_column: str, mode: str = "app
     writer.mode(mode).parquet(path)
 
 
-def on_dates_of(table: DataFrame, rows: DataFrame, date_column: str) -> DataFrame:
-    """Restrict a table that is laid out by date to the dates in `rows`, so that no other folder is read."""
-    dates = [row[0] for row in rows.select(date_column).distinct().collect()]
-    return table.where(F.col(date_column).isin(dates))
+def on_dates_of(rows: DataFrame, date_column: str) -> Column:
+    """A filter for the dates that occur in `rows`. On a table laid out by date, no other folder is then read."""
+    return F.col(date_column).isin([row[0] for row in rows.select(date_column).distinct().collect()])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import moments
 from riskloom.functions.stats import steady_std
-from riskloom.functions.vectors import feature_name, numbered_values
+from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.plans.skew import task_count
 from riskloom.schema import PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows
@@ -61,9 +61,9 @@ class HourlyBaselines:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Combine a batch with the summaries as they were before it, so that a retry changes nothing."""
-        values = batch.select(F.hour("event_time").alias("hour_of_day"), numbered_values(self.features))
+        timed = complete_rows(batch, ["event_time"])
         fresh = (
-            complete_rows(values, ["hour_of_day", "value"])
+            row_per_feature(timed, self.features, F.hour("event_time").alias("hour_of_day"))
             .groupBy("feature_no", "hour_of_day")
             .agg(moments.summarise("value").alias("summary"))
             .select(feature_name(self.features), "hour_of_day", "summary")
