@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import queries
 from riskloom.jobs import audit, compliance, dashboard, detector, exploration, features, ingest, training
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, SavedClassifier
 from riskloom.ml.registry import ModelRegistry
 from riskloom.operators import privacy
 from riskloom.policy import ALERT_THRESHOLD
@@ -18,7 +20,9 @@ from riskloom.sources.history_store import HistoryStore
 from riskloom.sources.tables import publish, read_table
 from riskloom.sources.topic import CAPTURE_SCHEMA
 from riskloom.streaming.alerts import CONSOLE_TRIGGER
-from riskloom.streaming.feeds import DEFAULT_TRIGGER, Feed, Replay, folder_feed, kafka_feed
+from riskloom.streaming.feeds import DEFAULT_TRIGGER, Feed, folder_feed, kafka_feed
+from riskloom.streaming.replay import MESSAGE_ORDER, Replay
+from riskloom.streaming.sinks import run_to_end
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -40,7 +44,8 @@ _PATH_HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.run(build_session(f"riskloom {arguments.command}", arguments.master), arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"riskloom {arguments.command}", arguments.master)
+    arguments.run(spark, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -67,9 +72,15 @@ def build_parser() -> argparse.ArgumentParser:
     detect.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
     detect.add_argument("--console-trigger", default=CONSOLE_TRIGGER, help="how often alerts are printed")
     _add_stream_arguments(detect)
+    warn = add("warn", _warn, "model", "progress", "output")
+    warn.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
+    _add_stream_arguments(warn)
     serve = add("train-and-serve", _train_and_serve, "history", "output")
     serve.add_argument("--history-start", type=datetime.fromisoformat, required=True, help="moment of time_s = 0")
+    serve.add_argument("--classifier", choices=list(CLASSIFIERS), default=LOGISTIC)
     _add_stream_arguments(serve)
+    for command in (detect, serve):
+        command.add_argument("--outputs", nargs="+", choices=detector.OUTPUTS, default=detector.OUTPUTS)
     add("capture", _capture, "data", "output")
     add("backfill", _backfill, "data", "model", "output")
 
@@ -82,6 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
     retain = add("retain", _retain, "data", "output")
     retain.add_argument("--run-date", type=date.fromisoformat, required=True)
     retain.add_argument("--days", type=int, required=True, help="retention period")
+
+    add("query", _query, "data", "output").add_argument("name", choices=sorted(queries.catalogue()))
     return parser
 
 
@@ -93,7 +106,6 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--topic", default="transactions")
     command.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format of message files")
     command.add_argument("--trigger", default=DEFAULT_TRIGGER, help="how often a batch is scored and written")
-    command.add_argument("--outputs", nargs="+", choices=detector.OUTPUTS, default=detector.OUTPUTS)
 
 
 def _message_feed(spark: SparkSession, arguments: Arguments) -> Feed:
@@ -102,7 +114,7 @@ def _message_feed(spark: SparkSession, arguments: Arguments) -> Feed:
     if arguments.watch:
         return folder_feed(spark, arguments.watch, CAPTURE_SCHEMA, arguments.format, arguments.trigger)
     messages = spark.read.load(arguments.replay, arguments.format, CAPTURE_SCHEMA)
-    return Replay(messages, order=["received_at", "message_id"]).release()
+    return Replay(messages, MESSAGE_ORDER).release()
 
 
 def _read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +146,7 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Score a feature table with a model that the train job saved."""
-    classifier = training.SavedClassifier.load(spark, arguments.model)
+    classifier = SavedClassifier.load(spark, arguments.model)
     publish(classifier.score(spark.read.parquet(arguments.features)), arguments.output, "scores")
 
 
@@ -159,10 +171,18 @@ def _detect(spark: SparkSession, arguments: Arguments) -> None:
     live.run(_message_feed(spark, arguments))
 
 
+def _warn(spark: SparkSession, arguments: Arguments) -> None:
+    """Raise early warnings with a plain model, in the batch that brings each message."""
+    locations = (arguments.model, arguments.progress, arguments.output)
+    run_to_end(detector.alert_on_arrival(_message_feed(spark, arguments), *locations, arguments.threshold))
+
+
 def _train_and_serve(spark: SparkSession, arguments: Arguments) -> None:
     """Train a model with the detector's features, then run the detector with it."""
     history, messages = _read_history(spark, arguments.history), _message_feed(spark, arguments)
-    detector.train_and_serve(history, arguments.history_start, messages, arguments.output, arguments.outputs)
+    detector.train_and_serve(
+        history, arguments.history_start, messages, arguments.output, arguments.outputs, arguments.classifier
+    )
 
 
 def _capture(spark: SparkSession, arguments: Arguments) -> None:
@@ -214,3 +234,9 @@ def _retain(spark: SparkSession, arguments: Arguments) -> None:
     """Store a copy of the transactions without the expired dates."""
     copy = compliance.RetainedCopy(read_table(spark, arguments.data, "card_txns"), arguments.output)
     print(f"Removed {len(copy.purge(arguments.run_date, arguments.days))} dates from {copy.path}.")
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a ready-made query on the standard tables, and write its result as a table of the same name."""
+    result = queries.catalogue()[arguments.name](spark, arguments.data)
+    publish(result, arguments.output, arguments.name).show()

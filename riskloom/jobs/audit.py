@@ -61,9 +61,9 @@ def _daily_schedule(rollouts: DataFrame, dated: DataFrame) -> DataFrame:
 
 def _slopes(models: DataFrame) -> DataFrame:
     """Spread each plain model's terms over one column per feature, null for a feature that it doesn't use."""
-    slopes = F.map_from_entries(F.transform("terms", lambda term: F.struct(term["feature"], term["weight"] / term["std"])))
+    slopes = F.transform("terms", lambda term: F.struct(term["feature"], term["weight"] / term["std"]))
     return (
         models.where(F.col("feature_set") == PLAIN)
-        .withColumn("slopes", slopes)
+        .withColumn("slopes", F.map_from_entries(slopes))
         .selectExpr("model_version", "intercept", *[f"slopes['{name}'] AS slope_{name}" for name in PAYMENT_FEATURES])
     )

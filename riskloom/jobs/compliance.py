@@ -69,7 +69,8 @@ class ErasableCopy:
         return self.name, rows_before, before.rows_to_erase, before.users_to_erase, after.other_rows, after.other_users
 
     def _census(self, users: DataFrame) -> _Census:
-        per_user = self.read().groupBy("user_id").count().join(users.withColumn("asked", F.lit(True)), "user_id", "left")
+        asked = users.withColumn("asked", F.lit(True))
+        per_user = self.read().groupBy("user_id").count().join(asked, "user_id", "left")
         figures = []
         for group in (F.isnotnull("asked"), F.isnull("asked")):
             figures += [F.zeroifnull(F.sum(F.when(group, F.col("count")))), F.count(F.when(group, F.col("user_id")))]

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import SECOND, from_instant
-from riskloom.ml.classifiers import WEIGHT, fit_logistic, stage_for_training, with_class_weights
-from riskloom.ml.linear import VELOCITY, LinearModel, load_model
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier
+from riskloom.ml.linear import PLAIN, VELOCITY, LinearModel, load_model
 from riskloom.operators.monitoring import minute_statistics
+from riskloom.operators.sampling import with_class_weights
 from riskloom.operators.velocity import LIVE_FEATURES, with_live_features
 from riskloom.policy import ALERT_THRESHOLD
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
 from riskloom.session import in_parallel
 from riskloom.sources.tables import complete_rows, publish, read_or_empty
-from riskloom.sources.topic import MESSAGE_FIELDS, parse_messages
+from riskloom.sources.topic import CAPTURE_SCHEMA, MESSAGE_FIELDS, parse_messages
 from riskloom.streaming.alerts import CONSOLE_TRIGGER, AlertOutputs
 from riskloom.streaming.features import for_each_featured_batch
 from riskloom.streaming.feeds import Feed, is_timely
@@ -28,6 +29,8 @@ from riskloom.workspace import cached
 
 OUTPUTS = ("alerts", "console", "statistics", "scores", "set_aside")
 
+Model = LinearModel | SavedClassifier
+
 _SCORE_SCHEMA = (
     "message_id bigint, transaction_id string, user_id bigint, event_time timestamp_ntz, amount double, "
     f"amount_zscore double, high_velocity_flag int, model_version bigint, {SCORE} double, is_fraud int, "
@@ -41,8 +44,9 @@ _STATISTICS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Detector:
-    """Scores each valid, timely message once, with the newest velocity model at `model_path`.
+    """Scores each valid, timely message once, as soon as its hourly features are final.
 
+    `model_path` holds a `SavedClassifier`, or logistic models of which the newest velocity one is used.
     `outputs` chooses what is made of the scores, all in `output_dir`:
 
     - `alerts`: CSV files and a text log of the scores above `threshold`; `console` also prints those.
@@ -64,6 +68,8 @@ class Detector:
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.outputs) - set(OUTPUTS)):
             raise ValueError(f"Unknown outputs {unknown}; choose from {OUTPUTS}.")
+        if "console" in self.outputs and "alerts" not in self.outputs:
+            raise ValueError("The console shows the written alerts, so it needs the alerts output too.")
 
     def run(self, messages: Feed) -> None:
         """Run until the feed ends or the process is interrupted, then stop all queries."""
@@ -72,12 +78,10 @@ class Detector:
             run_to_end(self._start_console(None))
 
     def start(self, messages: Feed) -> list[StreamingQuery]:
-        """Load the model, refusing one that needs features the stream lacks, and start the queries."""
-        model = load_model(self.spark, self.model_path, VELOCITY)
-        model.require_features(LIVE_FEATURES)
-
+        """Load the model and start the queries."""
+        model = load_for_serving(self.spark, self.model_path, VELOCITY)
         parsed = parse_messages(messages.rows)
-        valid = messages.with_rows(parsed.where("status = 'ok'").select("message_id", "received_at", *MESSAGE_FIELDS))
+        valid = messages.with_rows(_valid(parsed))
         scoring_dir = f"{self.progress_dir}/scoring"
         queries = [for_each_featured_batch(valid, "message_id", scoring_dir, partial(self._score, model))]
         if "set_aside" in self.outputs:
@@ -95,13 +99,15 @@ class Detector:
     def scores(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.output_dir}/scores", _SCORE_SCHEMA).drop("batch_id")
 
+    def set_aside(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.output_dir}/set_aside", f"{CAPTURE_SCHEMA}, reason string")
+
     @property
     def alert_outputs(self) -> AlertOutputs:
-        return AlertOutputs(self.output_dir, "message_id bigint")
+        return message_alerts(self.output_dir)
 
-    def _score(self, model: LinearModel, featured: DataFrame, batch_id: int) -> None:
-        scored = model.score(featured, self.threshold).withColumn("scored_at", from_instant(F.current_timestamp()))
-        with cached(scored.to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
+    def _score(self, model: Model, featured: DataFrame, batch_id: int) -> None:
+        with cached(_decide(model, featured, self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
             # A batch holds whole five-minute panes, so the figures of its minutes are final.
             minutes = minute_statistics(rows, self.threshold).hint("rebalance")
             writes = {
@@ -114,14 +120,45 @@ class Detector:
     def _start_set_aside(self, messages: Feed, parsed: DataFrame) -> StreamingQuery:
         reason = F.when(F.col("status") != "ok", F.col("status")).when(~is_timely(), "untimely")
         rejected = parsed.select(*messages.rows.columns, reason.alias("reason")).where("reason IS NOT NULL")
-        return append_to_table(messages, rejected, f"{self.progress_dir}/set_aside", f"{self.output_dir}/set_aside").query
+        table = append_to_table(messages, rejected, f"{self.progress_dir}/set_aside", f"{self.output_dir}/set_aside")
+        return table.query
 
     def _start_console(self, trigger: str | None) -> StreamingQuery:
         return self.alert_outputs.show_on_console(self.spark, f"{self.progress_dir}/console", trigger)
 
 
-def train_live_model(history: DataFrame, history_start: datetime, model_dir: str) -> str:
-    """Train on labelled history with the detector's own features; return the path of the saved model.
+def load_for_serving(spark: SparkSession, path: str, feature_set: str) -> Model:
+    """Load the model at `path`, refusing one that needs more than the features of `feature_set`."""
+    if SavedClassifier.is_at(spark, path):
+        model = SavedClassifier.load(spark, path)
+    else:
+        model = load_model(spark, path, feature_set)
+    available = LIVE_FEATURES if feature_set == VELOCITY else PAYMENT_FEATURES
+    if missing := sorted(set(model.features) - set(available)):
+        raise ValueError(f"The model at {path} needs features that the stream lacks: {', '.join(missing)}.")
+    return model
+
+
+def message_alerts(output_dir: str) -> AlertOutputs:
+    return AlertOutputs(output_dir, "message_id bigint")
+
+
+def alert_on_arrival(
+    messages: Feed, model_path: str, progress_dir: str, output_dir: str, threshold: float = ALERT_THRESHOLD
+) -> StreamingQuery:
+    """Deliver `message_alerts` in the batch that brings each valid message, however late it is.
+
+    The `Detector` waits an hour for the stragglers that its velocity features count. This early warning uses a
+    plain model instead, so it waits for nothing, keeps no state and shuffles only the alerts.
+    """
+    model = load_for_serving(messages.spark, model_path, PLAIN)
+    alerts = _decide(model, _valid(parse_messages(messages.rows)), threshold).where("is_fraud = 1")
+    writer = messages.writer(alerts, f"{progress_dir}/checkpoint")
+    return writer.foreachBatch(message_alerts(output_dir).deliver).start()
+
+
+def train_live_model(history: DataFrame, history_start: datetime, model_dir: str, classifier: str = LOGISTIC) -> str:
+    """Train one of the standard classifiers with the detector's own features; return the saved model's path.
 
     `history_start` is the moment from which the history's `time_s` counts.
     """
@@ -129,25 +166,41 @@ def train_live_model(history: DataFrame, history_start: datetime, model_dir: str
     event_time = F.timestamp_add("MICROSECOND", F.rint(F.col("time_s") * SECOND).cast("long"), start)
     labelled = complete_rows(history, [LABEL, "user_id", "time_s", *PAYMENT_FEATURES])
     featured = with_live_features(with_class_weights(labelled).withColumn("event_time", event_time), "row_id")
-    rows = stage_for_training(featured.select("row_id", LABEL, WEIGHT, *LIVE_FEATURES), labelled.count())
-    path = f"{model_dir}/model"
-    fit_logistic(rows, LIVE_FEATURES, feature_set=VELOCITY).save(history.sparkSession, path, "overwrite")
+    examples, path = Examples.of(featured, LIVE_FEATURES), f"{model_dir}/{classifier}"
+    if classifier == LOGISTIC:
+        examples.fit_logistic(feature_set=VELOCITY).save(history.sparkSession, path, "overwrite")
+    else:
+        SavedClassifier(examples.fit(CLASSIFIERS[classifier]()), classifier).save(history.sparkSession, path)
     return path
 
 
 def train_and_serve(
-    history: DataFrame, history_start: datetime, messages: Feed, work_dir: str, outputs: Collection[str] = OUTPUTS
+    history: DataFrame,
+    history_start: datetime,
+    messages: Feed,
+    work_dir: str,
+    outputs: Collection[str] = OUTPUTS,
+    classifier: str = LOGISTIC,
 ) -> Detector:
     """Train and save a model, then run the detector from the saved model alone until it is stopped."""
-    model_path = train_live_model(history, history_start, work_dir)
+    model_path = train_live_model(history, history_start, f"{work_dir}/models", classifier)
     detector = Detector(history.sparkSession, model_path, f"{work_dir}/progress", f"{work_dir}/output", outputs)
     detector.run(messages)
     return detector
 
 
 def backfill_scores(transactions: DataFrame, model_path: str, output_dir: str) -> DataFrame:
-    """Score stored transactions in batch as the detector would, late arrivals included; writes `scores`."""
+    """Score stored transactions with the newest velocity model, late arrivals included; writes `scores`."""
     model = load_model(transactions.sparkSession, model_path, VELOCITY)
     featured = with_live_features(complete_rows(transactions, ["user_id", "event_time"]), "record_id")
-    columns = ["record_id", "trans_count_1h", "amount_zscore", "high_velocity_flag", "model_version", SCORE, "is_fraud"]
-    return publish(model.score(featured).select(*columns), output_dir, "scores")
+    kept = ["record_id", "trans_count_1h", "amount_zscore", "high_velocity_flag", "model_version", SCORE, "is_fraud"]
+    return publish(model.score(featured).select(*kept), output_dir, "scores")
+
+
+def _valid(parsed: DataFrame) -> DataFrame:
+    return parsed.where("status = 'ok'").select("message_id", "received_at", *MESSAGE_FIELDS)
+
+
+def _decide(model: Model, rows: DataFrame, threshold: float) -> DataFrame:
+    verdict = {"is_fraud": (F.col(SCORE) > threshold).cast("int"), "scored_at": from_instant(F.current_timestamp())}
+    return model.score(rows).withColumns(verdict)

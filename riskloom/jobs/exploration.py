@@ -8,28 +8,28 @@ from riskloom.operators import exploration
 from riskloom.sources.exports import RAW_FIELDS, REJECTIONS, parse_raw_export, read_lines
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import publish_all
-from riskloom.workspace import stage
+from riskloom.workspace import staged
+
+_SECTIONS = {
+    "class_summary": exploration.class_summary,
+    "fraud_quartiles": exploration.fraud_quartiles,
+    "histograms": exploration.class_histograms,
+    "correlations": exploration.label_correlations,
+    "boxplot": exploration.boxplot,
+}
 
 
 def explore_export(spark: SparkSession, csv_dir: str, report_dir: str) -> DataFrame:
     """Write `overview.json` and the report's five tables, and return the one of amounts per class."""
-    lines = stage(parse_raw_export(read_lines(spark, csv_dir)).select("status", *RAW_FIELDS), "export")
-    history = lines.where("status = 'ok'").drop("status")
-
-    statuses = dict(lines.groupBy("status").count().collect())
-    overview = {
-        "schema": dict(history.dtypes),
-        "n_rows": statuses.get("ok", 0),
-        "n_columns": len(history.columns),
-        "rejected_lines": {reason: statuses.get(reason, 0) for reason in REJECTIONS},
-    }
-    Folder(spark, report_dir).write_json("overview.json", overview)
-
-    sections = {
-        "class_summary": exploration.class_summary,
-        "fraud_quartiles": exploration.fraud_quartiles,
-        "histograms": exploration.class_histograms,
-        "correlations": exploration.label_correlations,
-        "boxplot": exploration.boxplot,
-    }
-    return publish_all(spark, {name: partial(build, history) for name, build in sections.items()}, report_dir)["class_summary"]
+    with staged(parse_raw_export(read_lines(spark, csv_dir)).select("status", *RAW_FIELDS), "export") as lines:
+        history = lines.where("status = 'ok'").drop("status")
+        statuses = dict(lines.groupBy("status").count().collect())
+        overview = {
+            "schema": dict(history.dtypes),
+            "n_rows": statuses.get("ok", 0),
+            "n_columns": len(history.columns),
+            "rejected_lines": {reason: statuses.get(reason, 0) for reason in REJECTIONS},
+        }
+        Folder(spark, report_dir).write_json("overview.json", overview)
+        tables = {name: partial(build, history) for name, build in _SECTIONS.items()}
+        return publish_all(spark, tables, report_dir)["class_summary"]

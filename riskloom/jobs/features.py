@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.ml.classifiers import WEIGHT, measure_deviations, scaled_vector
 from riskloom.operators.exploration import means_by_class
 from riskloom.operators.features import training_features
 from riskloom.operators.sampling import TEST_SHARE, ClassCounts, stratified_split
+from riskloom.operators.scaling import measure_deviations, scaled_vector
 from riskloom.policy import DEFAULT_SEED
-from riskloom.schema import LABEL, PAYMENT_FEATURES
+from riskloom.schema import LABEL, PAYMENT_FEATURES, WEIGHT
 from riskloom.session import in_parallel
 from riskloom.sources.exports import read_history_csv
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows, publish, publish_all
-from riskloom.workspace import stage
+from riskloom.workspace import staged
 
 # The engineered features whose means per class are reported.
 REPORTED_FEATURES = (
@@ -31,7 +31,8 @@ REPORTED_FEATURES = (
 
 def build_features_from_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Run `build_feature_table` on header CSV files, which are parsed only once however often it reads them."""
-    return build_feature_table(stage(read_history_csv(spark, csv_dir), "history"), output_dir)
+    with staged(read_history_csv(spark, csv_dir), "history") as history:
+        return build_feature_table(history, output_dir)
 
 
 def build_feature_table(history: DataFrame, output_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def build_training_matrix(history: DataFrame, output_dir: str) -> DataFrame:
     )
     report = {"class_weights": counts.weights, "dropped_rows": counts.total - n_complete, "deviations": deviations}
     Folder(spark, output_dir).write_json("scaling.json", report)
-    return complete.select("row_id", LABEL, counts.row_weight().alias(WEIGHT), scaled_vector(deviations).alias("features"))
+    weight, vector = counts.row_weight(), scaled_vector(deviations)
+    return complete.select("row_id", LABEL, weight.alias(WEIGHT), vector.alias("features"))
 
 
 def split_history(

@@ -1,8 +1,9 @@
 """Loading raw text into typed tables, with what cannot be read kept beside them, and back onto the wire."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.schema import TABLES
 from riskloom.sources.alerts import parse_log
 from riskloom.sources.exports import RAW_FIELDS, REJECTIONS, parse_raw_export
 from riskloom.sources.tables import publish_all
@@ -22,6 +23,11 @@ def ingest_raw_export(lines: DataFrame, output_dir: str) -> DataFrame:
     return parsed.drop("file_name", "line_text")
 
 
+def read_ingested_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read what `ingest_raw_export` accepted, laid out like `card_history`. It names no merchants."""
+    return spark.read.schema(TABLES["card_history"]).parquet(f"{output_dir}/history")
+
+
 def ingest_alert_log(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the valid lines to `alerts` and the others to `quarantine`; return both, without the text."""
     parsed = parse_log(lines)

@@ -1,89 +1,30 @@
 """From the stored feature table to a saved model and the reports that justify it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SECONDS_PER_DAY
-from riskloom.ml import classifiers
+from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet, score
 from riskloom.ml.linear import PLAIN, load_model
 from riskloom.ml.registry import ModelRegistry
-from riskloom.ml.selection import cross_validate, refit_best, score_with_each
+from riskloom.ml.selection import cross_validate, judge_candidates, refit_best, score_with_each
 from riskloom.operators import evaluation
 from riskloom.operators.sampling import ClassCounts
-from riskloom.policy import DECISION_THRESHOLD
-from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
-from riskloom.session import in_parallel
+from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE, WEIGHT
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows, local_table, publish, publish_all
 from riskloom.workspace import stage
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """The complete labelled rows of a feature table, weighted by class and marked `is_test` at random."""
-
-    rows: DataFrame
-    features: list[str]
-    counts: ClassCounts
-
-    @classmethod
-    def of(cls, feature_table: DataFrame) -> "TrainingSet":
-        features, counts = classifiers.feature_columns(feature_table), ClassCounts.of(feature_table)
-        return cls(classifiers.training_table(feature_table, features, counts), features, counts)
-
-    def fit(self, classifier: Estimator) -> PipelineModel:
-        """Fit scaling and classifier on the training side only."""
-        return classifiers.fit_classifier(classifier, self.rows.where("NOT is_test"), self.features)
-
-    def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
-        """Fit several classifiers side by side, by default the three standard ones."""
-        candidates = candidates or {name: build() for name, build in classifiers.CLASSIFIERS.items()}
-        fits = [partial(self.fit, classifier) for classifier in candidates.values()]
-        return dict(zip(candidates, in_parallel(self.rows.sparkSession, fits), strict=True))
-
-    def test_scores(self, models: Mapping[str, PipelineModel]) -> DataFrame:
-        """Store every model's score of every test row."""
-        test = self.rows.where("is_test")
-        scores = [
-            classifiers.score(model, test).select(F.lit(name).alias("model_name"), "row_id", LABEL, SCORE)
-            for name, model in models.items()
-        ]
-        return stage(reduce(DataFrame.union, scores), "scores")
-
-
-@dataclass(frozen=True)
-class SavedClassifier:
-    """A fitted model with its scaling, and the threshold from which a score counts as fraud."""
-
-    model: PipelineModel
-    name: str
-    threshold: float = DECISION_THRESHOLD
-
-    def score(self, feature_table: DataFrame) -> DataFrame:
-        """Add `fraud_probability` and `is_fraud` to the rows of a table or stream that have all features."""
-        scored = classifiers.score(self.model, complete_rows(feature_table, classifiers.features_of(self.model)))
-        return scored.drop("prediction").withColumn("is_fraud", (F.col(SCORE) >= self.threshold).cast("int"))
-
-    def save(self, spark: SparkSession, model_dir: str) -> None:
-        self.model.write().overwrite().save(f"{model_dir}/model")
-        Folder(spark, model_dir).write_json("decision.json", {"name": self.name, "threshold": self.threshold})
-
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "SavedClassifier":
-        return cls(PipelineModel.load(f"{model_dir}/model"), **Folder(spark, model_dir).read_json("decision.json"))
-
-
 def train_classifier(feature_table: DataFrame, name: str, model_dir: str) -> DataFrame:
     """Train and save one of the standard classifiers, and score both sides with the model as reloaded."""
     spark = feature_table.sparkSession
     training = TrainingSet.of(feature_table)
-    SavedClassifier(training.fit(classifiers.CLASSIFIERS[name]()), name).save(spark, model_dir)
-    scored = classifiers.score(SavedClassifier.load(spark, model_dir).model, training.rows)
+    SavedClassifier(training.examples.fit(CLASSIFIERS[name]()), name).save(spark, model_dir)
+    scored = score(SavedClassifier.load(spark, model_dir).model, training.rows)
     return scored.select("row_id", LABEL, "is_test", SCORE, "prediction")
 
 
@@ -97,28 +38,24 @@ def train_and_select(
     """Train the candidates, save the one with the best test ROC area at its cheapest threshold, and report.
 
     Returns the `leaderboard`, one row per model, with that threshold. Ties go to the candidate listed first.
+    The job fails if the saved model, loaded again, doesn't reproduce the scores that it was chosen for.
     """
     training = TrainingSet.of(spark.read.parquet(feature_dir))
     models = training.fit_all(candidates)
-    scores = training.test_scores(models)
-    reports = {
-        "sides": training.rows.groupBy("is_test").agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("fraud_rate")),
-        "classification_report": evaluation.classification_report(scores),
-        "curves": lambda: evaluation.curves(scores),
-        "score_density": evaluation.score_density(scores),
-        "leaderboard": lambda: _leaderboard(scores, list(models), training.rows.count()),
-    }
-    leaderboard = publish_all(spark, reports, report_dir)["leaderboard"]
-    Folder(spark, report_dir).write_json(
-        "training.json", {"class_weights": training.counts.weights, "features": training.features}
-    )
+    scores = stage(training.held_out_scores(models), "scores")
+    leaderboard = _write_reports(training, scores, list(models), report_dir)
 
     best = leaderboard.where("is_best").first()["model_name"]
-    costs = publish(evaluation.threshold_costs(scores.where(F.col("model_name") == best)), report_dir, "threshold_costs")
+    best_scores = scores.where(F.col("model_name") == best)
+    costs = publish(evaluation.threshold_costs(best_scores), report_dir, "threshold_costs")
     cheapest = costs.where("is_optimal").first()
     # Without test rows every threshold costs nothing, and the lowest wins.
     threshold = cheapest["threshold"] if cheapest else 0.0
+
     SavedClassifier(models[best], best, threshold).save(spark, model_dir)
+    rescored = training.held_out_scores({best: SavedClassifier.load(spark, model_dir).model})
+    if changed := rescored.exceptAll(best_scores).count():
+        raise RuntimeError(f"The model saved in {model_dir} scores {changed} test rows differently.")
     return leaderboard.withColumn("best_threshold", F.when(F.col("is_best"), threshold))
 
 
@@ -147,8 +84,8 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry, test_days:
     is_test = F.col("time_s") > latest - test_days * SECONDS_PER_DAY
     train, test = labelled.where(~is_test), labelled.where(is_test)
     counts = ClassCounts.of(train)
-    weighted = train.withColumn(classifiers.WEIGHT, counts.row_weight())
-    challenger = classifiers.fit_logistic(weighted, PAYMENT_FEATURES, version=registry.next_version())
+    examples = Examples.of(train.withColumn(WEIGHT, counts.row_weight()), PAYMENT_FEATURES)
+    challenger = examples.fit_logistic(version=registry.next_version())
     registry.add(challenger)
 
     scores = score_with_each(test, {model.version: model for model in (champion, challenger)}, "version")
@@ -166,20 +103,27 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry, test_days:
     )
 
 
+def _write_reports(training: TrainingSet, scores: DataFrame, names: list[str], report_dir: str) -> DataFrame:
+    """Write how the rows were weighted and split and how each model did; return the leaderboard."""
+    spark = scores.sparkSession
+    setup = {"class_weights": training.counts.weights, "features": training.examples.features}
+    Folder(spark, report_dir).write_json("training.json", setup)
+    reports = {
+        "sides": training.rows.groupBy("is_test").agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("fraud_rate")),
+        "classification_report": evaluation.classification_report(scores),
+        "curves": lambda: evaluation.curves(scores),
+        "score_density": evaluation.score_density(scores),
+        "leaderboard": lambda: _leaderboard(scores, names, training.rows.count()),
+    }
+    return publish_all(spark, reports, report_dir)["leaderboard"]
+
+
 def _leaderboard(scores: DataFrame, names: list[str], row_count: int) -> DataFrame:
     listed = local_table(scores.sparkSession, enumerate(names), "position int, model_name string")
-    outcomes = ["tp", "fp", "fn", "tn", "total_cost"]
-    measured = (
-        listed.join(evaluation.confusion(scores, [DECISION_THRESHOLD]), "model_name", "left")
-        .join(evaluation.ranking_metrics(scores), "model_name", "left")
-        .fillna(0, outcomes)
-    )
-    return evaluation.mark_best(measured, "roc_auc", "position").select(
+    ranked = evaluation.mark_best(judge_candidates(listed, scores, "model_name"), "roc_auc", "position")
+    return ranked.select(
         "model_name",
         F.lit(row_count).cast("long").alias("n_rows"),
         F.expr("tp + fp + fn + tn").alias("n_test"),
-        *outcomes,
-        "roc_auc",
-        "average_precision",
-        "is_best",
+        *ranked.drop(*listed.columns).columns,
     )

@@ -7,12 +7,13 @@ from riskloom.functions import draws
 from riskloom.functions.stats import sigmoid
 from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.ml.linear import LinearModel
-from riskloom.operators.evaluation import ranking_metrics
+from riskloom.operators.evaluation import roc_areas
 from riskloom.policy import ALERT_THRESHOLD, DEFAULT_SEED
 from riskloom.schema import LABEL, SCORE
+from riskloom.sources.tables import local_table
+from riskloom.workspace import cached
 
 _ROWS_PER_RING = 16_384
-_UNSHUFFLED = -1
 
 
 def explain_alerts(rows: DataFrame, model: LinearModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -51,31 +52,24 @@ def permutation_importance(labelled: DataFrame, model: LinearModel, seed: int =
     permutation, costs one shuffle for all features, and leaves no task with more than a ring.
     """
     rings = max(1, labelled.count() // _ROWS_PER_RING)
-    pushes = F.array(*[term.slope * F.col(term.feature) for term in model.terms]).cast("array<double>")
+    # Swapping the leading zero changes nothing, which gives the baseline.
+    pushes = F.array(F.lit(0.0), *[term.slope * F.col(term.feature) for term in model.terms])
     dealt = labelled.select(
         LABEL,
         model.log_odds().alias("log_odds"),
-        F.array_prepend(pushes, 0.0).alias("own"),
+        pushes.alias("own"),
         draws.choice("ring", seed, rings, "row_id").alias("ring"),
         draws.shuffle_key("seat", seed, "row_id").alias("seat"),
     )
     ring = Window.partitionBy("ring").orderBy("seat")
-    borrowed = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
-    change = F.col("borrowed")[F.col("position")] - F.col("push")
-    scores = (
-        dealt.withColumn("borrowed", borrowed)
-        .select("*", F.posexplode("own").alias("position", "push"))
-        .select(LABEL, (F.col("position") - 1).alias("feature_no"), sigmoid(F.col("log_odds") + change).alias(SCORE))
-    )
-    is_baseline = F.col("feature_no") == _UNSHUFFLED
-    all_features = Window.partitionBy()
-    return (
-        ranking_metrics(scores, by=["feature_no"])
-        .withColumn("baseline_auc", F.max(F.when(is_baseline, F.col("roc_auc"))).over(all_features))
-        .where(~is_baseline)
-        .select(feature_name(model.features), "baseline_auc", F.col("roc_auc").alias("shuffled_auc"))
-        .withColumn("importance", F.col("baseline_auc") - F.col("shuffled_auc"))
-    )
+    swapped = dealt.withColumn("borrowed", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))
+    scores = F.zip_with("borrowed", "own", lambda borrowed, own: sigmoid(F.col("log_odds") + (borrowed - own)))
+    with cached(swapped.select(LABEL, scores.alias("scores"))) as scored:
+        baseline, *shuffled = roc_areas(scored, 1 + len(model.terms))
+
+    areas = [(feature, baseline, area) for feature, area in zip(model.features, shuffled, strict=True)]
+    table = local_table(labelled.sparkSession, areas, "feature string, baseline_auc double, shuffled_auc double")
+    return table.withColumn("importance", F.col("baseline_auc") - F.col("shuffled_auc"))
 
 
 def partial_dependence(rows: DataFrame, model: LinearModel, steps: int = 10) -> DataFrame:
@@ -88,7 +82,9 @@ def partial_dependence(rows: DataFrame, model: LinearModel, steps: int = 10) ->
         grid_value = F.col("low") + index * (F.col("high") - F.col("low")) / steps
         probability = sigmoid(F.col("log_odds") + slope * (grid_value - F.col("value")))
         return F.struct(
-            F.lit(index).alias("grid_index"), grid_value.alias("grid_value"), F.avg(probability).alias("mean_probability")
+            F.lit(index).alias("grid_index"),
+            grid_value.alias("grid_value"),
+            F.avg(probability).alias("mean_probability"),
         )
 
     return (

@@ -2,27 +2,27 @@
 
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from types import MappingProxyType
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.stats import steady_std
-from riskloom.functions.vectors import row_per_feature
 from riskloom.ml.linear import PLAIN, LinearModel, Term
 from riskloom.operators.sampling import ClassCounts, is_test_row
 from riskloom.plans.skew import task_count
 from riskloom.policy import DECISION_THRESHOLD, DEFAULT_SEED
-from riskloom.schema import LABEL, SCORE
+from riskloom.schema import LABEL, SCORE, WEIGHT
+from riskloom.session import in_parallel
+from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows
-from riskloom.workspace import shared_root, stage
-
-WEIGHT = "weight"
+from riskloom.workspace import checkpoint, stage
 
 # Columns that identify, date or label a row, and so must not be learned from.
 NOT_FEATURES = ("row_id", "user_id", "merchant_id", "time_s", "prev_trans_time", LABEL, WEIGHT)
@@ -32,9 +32,10 @@ LOGISTIC_SETTINGS = {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.5}
 FOREST_SETTINGS = {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "subsamplingRate": 0.8}
 BOOSTING_SETTINGS = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8}
 
+LOGISTIC = "logistic_regression"
 CLASSIFIERS: Mapping[str, Callable[[], Estimator]] = MappingProxyType(
     {
-        "logistic_regression": lambda: LogisticRegression(family="binomial", **LOGISTIC_SETTINGS),
+        LOGISTIC: lambda: LogisticRegression(family="binomial", **LOGISTIC_SETTINGS),
         "random_forest": lambda: RandomForestClassifier(seed=DEFAULT_SEED, **FOREST_SETTINGS),
         "boosted_trees": lambda: GBTClassifier(seed=DEFAULT_SEED, **BOOSTING_SETTINGS),
     }
@@ -42,6 +43,123 @@ CLASSIFIERS: Mapping[str, Callable[[], Estimator]] = MappingProxyType(
 
 _ROWS_PER_TRAINING_TASK = 10_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_DECISION_FILE = "decision.json"
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Weighted, labelled feature vectors with their scaling, to which any number of models can be fitted."""
+
+    features: tuple[str, ...]
+    vectors: DataFrame
+    scaler: StandardScalerModel
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str]) -> "Examples":
+        """Checkpoint rows whose label and `features` are non-null. Without a `weight` column, all weigh 1."""
+        columns = [
+            # Declaring both classes saves a pass, and keeps a model binary if the rows happen to hold only one.
+            F.col(LABEL).alias("label", metadata=_BINARY_LABEL),
+            WEIGHT if WEIGHT in rows.columns else F.lit(1.0).alias(WEIGHT),
+            array_to_vector(F.array(*features).cast("array<double>")).alias("unscaled"),
+        ]
+        vectors = checkpoint(rows.select(*columns))
+        if vectors.isEmpty():
+            raise ValueError("There are no complete labelled rows to train on.")
+        return cls(tuple(features), vectors, StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors))
+
+    def fit(self, classifier: Estimator) -> PipelineModel:
+        """Fit a classifier to the features at unit deviation. The result scores rows with the feature columns."""
+        fitted = classifier.copy({classifier.weightCol: WEIGHT}).fit(self.scaler.transform(self.vectors))
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="unscaled")
+        return PipelineModel([assembler, self.scaler, fitted])
+
+    def fit_logistic(
+        self,
+        penalty: float = LOGISTIC_SETTINGS["regParam"],
+        l1_share: float = LOGISTIC_SETTINGS["elasticNetParam"],
+        version: int = 1,
+        feature_set: str = PLAIN,
+    ) -> LinearModel:
+        """Fit the same logistic regression as `fit` would, and return it as plain numbers."""
+        # The solver penalises weights per unit deviation by itself, so it can read the unscaled vectors.
+        settings = {"featuresCol": "unscaled", "weightCol": WEIGHT, "regParam": penalty, "elasticNetParam": l1_share}
+        fitted = CLASSIFIERS[LOGISTIC]().setParams(**settings).fit(self.vectors)
+        terms = (
+            Term(name, float(slope * std), float(std) or 1.0)
+            for name, slope, std in zip(self.features, fitted.coefficients.toArray(), self.scaler.std, strict=True)
+        )
+        # With a single class the intercept is infinite; this one gives the same probabilities and can be stored.
+        intercept = fitted.intercept if math.isfinite(fitted.intercept) else math.copysign(1000.0, fitted.intercept)
+        return LinearModel(version, feature_set, intercept, tuple(terms))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The complete labelled `rows` of a feature table, weighted by class and marked `is_test` at random.
+
+    `examples` are the training side; the scaling, too, is learned from those alone.
+    """
+
+    rows: DataFrame
+    counts: ClassCounts
+    examples: Examples
+
+    @classmethod
+    def of(cls, feature_table: DataFrame) -> "TrainingSet":
+        features, counts = feature_columns(feature_table), ClassCounts.of(feature_table)
+        marked = complete_rows(feature_table, [LABEL, *features]).select(
+            "row_id", LABEL, *features, counts.row_weight().alias(WEIGHT), is_test_row().alias("is_test")
+        )
+        # Fitting makes hundreds of short passes, so there are only as many tasks as the rows can keep busy.
+        tasks = min(task_count(marked.sparkSession), 1 + counts.total // _ROWS_PER_TRAINING_TASK)
+        rows = stage(marked.repartition(tasks, "row_id").sortWithinPartitions("row_id"), "training")
+        return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features))
+
+    def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
+        """Fit several classifiers side by side, by default the three standard ones."""
+        candidates = candidates or {name: build() for name, build in CLASSIFIERS.items()}
+        fits = [partial(self.examples.fit, classifier) for classifier in candidates.values()]
+        return dict(zip(candidates, in_parallel(self.rows.sparkSession, fits), strict=True))
+
+    def held_out_scores(self, models: Mapping[str, PipelineModel]) -> DataFrame:
+        """Return every model's score of every test row."""
+        test = self.rows.where("is_test")
+        scores = [
+            score(model, test).select(F.lit(name).alias("model_name"), "row_id", LABEL, SCORE)
+            for name, model in models.items()
+        ]
+        return reduce(DataFrame.union, scores)
+
+
+@dataclass(frozen=True)
+class SavedClassifier:
+    """A fitted model with its scaling, and the threshold from which a score counts as fraud."""
+
+    model: PipelineModel
+    name: str
+    threshold: float = DECISION_THRESHOLD
+
+    @property
+    def features(self) -> list[str]:
+        return features_of(self.model)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `fraud_probability` and `is_fraud` to the rows of a table or stream that have all features."""
+        scored = score(self.model, complete_rows(rows, self.features))
+        return scored.drop("prediction").withColumn("is_fraud", (F.col(SCORE) >= self.threshold).cast("int"))
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        self.model.write().overwrite().save(f"{model_dir}/model")
+        Folder(spark, model_dir).write_json(_DECISION_FILE, {"name": self.name, "threshold": self.threshold})
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "SavedClassifier":
+        return cls(PipelineModel.load(f"{model_dir}/model"), **Folder(spark, model_dir).read_json(_DECISION_FILE))
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        return _DECISION_FILE in Folder(spark, path).names()
 
 
 def feature_columns(rows: DataFrame, deny: Collection[str] = NOT_FEATURES) -> list[str]:
@@ -50,38 +168,8 @@ def feature_columns(rows: DataFrame, deny: Collection[str] = NOT_FEATURES) -> li
     return [name for name in numeric if name not in deny]
 
 
-def training_table(feature_table: DataFrame, features: Sequence[str], counts: ClassCounts) -> DataFrame:
-    """Store the labelled rows that have all `features`, with their class `weight` and `is_test`."""
-    rows = complete_rows(feature_table, [LABEL, *features]).select(
-        "row_id", LABEL, *features, counts.row_weight().alias(WEIGHT), is_test_row().alias("is_test")
-    )
-    return stage_for_training(rows, counts.total)
-
-
-def stage_for_training(rows: DataFrame, row_count: int) -> DataFrame:
-    """Store rows in as many files as they can keep tasks busy; fitting makes hundreds of short passes."""
-    tasks = min(task_count(rows.sparkSession), max(1, math.ceil(row_count / _ROWS_PER_TRAINING_TASK)))
-    return stage(rows.repartition(tasks, "row_id").sortWithinPartitions("row_id"), "training")
-
-
-def fit_classifier(classifier: Estimator, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit scaling to unit deviation and then `classifier`, using the rows' `weight` if they have one."""
-    if rows.isEmpty():
-        raise ValueError("There are no complete labelled rows to train on.")
-    # Boosting cuts its lineage in the session's checkpoint folder, so one has to be set.
-    shared_root(rows.sparkSession)
-    columns = {classifier.labelCol: LABEL, **({classifier.weightCol: WEIGHT} if WEIGHT in rows.columns else {})}
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features"),
-        classifier.copy(columns),
-    ]
-    # Declaring both classes saves a pass, and keeps the model binary if the rows happen to hold only one.
-    return Pipeline(stages=stages).fit(rows.withMetadata(LABEL, _BINARY_LABEL))
-
-
 def features_of(model: PipelineModel) -> list[str]:
-    """The columns that a model from `fit_classifier` reads, in the order of its vectors."""
+    """The columns that a model from `Examples.fit` reads, in the order of its vectors."""
     return model.stages[0].getInputCols()
 
 
@@ -89,39 +177,3 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = DECISION_THR
     """Add `fraud_probability` and `prediction` to a table or stream whose features are all non-null."""
     scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(SCORE))
     return scored.withColumn("prediction", (F.col(SCORE) > threshold).cast("int"))
-
-
-def fit_logistic(
-    rows: DataFrame,
-    features: Sequence[str],
-    penalty: float = LOGISTIC_SETTINGS["regParam"],
-    l1_share: float = LOGISTIC_SETTINGS["elasticNetParam"],
-    version: int = 1,
-    feature_set: str = PLAIN,
-) -> LinearModel:
-    """Fit logistic regression as `fit_classifier` does, and return it in the form that the detector loads."""
-    classifier = CLASSIFIERS["logistic_regression"]().setRegParam(penalty).setElasticNetParam(l1_share)
-    _, scaler, fitted = fit_classifier(classifier, rows, features).stages
-    terms = (
-        Term(name, float(weight), float(std) or 1.0)
-        for name, weight, std in zip(features, fitted.coefficients, scaler.std, strict=True)
-    )
-    # With a single class the intercept is infinite; this one gives the same probabilities and can be stored.
-    intercept = fitted.intercept if math.isfinite(fitted.intercept) else math.copysign(1000.0, fitted.intercept)
-    return LinearModel(version, feature_set, intercept, tuple(terms))
-
-
-def with_class_weights(labelled: DataFrame) -> DataFrame:
-    return labelled.withColumn(WEIGHT, ClassCounts.of(labelled).row_weight())
-
-
-def measure_deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Return each feature's sample deviation, 0 where it is undefined."""
-    values = row_per_feature(rows, features)
-    measured = dict(values.groupBy("feature_no").agg(steady_std("value")).collect())
-    return {name: measured.get(number) or 0.0 for number, name in enumerate(features)}
-
-
-def scaled_vector(deviations: Mapping[str, float]) -> Column:
-    """The features as an array, each divided by its deviation; a feature without one becomes 0."""
-    return F.array(*[F.col(name) / std if std else F.lit(0.0) for name, std in deviations.items()])

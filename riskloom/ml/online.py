@@ -11,7 +11,7 @@ from riskloom.ml.linear import LinearModel, Term
 from riskloom.schema import LABEL
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import write_by_date
-from riskloom.workspace import new_folder
+from riskloom.workspace import scratch_folder
 
 LEARNING_RATE = 0.1
 
@@ -43,9 +43,11 @@ def gradient_step(model: LinearModel, labelled: DataFrame, learning_rate: float
     )
     step = learning_rate / n_rows
     terms = tuple(
-        replace(term, weight=term.weight - step * pull / term.std) for term, pull in zip(model.terms, pulls, strict=True)
+        replace(term, weight=term.weight - step * pull / term.std)
+        for term, pull in zip(model.terms, pulls, strict=True)
     )
-    return Update(replace(model, intercept=model.intercept - step * total_error, terms=terms), n_rows, total_loss / n_rows)
+    moved = replace(model, intercept=model.intercept - step * total_error, terms=terms)
+    return Update(moved, n_rows, total_loss / n_rows)
 
 
 def update_daily(
@@ -65,13 +67,13 @@ def update_daily(
         pending = pending.where(F.col("day_index") > last["day_index"])
 
     # Laid out by day, the rows are read once in all, not once per day.
-    days = Folder(spark, new_folder(spark, "days"))
-    write_by_date(pending, days.path, "day_index")
-    for day in sorted(map(int, days.partition_values("day_index"))):
-        rows = spark.read.schema(pending.drop("day_index").schema).parquet(f"{days.path}/day_index={day}")
-        update = gradient_step(model, rows, learning_rate)
-        progress.write_json(f"day-{day:019d}.json", {"day_index": day, **asdict(update)})
-        model = update.model
+    with scratch_folder(spark, "days") as days:
+        write_by_date(pending, days.path, "day_index")
+        for day in sorted(map(int, days.partition_values("day_index"))):
+            rows = spark.read.schema(pending.drop("day_index").schema).parquet(f"{days.path}/day_index={day}")
+            update = gradient_step(model, rows, learning_rate)
+            progress.write_json(f"day-{day:019d}.json", {"day_index": day, **asdict(update)})
+            model = update.model
 
     intercept = F.struct(F.lit("intercept").alias("feature"), F.col("model.intercept").alias("weight"))
     updates = spark.read.json(progress.path, schema=_UPDATE_SCHEMA, multiLine=True)

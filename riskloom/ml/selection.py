@@ -10,15 +10,22 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.classifiers import WEIGHT, fit_logistic, stage_for_training, with_class_weights
+from riskloom.ml.classifiers import Examples
 from riskloom.ml.linear import LinearModel
 from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics
-from riskloom.operators.sampling import ClassCounts, stratified_folds, stratified_split, synthetic_frauds, undersample
+from riskloom.operators.sampling import (
+    ClassCounts,
+    stratified_folds,
+    stratified_split,
+    synthetic_frauds,
+    undersample,
+    with_class_weights,
+)
 from riskloom.policy import DECISION_THRESHOLD
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
-from riskloom.workspace import cached, stage
+from riskloom.workspace import stage
 
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
@@ -30,6 +37,17 @@ def score_with_each(rows: DataFrame, models: Mapping[object, LinearModel], name:
     return rows.select(LABEL, F.inline(F.array(*scores)))
 
 
+def judge_candidates(candidates: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+    """Add the confusion matrix, cost and ranking metrics of its `scores` to each row of `candidates`."""
+    outcomes = ["tp", "fp", "fn", "tn", "total_cost"]
+    return (
+        candidates.join(confusion(scores, [DECISION_THRESHOLD], by=[key]), key, "left")
+        .join(ranking_metrics(scores, by=[key]), key, "left")
+        .select(*candidates.columns, *outcomes, "roc_auc", "average_precision")
+        .fillna(0, outcomes)
+    )
+
+
 def cross_validate(
     labelled: DataFrame, penalties: Sequence[float] = PENALTIES, l1_shares: Sequence[float] = L1_SHARES, folds: int = 3
 ) -> DataFrame:
@@ -41,7 +59,7 @@ def cross_validate(
     counts = ClassCounts.of(labelled)
     settings = dict(enumerate(product(penalties, l1_shares)))
     if min(counts.normal, counts.fraud) >= folds:
-        areas = ranking_metrics(_held_out_scores(labelled, counts, settings, folds), by=["setting", "fold"])
+        areas = ranking_metrics(_held_out_scores(labelled, settings, folds), by=["setting", "fold"])
     else:
         areas = local_table(spark, [], "setting int, roc_auc double")
 
@@ -60,14 +78,14 @@ def cross_validate(
 def refit_best(labelled: DataFrame, results: DataFrame) -> LinearModel:
     """Fit the winner of `cross_validate` on all rows."""
     best = results.where("is_best").first()
-    return fit_logistic(with_class_weights(labelled), PAYMENT_FEATURES, best["penalty"], best["l1_share"])
+    return Examples.of(with_class_weights(labelled), PAYMENT_FEATURES).fit_logistic(best["penalty"], best["l1_share"])
 
 
 def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
     """Train one model per way of handling rare fraud, and judge them all on the same untouched test side."""
     spark = labelled.sparkSession
-    row_count = labelled.count()
-    rows = stage_for_training(stratified_split(labelled.select("row_id", LABEL, *PAYMENT_FEATURES)), row_count)
+    rows = stage(stratified_split(labelled.select("row_id", LABEL, *PAYMENT_FEATURES)), "sides")
+    row_count = rows.count()
     train, test = rows.where("side = 'train'"), rows.where("side = 'test'")
     strategies = {
         "none": lambda side: side,
@@ -80,7 +98,7 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
         prepared = strategies[strategy](train)
         size = prepared.count()
         # Undersampling leaves nothing of a side without fraud, from which no strategy can learn anyway.
-        return fit_logistic(prepared if size else train, PAYMENT_FEATURES), size
+        return Examples.of(prepared if size else train, PAYMENT_FEATURES).fit_logistic(), size
 
     models, sizes = zip(*in_parallel(spark, [partial(fit, strategy) for strategy in strategies]), strict=True)
     scores = score_with_each(test, dict(zip(strategies, models, strict=True)), "strategy")
@@ -89,27 +107,17 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
         [(strategy, row_count, size) for strategy, size in zip(strategies, sizes, strict=True)],
         "strategy string, n_rows bigint, n_train bigint",
     )
-    outcomes = ["tp", "fp", "fn", "tn", "total_cost"]
-    return (
-        trained.join(confusion(scores, [DECISION_THRESHOLD], by=["strategy"]), "strategy", "left")
-        .join(ranking_metrics(scores, by=["strategy"]), "strategy", "left")
-        .select(*trained.columns, *outcomes, "roc_auc")
-        .fillna(0, outcomes)
-    )
+    return judge_candidates(trained, scores, "strategy").drop("average_precision")
 
 
-def _held_out_scores(
-    labelled: DataFrame, counts: ClassCounts, settings: Mapping[int, tuple[float, float]], folds: int
-) -> DataFrame:
+def _held_out_scores(labelled: DataFrame, settings: Mapping[int, tuple[float, float]], folds: int) -> DataFrame:
     """Score every row under every setting with the model that was trained on the other folds."""
-    dealt = stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds)
-    rows = stage_for_training(dealt, counts.total)
+    rows = stage(stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds), "folds")
 
     def score_fold(fold: int) -> DataFrame:
-        others = with_class_weights(rows.where(F.col("fold") != fold)).select(LABEL, WEIGHT, *PAYMENT_FEATURES)
-        with cached(others):
-            fits = [partial(fit_logistic, others, PAYMENT_FEATURES, *setting) for setting in settings.values()]
-            models = dict(zip(settings, in_parallel(rows.sparkSession, fits), strict=True))
+        others = Examples.of(with_class_weights(rows.where(F.col("fold") != fold)), PAYMENT_FEATURES)
+        fits = [partial(others.fit_logistic, *setting) for setting in settings.values()]
+        models = dict(zip(settings, in_parallel(rows.sparkSession, fits), strict=True))
         return score_with_each(rows.where(F.col("fold") == fold), models, "setting").withColumn("fold", F.lit(fold))
 
     scored = in_parallel(rows.sparkSession, [partial(score_fold, fold) for fold in range(folds)])
@@ -118,4 +126,4 @@ def _held_out_scores(
 
 def _with_synthetic_frauds(labelled: DataFrame) -> DataFrame:
     synthetic = synthetic_frauds(labelled).select(F.lit(1).alias(LABEL), *PAYMENT_FEATURES)
-    return labelled.select(*synthetic.columns).union(stage(synthetic, "synthetic"))
+    return labelled.select(*synthetic.columns).union(synthetic)

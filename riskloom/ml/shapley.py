@@ -77,7 +77,7 @@ def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> list[Leaf
 def shapley_values(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Return one row per input row and feature, with the feature's rank by mean absolute value.
 
-    `model` comes from `fit_classifier` with boosted trees. `base_value` plus a row's values is its log-odds.
+    `model` comes from `Examples.fit` with boosted trees. `base_value` plus a row's values is its log-odds.
     """
     features = features_of(model)
     leaves = read_leaves(rows.sparkSession, model.stages[-1])
@@ -88,8 +88,9 @@ def shapley_values(model: PipelineModel, rows: DataFrame) -> DataFrame:
         return to_lists(_look_up_values(to_matrix(vectors, len(features)), tables))
 
     probability = vector_to_array("probability")[1].alias(SCORE)
-    explained = model.transform(rows).select("row_id", probability, explain(vector_to_array("features")).alias("values"))
-    values = stage(explained, "shapley").select("row_id", SCORE, F.posexplode("values").alias("feature_no", "shapley_value"))
+    all_values = explain(vector_to_array("features")).alias("values")
+    explained = stage(model.transform(rows).select("row_id", probability, all_values), "shapley")
+    values = explained.select("row_id", SCORE, F.posexplode("values").alias("feature_no", "shapley_value"))
     ranked_features = (
         values.groupBy("feature_no")
         .agg(F.avg(F.abs("shapley_value")).alias("mean_abs_shapley"))

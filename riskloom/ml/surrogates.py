@@ -32,7 +32,7 @@ def explain_with_surrogates(
 
     `weight` is the change in probability per deviation of the feature, `intercept` the surrogate's value at
     the alert, and `fit_r2` how much of the model's local variation it captures. `model` comes from
-    `fit_classifier`. The perturbed copies are never shuffled: their noise is drawn again from the row's id.
+    `Examples.fit`. The perturbed copies are never shuffled: their noise is drawn again from the row's id.
     """
     features = features_of(model)
     width = len(features)
@@ -42,9 +42,10 @@ def explain_with_surrogates(
 
     def perturb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centres = to_matrix(batch["scaled"], width)
-            for row_id, score, centre in zip(batch["row_id"].to_pylist(), batch[SCORE].to_numpy(), centres, strict=True):
-                columns = [np.full(copies, row_id), np.full(copies, score), np.arange(copies), to_lists(centre + noise(row_id))]
+            ids, scores = batch["row_id"].to_pylist(), batch[SCORE].to_pylist()
+            for row_id, score, centre in zip(ids, scores, to_matrix(batch["scaled"], width), strict=True):
+                around = to_lists(centre + noise(row_id))
+                columns = [np.full(copies, row_id), np.full(copies, score), np.arange(copies), around]
                 yield pa.record_batch(columns, ["row_id", SCORE, "copy_no", "scaled"])
 
     @F.arrow_udf(_SURROGATE)

@@ -143,9 +143,14 @@ def with_merchant_risk(transactions: DataFrame, risk_table: DataFrame, base_rate
     )
 
 
+def peer_groups(cardholders: DataFrame) -> DataFrame:
+    """Return each account's `peer_group`: its segment regardless of case and padding, null if it has none."""
+    return cardholders.select("user_id", F.lower(trimmed_or_null("segment")).alias("peer_group"))
+
+
 def peer_comparison(transactions: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Return z-scores of each user's mean amount and payment count among the users of the same segment."""
-    segments = cardholders.select("user_id", F.lower(trimmed_or_null("segment")).alias("peer_group"))
+    segments = peer_groups(cardholders)
     activity = transactions.groupBy("user_id").agg(
         F.count("*").alias("n_txns"), steady_mean("amount").alias("mean_amount")
     )

@@ -3,13 +3,16 @@
 `scores` have a non-null `fraud_class` and `fraud_probability`. Results are per group of the `by` columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of
 from riskloom.functions.stats import flag, ratio
+from riskloom.functions.vectors import sum_vectors, to_lists, to_matrix
 from riskloom.plans.distributions import cumulative_counts, equal_width_bin, histogram
 from riskloom.policy import ALERT_THRESHOLD, DECISION_THRESHOLD, DEFAULT_COSTS, Costs
 from riskloom.schema import LABEL, SCORE
@@ -17,6 +20,9 @@ from riskloom.schema import LABEL, SCORE
 PER_MODEL = ("model_name",)
 THRESHOLD_STEPS = 100
 
+# 32 MB of doubles.
+MAX_BROADCAST_SCORES = 1 << 22
+
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -99,7 +105,7 @@ def curves(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
 def ranking_metrics(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
     """Return the exact ROC area, with ties counting half, and the average precision; null where undefined."""
     n_fraud, n_normal = F.sum("frauds"), F.sum("normals")
-    pairs_won = F.sum(F.col("frauds") * (F.col("normals_below") + F.col("normals") / 2))
+    pairs_won = F.sum(F.col("normals") * (F.col("tp") - F.col("frauds") / 2))
     return (
         _score_ladder(scores, by)
         .groupBy(*by)
@@ -112,6 +118,35 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFra
     )
 
 
+def roc_areas(rows: DataFrame, width: int, max_broadcast: int = MAX_BROADCAST_SCORES) -> list[float | None]:
+    """Return the exact ROC area of each of the `width` rival scores that every row has in its array `scores`.
+
+    While the frauds have at most `max_broadcast` scores in all, those are broadcast and normal rows look up
+    their ranks, which shuffles nothing. Beyond that, all scores are sorted as in `ranking_metrics`.
+    """
+    n_fraud, n_normal = rows.agg(*_class_counts().values()).first()
+    if n_fraud == 0 or n_normal == 0:
+        return [None] * width
+    if n_fraud * width > max_broadcast:
+        metrics = ranking_metrics(rows.select(LABEL, F.posexplode("scores").alias("rival", SCORE)), by=["rival"])
+        return [area for _, area in sorted(metrics.select("rival", "roc_auc").collect())]
+
+    normals, frauds = (rows.where(F.col(LABEL) == label).select("scores") for label in (0, 1))
+    ladders = rows.sparkSession.sparkContext.broadcast(np.sort(to_matrix(frauds.toArrow()[0], width).T.copy()))
+
+    def count_lost_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lost = np.zeros((1, width))
+        for batch in batches:
+            for rival, scores in enumerate(np.sort(to_matrix(batch["scores"], width).T)):
+                ladder = ladders.value[rival]
+                lost[0, rival] += (ladder.searchsorted(scores) + ladder.searchsorted(scores, "right")).sum() / 2
+        yield pa.record_batch({"lost": to_lists(lost)})
+
+    lost_pairs = sum_vectors(normals.mapInArrow(count_lost_pairs, "lost array<double>"), "lost", width)
+    ladders.unpersist()
+    return (1 - lost_pairs / n_fraud / n_normal).tolist()
+
+
 def mark_best(candidates: DataFrame, metric: str, *tie_breakers: Column | str) -> DataFrame:
     """Add `is_best` to a table with one row per model or setting: true where `metric` is highest."""
     best_first = Window.orderBy(F.desc_nulls_last(metric), *tie_breakers)
@@ -206,8 +241,9 @@ def _class_counts() -> dict[str, Column]:
 
 
 def _score_ladder(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Return class counts at, below and at or above (`tp`, `fp`) each distinct score."""
-    tp = F.col("frauds_total") - F.col("frauds_below")
-    fp = F.col("normals_total") - F.col("normals_below")
-    ladder = cumulative_counts(scores, by, SCORE, _class_counts())
-    return ladder.withColumns({"tp": tp, "fp": fp, "precision_score": tp / (tp + fp)})
+    """Return class counts at, and at or above (`tp`, `fp`), each distinct score."""
+    tp, fp = F.col("frauds_below") + F.col("frauds"), F.col("normals_below") + F.col("normals")
+    highest_first = cumulative_counts(scores.withColumn("negated", -F.col(SCORE)), by, "negated", _class_counts())
+    return highest_first.withColumns(
+        {SCORE: 0.0 - F.col("negated"), "tp": tp, "fp": fp, "precision_score": tp / (tp + fp)}
+    )

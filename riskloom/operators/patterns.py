@@ -46,19 +46,8 @@ def bursts(transactions: DataFrame, min_payments: int = BURST_PAYMENTS, gap: int
 
     Resent copies of a payment count once.
     """
-    return (
-        _chain_pieces(transactions, min_payments, gap)
-        .groupBy("user_id", "chain_start")
-        .agg(*_chain_totals())
-        .where(F.col("n_payments") >= min_payments)
-        .select(
-            "user_id",
-            from_micros("first_us").alias("burst_start"),
-            from_micros("last_us").alias("burst_end"),
-            "n_payments",
-            "total_amount",
-        )
-    )
+    chains = _chain_pieces(transactions, min_payments, gap).groupBy("user_id", "chain_start").agg(*chain_totals())
+    return long_chains(chains, min_payments)
 
 
 def tag_patterns(transactions: DataFrame, min_payments: int = BURST_PAYMENTS, gap: int = BURST_GAP) -> DataFrame:
@@ -99,12 +88,42 @@ def backtest_rule(history: DataFrame, threshold: float = ALERT_THRESHOLD, costs:
     )
 
 
+def link_pieces(pieces: DataFrame, gap: int) -> DataFrame:
+    """Give the pieces of one chain the same `chain_start`.
+
+    A piece is the part of a chain within one stretch of time. Only those `at_border` of their stretch, two per
+    user and stretch at most, meet in a window over the user.
+    """
+    apart = pieces.withColumn("whole_chain", F.when(~F.col("at_border"), F.col("first_us")))
+    return _with_chain_start(apart, ["user_id", "whole_chain"], gap).drop("whole_chain")
+
+
+def chain_totals() -> list[Column]:
+    """Aggregates: the span, payments and amount of several pieces together."""
+    return [
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.sum("n_payments").alias("n_payments"),
+        total("total_amount").alias("total_amount"),
+    ]
+
+
+def long_chains(chains: DataFrame, min_payments: int) -> DataFrame:
+    """Report the `chain_totals` that are long enough to be bursts."""
+    return chains.where(F.col("n_payments") >= min_payments).select(
+        "user_id",
+        from_micros("first_us").alias("burst_start"),
+        from_micros("last_us").alias("burst_end"),
+        "n_payments",
+        "total_amount",
+    )
+
+
 def _chain_pieces(transactions: DataFrame, min_payments: int, gap: int) -> DataFrame:
     """Find the chains that may be bursts, in pieces that share a `chain_start`, without sorting a whole user.
 
     Time is cut into slots as wide as the gap, so all payments of a slot chain and one aggregate row stands
-    for them. Slots are chained within stretches of a few thousand. Only the two pieces at the ends of a
-    stretch can go on in another one, and only those meet in a window over the user.
+    for them. Slots are chained within stretches of a few thousand, and those pieces are then linked.
     """
     payments = complete_rows(transactions, ["user_id", "event_time"]).select(*PAYMENT_KEY).distinct()
     micros = to_micros("event_time")
@@ -118,18 +137,17 @@ def _chain_pieces(transactions: DataFrame, min_payments: int, gap: int) -> DataF
             F.col("amount").alias("total_amount"),
         )
         .groupBy("user_id", "slot")
-        .agg(*_chain_totals())
+        .agg(*chain_totals())
         .withColumn("stretch", period_number("slot", _SLOTS_PER_STRETCH))
     )
     at_end = F.pmod("slot", F.lit(_SLOTS_PER_STRETCH)).isin(0, _SLOTS_PER_STRETCH - 1)
     pieces = (
         _with_chain_start(slots, ["user_id", "stretch"], gap)
         .groupBy("user_id", "stretch", "chain_start")
-        .agg(*_chain_totals(), F.bool_or(at_end).alias("may_go_on"), F.collect_list("slot").alias("slots"))
-        .where(F.col("may_go_on") | (F.col("n_payments") >= min_payments))
-        .withColumn("finished_chain", F.when(~F.col("may_go_on"), F.col("first_us")))
+        .agg(*chain_totals(), F.bool_or(at_end).alias("at_border"), F.collect_list("slot").alias("slots"))
+        .where(F.col("at_border") | (F.col("n_payments") >= min_payments))
     )
-    return _with_chain_start(pieces, ["user_id", "finished_chain"], gap)
+    return link_pieces(pieces, gap)
 
 
 def _with_chain_start(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -137,12 +155,3 @@ def _with_chain_start(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataF
     follows = holds(F.col("first_us") - F.lag("last_us").over(timeline) <= gap)
     starts = pieces.withColumn("chain_start", F.when(~follows, F.col("first_us")))
     return starts.withColumn("chain_start", F.max("chain_start").over(timeline))
-
-
-def _chain_totals() -> list[Column]:
-    return [
-        F.min("first_us").alias("first_us"),
-        F.max("last_us").alias("last_us"),
-        F.sum("n_payments").alias("n_payments"),
-        total("total_amount").alias("total_amount"),
-    ]

@@ -14,7 +14,7 @@ from riskloom.plans.neighbours import nearest_neighbours
 from riskloom.plans.skew import look_up
 from riskloom.plans.timelines import Extent, Timelines, running_count
 from riskloom.policy import DEFAULT_SEED
-from riskloom.schema import COMPONENTS, LABEL, PAYMENT_FEATURES
+from riskloom.schema import COMPONENTS, LABEL, PAYMENT_FEATURES, WEIGHT
 from riskloom.workspace import stage
 
 TEST_SHARE = 0.2
@@ -45,6 +45,11 @@ class ClassCounts:
         return F.when(F.col(LABEL) == 1, self.weights["fraud"]).otherwise(self.weights["normal"]).cast("double")
 
 
+def with_class_weights(labelled: DataFrame) -> DataFrame:
+    """Add the `weight` under which both classes count the same in total."""
+    return labelled.withColumn(WEIGHT, ClassCounts.of(labelled).row_weight())
+
+
 def is_test_row(test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """Draw each row for the test side independently."""
     return draws.uniform("split", seed, "row_id") < test_share
@@ -72,11 +77,13 @@ def undersample(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return labelled.where((F.col(LABEL) == 1) | (draws.uniform("undersample", seed, "row_id") < keep_share))
 
 
-def synthetic_frauds(labelled: DataFrame, neighbours: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthetic_frauds(
+    labelled: DataFrame, neighbours: int = 5, recall: float = 0.9, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Return SMOTE rows (Chawla et al., 2002) that bring fraud up to about the number of normal rows.
 
     Each lies at the share `mix` of the way from a real fraud, its parent, to one of the parent's nearest
-    frauds by components. The rows' `PAYMENT_FEATURES` must be non-null.
+    frauds by components, of which the share `recall` or more is found. `PAYMENT_FEATURES` must be non-null.
     """
     counts = ClassCounts.of(labelled)
     copies = counts.normal // max(counts.fraud, 1) - 1
@@ -87,9 +94,8 @@ def synthetic_frauds(labelled: DataFrame, neighbours: int = 5, seed: int = DEFAU
         "frauds",
     )
     points = frauds.select("point_id", F.slice("values", 1, len(COMPONENTS)).alias("vector"))
-    links = nearest_neighbours(points, len(COMPONENTS), neighbours).select(
-        "point_id", F.explode("neighbours.neighbour_id").alias("neighbour_id")
-    )
+    graph = nearest_neighbours(points, len(COMPONENTS), neighbours, recall)
+    links = graph.select("point_id", F.explode("ids").alias("neighbour_id"))
     # Neighbours are fetched once per parent, so the many copies are made after the last shuffle.
     parents = (
         look_up(links, frauds.withColumnRenamed("point_id", "neighbour_id"), ["neighbour_id"], "point_id")

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -27,15 +27,17 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The rows, in ascending order, at which the oversized keys of a table are cut into pieces.
+    """The positions, in ascending order, at which the oversized keys of a table are cut into pieces.
 
-    However large the table is, there are at most about four cuts per shuffle partition, so they fit in a plan.
+    A position has the columns of `layout`: the keys, then those that order a key's rows. However large the
+    table is, there are at most about four cuts per shuffle partition, so they fit in a plan.
     """
 
     keys: tuple[str, ...]
     layout: StructType
+    positions: tuple[Row, ...]
     key_hashes: tuple[int, ...]
-    rows_as_json: tuple[str, ...]
+    positions_as_json: tuple[str, ...]
 
     def is_hot(self) -> Column:
         """True on the rows of the keys that are cut."""
@@ -46,22 +48,31 @@ class Cuts:
         entries = ", ".join(f"{key}L, {cuts + 1}" for key, cuts in Counter(self.key_hashes).items())
         return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
-    def count_passed(self, rows: DataFrame, name: str, order: Sequence[str], inclusive: bool = True) -> DataFrame:
-        """Add the number of cuts that lie before each row in key and `order`.
+    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts that lie at or before each row.
 
         This is a binary search with one projection per bit of the answer. Unlike a higher-order function, that
         stays inside generated code.
         """
-        columns = [*self.keys, *order]
-        layout = ArrayType(StructType([self.layout[column] for column in columns]))
-        rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*columns)})
-        for bit in reversed(range(len(self.rows_as_json).bit_length())):
-            midpoints = ",".join(self.rows_as_json[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout, _EXACT_JSON), F.col(name))
-            is_passed = midpoint <= F.col("_sought") if inclusive else midpoint < F.col("_sought")
-            rows = rows.withColumn(name, 2 * F.col(name) + flag(is_passed))
+        rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*self.layout.names).cast(self.layout)})
+        for bit in reversed(range(len(self.positions).bit_length())):
+            midpoints = _struct_array(self.positions_as_json[2**bit - 1 :: 2 ** (bit + 1)], self.layout)
+            is_passed = F.get(midpoints, F.col(name)) <= F.col("_sought")
+            rows = rows.withColumn(name, F.shiftleft(name, 1).bitwiseOR(flag(is_passed)))
         return rows.drop("_sought")
 
+    def first_tied(self, passed: Column) -> Column:
+        """The number of the first cut with the row's key and first order column; null if there is none.
+
+        `passed` is the row's `count_passed`. If any cut ties with the row, one of the two beside it does.
+        """
+        layout = self.layout[: len(self.keys) + 1]
+        firsts = {}
+        numbers = [firsts.setdefault(cut[: len(layout)], number) for number, cut in enumerate(self.positions)]
+        cuts, first = _struct_array(self.positions_as_json, layout), F.from_json(F.lit(str(numbers)), "array<int>")
+        own, beside = F.struct(*layout.names), (passed - 1, passed)
+        return F.coalesce(*[F.when(F.get(cuts, number) == own, F.get(first, number)) for number in beside])
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), min_piece_rows: int = 1) -> Cuts | None:
     """Choose where to cut the keys that exceed a fair share of a task; None if no key does.
@@ -91,8 +102,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), m
     if not found:
         return None
     nulls_first = sorted(found, key=lambda cut: [(value is not None, value) for value in cut[0]])
-    _, key_hashes, rows_as_json = zip(*nulls_first, strict=True)
-    return Cuts(tuple(keys), sample.schema, key_hashes, rows_as_json)
+    return Cuts(tuple(keys), sample.schema.toNullable(), *zip(*nulls_first, strict=True))
 
 
 def look_up(
@@ -117,3 +127,8 @@ def look_up(
     repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), cuts.pieces() - 1)))
     salted = rows.withColumn(_SALT, F.pmod(F.hash(row_key), cuts.pieces()))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _struct_array(as_json: Sequence[str], layout: StructType) -> Column:
+    """A constant array of structs, built in one call however long it is."""
+    return F.from_json(F.lit(f"[{','.join(as_json)}]"), ArrayType(layout), _EXACT_JSON)

@@ -86,7 +86,7 @@ class Timelines:
         cuts = find_cuts(rows, keys, order, min_piece_rows=depth)
         if cuts:
             segment = F.when(cuts.is_hot(), F.col(_SEGMENT)).otherwise(F.hash(*keys))
-            rows = cuts.count_passed(rows, _SEGMENT, order).withColumn(_SEGMENT, segment)
+            rows = cuts.count_passed(rows, _SEGMENT).withColumn(_SEGMENT, segment)
         return cls(rows, tuple(keys), tuple(order), depth, cuts)
 
     @property
@@ -163,10 +163,9 @@ class Timelines:
         """Number the times of the cuts with odd numbers, and the stretches between them with even ones."""
         if not self.cuts:
             return rows.withColumn(_BLOCK, F.lit(0))
-        time = self.order[:1]
-        rows = self.cuts.count_passed(self.cuts.count_passed(rows, "_through", time), "_before", time, inclusive=False)
-        block = 2 * F.col("_before") + flag(F.col("_before") < F.col("_through"))
-        return rows.withColumn(_BLOCK, block).drop("_before", "_through")
+        segment = F.col(_SEGMENT)
+        block = F.coalesce(2 * self.cuts.first_tied(segment) + 1, F.shiftleft(segment, 1))
+        return rows.withColumn(_BLOCK, F.when(self.cuts.is_hot(), block).otherwise(0))
 
     def _with_totals(
         self, rows: DataFrame, source: DataFrame, measures: Mapping[str, Running], piece: Sequence[str]

@@ -4,3 +4,24 @@ Every query is a function of `(spark, data_dir)` that returns a DataFrame. Those
 output in a fresh working folder. The `*_sql` modules state the same results in plain DuckDB SQL, which the
 tests compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Return every query of this package by name."""
+    topics = (module.name for module in pkgutil.iter_modules(__path__))
+    found = {}
+    for topic in (name for name in topics if name != "inputs" and not name.endswith("_sql")):
+        module = importlib.import_module(f"{__name__}.{topic}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -77,7 +77,9 @@ FROM (SELECT user_id, coalesce(nullif(lower(trim(segment)), ''), 'unknown') AS p
 WINDOW peers AS (PARTITION BY peer_group)
 """
 
-BURSTS = chains(f"(SELECT DISTINCT transaction_id, user_id, event_time, amount FROM {TIMED_TRANSACTIONS})", "n_payments")
+_PAYMENTS = f"(SELECT DISTINCT transaction_id, user_id, event_time, amount FROM {TIMED_TRANSACTIONS})"
+
+BURSTS = chains(_PAYMENTS, "n_payments")
 
 PATTERN_TAGS = f"""
 SELECT record_id,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import compliance
 from riskloom.jobs.audit import log_decisions
 from riskloom.operators import privacy
-from riskloom.queries.dates import RETENTION_DAYS, RETENTION_RUN_DATE
+from riskloom.queries.inputs import RETENTION_DAYS, RETENTION_RUN_DATE
 from riskloom.sources.tables import publish, read_table
 from riskloom.workspace import new_folder
 

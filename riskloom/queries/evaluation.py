@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import comparison, evaluation
+from riskloom.operators import comparison, evaluation, model_cards
 from riskloom.schema import LABEL, SCORE
-from riskloom.sources.tables import read_scores
+from riskloom.sources.tables import read_scores, read_table
 
 _JUDGED = (LABEL, SCORE)
 
@@ -59,3 +59,9 @@ def ab_test_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rates of logistic regression (arm A) and boosted trees (arm B), each on its half of the users."""
     scores = read_scores(spark, data_dir, [*_JUDGED, "user_id"])
     return comparison.ab_test(scores, "logistic_regression", "boosted_trees")
+
+
+def model_card_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's alert quality and ROC area per amount band, time of day and customer segment."""
+    cardholders = read_table(spark, data_dir, "cardholders")
+    return model_cards.performance_by_slice(read_scores(spark, data_dir, _JUDGED), cardholders)

@@ -1,6 +1,6 @@
 """The results of the `evaluation` queries in plain DuckDB SQL."""
 
-from riskloom.queries.common_sql import DATED_SCORES, LABELLED_SCORES, SCORES, outcomes, roc_areas
+from riskloom.queries.common_sql import AMOUNT_BIN, DATED_SCORES, LABELLED_SCORES, SCORES, outcomes, roc_areas
 
 _THRESHOLDS = "(SELECT range::INT AS step, range / 99 AS threshold FROM range(100))"
 _ERRORS_AT_THRESHOLD = """count(*) FILTER (fraud_class = 1 AND fraud_probability < threshold) AS fn,
@@ -115,3 +115,18 @@ test AS (
     FROM arms a, arms b WHERE a.arm = 'A' AND b.arm = 'B')
 SELECT arm, n_users, n_rows, fp, fn, error_rate, (SELECT z_score FROM test) AS z_score FROM arms
 """
+
+PERFORMANCE_BY_SLICE = f"""
+WITH sliced AS (
+    SELECT model_name, fraud_class, fraud_probability, dimension, coalesce(slice, 'unknown') AS slice
+    FROM (SELECT *, unnest(['overall', 'amount_bin', 'time_of_day', 'peer_group']) AS dimension,
+              unnest(['all', {AMOUNT_BIN},
+                  CASE hour(event_time) BETWEEN 6 AND 22 WHEN true THEN 'day' WHEN false THEN 'night' END,
+                  nullif(lower(trim(segment, ' ')), '')]) AS slice
+          FROM {LABELLED_SCORES} LEFT JOIN cardholders USING (user_id)))
+SELECT model_name, dimension, slice, fp + tn AS n_normal, tp + fn AS n_fraud,
+    tp / nullif(tp + fp, 0) AS precision_score, tp / nullif(tp + fn, 0) AS recall_score,
+    2 * tp / nullif(2 * tp + fp + fn, 0) AS f1_score, fp / nullif(fp + tn, 0) AS false_positive_rate, roc_auc
+FROM (SELECT model_name, dimension, slice, {outcomes("0.7")} FROM sliced GROUP BY ALL)
+JOIN {roc_areas("sliced", "model_name, dimension, slice")} USING (model_name, dimension, slice)
+"""

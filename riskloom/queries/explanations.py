@@ -3,13 +3,12 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.training import TrainingSet
 from riskloom.ml import attribution
-from riskloom.ml.classifiers import CLASSIFIERS
+from riskloom.ml.classifiers import CLASSIFIERS, TrainingSet
 from riskloom.ml.linear import PLAIN, LinearModel, load_model
 from riskloom.ml.shapley import shapley_values
 from riskloom.ml.surrogates import explain_with_surrogates
-from riskloom.queries.training import feature_table
+from riskloom.queries.inputs import feature_table
 from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows, read_table, table_path
 from riskloom.workspace import stage
@@ -49,5 +48,5 @@ def _plain_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 def _boosted_trees_and_payments(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     table = stage(feature_table(spark, data_dir), "features")
-    training = TrainingSet.of(table)
-    return training.fit(CLASSIFIERS["boosted_trees"]()), complete_rows(table, training.features)
+    examples = TrainingSet.of(table).examples
+    return examples.fit(CLASSIFIERS["boosted_trees"]()), complete_rows(table, examples.features)

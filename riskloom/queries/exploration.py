@@ -8,14 +8,14 @@ from riskloom.operators import exploration
 from riskloom.operators.features import training_features
 from riskloom.sources.exports import write_lines
 from riskloom.sources.tables import read_table
-from riskloom.workspace import new_folder
+from riskloom.workspace import new_folder, scratch_folder
 
 
 def exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount statistics per class from the raw export's CSV files; the full report is written on the way."""
-    folder = new_folder(spark, "exploration")
-    write_lines(read_table(spark, data_dir, "history_lines"), f"{folder}/csv")
-    return explore_export(spark, f"{folder}/csv", f"{folder}/report")
+    with scratch_folder(spark, "export") as export:
+        write_lines(read_table(spark, data_dir, "history_lines"), f"{export.path}/csv")
+        return explore_export(spark, f"{export.path}/csv", new_folder(spark, "report"))
 
 
 def fraud_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

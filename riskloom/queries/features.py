@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.detector import backfill_scores
-from riskloom.jobs.features import build_features_from_csv
+from riskloom.jobs.features import build_feature_table, build_features_from_csv
+from riskloom.jobs.ingest import ingest_raw_export, read_ingested_history
 from riskloom.operators import features, velocity
 from riskloom.schema import LABEL
 from riskloom.sources.exports import write_history_csv
 from riskloom.sources.tables import read_table, table_path
-from riskloom.workspace import new_folder
+from riskloom.workspace import new_folder, scratch_folder
+
+_FEATURE_COLUMNS = ("row_id", "user_id", "time_s", "amount", LABEL, *features.TRAINING_FEATURES)
 
 
 def batch_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for training, built from the history's CSV export and read back from storage."""
+    with scratch_folder(spark, "export") as export:
+        write_history_csv(read_table(spark, data_dir, "card_history"), f"{export.path}/csv")
+        table = build_features_from_csv(spark, f"{export.path}/csv", new_folder(spark, "features"))
+    return table.select(*_FEATURE_COLUMNS)
+
+
+def raw_export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same feature table from the raw anonymised export, in which stand-in keys take the place of users."""
     folder = new_folder(spark, "features")
-    write_history_csv(read_table(spark, data_dir, "card_history"), f"{folder}/csv")
-    table = build_features_from_csv(spark, f"{folder}/csv", folder)
-    return table.select("row_id", "user_id", "time_s", "amount", LABEL, *features.TRAINING_FEATURES)
+    ingest_raw_export(read_table(spark, data_dir, "history_lines"), folder)
+    return build_feature_table(read_ingested_history(spark, folder), folder).select(*_FEATURE_COLUMNS)
 
 
 def feature_library_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import from_micros, to_micros
 from riskloom.jobs import ingest
+from riskloom.queries.inputs import topic_replay
 from riskloom.schema import PAYMENT_KEY
 from riskloom.sources.history_store import HistoryStore
 from riskloom.sources.tables import read_table
 from riskloom.sources.topic import MESSAGE_FIELDS, parse_messages
-from riskloom.streaming.feeds import Feed, Replay
 from riskloom.streaming.ingest import ingest_topic, read_ingested
 from riskloom.streaming.sinks import run_to_end
 from riskloom.workspace import new_folder
@@ -19,12 +19,6 @@ from riskloom.workspace import new_folder
 HISTORY_LOADS = 3
 
 
-def topic_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The captured topic as a stream, in order of arrival."""
-    messages = read_table(spark, data_dir, "topic_messages").drop("topic_partition")
-    return Replay(messages, order=["received_at", "message_id"]).release()
-
-
 def history_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw CSV line with its status and, if it is good, its typed fields and a stand-in user."""
     return ingest.ingest_raw_export(read_table(spark, data_dir, "history_lines"), new_folder(spark, "ingest"))
@@ -33,7 +27,8 @@ def history_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message with its status and the fields that could be read from it."""
     folder = new_folder(spark, "topic")
-    run_to_end(ingest_topic(topic_feed(spark, data_dir), f"{folder}/progress", folder))
+    with topic_replay(spark, data_dir) as topic:
+        run_to_end(ingest_topic(topic.release(), f"{folder}/progress", folder))
     return read_ingested(spark, folder).select("message_id", "status", *MESSAGE_FIELDS)
 
 

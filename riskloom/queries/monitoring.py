@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.dashboard import refresh_dashboard
 from riskloom.operators import drift, monitoring
-from riskloom.queries.dates import BASELINE_END
+from riskloom.queries.inputs import BASELINE_END
 from riskloom.schema import LABEL, SCORE
 from riskloom.sources.alerts import parse_log
 from riskloom.sources.tables import read_scores, read_table

@@ -4,15 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.detector import Detector, train_and_serve
+from riskloom.jobs.detector import Detector, alert_on_arrival, message_alerts, train_and_serve
 from riskloom.operators.velocity import WINDOW_FIGURES
-from riskloom.queries.dates import HISTORY_START
-from riskloom.queries.ingestion import topic_feed
+from riskloom.queries.inputs import HISTORY_START, topic_replay
 from riskloom.schema import PAYMENT_FEATURES, SCORE
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming import duplicates, features, lateness, profiles, trailing, windows
+from riskloom.streaming import bursts, duplicates, features, lateness, profiles, trailing, windows
 from riskloom.streaming.alerts import AlertOutputs, deliver_alerts
-from riskloom.streaming.feeds import Feed, Replay
+from riskloom.streaming.feeds import Feed
+from riskloom.streaming.replay import Replay
 from riskloom.streaming.sinks import StreamingTable, run_to_end
 from riskloom.workspace import new_folder
 
@@ -32,29 +32,41 @@ def stream_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's scores under a model that was just trained on the history with the detector's features."""
-    history = read_table(spark, data_dir, "card_history")
-    detector = train_and_serve(history, HISTORY_START, topic_feed(spark, data_dir), new_folder(spark, "serve"), ["scores"])
-    return detector.scores().select("message_id", "amount_zscore", "high_velocity_flag", SCORE, "is_fraud")
+    return _train_and_serve(spark, data_dir, "logistic_regression")
+
+
+def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's scores when the detector serves a newly trained and saved random forest."""
+    return _train_and_serve(spark, data_dir, "random_forest")
+
+
+def stream_instant_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early warnings that the saved plain model raises on each message as it arrives."""
+    folder = new_folder(spark, "instant")
+    models = table_path(data_dir, "saved_models")
+    with topic_replay(spark, data_dir) as topic:
+        run_to_end(alert_on_arrival(topic.release(), models, f"{folder}/progress", folder))
+    return message_alerts(folder).read(spark).drop("message", "log_line")
 
 
 def stream_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed alerts of the score stream, delivered once each although the stream stops and restarts."""
     folder = new_folder(spark, "alerts")
     outputs = AlertOutputs(folder)
-    replay = Replay(read_table(spark, data_dir, "model_scores"), order=["scored_at", "record_id"])
-    for batches in (2, None):
-        run_to_end(deliver_alerts(replay.release(batches), f"{folder}/progress", outputs))
+    with Replay(read_table(spark, data_dir, "model_scores"), order=["scored_at", "record_id"]) as replay:
+        for batches in (2, None):
+            run_to_end(deliver_alerts(replay.release(batches), f"{folder}/progress", outputs))
     return outputs.read(spark).select("record_id", "model_name", "message", "log_line")
 
 
 def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's count and spend in hourly windows that slide by five minutes."""
-    return _run(windows.sliding_velocity, _transaction_feed(spark, data_dir, _SPEND))
+    return _run(windows.sliding_velocity, _transactions(spark, data_dir, _SPEND))
 
 
 def stream_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly velocity, amount z-score and time features of every timely transaction."""
-    featured = _run(features.live_features, _transaction_feed(spark, data_dir, _SPEND))
+    featured = _run(features.live_features, _transactions(spark, data_dir, _SPEND))
     return featured.select(
         "record_id", "hour_of_day", "day_of_week", "window_end", *WINDOW_FIGURES, "amount_zscore", "high_velocity_flag"
     )
@@ -62,63 +74,73 @@ def stream_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trailing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timely transaction's velocity over one minute, five minutes and an hour, as known on arrival."""
-    return _run(trailing.trailing_velocity, _transaction_feed(spark, data_dir, _SPEND))
+    return _run(trailing.trailing_velocity, _transactions(spark, data_dir, _SPEND))
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows diverted for having no time, a time in the future, or one more than an hour behind."""
     folder = new_folder(spark, "lateness")
-    feed = Replay(read_table(spark, data_dir, "card_txns")).release()
-    diverted = lateness.divert_late_rows(feed, f"{folder}/progress", f"{folder}/on_time", f"{folder}/diverted")
-    return diverted.result().select("record_id", "reason", "event_time", "high_water")
+    locations = (f"{folder}/{name}" for name in ("progress", "on_time", "diverted"))
+    with Replay(read_table(spark, data_dir, "card_txns")) as replay:
+        diverted = lateness.divert_late_rows(replay.release(), *locations).result()
+    return diverted.select("record_id", "reason", "event_time", "high_water")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first timely delivery of each payment."""
-    return _run(duplicates.drop_resent, _transaction_feed(spark, data_dir, ["transaction_id", *_SPEND]))
+    return _run(duplicates.drop_resent, _transactions(spark, data_dir, ["transaction_id", *_SPEND]))
 
 
 def bloom_duplicate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row may be a resent payment, by a compact memory that misses none."""
-    feed = _transaction_feed(spark, data_dir, ["transaction_id", "user_id", "amount"])
-    return _run(duplicates.screen_duplicates, feed)
+    return _run(duplicates.screen_duplicates, _transactions(spark, data_dir, ["transaction_id", "user_id", "amount"]))
 
 
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of five or more rapid transactions by one user."""
-    return _run(windows.burst_sessions, _transaction_feed(spark, data_dir, _SPEND))
+    return _run(bursts.burst_sessions, _transactions(spark, data_dir, _SPEND))
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spending profile at the end of the stream."""
-    return _run(profiles.user_profiles, _transaction_feed(spark, data_dir, _SPEND))
+    return _run(profiles.user_profiles, _transactions(spark, data_dir, _SPEND))
 
 
 def stream_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each hour's amounts."""
-    return _run(windows.amount_percentiles, _transaction_feed(spark, data_dir, ["event_time", "amount"]))
+    return _run(windows.amount_percentiles, _transactions(spark, data_dir, ["event_time", "amount"]))
 
 
 def stream_baseline_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of every input per hour of the day, merged batch by batch."""
     folder = new_folder(spark, "baselines")
     baselines = profiles.HourlyBaselines(f"{folder}/table")
-    feed = _transaction_feed(spark, data_dir, ["event_time", *PAYMENT_FEATURES])
-    run_to_end(baselines.follow(feed, f"{folder}/progress"))
+    with _transactions(spark, data_dir, ["event_time", *PAYMENT_FEATURES]) as replay:
+        run_to_end(baselines.follow(replay.release(), f"{folder}/progress"))
     return baselines.read(spark)
 
 
-def _transaction_feed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Feed:
-    return Replay(read_table(spark, data_dir, "card_txns").select("record_id", *columns, "received_at")).release()
+def _transactions(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replay:
+    return Replay(read_table(spark, data_dir, "card_txns").select("record_id", *columns, "received_at"))
 
 
-def _run(start: Callable[[Feed, str, str], StreamingTable], feed: Feed) -> DataFrame:
-    folder = new_folder(feed.spark, start.__name__)
-    return start(feed, f"{folder}/progress", f"{folder}/table").result()
+def _run(start: Callable[[Feed, str, str], StreamingTable], replay: Replay) -> DataFrame:
+    with replay:
+        feed = replay.release()
+        folder = new_folder(feed.spark, start.__name__)
+        return start(feed, f"{folder}/progress", f"{folder}/table").result()
 
 
 def _run_detector(spark: SparkSession, data_dir: str, outputs: Sequence[str]) -> Detector:
     folder = new_folder(spark, "detector")
     detector = Detector(spark, table_path(data_dir, "saved_models"), f"{folder}/progress", folder, outputs)
-    detector.run(topic_feed(spark, data_dir))
+    with topic_replay(spark, data_dir) as topic:
+        detector.run(topic.release())
     return detector
+
+
+def _train_and_serve(spark: SparkSession, data_dir: str, classifier: str) -> DataFrame:
+    history, folder = read_table(spark, data_dir, "card_history"), new_folder(spark, "serve")
+    with topic_replay(spark, data_dir) as topic:
+        detector = train_and_serve(history, HISTORY_START, topic.release(), folder, ["scores"], classifier)
+    return detector.scores().select("message_id", "amount_zscore", "high_velocity_flag", SCORE, "is_fraud")

@@ -3,10 +3,13 @@
 from riskloom.queries.behaviour_sql import chains
 from riskloom.queries.common_sql import (
     INPUT_LIST,
+    INPUTS,
     IS_TIMELY,
     SCORES,
     TIMED_TRANSACTIONS,
     TIMELY_TRANSACTIONS,
+    log_odds,
+    newest_model,
     sliding_windows,
     with_live_features,
     with_live_scores,
@@ -22,6 +25,11 @@ SELECT message_id, transaction_id, user_id, amount, fraud_probability, event_tim
 FROM {with_live_scores("kept")} WHERE fraud_probability > 0.7
 """
 
+EARLY_WARNINGS = f"""
+SELECT message_id, transaction_id, user_id, amount, 1 / (1 + exp(-{log_odds(INPUTS)})) AS fraud_probability, event_time
+FROM ({PARSED_MESSAGES}), {newest_model("plain")} WHERE status = 'ok' AND fraud_probability > 0.7
+"""
+
 MINUTE_STATISTICS = f"""
 WITH {_KEPT_MESSAGES}
 SELECT date_trunc('minute', event_time) AS window_start, window_start + INTERVAL 1 MINUTE AS window_end,

@@ -9,17 +9,12 @@ from riskloom.ml.online import update_daily
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import compare_imbalance_strategies
 from riskloom.operators import sampling
-from riskloom.operators.features import training_features
+from riskloom.queries.inputs import feature_table
 from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.sources.tables import publish, read_table, table_path
 from riskloom.workspace import new_folder
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with its engineered features."""
-    return training_features(read_table(spark, data_dir, "card_history", ["user_id", "time_s"]))
-
-
 def weighted_scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: balanced class weights and feature vectors of unit deviation."""
     return build_training_matrix(read_table(spark, data_dir, "card_history"), new_folder(spark, "matrix"))

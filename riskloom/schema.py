@@ -11,6 +11,7 @@ PAYMENT_KEY = ("transaction_id", "user_id", "event_time", "amount")
 
 LABEL = "fraud_class"
 SCORE = "fraud_probability"
+WEIGHT = "weight"
 
 _COMPONENT_COLUMNS = ", ".join(f"{name} double" for name in COMPONENTS)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.stats import holds
 from riskloom.schema import COMPONENTS, LABEL, TABLES
 
 # The raw export's 31 fields, headed Time, V1 to V28, Amount and Class, and the columns they become.
@@ -14,7 +15,7 @@ _PADDING = '[ "]*+'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _FIELD = f"{_PADDING}(?:{_NUMBER})?+{_PADDING}"
 _ONLY_NUMBERS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_FIELDS) - 1}}}\r?\z"
-_HEADER = rf'\A *+(?:Time|" *+Time *+") *+(?:,|\r?\z)'
+_HEADER = r'\A *+(?:Time|" *+Time *+") *+(?:,|\r?\z)'
 _BLANK = r"(?U)\A\s*+\z"
 _QUOTED = '"[^"]*+"?'
 
@@ -41,20 +42,22 @@ def parse_raw_export(lines: DataFrame) -> DataFrame:
     it takes `NaN` and `1d` for numbers, and drops a file's first line whether or not it is a header.
     """
     text, numbers = F.col("line_text"), F.col("_numbers")
-    unpadded = F.regexp_replace(text, '[ "\r]', "")
+    unpadded = F.replace(F.replace(F.replace(text, F.lit(" ")), F.lit('"')), F.lit("\r"))
+    parsed = F.when(text.rlike(_ONLY_NUMBERS), F.split(unpadded, ",")).try_cast("array<double>")
+    overflows = F.greatest(F.array_max(numbers), -F.array_min(numbers)) == float("inf")
+    has_bad_number = holds(overflows | ~F.element_at(numbers, -1).isin(0, 1))
     field_count = F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ","))
-    overflows = F.arrays_overlap(numbers, F.lit([float("inf"), float("-inf")]))
     status = (
-        F.when(text.rlike(_BLANK), "blank")
+        F.when(numbers.isNotNull() & ~has_bad_number, "ok")
+        .when(text.rlike(_BLANK), "blank")
         .when(text.rlike(_HEADER), "header")
         .when(field_count != len(RAW_FIELDS), "bad_field_count")
-        .when(numbers.isNull() | overflows | ~F.element_at(numbers, -1).isin(0, 1), "bad_value")
-        .otherwise("ok")
+        .otherwise("bad_value")
     )
     accepted = F.when(F.col("status") == "ok", numbers)
     fields = {name: accepted[position].cast(kind) for position, (name, kind) in enumerate(RAW_FIELDS.items())}
     return (
-        lines.withColumn("_numbers", F.when(text.rlike(_ONLY_NUMBERS), F.split(unpadded, ",")).try_cast("array<double>"))
+        lines.withColumn("_numbers", parsed)
         .withColumn("status", status)
         .withColumns(fields)
         .select(*lines.columns, "status", stand_in_user().alias("user_id"), *RAW_FIELDS)

@@ -86,6 +86,12 @@ class OwnFolder(Folder):
             raise FileExistsError(self.path)
         self.create()
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self, name: str = "") -> None:
         """Remove the entry `name`, or the whole folder."""
         if "/" in name or name == "..":

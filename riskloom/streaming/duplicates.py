@@ -49,7 +49,8 @@ def screen_duplicates(feed: Feed, progress_dir: str, table_dir: str, shards: int
     No duplicate is missed, however late it comes, and under 1% of the other rows are marked. Payments are
     hashed into `shards` Bloom filters in Spark's state. That number is fixed when the stream first starts.
     """
-    shards = fixed_at_first_start(feed.spark, progress_dir, "shards", shards or _SHARDS_PER_TASK * task_count(feed.spark))
+    wanted_shards = shards or _SHARDS_PER_TASK * task_count(feed.spark)
+    shards = fixed_at_first_start(feed.spark, progress_dir, "shards", wanted_shards)
 
     def settle_local_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A copy within a chunk needs no filter and may go to any shard, so a flood of copies is spread out."""

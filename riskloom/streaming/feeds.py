@@ -1,7 +1,5 @@
-"""Where a stream's rows come from: Kafka, a watched folder, or the replay of a stored table."""
+"""Where a stream's rows come from: Kafka or a watched folder. To play a stored table, see `replay`."""
 
-import math
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,19 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.clock import HOUR, SECOND, from_instant, to_instant, to_micros
-from riskloom.plans.skew import task_count
-from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows
 from riskloom.sources.topic import WIRE_TIME_FORMAT
-from riskloom.workspace import new_folder
 
 MAX_DELAY = HOUR
 DEFAULT_TRIGGER = "5 seconds"
 EVENT_INSTANT = "event_instant"
 
-_CLOSED = "closed"
-_END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
-_ROWS_PER_REPLAY_FILE = (8_000, 250_000)
 _KAFKA_OFFSET_BITS = 47
 
 
@@ -95,46 +87,3 @@ def folder_feed(
 ) -> Feed:
     """Watch a folder for new Parquet or JSON files."""
     return Feed(spark.readStream.load(path, file_format, schema, **WIRE_TIME_FORMAT), trigger)
-
-
-class Replay:
-    """Plays a stored table as a finite stream, in at least `batches` batches if it has the rows for them.
-
-    The table is range-partitioned by `order` into files, which `release` moves into a watched folder. A second
-    folder gets one status file per batch; the last says that the stream is closed, which lets every open window
-    finish. Releasing only some batches, and the rest later, is a stop and a restart.
-    """
-
-    def __init__(self, table: DataFrame, order: Sequence[str] = ("received_at", "record_id"), batches: int = 3):
-        spark = table.sparkSession
-        fewest, most = _ROWS_PER_REPLAY_FILE
-        row_count = table.count()
-        self._files_per_batch = min(task_count(spark), max(1, row_count // (batches * fewest)))
-        files = max(batches * self._files_per_batch, math.ceil(row_count / most))
-
-        self._folder = Folder(spark, new_folder(spark, "replay"))
-        self._inbox, self._status = (Folder(spark, f"{self._folder.path}/{name}").create() for name in ("inbox", "status"))
-        table.repartitionByRange(files, *order).write.parquet(f"{self._folder.path}/waiting")
-        self._waiting = Folder(spark, f"{self._folder.path}/waiting").names()
-        self._schema = table.schema
-        self._clock = int(time.time()) * 1000
-
-    def release(self, batches: int | None = None) -> Feed:
-        """Let the next `batches` arrive, by default all, and return the feed to run a query over."""
-        while self._waiting and batches != 0:
-            self._release_batch()
-            batches = batches and batches - 1
-        reader = self._folder.spark.readStream
-        rows = reader.load(self._inbox.path, "parquet", self._schema, maxFilesPerTrigger=self._files_per_batch)
-        status = self._folder.spark.readStream.load(self._status.path, "text", maxFilesPerTrigger=1)
-        return Feed(rows, None, status.where(F.col("value") == _CLOSED).select(F.expr(_END_OF_TIME).alias(EVENT_INSTANT)))
-
-    def _release_batch(self) -> None:
-        """A file stream takes files in the order of their modification times, so those are set one by one."""
-        batch, self._waiting = self._waiting[: self._files_per_batch], self._waiting[self._files_per_batch :]
-        for name in batch:
-            self._clock += 1000
-            self._folder.move(f"waiting/{name}", f"inbox/{name}")
-            self._inbox.set_modified(name, self._clock)
-        self._status.write_text(f"{self._clock}.txt", "open" if self._waiting else _CLOSED)
-        self._status.set_modified(f"{self._clock}.txt", self._clock)

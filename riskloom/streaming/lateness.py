@@ -21,15 +21,19 @@ def divert_late_rows(feed: Feed, progress_dir: str, on_time_dir: str, diverted_d
     def route(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = marks.before(spark, batch_id)
-        with cached(judge_lateness(batch, earlier)) as judged:
-            in_parallel(
-                spark,
-                [
-                    lambda: write_batch(judged.where("reason IS NULL").select(*batch.columns), on_time_dir, batch_id),
-                    lambda: write_batch(judged.where("reason IS NOT NULL"), diverted_dir, batch_id),
-                    lambda: marks.save(_high_water_marks(batch.select(*earlier.columns).union(earlier)), batch_id),
-                ],
-            )
+        with cached(batch):
+            times = batch.select("record_id", *earlier.columns)
+            # Only the times are shuffled to reach the verdicts. Counting gives those the size by which Spark
+            # decides whether to broadcast them back.
+            judged = judge_lateness(times, earlier).where("reason IS NOT NULL").drop(*earlier.columns)
+            with cached(judged) as verdicts:
+                verdicts.count()
+                writes = [
+                    lambda: write_batch(batch.join(verdicts, "record_id", "anti"), on_time_dir, batch_id),
+                    lambda: write_batch(batch.join(verdicts, "record_id"), diverted_dir, batch_id),
+                    lambda: marks.save(_high_water_marks(times.drop("record_id").union(earlier)), batch_id),
+                ]
+                in_parallel(spark, writes)
 
     query = feed.writer(feed.rows, f"{progress_dir}/checkpoint").foreachBatch(route).start()
     verdict = StructType.fromDDL("high_water timestamp_ntz, reason string")

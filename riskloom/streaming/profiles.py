@@ -69,8 +69,8 @@ class HourlyBaselines:
             .select(feature_name(self.features), "hour_of_day", "summary")
         )
         both = fresh.union(self._stored.before(batch.sparkSession, batch_id))
-        merged = both.groupBy("feature", "hour_of_day").agg(moments.merge_all(F.collect_list("summary")).alias("summary"))
-        self._stored.save(merged, batch_id)
+        merged = moments.merge_all(F.collect_list("summary")).alias("summary")
+        self._stored.save(both.groupBy("feature", "hour_of_day").agg(merged), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         summary = F.col("summary")

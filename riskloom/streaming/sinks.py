@@ -1,7 +1,5 @@
 """Outputs that a retried or restarted batch cannot double."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,19 +126,6 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the queries started in the block, which copy them, and restore the session after."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def fixed_at_first_start(spark: SparkSession, progress_dir: str, name: str, value: int) -> int:
     """Return the value that a stream was first started with, for numbers that its stored state depends on."""
     folder, file_name = Folder(spark, progress_dir), f"{name}.json"

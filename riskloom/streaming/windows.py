@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR, from_instant
-from riskloom.functions.stats import approximate_quantiles, total
-from riskloom.operators.patterns import BURST_GAP, BURST_PAYMENTS
+from riskloom.functions.stats import approximate_quantiles
 from riskloom.operators.velocity import PANE, WINDOW_FIGURES, window_figures
 from riskloom.streaming.feeds import EVENT_INSTANT, Feed
-from riskloom.streaming.sinks import StreamingTable, append_to_table, query_settings
-
-# Merging a task's rows into sessions before the shuffle keeps a busy user's rows from meeting in one task.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from riskloom.streaming.sinks import StreamingTable, append_to_table
 
 
 def sliding_velocity(feed: Feed, progress_dir: str, table_dir: str) -> StreamingTable:
@@ -47,23 +43,3 @@ def amount_percentiles(
         )
     )
     return append_to_table(feed, hours, progress_dir, table_dir)
-
-
-def burst_sessions(
-    feed: Feed, progress_dir: str, table_dir: str, min_rows: int = BURST_PAYMENTS, gap: int = BURST_GAP
-) -> StreamingTable:
-    """Write each chain of a user's rows that follow within `gap` microseconds, in whatever order they arrive."""
-    sessions = (
-        feed.timely_rows(filled=["user_id"])
-        .groupBy("user_id", F.session_window(EVENT_INSTANT, f"{gap} microseconds"))
-        .agg(
-            F.min("event_time").alias("burst_start"),
-            F.max("event_time").alias("burst_end"),
-            F.count("*").alias("n_txns"),
-            total("amount").alias("total_amount"),
-        )
-        .where(F.col("n_txns") >= min_rows)
-        .drop("session_window")
-    )
-    with query_settings(feed.spark, _MERGE_SESSIONS_EARLY):
-        return append_to_table(feed, sessions, progress_dir, table_dir)

@@ -1,4 +1,4 @@
-"""Working folders for intermediate tables, on storage that outlives any executor."""
+"""Intermediate results, kept on storage that outlives any executor."""
 
 import tempfile
 import uuid
@@ -8,37 +8,51 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Folder
+from riskloom.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the folder that the cluster names for checkpoints.
+    """Return the folder that the cluster names for checkpoints, and see to it that Spark checkpoints there.
 
     Only a single-machine session may go without one; it gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path for working files. They last until the application ends."""
-    return f"{_run_folder(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark, shared_root(spark)).path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """Make a folder for working files that a `with` block removes as soon as it is left."""
+    return _run_folder(spark, shared_root(spark)).create_own(label)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a working table and return that table, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `stage`, for a table that nothing reads after the block."""
+    with scratch_folder(rows.sparkSession, label) as folder:
+        yield _write_and_read(rows, f"{folder.path}/rows")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of `rows` but keep their partitions, for algorithms that pass over them many times."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager
@@ -51,8 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
-def _run_folder(spark: SparkSession, root: str) -> str:
+def _run_folder(spark: SparkSession, root: str) -> OwnFolder:
     folder = Folder(spark, root).create_own("riskloom")
     folder.remove_on_exit()
-    return folder.path
+    return folder

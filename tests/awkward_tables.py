@@ -147,11 +147,13 @@ def _messages(draw: random.Random) -> list[dict]:
             **{name.upper(): row[name] for name in COMPONENTS},
         }
         if draw.random() < 0.08:
-            content[draw.choice(["transaction_id", "user_id", "timestamp", "amount", "V3", "x"])] = draw.choice(_ODD_VALUES)
+            odd_value = draw.choice(_ODD_VALUES)
+            content[draw.choice(["transaction_id", "user_id", "timestamp", "amount", "V3", "x"])] = odd_value
         if draw.random() < 0.02:
             content["timestamp"] = draw.choice(_ODD_TIMES)
         text = json.dumps(content, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
-        broken = [None, "", "null", "{}", f"[{text}]", text[:-9], text * 2, f"{text},{text}", f"{text}] x", text.lower()]
+        garbled = [f"[{text}]", text[:-9], text * 2, f"{text},{text}", f"{text}] x", text.lower()]
+        broken = [None, "", "null", "{}", *garbled]
         messages.append(
             {
                 "message_id": row["record_id"],
@@ -202,8 +204,9 @@ def _alert_lines(draw: random.Random, transactions: list[dict]) -> list[dict]:
 
 def _cardholders() -> list[dict]:
     columns = ("user_id", "full_name", "email", "card_number", "segment", "home_country", "support_note")
+    note = "note\n" * 2000
     accounts = [
-        (BUSY_USER, "Zoë Ñandú 测试", " Pool@Example.test ", "0000-1111 2222-3333", " Retail", "xa ", "note\n" * 2000),
+        (BUSY_USER, "Zoë Ñandú 测试", " Pool@Example.test ", "0000-1111 2222-3333", " Retail", "xa ", note),
         (2, "Ann Example", "pool@example.test", "123", "RETAIL ", "XB", ""),
         (3, "Ann Example", "  ", "no digits", "", "", " padded "),
         (4, None, None, None, None, None, None),

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.plans.skew import MIN_GROUP_ROWS_SETTING
-from riskloom.session import build_session
+from riskloom.session import build_session, session_settings
 from tests import awkward_tables
 
 
@@ -53,9 +53,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def eager_splitting(spark):
     """Make a key of a few dozen rows count as oversized, so that small tables take the large-scale path."""
-    spark.conf.set(MIN_GROUP_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(MIN_GROUP_ROWS_SETTING)
+    with session_settings(spark, {MIN_GROUP_ROWS_SETTING: "20"}):
+        yield

@@ -1,12 +1,16 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from riskloom.schema import TABLES
@@ -33,6 +37,35 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stored(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
+def history_frame(data_dir: str, filled=()) -> pd.DataFrame:
+    """The history rows that have all `filled` columns, by `row_id`."""
+    return frame(stored(data_dir, "card_history"), "row_id").dropna(subset=list(filled))
+
+
+def frame(rows: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
+    """The rows in pandas, sorted and indexed by a `key` that must be unique."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(list(key), verify_integrity=True).sort_index()
+
+
+def forget_last_commit(checkpoint_dir) -> None:
+    """Leave a stream as if it had died after writing its last batch's output but before recording that."""
+    commits = Path(checkpoint_dir, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def records(rows: DataFrame | pa.Table, *order: str) -> list[dict]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
@@ -48,6 +81,13 @@ def files_below(folder) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def distance_matrix(points: np.ndarray) -> np.ndarray:
+    """The distance between every two points; a point is infinitely far from itself."""
+    distances = np.stack([np.linalg.norm(points - point, axis=1) for point in points])
+    np.fill_diagonal(distances, np.inf)
+    return distances
+
+
 def roc_area(labels, scores) -> float:
     """The share of fraud-normal pairs that the fraud wins, by looking at every pair."""
     labels, scores = np.asarray(labels), np.asarray(scores)

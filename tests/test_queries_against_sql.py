@@ -62,7 +62,9 @@ STATEMENTS = {
     evaluation.focal_loss: evaluation_sql.FOCAL_LOSS,
     evaluation.voting_ensemble: evaluation_sql.VOTES,
     evaluation.ab_test_comparison: evaluation_sql.AB_TEST,
+    evaluation.model_card_slices: evaluation_sql.PERFORMANCE_BY_SLICE,
     streams.stream_alert_job: streams_sql.DETECTOR_ALERTS,
+    streams.stream_instant_alerts: streams_sql.EARLY_WARNINGS,
     streams.stream_stats_job: streams_sql.MINUTE_STATISTICS,
     streams.stream_alert_restart: streams_sql.PRINTED_ALERTS,
     streams.stream_sliding_velocity: streams_sql.SLIDING_WINDOWS,
