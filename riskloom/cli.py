@@ -19,7 +19,9 @@ from riskloom.sources.exports import read_lines
 from riskloom.sources.history_store import HistoryStore
 from riskloom.sources.tables import publish, read_table
 from riskloom.sources.topic import CAPTURE_SCHEMA
+from riskloom.streaming import bursts, duplicates, profiles, trailing, windows
 from riskloom.streaming.alerts import CONSOLE_TRIGGER
+from riskloom.streaming.features import live_features
 from riskloom.streaming.feeds import DEFAULT_TRIGGER, Feed, folder_feed, kafka_feed
 from riskloom.streaming.replay import MESSAGE_ORDER, Replay
 from riskloom.streaming.sinks import run_to_end
@@ -41,6 +43,17 @@ _PATH_HELP = {
     "key-file": "local file that holds the 32-byte key",
 }
 
+_TRANSACTION_STREAMS = {
+    "sliding-velocity": windows.sliding_velocity,
+    "features": live_features,
+    "trailing-velocity": trailing.trailing_velocity,
+    "dedup": duplicates.drop_resent,
+    "duplicate-screen": duplicates.screen_duplicates,
+    "bursts": bursts.burst_sessions,
+    "profiles": profiles.user_profiles,
+    "percentiles": windows.amount_percentiles,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
@@ -81,6 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_arguments(serve)
     for command in (detect, serve):
         command.add_argument("--outputs", nargs="+", choices=detector.OUTPUTS, default=detector.OUTPUTS)
+    follow = add("follow", _follow, "input", "progress", "output")
+    follow.add_argument("job", choices=list(_TRANSACTION_STREAMS))
+    follow.add_argument("--trigger", help="how often to look for files; by default, catch up and stop")
     add("capture", _capture, "data", "output")
     add("backfill", _backfill, "data", "model", "output")
 
@@ -185,6 +201,12 @@ def _train_and_serve(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job over Parquet files of typed transactions as they arrive in a folder."""
+    feed = folder_feed(spark, arguments.input, TABLES["card_txns"], trigger=arguments.trigger)
+    run_to_end(_TRANSACTION_STREAMS[arguments.job](feed, arguments.progress, arguments.output).query)
+
+
 def _capture(spark: SparkSession, arguments: Arguments) -> None:
     """Write stored transactions as JSON topic messages for a replay."""
     ingest.export_topic_capture(read_table(spark, arguments.data, "card_txns"), arguments.output)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SECONDS_PER_DAY
 from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet, score
-from riskloom.ml.linear import PLAIN, load_model
+from riskloom.ml.linear import PLAIN, load_model, score_with_each
 from riskloom.ml.registry import ModelRegistry
-from riskloom.ml.selection import cross_validate, judge_candidates, refit_best, score_with_each
+from riskloom.ml.selection import cross_validate, judge_candidates, refit_best
 from riskloom.operators import evaluation
 from riskloom.operators.sampling import ClassCounts
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE, WEIGHT

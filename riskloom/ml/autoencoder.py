@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import draws
-from riskloom.functions.stats import steady_std
 from riskloom.functions.vectors import sum_vectors, to_lists, to_matrix
+from riskloom.operators.scaling import mean_and_scale
 from riskloom.plans.skew import task_count
 from riskloom.policy import DEFAULT_SEED
 from riskloom.schema import COMPONENTS, PAYMENT_FEATURES
@@ -107,10 +107,7 @@ def _input_vector() -> Column:
 
 
 def _untrained(vectors: DataFrame, sizes: tuple[int, ...], seed: int) -> Autoencoder:
-    mean, scale = np.zeros(_WIDTH), np.ones(_WIDTH)
-    values = vectors.select(F.posexplode("vector").alias("position", "value"))
-    for position, average, deviation in values.groupBy("position").agg(F.avg("value"), steady_std("value")).collect():
-        mean[position], scale[position] = average or 0, deviation or 1
+    mean, scale = mean_and_scale(vectors, _WIDTH)
     random = np.random.default_rng(seed)
     layers = [random.normal(0, inputs**-0.5, (inputs + 1) * outputs) for inputs, outputs in pairwise(sizes)]
     return Autoencoder(mean, scale, sizes, np.concatenate(layers))

@@ -1,6 +1,6 @@
 """Logistic models as plain numbers, scored by a column expression in batches and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.stats import sigmoid
 from riskloom.policy import ALERT_THRESHOLD
 from riskloom.schema import SCORE, TABLES
-from riskloom.sources.tables import local_table
+from riskloom.sources.tables import local_table, quoted
 
 # A plain model reads only the payment itself; a velocity model may also read the detector's hourly features.
 PLAIN = "plain"
@@ -49,7 +49,7 @@ class LinearModel:
 
     def log_odds(self) -> Column:
         """The log-odds of fraud; null if one of the model's features is."""
-        products = [f"{term.slope!r}D * `{term.feature.replace('`', '``')}`" for term in self.terms]
+        products = [f"{term.slope!r}D * {quoted(term.feature)}" for term in self.terms]
         return F.expr(" + ".join([f"{self.intercept!r}D", *products]))
 
     def probability(self) -> Column:
@@ -64,6 +64,24 @@ class LinearModel:
         as_table(spark, [self]).write.mode(mode).parquet(path)
 
 
+def score_with_each(rows: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
+    """Repeat every row once per model, with the model's key in the column `name` and its `fraud_probability`.
+
+    The models enter as data. Spelt out side by side, they would generate a method too long for the JVM to compile.
+    """
+    features = sorted({feature for model in models.values() for feature in model.features})
+
+    def as_data(key: object, model: LinearModel) -> Column:
+        slopes = {term.feature: term.slope for term in model.terms}
+        numbers = [model.intercept, *(slopes.get(feature, 0.0) for feature in features)]
+        return F.struct(F.lit(key).alias(name), F.lit(numbers).alias("_numbers"))
+
+    inputs = ["1", *map(quoted, features)]
+    log_odds = F.expr(" + ".join(f"get(_numbers, {position}) * {value}" for position, value in enumerate(inputs)))
+    repeated = rows.select("*", F.inline(F.array(*[as_data(key, model) for key, model in models.items()])))
+    return repeated.withColumn(SCORE, sigmoid(log_odds)).drop("_numbers")
+
+
 def as_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
     return local_table(spark, map(astuple, models), TABLES["saved_models"])
 

@@ -10,7 +10,7 @@ from riskloom.functions.stats import sigmoid
 from riskloom.ml.linear import LinearModel, Term
 from riskloom.schema import LABEL
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import write_by_date
+from riskloom.sources.tables import quoted, write_by_date
 from riskloom.workspace import scratch_folder
 
 LEARNING_RATE = 0.1
@@ -32,13 +32,14 @@ class Update:
 
 def gradient_step(model: LinearModel, labelled: DataFrame, learning_rate: float = LEARNING_RATE) -> Update:
     """Move all weights against the mean gradient of the log loss over `labelled`. Scaling stays as it is."""
-    log_odds, error = F.col("log_odds"), F.col("error")
+    log_odds = F.col("log_odds")
     # This form of the loss stays finite where the probability itself rounds to 0 or 1.
     loss = F.greatest(log_odds, F.lit(0.0)) - F.col(LABEL) * log_odds + F.log1p(F.exp(-F.abs(log_odds)))
+    weighted_errors = [F.expr(f"sum(error * {quoted(name)})") for name in model.features]
     n_rows, total_loss, total_error, *pulls = (
         labelled.withColumn("log_odds", model.log_odds())
         .withColumn("error", sigmoid(log_odds) - F.col(LABEL))
-        .agg(F.count("*"), F.sum(loss), F.sum(error), *[F.sum(error * F.col(name)) for name in model.features])
+        .agg(F.count("*"), F.sum(loss), F.sum("error"), *weighted_errors)
         .first()
     )
     step = learning_rate / n_rows

@@ -1,0 +1,132 @@
+"""Fitting class-weighted logistic regression for many penalties and folds in the same passes over the rows.
+
+MLlib fits one model at a time, so cross-validating nine settings on three folds caches the rows 27 times and
+passes over them some 700 times. Here all models take their proximal Newton steps (Friedman, Hastie and
+Tibshirani, 2010) together, which needs about ten passes. The objective, and so the result, is MLlib's.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.vectors import sum_vectors, to_lists, to_matrix
+from riskloom.ml.linear import PLAIN, LinearModel, Term
+from riskloom.operators.scaling import mean_and_scale
+from riskloom.schema import LABEL
+
+MAX_PASSES = 100
+TOLERANCE = 1e-4
+
+_MAX_SWEEPS = 500
+
+
+class Penalty(NamedTuple):
+    """The strength of an elastic-net penalty, and the share of it that is L1."""
+
+    strength: float
+    l1_share: float
+
+
+class _Expansion(NamedTuple):
+    """Each model's weighted log loss at some coefficients, with its first and second derivatives."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def fit_without_each_fold(
+    rows: DataFrame, features: Sequence[str], penalties: Sequence[Penalty], folds: int
+) -> list[list[LinearModel]]:
+    """Return, per fold and penalty, the model trained on all other folds.
+
+    `rows` have a `fold` from 0, a label and the `features`, none null. Every fold holds both classes.
+    """
+    vectors = rows.select("fold", LABEL, F.array(*features).alias("vector"))
+    mean, scale = mean_and_scale(vectors, len(features))
+    held_out, strength, l1_share = np.array([(fold, *each) for fold, each in product(range(folds), penalties)]).T
+    weights = _row_weights(vectors, folds)[held_out.astype(int)]
+
+    best = tried = np.zeros((len(weights), 1 + len(features)))
+    expansion = _expand(vectors, mean, scale, weights, tried)
+    spread = _weighted_deviations(expansion.hessian)
+    l1, l2 = (strength * l1_share)[:, None] * spread, (strength * (1 - l1_share))[:, None] * spread**2
+    least = np.full(len(weights), np.inf)
+    for _ in range(MAX_PASSES):
+        objective = expansion.loss + (l1 * np.abs(tried) + l2 / 2 * tried**2).sum(axis=1)
+        improved = (objective <= least)[:, None]
+        best, least = np.where(improved, tried, best), np.fmin(objective, least)
+        # A step that overshot is halved.
+        tried = np.where(improved, _minimise(expansion, tried, l1, l2), (tried + best) / 2)
+        if np.abs(tried - best).max() < TOLERANCE:
+            break
+        expansion = _expand(vectors, mean, scale, weights, tried)
+
+    by_fold = best.reshape(folds, len(penalties), -1)
+    return [[_as_model(coefficients, features, mean, scale) for coefficients in fold] for fold in by_fold]
+
+
+def _row_weights(vectors: DataFrame, folds: int) -> np.ndarray:
+    """Return a row's weight by held-out fold, own fold and class. Each class weighs a half in total."""
+    counts = np.zeros((folds, 2))
+    for fold, label, count in vectors.groupBy("fold", LABEL).count().collect():
+        counts[fold, label] = count
+    in_training = 1 - np.eye(folds)
+    return in_training[:, :, None] / (2 * in_training @ counts)[:, None, :]
+
+
+def _expand(
+    vectors: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+) -> _Expansion:
+    """Pass over the rows once for all models. Each row of `coefficients` is a model, its intercept first."""
+    models, size = coefficients.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((models, 1 + size + size**2))
+        for batch in batches:
+            inputs = np.column_stack([np.ones(len(batch)), (to_matrix(batch["vector"], size - 1) - mean) / scale])
+            labels, log_odds = batch[LABEL].to_numpy(), coefficients @ inputs.T
+            weight, probability = weights[:, batch["fold"].to_numpy(), labels], (1 + np.tanh(log_odds / 2)) / 2
+            sums[:, 0] += (weight * (np.logaddexp(0, log_odds) - labels * log_odds)).sum(axis=1)
+            sums[:, 1 : 1 + size] += (weight * (probability - labels)) @ inputs
+            for model, curvature in enumerate(weight * probability * (1 - probability)):
+                sums[model, 1 + size :] += (inputs.T @ (curvature[:, None] * inputs)).ravel()
+        yield pa.record_batch({"sums": to_lists(sums.reshape(1, -1))})
+
+    per_task = vectors.mapInArrow(add_up, "sums array<double>")
+    totals = sum_vectors(per_task, "sums", models * (1 + size + size**2)).reshape(models, -1)
+    return _Expansion(totals[:, 0], totals[:, 1 : 1 + size], totals[:, 1 + size :].reshape(models, size, size))
+
+
+def _weighted_deviations(hessian_at_zero: np.ndarray) -> np.ndarray:
+    """The units in which coefficients are penalised: each input's deviation, so none for the intercept."""
+    products = hessian_at_zero / hessian_at_zero[:, :1, :1]
+    return np.sqrt(np.maximum(products.diagonal(axis1=1, axis2=2) - products[:, 0] ** 2, 0))
+
+
+def _minimise(expansion: _Expansion, start: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """Minimise every model's penalised quadratic expansion around `start` by coordinate descent."""
+    coefficients, gradient = start.copy(), expansion.gradient.copy()
+    curvature = expansion.hessian.diagonal(axis1=1, axis2=2)
+    # A constant feature has no curvature, and keeps a coefficient of 0.
+    stiffness = np.where(curvature > 0, curvature + l2, np.inf)
+    for _ in range(_MAX_SWEEPS):
+        before = coefficients.copy()
+        for column in range(start.shape[1]):
+            pull = curvature[:, column] * coefficients[:, column] - gradient[:, column]
+            shrunk = np.sign(pull) * np.maximum(np.abs(pull) - l1[:, column], 0) / stiffness[:, column]
+            gradient += expansion.hessian[:, column] * (shrunk - coefficients[:, column])[:, None]
+            coefficients[:, column] = shrunk
+        if np.abs(coefficients - before).max() < TOLERANCE / 100:
+            break
+    return coefficients
+
+
+def _as_model(coefficients: np.ndarray, features: Sequence[str], mean: np.ndarray, scale: np.ndarray) -> LinearModel:
+    terms = tuple(map(Term, features, coefficients[1:].tolist(), scale.tolist()))
+    return LinearModel(1, PLAIN, float(coefficients[0] - coefficients[1:] @ (mean / scale)), terms)

@@ -3,7 +3,7 @@
 `labelled` rows have a `row_id`, and non-null `fraud_class` and `PAYMENT_FEATURES`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.ml.classifiers import Examples
-from riskloom.ml.linear import LinearModel
+from riskloom.ml.linear import LinearModel, score_with_each
+from riskloom.ml.penalty_grid import Penalty, fit_without_each_fold
 from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics
 from riskloom.operators.sampling import (
     ClassCounts,
@@ -22,7 +23,7 @@ from riskloom.operators.sampling import (
     with_class_weights,
 )
 from riskloom.policy import DECISION_THRESHOLD
-from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
+from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
 from riskloom.workspace import stage
@@ -31,12 +32,6 @@ PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
 
 
-def score_with_each(rows: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
-    """Score labelled rows with several models in one pass; the column `name` holds each model's key."""
-    scores = [F.struct(F.lit(key).alias(name), model.probability().alias(SCORE)) for key, model in models.items()]
-    return rows.select(LABEL, F.inline(F.array(*scores)))
-
-
 def judge_candidates(candidates: DataFrame, scores: DataFrame, key: str) -> DataFrame:
     """Add the confusion matrix, cost and ranking metrics of its `scores` to each row of `candidates`."""
     outcomes = ["tp", "fp", "fn", "tn", "total_cost"]
@@ -57,7 +52,7 @@ def cross_validate(
     """
     spark = labelled.sparkSession
     counts = ClassCounts.of(labelled)
-    settings = dict(enumerate(product(penalties, l1_shares)))
+    settings = [Penalty(*setting) for setting in product(penalties, l1_shares)]
     if min(counts.normal, counts.fraud) >= folds:
         areas = ranking_metrics(_held_out_scores(labelled, settings, folds), by=["setting", "fold"])
     else:
@@ -65,7 +60,7 @@ def cross_validate(
 
     grid = local_table(
         spark,
-        [(number, *setting, counts.total) for number, setting in settings.items()],
+        [(number, *setting, counts.total) for number, setting in enumerate(settings)],
         "setting int, penalty double, l1_share double, n_rows bigint",
     )
     summary = areas.groupBy("setting").agg(
@@ -110,17 +105,13 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
     return judge_candidates(trained, scores, "strategy").drop("average_precision")
 
 
-def _held_out_scores(labelled: DataFrame, settings: Mapping[int, tuple[float, float]], folds: int) -> DataFrame:
+def _held_out_scores(labelled: DataFrame, settings: Sequence[Penalty], folds: int) -> DataFrame:
     """Score every row under every setting with the model that was trained on the other folds."""
     rows = stage(stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds), "folds")
-
-    def score_fold(fold: int) -> DataFrame:
-        others = Examples.of(with_class_weights(rows.where(F.col("fold") != fold)), PAYMENT_FEATURES)
-        fits = [partial(others.fit_logistic, *setting) for setting in settings.values()]
-        models = dict(zip(settings, in_parallel(rows.sparkSession, fits), strict=True))
-        return score_with_each(rows.where(F.col("fold") == fold), models, "setting").withColumn("fold", F.lit(fold))
-
-    scored = in_parallel(rows.sparkSession, [partial(score_fold, fold) for fold in range(folds)])
+    scored = [
+        score_with_each(rows.where(F.col("fold") == fold), dict(enumerate(models)), "setting")
+        for fold, models in enumerate(fit_without_each_fold(rows, PAYMENT_FEATURES, settings, folds))
+    ]
     return reduce(DataFrame.union, scored)
 
 

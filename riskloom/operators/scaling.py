@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.stats import steady_std
+from riskloom.functions.stats import steady_mean, steady_std
 from riskloom.functions.vectors import row_per_feature
 
 
@@ -19,3 +20,12 @@ def measure_deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, fl
 def scaled_vector(deviations: Mapping[str, float]) -> Column:
     """The features as an array, each divided by its deviation; a feature without one becomes 0."""
     return F.array(*[F.col(name) / std if std else F.lit(0.0) for name, std in deviations.items()])
+
+
+def mean_and_scale(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return what standardises each position of the array column `vector`. Without a deviation, the scale is 1."""
+    mean, scale = np.zeros(width), np.ones(width)
+    by_position = vectors.select(F.posexplode("vector").alias("position", "value")).groupBy("position")
+    for position, average, deviation in by_position.agg(steady_mean("value"), steady_std("value")).collect():
+        mean[position], scale[position] = average or 0, deviation or 1
+    return mean, scale

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import moments
 from riskloom.functions.clock import as_column
-from riskloom.functions.stats import flag
 from riskloom.plans.skew import Cuts, find_cuts, task_count
 
 _SEGMENT = "_segment"

@@ -12,7 +12,9 @@ from riskloom.schema import PAYMENT_KEY, TABLES
 from riskloom.session import in_parallel
 from riskloom.sources.tables import complete_rows, on_dates_of, read_or_empty, write_by_date
 
-_DELIVERY_SCHEMA = f"{TABLES['card_txns']}, event_date date"
+_DELIVERY_SCHEMA = (
+    "record_id bigint, transaction_id string, user_id bigint, event_time timestamp_ntz, amount double, event_date date"
+)
 _PAYMENT_SCHEMA = f"{TABLES['card_txns']}, n_deliveries bigint, event_date date"
 _REQUIRED = ("transaction_id", "event_time")
 
@@ -21,9 +23,10 @@ _REQUIRED = ("transaction_id", "event_time")
 class HistoryStore:
     """A folder with three tables.
 
-    `deliveries` holds every accepted record once. `payments` holds the first delivery of each payment and the
-    number of deliveries; a date of it is rebuilt when that date gets a new delivery. `rejected` holds records
-    without an id or a time. Loads may overlap, repeat and come in any order, but not run at the same time.
+    `payments` holds the first delivery of each payment and the number of deliveries; a date of it is rebuilt
+    when that date gets a new delivery. `deliveries` lists the id and payment key of every accepted record, so
+    that none counts twice. `rejected` holds records without an id or a time. Loads may overlap, repeat and come
+    in any order, but not run at the same time. Running a failed load again completes it.
     """
 
     spark: SparkSession
@@ -57,14 +60,17 @@ class HistoryStore:
     def _accept(self, transactions: DataFrame) -> None:
         offered = complete_rows(transactions, _REQUIRED).withColumn("event_date", date_of("event_time"))
         is_offered = on_dates_of(offered, "event_date")
-        fresh = offered.join(self._deliveries().where(is_offered), "record_id", "anti")
+        known = self._deliveries().where(is_offered)
+        fresh = offered.select(*known.columns).join(known, "record_id", "anti")
         write_by_date(fresh, f"{self.path}/deliveries", "event_date")
 
         # Comparing counts also finds the dates that an earlier, failed attempt at this load left behind.
-        delivered = self._deliveries().where(is_offered)
-        merged = self.payments().where(is_offered).groupBy("event_date").agg(F.sum("n_deliveries").alias("count"))
-        outdated = delivered.groupBy("event_date").count().join(merged, ["event_date", "count"], "anti")
-        rebuilt = _first_deliveries(delivered.where(on_dates_of(outdated, "event_date")))
+        delivered, stored = self._deliveries(), self.payments()
+        balance = stored.select("event_date", "n_deliveries").union(delivered.select("event_date", F.lit(-1)))
+        outdated = balance.where(is_offered).groupBy("event_date").agg(F.sum("n_deliveries").alias("n")).where("n <> 0")
+        is_outdated = on_dates_of(outdated, "event_date")
+        records = stored.drop("n_deliveries").unionByName(offered)
+        rebuilt = _first_deliveries(records.where(is_outdated), delivered.where(is_outdated))
         write_by_date(rebuilt, f"{self.path}/payments", "event_date", "overwrite")
 
     def _deliveries(self) -> DataFrame:
@@ -77,9 +83,16 @@ class HistoryStore:
             fresh.hint("rebalance").write.mode("append").parquet(f"{self.path}/rejected")
 
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+def _first_deliveries(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Take each payment's earliest record and count its deliveries, in one aggregation over both."""
     keys = ["event_date", *PAYMENT_KEY]
-    details = F.struct(*deliveries.drop(*keys).columns)
-    first = F.min_by(details, F.struct("received_at", "record_id"))
-    payments = deliveries.groupBy(*keys).agg(first.alias("first"), F.count("*").alias("n_deliveries"))
-    return payments.select(*keys, "first.*", "n_deliveries")
+    arrival = ["received_at", "record_id"]
+    details = F.struct(*arrival, *records.drop(*keys, *arrival).columns).alias("details")
+    return (
+        records.select(*keys, details)
+        .unionByName(deliveries.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.min("details").alias("first"), F.count_if(F.isnull("details")).alias("n_deliveries"))
+        .where("first IS NOT NULL")
+        .select(*keys, "first.*", "n_deliveries")
+    )

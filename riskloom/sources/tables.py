@@ -30,7 +30,12 @@ def read_scores(spark: SparkSession, data_dir: str, filled: Sequence[str] = ())
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows without a null in `columns`. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)) if columns else rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)) if columns else rows
+
+
+def quoted(column: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

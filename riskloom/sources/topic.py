@@ -34,19 +34,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A payload that isn't exactly one JSON object is `malformed`. A field that is missing, null or of the wrong
     kind stays null and makes the message `incomplete`. Otherwise it is `ok`. Extra keys are ignored.
     """
-    message = F.col("_message")
-    identifier, time = message["transaction_id"], message["timestamp"]
-    fields = {
-        "transaction_id": F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string")),
-        "user_id": message["user_id"],
-        "event_time": F.when(time.rlike(_WIRE_TIME), parse_time(time)),
-        **{name: _if_finite(message[WIRE_KEYS[name]]) for name in _NUMBERS},
-    }
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
-    status = F.when(message.isNull(), "malformed").when(is_complete, "ok").otherwise("incomplete")
-    # Exploding a one-element array keeps later filters from copying the parser into each of their conditions.
-    parsed = messages.withColumn("_message", F.explode_outer(_sole_object(F.col("payload"))))
-    return parsed.withColumns(fields).select(*messages.columns, status.alias("status"), *MESSAGE_FIELDS)
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MESSAGE_FIELDS))
+    status = F.when(F.isnull("_is_object"), "malformed").when(is_complete, "ok").otherwise("incomplete")
+    # Inlining a one-element array keeps later filters from copying the parser into each of their conditions.
+    parsed = messages.select("*", F.inline_outer(_sole_object(F.col("payload"))))
+    return parsed.select(*messages.columns, status.alias("status"), *MESSAGE_FIELDS)
 
 
 def encode_messages(transactions: DataFrame) -> DataFrame:
@@ -64,8 +56,31 @@ def _sole_object(payload: Column) -> Column:
     """
     checksum = F.xxhash64(payload)
     framed = F.concat(F.lit("["), payload, F.lit(',{"user_id":'), checksum.cast("string"), F.lit("}]"))
-    parsed = F.array(F.from_json(framed, f"array<{_MESSAGE_TYPE}>", _STRICT_JSON))
-    return F.transform(parsed, lambda pair: F.when(F.get(pair, 1)["user_id"] == checksum, pair[0]))
+
+    def parse(element_type: str) -> Column:
+        return F.from_json(framed, f"array<{element_type}>", _STRICT_JSON)
+
+    def is_whole(pair: Column) -> Column:
+        return (F.get(pair, 1)["user_id"] == checksum) & F.get(pair, 0).isNotNull()
+
+    def unframe(pair: Column) -> Column:
+        # A syntax error inside a variant only blanks that field, so a message without an id is checked again.
+        is_sound = F.get(pair, 0)["transaction_id"].isNotNull() | is_whole(parse("struct<user_id: bigint>"))
+        return F.when(is_whole(pair) & is_sound, _typed(pair[0]))
+
+    return F.transform(F.array(parse(_MESSAGE_TYPE)), unframe)
+
+
+def _typed(message: Column) -> Column:
+    identifier, time = message["transaction_id"], message["timestamp"]
+    fields = {
+        "_is_object": F.lit(True),
+        "transaction_id": F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string")),
+        "user_id": message["user_id"],
+        "event_time": F.when(time.rlike(_WIRE_TIME), parse_time(time)),
+        **{name: _if_finite(message[WIRE_KEYS[name]]) for name in _NUMBERS},
+    }
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _if_finite(number: Column) -> Column:

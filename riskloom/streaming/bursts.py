@@ -49,7 +49,7 @@ def burst_sessions(
 
     with session_settings(feed.spark, _MERGE_SESSIONS_EARLY):
         query = feed.writer(pieces, f"{progress_dir}/checkpoint").foreachBatch(join_pieces).start()
-    return StreamingTable(feed.spark, query, table_dir, report(pieces).schema)
+    return StreamingTable.of_files(feed.spark, query, table_dir, report(pieces).schema)
 
 
 def _session_pieces(feed: Feed, gap: int) -> DataFrame:

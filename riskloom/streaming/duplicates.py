@@ -40,7 +40,7 @@ def drop_resent(feed: Feed, progress_dir: str, table_dir: str) -> StreamingTable
     )
     writer = feed.writer(payments, f"{progress_dir}/checkpoint").outputMode("update")
     query = writer.foreachBatch(lambda rows, batch_id: write_batch(rows, table_dir, batch_id)).start()
-    return StreamingTable(feed.spark, query, table_dir, payments.schema)
+    return StreamingTable.of_files(feed.spark, query, table_dir, payments.schema)
 
 
 def screen_duplicates(feed: Feed, progress_dir: str, table_dir: str, shards: int | None = None) -> StreamingTable:

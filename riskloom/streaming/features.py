@@ -63,4 +63,4 @@ def live_features(feed: Feed, progress_dir: str, table_dir: str, row_key: str =
     query = for_each_featured_batch(
         feed, row_key, progress_dir, lambda rows, batch_id: write_batch(rows, table_dir, batch_id)
     )
-    return StreamingTable(feed.spark, query, table_dir, schema)
+    return StreamingTable.of_files(feed.spark, query, table_dir, schema)

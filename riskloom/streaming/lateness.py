@@ -37,7 +37,7 @@ def divert_late_rows(feed: Feed, progress_dir: str, on_time_dir: str, diverted_d
 
     query = feed.writer(feed.rows, f"{progress_dir}/checkpoint").foreachBatch(route).start()
     verdict = StructType.fromDDL("high_water timestamp_ntz, reason string")
-    return StreamingTable(feed.spark, query, diverted_dir, StructType([*feed.rows.schema, *verdict]))
+    return StreamingTable.of_files(feed.spark, query, diverted_dir, StructType([*feed.rows.schema, *verdict]))
 
 
 def judge_lateness(rows: DataFrame, earlier_marks: DataFrame) -> DataFrame:

@@ -6,24 +6,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.functions import moments
 from riskloom.functions.stats import steady_std
 from riskloom.functions.vectors import feature_name, row_per_feature
-from riskloom.plans.skew import task_count
 from riskloom.schema import PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.sinks import CarryOver, StreamingTable, fixed_at_first_start, upsert
+from riskloom.streaming.sinks import CarryOver, KeyedTable, StreamingTable
 
+_PROFILE_SCHEMA = (
+    "user_id bigint, n_txns bigint, mean_amount double, std_amount double, max_amount double, "
+    "first_seen timestamp_ntz, last_seen timestamp_ntz, last_amount double, usual_hour int"
+)
 
-def user_profiles(feed: Feed, progress_dir: str, table_dir: str, buckets: int | None = None) -> StreamingTable:
+
+def profile_table(path: str) -> KeyedTable:
+    """The table that `user_profiles` keeps, for other jobs to read."""
+    return KeyedTable(path, StructType.fromDDL(_PROFILE_SCHEMA), "user_id")
+
+
+def user_profiles(feed: Feed, progress_dir: str, table_dir: str) -> StreamingTable:
     """Keep one row per user in a table that scoring can join: spend, first and last payment, usual hour.
 
     Spark's state holds a fixed number of running aggregates per user, and each batch upserts the users it
     changed. The rows are totals, not increments, so writing them twice is harmless.
     """
-    buckets = fixed_at_first_start(feed.spark, progress_dir, "buckets", buckets or task_count(feed.spark))
     per_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(24)])
     profiles = (
         complete_rows(feed.rows, ["user_id", "event_time"])
@@ -40,12 +49,9 @@ def user_profiles(feed: Feed, progress_dir: str, table_dir: str, buckets: int |
             (F.array_position(per_hour, F.array_max(per_hour)) - 1).cast("int").alias("usual_hour"),
         )
     )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed, table_dir, "user_id", buckets, f"{progress_dir}/staged", batch_id)
-
-    query = feed.writer(profiles, f"{progress_dir}/checkpoint").outputMode("update").foreachBatch(store).start()
-    return StreamingTable(feed.spark, query, table_dir, profiles.schema)
+    table = profile_table(table_dir)
+    query = feed.writer(profiles, f"{progress_dir}/checkpoint").outputMode("update").foreachBatch(table.upsert).start()
+    return StreamingTable(query, lambda: table.read(feed.spark))
 
 
 @dataclass(frozen=True)

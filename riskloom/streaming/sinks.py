@@ -1,8 +1,9 @@
 """Outputs that a retried or restarted batch cannot double."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,25 +11,22 @@ from pyspark.sql.types import StructType
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import local_table, read_or_empty
 from riskloom.streaming.feeds import Feed
-from riskloom.workspace import cached
 
 _BATCH = "batch_id"
-_BUCKET = "bucket"
 _STAMP = "_batch.json"
 
 
 @dataclass(frozen=True)
 class StreamingTable:
-    """A started query and the Parquet table that it fills."""
+    """A started query, and a function that reads what it has written so far."""
 
-    spark: SparkSession
     query: StreamingQuery
-    path: str
-    schema: StructType
+    read: Callable[[], DataFrame]
 
-    def read(self) -> DataFrame:
-        """Read what has been written so far."""
-        return read_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
+    @classmethod
+    def of_files(cls, spark: SparkSession, query: StreamingQuery, path: str, schema: StructType) -> "StreamingTable":
+        """For a query that appends Parquet files below `path`."""
+        return cls(query, lambda: read_or_empty(spark, path, schema).select(*schema.names))
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
@@ -50,7 +48,7 @@ def run_to_end(*queries: StreamingQuery) -> None:
 def append_to_table(feed: Feed, results: DataFrame, progress_dir: str, table_dir: str) -> StreamingTable:
     """Append through Spark's file sink, whose own log makes each batch visible exactly once."""
     query = feed.writer(results, f"{progress_dir}/checkpoint").start(table_dir, "parquet")
-    return StreamingTable(feed.spark, query, table_dir, results.schema)
+    return StreamingTable.of_files(feed.spark, query, table_dir, results.schema)
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:
@@ -101,29 +99,39 @@ class CarryOver:
         return written.get(max((other for other in written if other < batch_id), default=None))
 
 
-def upsert(changes: DataFrame, table_dir: str, key: str, buckets: int, staging_dir: str, batch_id: int) -> None:
-    """Replace or add rows by `key` in a table of hash buckets, rewriting only the buckets that change.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per `key`, into which every batch of a stream upserts its changes.
 
-    The new buckets are staged in full first. If the job dies while they replace the old ones, the retry
-    publishes the staged ones again instead of merging with a half-replaced table.
+    A batch writes only its own rows, and reading takes each key's newest. Every `compact_every` batches that
+    view is stored as a snapshot, after which the folders of the changes are used again.
     """
-    spark = changes.sparkSession
-    staging = Folder(spark, staging_dir)
-    with cached(changes.withColumn(_BUCKET, bucket_of(F.col(key), buckets))) as changed:
-        touched = [row[0] for row in changed.select(_BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if not staging.exists(_STAMP) or staging.read_json(_STAMP)[_BATCH] != batch_id:
-            stored = read_or_empty(spark, table_dir, changed.schema).where(F.col(_BUCKET).isin(touched))
-            merged = stored.join(changed, key, "anti").unionByName(changed)
-            merged.hint("rebalance", _BUCKET).write.mode("overwrite").parquet(staging.path)
-            staging.write_json(_STAMP, {_BATCH: batch_id})
-    staged = spark.read.schema(changed.schema).parquet(staging.path)
-    staged.write.save(table_dir, "parquet", "overwrite", _BUCKET, partitionOverwriteMode="dynamic")
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    path: str
+    schema: StructType
+    key: str
+    compact_every: int = 32
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace or add rows. Batches must come without gaps; repeating the latest is harmless."""
+        turn = batch_id % self.compact_every
+        stamped = changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").parquet(f"{self.path}/changes/turn={turn}")
+        if turn == self.compact_every - 1:
+            self._snapshots.save(self._newest(self._snapshots.before(changes.sparkSession, batch_id)), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read the current rows. A filter on the key reaches the files."""
+        return self._newest(self._snapshots.latest(spark)).select(*self.schema.names)
+
+    @property
+    def _snapshots(self) -> CarryOver:
+        return CarryOver(f"{self.path}/snapshot", StructType([*self.schema]).add(_BATCH, "long"))
+
+    def _newest(self, snapshot: DataFrame) -> DataFrame:
+        changes = read_or_empty(snapshot.sparkSession, f"{self.path}/changes", snapshot.schema).drop("turn")
+        newest = F.max_by(F.struct(*snapshot.drop(self.key).columns), _BATCH)
+        return snapshot.union(changes).groupBy(self.key).agg(newest.alias("row")).select(self.key, "row.*")
 
 
 def fixed_at_first_start(spark: SparkSession, progress_dir: str, name: str, value: int) -> int:

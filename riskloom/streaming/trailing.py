@@ -55,7 +55,7 @@ def trailing_velocity(
 
     columns = ["record_id bigint", *(f"count_{label} bigint, amount_{label} double" for label in spans)]
     query = feed.writer(arrivals, f"{progress_dir}/checkpoint").foreachBatch(answer).start()
-    return StreamingTable(feed.spark, query, table_dir, StructType.fromDDL(", ".join(columns)))
+    return StreamingTable.of_files(feed.spark, query, table_dir, StructType.fromDDL(", ".join(columns)))
 
 
 def velocity_on_arrival(new: DataFrame, earlier: DataFrame, spans: Mapping[str, int]) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from riskloom import queries
 from riskloom.cli import main
 from riskloom.ml.registry import ModelRegistry
-from riskloom.queries import behaviour_sql
+from riskloom.queries import behaviour_sql, streams_sql
 from riskloom.sources.exports import write_history_csv, write_lines
 from riskloom.sources.tables import read_table, table_path
+from riskloom.streaming.profiles import profile_table
 from tests.support import assert_same_rows, files_below, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -58,6 +59,14 @@ def test_captured_transactions_raise_warnings_that_reach_the_dashboard(spark, ti
     assert entries(tmp_path / "screen") > {"headline", "flow", "risk_histogram", "alert_table", "quality_cards"}
 
 
+def test_profiles_catch_up_with_the_files_that_have_arrived(spark, tiny_dir, tmp_path):
+    transactions = read_table(spark, tiny_dir, "card_txns")
+    for arrived in ("received_at < '2025-03-12'", "received_at >= '2025-03-12'"):
+        transactions.where(arrived).write.mode("append").parquet(f"{tmp_path}/inbox")
+        run("follow", "profiles", input=tmp_path / "inbox", progress=tmp_path, output=tmp_path / "profiles")
+    assert_same_rows(profile_table(f"{tmp_path}/profiles").read(spark), run_sql(tiny_dir, streams_sql.USER_PROFILES))
+
+
 def test_a_promotion_is_rolled_back(spark, tiny_dir, tmp_path, capsys):
     registry = ModelRegistry(spark, str(tmp_path))
     registry.adopt(read_table(spark, tiny_dir, "saved_models"))

@@ -15,7 +15,7 @@ from riskloom.schema import PAYMENT_KEY
 from riskloom.sources.exports import RAW_FIELDS, REJECTIONS
 from riskloom.sources.history_store import HistoryStore
 from riskloom.sources.tables import local_table, read_table
-from riskloom.sources.topic import WIRE_KEYS
+from riskloom.sources.topic import WIRE_KEYS, parse_messages
 from riskloom.streaming.feeds import messages_of_kafka
 from tests.support import assert_same_rows, at, files_below, frame, plan_of, records, run_sql, stored
 
@@ -84,6 +84,34 @@ def test_encoded_messages_decode_to_the_stored_values(spark, any_dir):
         assert [message[name] for name in PAYMENT_KEY] == [transaction[name] for name in PAYMENT_KEY]
 
 
+def test_only_strict_json_of_the_right_kind_fills_a_field(spark):
+    good = dict.fromkeys(WIRE_KEYS.values(), "1") | {"transaction_id": '"T1"', "timestamp": '"2025-03-04T10:11:12"'}
+    cases = {
+        "ok": {"amount": ["-0", "1E2", "9" * 30], "transaction_id": [r'"é"', '""'], "other": ['{"V1": [[]]}']},
+        "incomplete": {
+            "amount": ['"NaN"', '"1"', '""', "1e999", "true", "[1]", "{}"],
+            "user_id": ["1.0", "1e2", "9" * 30, '"1"'],
+            "transaction_id": ["7", '{"a": 1, "a": 2}', '["T1"]', "null"],
+            "event_time": ["20250304", '"2025-03-04T10:11:60"', '"2025-03-04T10:11:12.1234567"', '{"a": 1}'],
+        },
+        "malformed": {
+            "amount": ["NaN", "-Infinity", "01", "+1", "1.", ".5", "", "1 /* note */", "[1,]"],
+            "transaction_id": ["'T1'", "T1", r'"\q"', '"line\nbreak"', "[NaN]", "[1,]"],
+            "other": ["NaN", r'"\q"', "1,", "{"],
+        },
+    }
+    expected = {}
+    for status, fields in cases.items():
+        for name, value in ((name, value) for name, values in fields.items() for value in values):
+            entries = [f'"{key}": {text}' for key, text in (good | {WIRE_KEYS.get(name, name): value}).items()]
+            empty_fields = {"ok": [], "incomplete": [name], "malformed": list(WIRE_KEYS)}[status]
+            expected[f" {{{', '.join(entries)}}}\n"] = (value, status, empty_fields)
+
+    rows = records(parse_messages(local_table(spark, zip(expected), "payload string")))
+    found = [(expected[row["payload"]][0], row["status"], [key for key in row if row[key] is None]) for row in rows]
+    assert [outcome for outcome in found if outcome not in expected.values()] == []
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     sent = [(partition, 7, at(hours=5).replace(tzinfo=UTC), '{"é": 1}'.encode()) for partition in (0, 2)]
     topic = local_table(spark, sent, "partition int, offset bigint, timestamp timestamp, value binary")

@@ -10,7 +10,7 @@ from riskloom.operators import sampling
 from riskloom.queries import training
 from riskloom.schema import COMPONENTS, LABEL, PAYMENT_FEATURES
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, distance_matrix, frame, history_frame, table_of
+from tests.support import distance_matrix, frame, history_frame, table_of
 
 
 def test_undersampling_keeps_all_fraud_and_about_as_many_others(spark, any_dir):

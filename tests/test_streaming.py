@@ -16,7 +16,7 @@ from riskloom.streaming.alerts import AlertOutputs, deliver_alerts
 from riskloom.streaming.bloom import GrowingBloomFilter
 from riskloom.streaming.ingest import ingest_topic, read_ingested
 from riskloom.streaming.replay import MESSAGE_ORDER, Replay
-from riskloom.streaming.sinks import CarryOver, run_to_end
+from riskloom.streaming.sinks import CarryOver, KeyedTable, run_to_end
 from tests.support import assert_same_rows, at, files_below, forget_last_commit, frame, run_sql, table_of
 
 TRUE_DUPLICATES = """
@@ -171,3 +171,14 @@ def test_a_retried_batch_is_handed_the_same_rows_again(spark, tmp_path):
         assert carried.before(spark, batch_id).count() == {0: 0, 3: 1, 4: 4}[batch_id]
         carried.save(spark.range(batch_id + 1), batch_id)
     assert carried.latest(spark).count() == 5
+
+
+def test_upserts_survive_compactions_and_retries(spark, tmp_path):
+    def changes(batch_id):
+        return spark.range(batch_id, 6, numPartitions=1).withColumn("changed_in", F.lit(batch_id))
+
+    table = KeyedTable(str(tmp_path), changes(0).schema, "id", compact_every=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        table.upsert(changes(batch_id), batch_id)
+    assert dict(table.read(spark).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+    assert len(list(tmp_path.glob("changes/*"))) == 2

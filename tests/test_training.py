@@ -11,9 +11,10 @@ from riskloom.jobs.features import build_training_matrix
 from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier, score
 from riskloom.ml.linear import PLAIN, load_model
 from riskloom.ml.online import update_daily
+from riskloom.ml.penalty_grid import Penalty, fit_without_each_fold
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import cross_validate
-from riskloom.operators.sampling import is_test_row
+from riskloom.operators.sampling import is_test_row, with_class_weights
 from riskloom.queries import features_sql, training
 from riskloom.queries.inputs import feature_table
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
@@ -77,6 +78,16 @@ def test_the_training_matrix_reports_its_weights_and_scaling(spark, awkward_dir,
     assert report["deviations"] == pytest.approx(complete[list(PAYMENT_FEATURES)].std().to_dict())
 
 
+def test_models_fitted_together_score_like_those_that_mllib_fits_alone(spark, any_dir):
+    rows = read_table(spark, any_dir, "card_history", LABELLED).withColumn("fold", F.pmod("row_id", F.lit(3)))
+    penalties = [Penalty(0.001, 1.0), Penalty(0.01, 0.5), Penalty(0.1, 0.0)]
+    together = fit_without_each_fold(rows, PAYMENT_FEATURES, penalties, folds=3)
+    for fold, penalty in enumerate(penalties):
+        others = Examples.of(with_class_weights(rows.where(F.col("fold") != fold)), PAYMENT_FEATURES)
+        both = (together[fold][fold], others.fit_logistic(*penalty))
+        assert_same_rows(*(model.score(rows).select("row_id", SCORE) for model in both), tolerance=0.01)
+
+
 def test_tuning_marks_and_saves_the_best_setting(spark, data_dir, tmp_path):
     grid = frame(jobs.tune_logistic(read_table(spark, data_dir, "card_history"), tmp_path), "penalty", "l1_share")
     assert len(grid) == 9
@@ -103,7 +114,7 @@ def test_imbalance_strategies_share_one_test_side(spark, data_dir):
         "none": frauds + normals,
         "class_weights": frauds + normals,
         "undersample": pytest.approx(2 * frauds, rel=0.25),
-        "smote": pytest.approx(2 * normals, abs=frauds),
+        "smote": pytest.approx(2 * normals, abs=int(frauds)),
     }
     assert (results["total_cost"] == 100 * results["fn"] + results["fp"]).all()
     assert (results["roc_auc"] > 0.7).all()
