@@ -1,6 +1,6 @@
 """Logistic models as plain numbers, scored by a column expression in batches and streams alike."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -64,22 +64,26 @@ class LinearModel:
         as_table(spark, [self]).write.mode(mode).parquet(path)
 
 
-def score_with_each(rows: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
-    """Repeat every row once per model, with the model's key in the column `name` and its `fraud_probability`.
+def probabilities(models: Collection[LinearModel]) -> Column:
+    """An array with each model's probability of fraud; all are null if a feature of any model is.
 
     The models enter as data. Spelt out side by side, they would generate a method too long for the JVM to compile.
     """
-    features = sorted({feature for model in models.values() for feature in model.features})
+    features = sorted({feature for model in models for feature in model.features})
 
-    def as_data(key: object, model: LinearModel) -> Column:
+    def as_array(model: LinearModel) -> str:
         slopes = {term.feature: term.slope for term in model.terms}
         numbers = [model.intercept, *(slopes.get(feature, 0.0) for feature in features)]
-        return F.struct(F.lit(key).alias(name), F.lit(numbers).alias("_numbers"))
+        return "array({})".format(", ".join(f"{number!r}D" for number in numbers))
+
+    log_odds = " + ".join(f"_model[{at}] * {value}" for at, value in enumerate(["1", *map(quoted, features)]))
+    return F.transform(F.expr(f"transform(array({', '.join(map(as_array, models))}), _model -> {log_odds})"), sigmoid)
 
-    inputs = ["1", *map(quoted, features)]
-    log_odds = F.expr(" + ".join(f"get(_numbers, {position}) * {value}" for position, value in enumerate(inputs)))
-    repeated = rows.select("*", F.inline(F.array(*[as_data(key, model) for key, model in models.items()])))
-    return repeated.withColumn(SCORE, sigmoid(log_odds)).drop("_numbers")
+
+def score_with_each(rows: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
+    """Repeat every row once per model, with the model's key in the column `name` and its `fraud_probability`."""
+    by_key = F.map_from_arrays(F.lit(list(models)), probabilities(models.values()))
+    return rows.select("*", F.explode(by_key).alias(name, SCORE))
 
 
 def as_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:

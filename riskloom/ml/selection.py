@@ -4,16 +4,17 @@
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import product
+from statistics import mean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.ml.classifiers import Examples
-from riskloom.ml.linear import LinearModel, score_with_each
+from riskloom.ml.linear import LinearModel, probabilities, score_with_each
 from riskloom.ml.penalty_grid import Penalty, fit_without_each_fold
-from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics
+from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics, roc_areas
 from riskloom.operators.sampling import (
     ClassCounts,
     stratified_folds,
@@ -26,7 +27,7 @@ from riskloom.policy import DECISION_THRESHOLD
 from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
-from riskloom.workspace import stage
+from riskloom.workspace import stage, staged
 
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
@@ -50,24 +51,18 @@ def cross_validate(
 
     The areas are null if a class is too rare to be in every fold. Ties go to the weaker penalty.
     """
-    spark = labelled.sparkSession
     counts = ClassCounts.of(labelled)
     settings = [Penalty(*setting) for setting in product(penalties, l1_shares)]
     if min(counts.normal, counts.fraud) >= folds:
-        areas = ranking_metrics(_held_out_scores(labelled, settings, folds), by=["setting", "fold"])
+        summaries = [(mean(areas), min(areas), max(areas)) for areas in _held_out_areas(labelled, settings, folds)]
     else:
-        areas = local_table(spark, [], "setting int, roc_auc double")
-
+        summaries = [(None, None, None)] * len(settings)
     grid = local_table(
-        spark,
-        [(number, *setting, counts.total) for number, setting in enumerate(settings)],
-        "setting int, penalty double, l1_share double, n_rows bigint",
-    )
-    summary = areas.groupBy("setting").agg(
-        F.avg("roc_auc").alias("mean_auc"), F.min("roc_auc").alias("min_auc"), F.max("roc_auc").alias("max_auc")
+        labelled.sparkSession,
+        [(*setting, counts.total, *summary) for setting, summary in zip(settings, summaries, strict=True)],
+        "penalty double, l1_share double, n_rows bigint, mean_auc double, min_auc double, max_auc double",
     )
-    results = grid.join(summary, "setting", "left").drop("setting")
-    return stage(mark_best(results, "mean_auc", "penalty", "l1_share"), "tuning")
+    return mark_best(grid, "mean_auc", "penalty", "l1_share")
 
 
 def refit_best(labelled: DataFrame, results: DataFrame) -> LinearModel:
@@ -105,14 +100,15 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
     return judge_candidates(trained, scores, "strategy").drop("average_precision")
 
 
-def _held_out_scores(labelled: DataFrame, settings: Sequence[Penalty], folds: int) -> DataFrame:
-    """Score every row under every setting with the model that was trained on the other folds."""
-    rows = stage(stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds), "folds")
-    scored = [
-        score_with_each(rows.where(F.col("fold") == fold), dict(enumerate(models)), "setting")
-        for fold, models in enumerate(fit_without_each_fold(rows, PAYMENT_FEATURES, settings, folds))
-    ]
-    return reduce(DataFrame.union, scored)
+def _held_out_areas(labelled: DataFrame, settings: Sequence[Penalty], folds: int) -> list[tuple[float, ...]]:
+    """Return, per setting, each fold's ROC area under the model that was trained on the other folds."""
+    with staged(stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds), "folds") as rows:
+        scored_folds = [
+            rows.where(F.col("fold") == fold).select(LABEL, probabilities(models).alias("scores"))
+            for fold, models in enumerate(fit_without_each_fold(rows, PAYMENT_FEATURES, settings, folds))
+        ]
+        by_fold = in_parallel(rows.sparkSession, [partial(roc_areas, fold, len(settings)) for fold in scored_folds])
+    return list(zip(*by_fold, strict=True))
 
 
 def _with_synthetic_frauds(labelled: DataFrame) -> DataFrame:

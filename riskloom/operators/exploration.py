@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.stats import approximate_quantiles, interpolate, ratio, steady_std
 from riskloom.functions.vectors import row_per_feature
 from riskloom.plans.distributions import equal_width_bin, histogram, value_at, value_ranks
+from riskloom.plans.skew import in_few_tasks
 from riskloom.schema import LABEL, PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows, local_table
 
@@ -37,7 +38,7 @@ def class_summary(history: DataFrame) -> DataFrame:
 def fraud_quartiles(history: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """Return one row with the number of fraudulent amounts and their approximate quartiles."""
     quartiles = approximate_quantiles("amount", list(QUARTILES.values()), rank_error)
-    return history.where(F.col(LABEL) == 1).agg(
+    return in_few_tasks(history.where(F.col(LABEL) == 1)).agg(
         F.count("amount").alias("n_frauds"),
         *[quartiles[position].alias(name) for position, name in enumerate(QUARTILES)],
     )

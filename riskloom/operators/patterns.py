@@ -19,7 +19,7 @@ from riskloom.functions.clock import (
 from riskloom.functions.stats import approximate_quantiles, holds, total
 from riskloom.operators.evaluation import outcome_counts
 from riskloom.operators.features import recent_behaviour
-from riskloom.plans.skew import look_up
+from riskloom.plans.skew import in_few_tasks, look_up
 from riskloom.policy import ALERT_THRESHOLD, DEFAULT_COSTS, HIGH_AMOUNT, Costs
 from riskloom.schema import LABEL, PAYMENT_KEY, SCORE
 from riskloom.sources.tables import complete_rows
@@ -37,7 +37,7 @@ _SLOTS_PER_STRETCH = 4096
 def high_amounts(transactions: DataFrame, share: float = 0.99, rank_error: float = 0.0001) -> DataFrame:
     """Keep the rows whose amount exceeds `cutoff`, an approximate quantile of all amounts."""
     # Fetched once, so that the filter and the reported cutoff cannot come from differently merged sketches.
-    cutoff = transactions.agg(approximate_quantiles("amount", [share], rank_error)[0]).first()[0]
+    cutoff = in_few_tasks(transactions).agg(approximate_quantiles("amount", [share], rank_error)[0]).first()[0]
     return transactions.withColumn("cutoff", F.lit(cutoff).cast("double")).where("amount > cutoff")
 
 

@@ -25,6 +25,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a table in at most `task_count` tasks, which bounds the partial sketches that an aggregate merges."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The positions, in ascending order, at which the oversized keys of a table are cut into pieces.

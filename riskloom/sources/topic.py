@@ -57,18 +57,13 @@ def _sole_object(payload: Column) -> Column:
     checksum = F.xxhash64(payload)
     framed = F.concat(F.lit("["), payload, F.lit(',{"user_id":'), checksum.cast("string"), F.lit("}]"))
 
-    def parse(element_type: str) -> Column:
-        return F.from_json(framed, f"array<{element_type}>", _STRICT_JSON)
-
-    def is_whole(pair: Column) -> Column:
-        return (F.get(pair, 1)["user_id"] == checksum) & F.get(pair, 0).isNotNull()
-
     def unframe(pair: Column) -> Column:
+        message, is_whole = F.get(pair, 0), F.get(pair, 1)["user_id"] == checksum
         # A syntax error inside a variant only blanks that field, so a message without an id is checked again.
-        is_sound = F.get(pair, 0)["transaction_id"].isNotNull() | is_whole(parse("struct<user_id: bigint>"))
-        return F.when(is_whole(pair) & is_sound, _typed(pair[0]))
+        is_sound = message["transaction_id"].isNotNull() | F.json_array_length(framed).isNotNull()
+        return F.when(is_whole & message.isNotNull() & is_sound, _typed(message))
 
-    return F.transform(F.array(parse(_MESSAGE_TYPE)), unframe)
+    return F.transform(F.array(F.from_json(framed, f"array<{_MESSAGE_TYPE}>", _STRICT_JSON)), unframe)
 
 
 def _typed(message: Column) -> Column:

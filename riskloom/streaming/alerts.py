@@ -58,7 +58,7 @@ class AlertOutputs:
             count = rows.count()
             if count == 0:
                 return
-            gathered = rows.repartition(math.ceil(count / _ALERTS_PER_FILE))
+            gathered = rows.coalesce(math.ceil(count / _ALERTS_PER_FILE))
             in_parallel(
                 alerts.sparkSession,
                 [
