@@ -1,6 +1,9 @@
 """Card-payment fraud analytics on Apache Spark. Each subcommand runs one job."""
 
 import argparse
+import os
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -57,7 +60,10 @@ _TRANSACTION_STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"riskloom {arguments.command}", arguments.master)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = build_session(f"riskloom {arguments.command}", arguments.master)
+        _stop_streams_on_signals(spark)
     arguments.run(spark, arguments)
 
 
@@ -114,6 +120,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_streams_on_signals(spark: SparkSession) -> None:
+    """Let Ctrl-C or SIGTERM end running streams cleanly. With none running, or sent twice, it ends the process."""
+
+    def stop_streams(number: int) -> None:
+        running = spark.streams.active
+        for query in running:
+            query.stop()
+        if not running:
+            os.kill(os.getpid(), number)
+
+    def handle(number: int, _: object) -> None:
+        signal.signal(number, signal.SIG_DFL)
+        # The interrupted thread may be in the middle of a call to the JVM, so another one does the stopping.
+        threading.Thread(target=stop_streams, args=[number]).start()
+
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, handle)
+
+
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="read the topic from these bootstrap servers")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import SECOND, from_instant
-from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier, spread_for_training
 from riskloom.ml.linear import PLAIN, VELOCITY, LinearModel, load_model
 from riskloom.operators.monitoring import minute_statistics
 from riskloom.operators.sampling import with_class_weights
@@ -166,7 +166,8 @@ def train_live_model(history: DataFrame, history_start: datetime, model_dir: str
     event_time = F.timestamp_add("MICROSECOND", F.rint(F.col("time_s") * SECOND).cast("long"), start)
     labelled = complete_rows(history, [LABEL, "user_id", "time_s", *PAYMENT_FEATURES])
     featured = with_live_features(with_class_weights(labelled).withColumn("event_time", event_time), "row_id")
-    examples, path = Examples.of(featured, LIVE_FEATURES), f"{model_dir}/{classifier}"
+    examples = Examples.of(spread_for_training(featured, labelled.count()), LIVE_FEATURES)
+    path = f"{model_dir}/{classifier}"
     if classifier == LOGISTIC:
         examples.fit_logistic(feature_set=VELOCITY).save(history.sparkSession, path, "overwrite")
     else:

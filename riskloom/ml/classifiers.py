@@ -111,9 +111,7 @@ class TrainingSet:
         marked = complete_rows(feature_table, [LABEL, *features]).select(
             "row_id", LABEL, *features, counts.row_weight().alias(WEIGHT), is_test_row().alias("is_test")
         )
-        # Fitting makes hundreds of short passes, so there are only as many tasks as the rows can keep busy.
-        tasks = min(task_count(marked.sparkSession), 1 + counts.total // _ROWS_PER_TRAINING_TASK)
-        rows = stage(marked.repartition(tasks, "row_id").sortWithinPartitions("row_id"), "training")
+        rows = stage(spread_for_training(marked, counts.total), "training")
         return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features))
 
     def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
@@ -162,6 +160,12 @@ class SavedClassifier:
         return _DECISION_FILE in Folder(spark, path).names()
 
 
+def spread_for_training(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal rows repeatably over as many tasks as they can keep busy; fitting makes hundreds of short passes."""
+    tasks = min(task_count(rows.sparkSession), 1 + row_count // _ROWS_PER_TRAINING_TASK)
+    return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+
+
 def feature_columns(rows: DataFrame, deny: Collection[str] = NOT_FEATURES) -> list[str]:
     """List the numeric columns that aren't denied, so that a new column of a feature table gets used."""
     numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
