@@ -18,6 +18,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system's scheme and authority, for readers other than Spark."""
+        return self._files.makeQualified(self._locate()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
