@@ -114,7 +114,7 @@ def _described(texts: DataFrame, scheme: SegmentScheme, shingle_words: int, keep
 
 
 def _pools(sets: DataFrame, scheme: SegmentScheme, keep: Keep) -> DataFrame:
-    """Return `leader`, `node`, `weight` and `probes`: every set similar to one lies in a pool that the latter probes."""
+    """Return `leader`, `node`, `weight` and `probes`. All partners of a set lie in the pools that it probes."""
     entries = sets.mapInArrow(partial(_index_entries, scheme), _ENTRY)
     is_deletion = F.col("is_deletion")
     lengths = keep(
@@ -135,7 +135,7 @@ def _cheapest_probes(listed: DataFrame) -> DataFrame:
     """Allocate each set's steps by cost, and return the non-empty lists that it then has to read.
 
     A segment's first step reads the list of equal subsets. Its second also reads the deletions equal to its subset
-    and the subsets equal to its deletions. Steps without entries are free; of the others, the dearest are spared.
+    and the subsets equal to its deletions. A second step costs what both read, and the dearest steps are spared.
     """
 
     def option(step: int, in_deletions: bool, cost: Column) -> Column:
@@ -147,11 +147,10 @@ def _cheapest_probes(listed: DataFrame) -> DataFrame:
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost_so_far"), "segment", F.desc("step"))
     return (
         listed.select("node", "weight", "band", "segment", "spare", "signature", F.inline(options))
-        .where("cost > 0")
         .repartition("node", "band")
         .withColumn("cost_so_far", F.sum("cost").over(up_to_step))
         .withColumn("is_needed", F.dense_rank().over(dearest_first) > F.col("spare"))
-        .where("is_needed")
+        .where("is_needed AND cost > 0")
         .select("node", "weight", *_LIST)
     )
 
