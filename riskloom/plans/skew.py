@@ -13,6 +13,7 @@ from riskloom.functions.stats import flag
 
 MIN_GROUP_ROWS_SETTING = "spark.riskloom.minRowsToSplit"
 DEFAULT_MIN_GROUP_ROWS = 65_536
+MAX_BROADCAST_ROWS = 1_000_000
 
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 32
@@ -30,6 +31,11 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(task_count(rows.sparkSession))
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it is short enough; a longer one is joined by a shuffle."""
+    return F.broadcast(rows) if row_count <= limit else rows
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The positions, in ascending order, at which the oversized keys of a table are cut into pieces.
