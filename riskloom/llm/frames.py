@@ -12,8 +12,6 @@ from riskloom.workspace import staged
 
 Keep = Callable[[DataFrame], DataFrame]
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -28,11 +26,6 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
         yield lambda rows: tables.enter_context(staged(rows, label))
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it is short enough; a longer one is joined by a shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that `rows` don't use."""
     taken = {column.lower() for column in rows.columns}

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import broadcast_if_few, constant_longs
+from riskloom.llm.frames import constant_longs
 from riskloom.llm.text import LOWER_ALPHANUMERIC, Words, text_slices
+from riskloom.plans.skew import broadcast_if_few
 from riskloom.sources.tables import local_table
 from riskloom.workspace import stage
 
@@ -134,7 +135,8 @@ def _cut_blocks(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray, strid
 
 def _ranks_by_rarity(blocks: DataFrame, token_count: int) -> np.ndarray:
     """Each token's place in the global order. One count per token of the templates is collected."""
-    counts = dict(blocks.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count().collect())
+    held = blocks.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = dict(held.groupBy("token").count().collect())
     return np.argsort(np.argsort([counts.get(token, 0) for token in range(token_count)], kind="stable"))
 
 
@@ -178,6 +180,7 @@ def _verbatim_places(stride: int) -> Column:
 
     def begins_template(place: Column, hit: Column) -> Column:
         is_unbroken = F.get("places", hit + length - 1) == place + length - 1
-        return (place < F.col("start") + stride) & is_unbroken & (F.slice("tokens", hit + 1, length) == F.col("wording"))
+        has_wording = F.slice("tokens", hit + 1, length) == F.col("wording")
+        return (place < F.col("start") + stride) & is_unbroken & has_wording
 
     return F.filter("places", begins_template)

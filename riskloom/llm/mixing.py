@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import shuffle_key, uniform
-from riskloom.llm.frames import Keep, broadcast_if_few, let, working_tables
+from riskloom.llm.frames import Keep, let, working_tables
 from riskloom.llm.text import word_count
-from riskloom.plans.skew import task_count
+from riskloom.plans.skew import broadcast_if_few, task_count
 from riskloom.sources.tables import quoted
 from riskloom.workspace import stage
 

@@ -13,9 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import broadcast_if_few
 from riskloom.llm.text import offsets_of, text_slices, utf8_texts
 from riskloom.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from riskloom.plans.skew import broadcast_if_few
 from riskloom.sources.tables import local_table
 from riskloom.workspace import stage
 

@@ -6,7 +6,6 @@ Every query is a function of `(spark, data_dir)`. It reports counts and checksum
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import broadcast_if_few
 from riskloom.llm.jaccard import jaccard_components
 from riskloom.llm.language import train_language_model
 from riskloom.llm.licenses import NAME_TEMPLATES, scan_licenses
@@ -19,6 +18,7 @@ from riskloom.llm.text import or_empty, single_spaced, word_count
 from riskloom.llm.tokens import read_tokenizer
 from riskloom.llm.vector_search import VectorIndex, quantized
 from riskloom.llm.warc import page_id_of, read_warc, write_warc
+from riskloom.plans.skew import broadcast_if_few
 from riskloom.sources.tables import table_path
 from riskloom.workspace import new_folder, stage
 
@@ -49,7 +49,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels_of(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
-    named = F.filter("matches", lambda match: (match["template"] < len(NAME_TEMPLATES)) & (F.size(match.verbatim_at) > 0))
+    named = F.filter("matches", lambda one: (one["template"] < len(NAME_TEMPLATES)) & (F.size(one["verbatim_at"]) > 0))
     places = F.flatten(named["verbatim_at"])
     return scan_licenses(read_corpus_table(spark, data_dir)).select(
         "doc_id",
@@ -68,7 +68,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     described = docs.withColumns({"size": stored_size(), "text_crc32": F.crc32(or_empty("text").cast("binary"))})
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shard_by_bytes(described, shards=16).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    sharded = shard_by_bytes(described, shards=16)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +104,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     mixture = mix_sources(sized, cycled_weights(sized), budget=1.5, max_epochs=2, size=F.col("size"))
-    taken = mixture.rows.groupBy("doc_id").agg(
-        F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
-    )
+    taken = mixture.rows.groupBy("doc_id").agg(F.sum("size").alias("taken"), F.min("shard").alias("first_shard"))
     targets = broadcast_if_few(mixture.sources.withColumnRenamed("source", "origin"), mixture.sources.count())
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("origin")))
         .join(taken, "doc_id", "left")
-        .withColumns({"taken": F.zeroifnull("taken"), "shards": F.concat_ws(",", F.col("shards").cast("array<string>"))})
-        .select("doc_id", "size", "source_size", "target", "taken", "shards")
+        .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "first_shard")
     )
 
 

@@ -88,7 +88,7 @@ def _find_splitters(
     parts = shards * parts_per_shard
     goals = [Fraction(total * number, parts) for number in range(parts)]
     # A shard has two ends, so each may use half of the tolerance. Parts need only be roughly even.
-    leeway = [total / parts / 8 if number % parts_per_shard else tolerance * total / shards / 2 for number in range(parts)]
+    leeway = [tolerance * total / shards / 2, *[total / parts / 8] * (parts_per_shard - 1)] * shards
     bits = _GROUP_BITS + _MEMBER_BITS
     brackets = [_Bracket(_Splitter(0, 0, 0), _Splitter(2**bits, total, rows))] * parts
 

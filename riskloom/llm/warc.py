@@ -67,8 +67,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, com
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
-    payload = or_empty("html").cast("binary")
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     with working_tables(spark, "warc") as keep:
         is_eligible = (F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull()
         digests = keep(pages.where(is_eligible).select("page_id", "digest"))

@@ -11,10 +11,10 @@ from tests.support import column, records
 
 def matches_by_brute_force(words: list[str], templates: list[list[str]], threshold: float) -> list[dict]:
     stride, found = max(map(len, templates)), []
-    pairs = list(zip(words, words[1:]))
+    pairs, starts = list(zip(words, words[1:])), range(0, len(words), stride)
     for number, wording in enumerate(templates):
         wanted = set(zip(wording, wording[1:]))
-        shares = {at: len(wanted & set(pairs[at : at + 2 * stride])) / len(wanted) for at in range(0, len(words), stride)}
+        shares = {at: len(wanted & set(pairs[at : at + 2 * stride])) / len(wanted) for at in starts}
         if blocks := [at for at, share in shares.items() if share >= threshold]:
             verbatim = [at for at in range(len(words)) if words[at : at + len(wording)] == wording]
             figures = {"containment": max(shares.values()), "first_block": blocks[0], "verbatim_at": verbatim}

@@ -28,7 +28,8 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     long_text = Rule("long", lambda of: of("n_words") > 100)
     docs = documents(spark, [prose(seed, 2000) * 2 for seed in range(20)])
     estimates = estimate_rules(docs, [TOO_SHORT, REPEATED_PHRASES, long_text])
-    assert [(one.rule, one.rejection_rate) for one in estimates] == [(long_text, 1), (REPEATED_PHRASES, 1), (TOO_SHORT, 0)]
+    assert [one.rule for one in estimates] == [long_text, REPEATED_PHRASES, TOO_SHORT]
+    assert [one.rejection_rate for one in estimates] == [1, 1, 0]
 
 
 def test_a_rejected_document_reaches_no_later_rule(spark, monkeypatch):

@@ -22,7 +22,8 @@ def test_the_supplied_documents_are_dealt_evenly_in_one_exchange(spark, large_di
     assert plan_of(sharded).count(") Exchange") == 1
     rows = frame(sharded, "doc_id")
     assert_even_and_gapless(rows, 16)
-    assert list(rows["size"]) == [len(text.encode()) + 1 for text in frame(stored(large_dir, "documents"), "doc_id")["text"]]
+    texts = frame(stored(large_dir, "documents"), "doc_id")["text"]
+    assert list(rows["size"]) == [len(text.encode()) + 1 for text in texts]
     groups = rows.groupby("text_crc32").agg(shards=("shard", "nunique"), size=("size", "sum"))
     assert (groups["size"][groups["shards"] > 1] > rows["size"].max()).all()
 

@@ -13,7 +13,8 @@ from tests.support import records
 def kept_by_brute_force(texts: list[list[str]], window: int) -> list[list[str]]:
     windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in texts]
     counts = Counter(one for of_text in windows for one in of_text)
-    removed = [{at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)} for own in windows]
+    repeats = [[at for at, one in enumerate(own) if counts[one] > 1] for own in windows]
+    removed = [{at + step for at in own for step in range(window)} for own in repeats]
     return [[word for at, word in enumerate(words) if at not in gone] for words, gone in zip(texts, removed)]
 
 
@@ -28,7 +29,8 @@ def test_a_passage_is_found_at_every_shift_and_one_word_less_is_not(spark, windo
     texts, draw = [], random.Random(window)
     for shift in range(120):
         passage = prose(shift, window - shift % 2)
-        texts += [prose(1000 + shift, shift // 2) + passage, prose(2000 + shift, draw.randrange(60)) + passage + ["end"]]
+        texts.append(prose(1000 + shift, shift // 2) + passage)
+        texts.append(prose(2000 + shift, draw.randrange(60)) + passage + ["end"])
     texts += [draw.choices("ab", k=3000), ["again"] * (window + 1), prose(5000, 60_000) + prose(5000, window)]
     rows = records(remove_repeated_passages(documents(spark, texts).repartition(5), window), "doc_id")
     expected = kept_by_brute_force(texts, window)
@@ -49,7 +51,8 @@ def test_odd_texts_and_clashing_columns_come_back_unchanged(spark):
 
 
 def test_repeated_rows_are_copies_but_a_shared_id_is_not(spark):
-    docs = documents(spark, [prose(1, 40), prose(1, 40), prose(2, 41), prose(3, 42), prose(4, 43)], [1, 1, 1, None, None])
+    texts = [prose(1, 40), prose(1, 40), prose(2, 41), prose(3, 42), prose(4, 43)]
+    docs = documents(spark, texts, [1, 1, 1, None, None])
     assert [row["n_removed"] for row in records(remove_repeated_passages(docs), "n_words")] == [40, 40, 0, 0, 0]
 
 
