@@ -1,6 +1,7 @@
 """From the stored feature table to a saved model and the reports that justify it."""
 
 from collections.abc import Mapping
+from datetime import datetime, time, timedelta
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SECONDS_PER_DAY
 from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet, score
-from riskloom.ml.linear import PLAIN, load_model, score_with_each
+from riskloom.ml.linear import PLAIN, LinearModel, load_model, score_with_each
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import cross_validate, judge_candidates, refit_best
 from riskloom.operators import evaluation
@@ -18,6 +19,11 @@ from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows, local_table, publish, publish_all
 from riskloom.workspace import stage
 
+_CONTEST_SCHEMA = (
+    "n_train bigint, n_test bigint, champion_version bigint, champion_auc double, "
+    "challenger_version bigint, challenger_auc double, live_version bigint"
+)
+
 
 def train_classifier(feature_table: DataFrame, name: str, model_dir: str) -> DataFrame:
     """Train and save one of the standard classifiers, and score both sides with the model as reloaded."""
@@ -41,7 +47,7 @@ def train_and_select(
     The job fails if the saved model, loaded again, doesn't reproduce the scores that it was chosen for.
     """
     training = TrainingSet.of(spark.read.parquet(feature_dir))
-    models = training.fit_all(candidates)
+    models = training.examples.fit_all(candidates)
     scores = stage(training.held_out_scores(models), "scores")
     leaderboard = _write_reports(training, scores, list(models), report_dir)
 
@@ -71,36 +77,77 @@ def retrain_and_promote(history: DataFrame, registry: ModelRegistry, test_days:
     """Train a challenger on all but the last days, and make it live only if it ranks those better.
 
     The champion is the live model or, in a registry without rollouts, the highest plain version. The challenger
-    is saved either way. Returns one row with both ROC areas and the version that is live afterwards.
+    is saved either way. Returns one row with both ROC areas and the version that is live afterwards. Without
+    training rows there is no challenger.
     """
-    spark = history.sparkSession
-    champion = registry.live_model()
-    if champion is None:
-        champion = load_model(spark, f"{registry.path}/models", PLAIN)
-        registry.promote(champion.version)
-
     labelled = complete_rows(history, [LABEL, "time_s", *PAYMENT_FEATURES])
     latest = labelled.agg(F.max("time_s")).first()[0] or 0.0
     is_test = F.col("time_s") > latest - test_days * SECONDS_PER_DAY
-    train, test = labelled.where(~is_test), labelled.where(is_test)
+    train = labelled.where(~is_test)
     counts = ClassCounts.of(train)
-    examples = Examples.of(train.withColumn(WEIGHT, counts.row_weight()), PAYMENT_FEATURES)
-    challenger = examples.fit_logistic(version=registry.next_version())
-    registry.add(challenger)
+    challenger = _train_challenger(train, counts, registry) if counts.total else None
+    contest = _hold_contest(labelled.where(is_test), _champion(registry), challenger, registry)
+    return local_table(history.sparkSession, [(counts.total, *contest)], _CONTEST_SCHEMA)
+
+
+def retrain_on_degradation(
+    degradation: DataFrame, history: DataFrame, history_start: datetime, registry: ModelRegistry, test_days: int = 3
+) -> DataFrame:
+    """Hold a contest on each date on which `model_degradation` calls for retraining, in order; one row for each.
 
-    scores = score_with_each(test, {model.version: model for model in (champion, challenger)}, "version")
-    areas = dict(evaluation.ranking_metrics(scores, by=["version"]).select("version", "roc_auc").collect())
-    old, new = areas.get(champion.version), areas.get(challenger.version)
+    The date and the days before it are the test side, and all earlier ones train the challenger, if they hold both
+    classes. A winner is live from the next day. The registry keeps each date's outcome, so no date is handled twice.
+    """
+    handled = Folder(registry.spark, f"{registry.path}/triggers")
+    labelled = complete_rows(history, [LABEL, "time_s", *PAYMENT_FEATURES])
+    outcomes = []
+    for day, flagged in sorted(degradation.where("needs_retraining").groupBy("event_date").count().collect()):
+        if not handled.exists(f"{day}.json"):
+            next_day = datetime.combine(day + timedelta(days=1), time.min)
+            end = (next_day - history_start).total_seconds()
+            is_early = F.col("time_s") < end - test_days * SECONDS_PER_DAY
+            train, test = labelled.where(is_early), labelled.where(~is_early & (F.col("time_s") < end))
+            counts = ClassCounts.of(train)
+            challenger = _train_challenger(train, counts, registry) if counts.normal and counts.fraud else None
+            contest = _hold_contest(test, _champion(registry, history_start), challenger, registry, next_day)
+            handled.write_json(f"{day}.json", {"outcome": [counts.total, *contest]})
+        outcomes.append((day, flagged, *handled.read_json(f"{day}.json")["outcome"]))
+    return local_table(registry.spark, outcomes, f"trigger_date date, n_triggers bigint, {_CONTEST_SCHEMA}")
+
+
+def _champion(registry: ModelRegistry, live_from: datetime | None = None) -> LinearModel:
+    """The live model. In a registry without rollouts, the highest plain version is made so."""
+    champion = registry.live_model()
+    if champion is None:
+        champion = load_model(registry.spark, f"{registry.path}/models", PLAIN)
+        registry.promote(champion.version, live_from=live_from)
+    return champion
+
+
+def _train_challenger(train: DataFrame, counts: ClassCounts, registry: ModelRegistry) -> LinearModel:
+    examples = Examples.of(train.withColumn(WEIGHT, counts.row_weight()), PAYMENT_FEATURES, is_stored=True)
+    return examples.fit_logistic(version=registry.next_version())
+
+
+def _hold_contest(
+    test: DataFrame,
+    champion: LinearModel,
+    challenger: LinearModel | None,
+    registry: ModelRegistry,
+    live_from: datetime | None = None,
+) -> tuple:
+    """Save the challenger and promote it if it ranks `test` better. Returns the `_CONTEST_SCHEMA` from `n_test` on."""
+    models = {model.version: model for model in (champion, challenger) if model}
+    metrics = evaluation.ranking_metrics(score_with_each(test, models, "version"), by=["version"])
+    areas = dict(metrics.select("version", "roc_auc").collect())
+    new_version = challenger and challenger.version
+    old, new = areas.get(champion.version), areas.get(new_version)
     wins = new is not None and new > old
+    if challenger:
+        registry.add(challenger)
     if wins:
-        registry.promote(challenger.version)
-    live = challenger if wins else champion
-    return local_table(
-        spark,
-        [(counts.total, test.count(), champion.version, old, challenger.version, new, live.version)],
-        "n_train bigint, n_test bigint, champion_version bigint, champion_auc double, "
-        "challenger_version bigint, challenger_auc double, live_version bigint",
-    )
+        registry.promote(new_version, live_from=live_from)
+    return test.count(), champion.version, old, new_version, new, new_version if wins else champion.version
 
 
 def _write_reports(training: TrainingSet, scores: DataFrame, names: list[str], report_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """An autoencoder that learns to reproduce normal payments, so that what it reproduces badly is suspect.
 
 Training is by local descent with averaging (McMahan et al., 2017). In each epoch every shard of the rows
-improves the same starting weights in its own task, and the results are averaged on the cluster.
+improves the same starting weights in its own task, and the results are averaged on the cluster. A hash of
+the id chooses a row's shard and every shard takes as many steps, so the cluster has no bearing on the model.
 """
 
 import math
@@ -25,9 +26,8 @@ from riskloom.workspace import cached
 HIDDEN_LAYERS = (20, 10, 20)
 
 _WIDTH = len(PAYMENT_FEATURES)
-_SHARD_ROWS = (4_000, 250_000)
 _BATCH_ROWS = 128
-_MIN_STEPS = 200
+_STEPS = 200
 _LEARNING_RATE = 0.005
 
 
@@ -91,10 +91,9 @@ def train_autoencoder(
     if row_count == 0:
         raise ValueError("There are no normal payments to train on.")
 
-    smallest, largest = _SHARD_ROWS
-    shards = max(math.ceil(row_count / largest), min(task_count(normal.sparkSession), row_count // smallest))
+    shards = math.ceil(row_count / (_STEPS * _BATCH_ROWS))
     sharded = vectors.withColumn("shard", draws.choice("shard", seed, shards, "row_id"))
-    with cached(sharded.repartitionById(shards, "shard")) as rows:
+    with cached(sharded.repartitionById(min(shards, task_count(normal.sparkSession)), "shard")) as rows:
         for epoch in range(epochs):
             weighted = rows.groupBy("shard").applyInArrow(_descent(model, seed, epoch), "parameters array<double>")
             model = replace(model, parameters=sum_vectors(weighted, "parameters", len(model.parameters)) / row_count)
@@ -119,8 +118,8 @@ def _descent(start: Autoencoder, seed: int, epoch: int) -> Callable[[pa.Table],
     def descend(shard: pa.Table) -> pa.Table:
         model = replace(start, parameters=start.parameters.copy())
         inputs, known = model.standardise(shard.sort_by("row_id")["vector"])
-        steps = max(_MIN_STEPS, math.ceil(len(inputs) / _BATCH_ROWS))
-        order = np.resize(np.random.default_rng([seed, epoch]).permutation(len(inputs)), (steps, _BATCH_ROWS))
+        batch_rows = max(_BATCH_ROWS, math.ceil(len(inputs) / _STEPS))
+        order = np.resize(np.random.default_rng([seed, epoch]).permutation(len(inputs)), (_STEPS, batch_rows))
         momentum = power = 0
         for step, batch in enumerate(order, start=1):
             gradient = model.gradient(inputs[batch], known[batch])

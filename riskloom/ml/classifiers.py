@@ -16,13 +16,12 @@ from pyspark.sql.types import NumericType
 
 from riskloom.ml.linear import PLAIN, LinearModel, Term
 from riskloom.operators.sampling import ClassCounts, is_test_row
-from riskloom.plans.skew import task_count
 from riskloom.policy import DECISION_THRESHOLD, DEFAULT_SEED
 from riskloom.schema import LABEL, SCORE, WEIGHT
 from riskloom.session import in_parallel
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import complete_rows
-from riskloom.workspace import checkpoint, stage
+from riskloom.sources.tables import complete_rows, quoted
+from riskloom.workspace import checkpoint
 
 # Columns that identify, date or label a row, and so must not be learned from.
 NOT_FEATURES = ("row_id", "user_id", "merchant_id", "time_s", "prev_trans_time", LABEL, WEIGHT)
@@ -41,7 +40,8 @@ CLASSIFIERS: Mapping[str, Callable[[], Estimator]] = MappingProxyType(
     }
 )
 
-_ROWS_PER_TRAINING_TASK = 10_000
+_ROWS_PER_TASK_SQUARED = 5_000
+_MOST_ROWS_PER_TASK = 1_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _DECISION_FILE = "decision.json"
 
@@ -55,15 +55,18 @@ class Examples:
     scaler: StandardScalerModel
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> "Examples":
-        """Checkpoint rows whose label and `features` are non-null. Without a `weight` column, all weigh 1."""
+    def of(cls, rows: DataFrame, features: Sequence[str], is_stored: bool = False) -> "Examples":
+        """Take rows whose label and `features` are non-null. Without a `weight` column, all weigh 1.
+
+        They are checkpointed, unless `is_stored` says that reading them again computes nothing.
+        """
         columns = [
             # Declaring both classes saves a pass, and keeps a model binary if the rows happen to hold only one.
             F.col(LABEL).alias("label", metadata=_BINARY_LABEL),
             WEIGHT if WEIGHT in rows.columns else F.lit(1.0).alias(WEIGHT),
             array_to_vector(F.array(*features).cast("array<double>")).alias("unscaled"),
         ]
-        vectors = checkpoint(rows.select(*columns))
+        vectors = rows.select(*columns) if is_stored else checkpoint(rows.select(*columns))
         if vectors.isEmpty():
             raise ValueError("There are no complete labelled rows to train on.")
         return cls(tuple(features), vectors, StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors))
@@ -74,6 +77,12 @@ class Examples:
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="unscaled")
         return PipelineModel([assembler, self.scaler, fitted])
 
+    def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
+        """Fit several classifiers side by side, by default the three standard ones."""
+        candidates = candidates or {name: build() for name, build in CLASSIFIERS.items()}
+        fits = [partial(self.fit, classifier) for classifier in candidates.values()]
+        return dict(zip(candidates, in_parallel(self.vectors.sparkSession, fits), strict=True))
+
     def fit_logistic(
         self,
         penalty: float = LOGISTIC_SETTINGS["regParam"],
@@ -111,14 +120,8 @@ class TrainingSet:
         marked = complete_rows(feature_table, [LABEL, *features]).select(
             "row_id", LABEL, *features, counts.row_weight().alias(WEIGHT), is_test_row().alias("is_test")
         )
-        rows = stage(spread_for_training(marked, counts.total), "training")
-        return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features))
-
-    def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
-        """Fit several classifiers side by side, by default the three standard ones."""
-        candidates = candidates or {name: build() for name, build in CLASSIFIERS.items()}
-        fits = [partial(self.examples.fit, classifier) for classifier in candidates.values()]
-        return dict(zip(candidates, in_parallel(self.rows.sparkSession, fits), strict=True))
+        rows = checkpoint(spread_for_training(marked, counts.total))
+        return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features, is_stored=True))
 
     def held_out_scores(self, models: Mapping[str, PipelineModel]) -> DataFrame:
         """Return every model's score of every test row."""
@@ -147,6 +150,11 @@ class SavedClassifier:
         scored = score(self.model, complete_rows(rows, self.features))
         return scored.drop("prediction").withColumn("is_fraud", (F.col(SCORE) >= self.threshold).cast("int"))
 
+    def score_all(self, rows: DataFrame) -> DataFrame:
+        """Like `score`, but rows that lack a feature stay, with nulls. `rows` are read twice."""
+        incomplete = rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in self.features))
+        return self.score(rows).unionByName(incomplete, allowMissingColumns=True)
+
     def save(self, spark: SparkSession, model_dir: str) -> None:
         self.model.write().overwrite().save(f"{model_dir}/model")
         Folder(spark, model_dir).write_json(_DECISION_FILE, {"name": self.name, "threshold": self.threshold})
@@ -161,8 +169,11 @@ class SavedClassifier:
 
 
 def spread_for_training(rows: DataFrame, row_count: int) -> DataFrame:
-    """Deal rows repeatably over as many tasks as they can keep busy; fitting makes hundreds of short passes."""
-    tasks = min(task_count(rows.sparkSession), 1 + row_count // _ROWS_PER_TRAINING_TASK)
+    """Lay rows out by their ids and their number alone: trees draw their samples per partition.
+
+    Fitting makes hundreds of short passes, so the tasks and their size both grow with the root of the rows.
+    """
+    tasks = 1 + max(math.isqrt(row_count // _ROWS_PER_TASK_SQUARED), row_count // _MOST_ROWS_PER_TASK)
     return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 

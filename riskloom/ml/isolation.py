@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import draws
@@ -13,8 +13,8 @@ from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.policy import DEFAULT_SEED
 from riskloom.schema import PAYMENT_FEATURES
 
-# A pool holds this many samples' worth of rows, so that it all but never falls short of one.
-_SAMPLES_PER_POOL = 4
+# A pool holds two samples' worth of rows and this many more, so that it all but never falls short of one.
+_SPARE_POOL_ROWS = 32
 _TREE_SCHEMA = "tree bigint, feature array<bigint>, split array<double>, path_length array<double>"
 
 
@@ -61,20 +61,19 @@ def expected_path_length(items: int) -> float:
 def _grow_forest(
     vectors: DataFrame, width: int, row_count: int, trees: int, sample_rows: int, depth: int, seed: int
 ) -> DataFrame:
-    """Draw random pools from all rows in one pass, and grow each tree in a task on a sample of one pool."""
-    pool_rows = _SAMPLES_PER_POOL * sample_rows
-    pools = min(trees, max(1, row_count // pool_rows))
+    """Let every tree draw its own pool from all rows, in one pass, and grow it in a task on a sample of that."""
 
     def grow(pool: pa.Table) -> pa.Table:
-        points = to_matrix(pool.sort_by("row_id")["vector"], width)
-        numbers = np.arange(pool["pool"][0].as_py(), trees, pools)
-        grown = [_grow_tree(points, sample_rows, depth, np.random.default_rng([seed, tree])) for tree in numbers]
-        arrays = [to_lists(np.stack(parts)) for parts in zip(*grown, strict=True)]
-        return pa.table([numbers, *arrays], ["tree", "feature", "split", "path_length"])
-
-    drawn = vectors.where(draws.uniform("pool", seed, "row_id") * row_count < pools * pool_rows)
-    pooled = drawn.withColumn("pool", draws.choice("tree", seed, pools, "row_id"))
-    return pooled.groupBy("pool").applyInArrow(grow, _TREE_SCHEMA)
+        tree, points = pool["tree"][0].as_py(), to_matrix(pool.sort_by("row_id")["vector"], width)
+        grown = _grow_tree(points, sample_rows, depth, np.random.default_rng([seed, tree]))
+        arrays = [to_lists(part[None]) for part in grown]
+        return pa.table([[tree], *arrays], ["tree", "feature", "split", "path_length"])
+
+    def is_drawn(tree: Column) -> Column:
+        return draws.uniform("pool", seed, "row_id", tree) * row_count < 2 * sample_rows + _SPARE_POOL_ROWS
+
+    pooled = vectors.withColumn("tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), is_drawn)))
+    return pooled.groupBy("tree").applyInArrow(grow, _TREE_SCHEMA)
 
 
 def _grow_tree(

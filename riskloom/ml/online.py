@@ -1,5 +1,6 @@
 """Keeping a logistic model current with one gradient step per day of labelled payments."""
 
+import warnings
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -57,7 +58,8 @@ def update_daily(
     """Apply the days of `labelled` in order and return every weight after every day.
 
     Each day's result is saved in `progress_dir`. A later call carries on from the last saved day and its
-    weights, so no day is applied twice; `model` is the start only if nothing has been saved.
+    weights, so no day is applied twice; `model` is the start only if nothing has been saved. It warns of labels that
+    have come too late for their day.
     """
     spark = labelled.sparkSession
     progress = Folder(spark, progress_dir).create()
@@ -65,6 +67,10 @@ def update_daily(
     if saved := progress.names():
         last = progress.read_json(saved[-1])
         model = LinearModel(**{**last["model"], "terms": tuple(Term(**term) for term in last["model"]["terms"])})
+        applied = spark.read.json(progress.path, schema=_UPDATE_SCHEMA, multiLine=True)
+        grown = pending.groupBy("day_index").count().join(applied, "day_index").where("count > n_rows")
+        if too_late := grown.agg(F.sum(F.col("count") - F.col("n_rows"))).first()[0]:
+            warnings.warn(f"{too_late} labelled payments belong to days that were already applied.", stacklevel=2)
         pending = pending.where(F.col("day_index") > last["day_index"])
 
     # Laid out by day, the rows are read once in all, not once per day.

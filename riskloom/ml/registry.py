@@ -56,19 +56,20 @@ class ModelRegistry:
         current = self._current_rollout()
         return self.load(current["model_version"]) if current else None
 
-    def promote(self, version: int, threshold: float = ALERT_THRESHOLD) -> None:
-        """Make a saved version live."""
+    def promote(self, version: int, threshold: float = ALERT_THRESHOLD, live_from: datetime | None = None) -> None:
+        """Make a saved version live, by default from now."""
         self.load(version)
         current = self._current_rollout()
-        self._record(current, (version, threshold, "promote", current["rollout_id"] if current else None))
+        self._record(current, (version, threshold, "promote", current["rollout_id"] if current else None), live_from)
 
-    def roll_back(self) -> None:
+    def roll_back(self, live_from: datetime | None = None) -> None:
         """Undo the latest promotion that hasn't been undone, restoring the model and threshold before it."""
         current = self._current_rollout()
         if current is None or current["replaces"] is None:
             raise LookupError(f"There is no earlier rollout in {self.path} to return to.")
         earlier = self.rollouts().where(F.col("rollout_id") == current["replaces"]).first()
-        self._record(current, (earlier["model_version"], earlier["threshold"], "rollback", earlier["replaces"]))
+        restored = (earlier["model_version"], earlier["threshold"], "rollback", earlier["replaces"])
+        self._record(current, restored, live_from)
 
     def _version(self, version: int) -> DataFrame:
         return self.models().where(F.col("model_version") == version)
@@ -76,7 +77,7 @@ class ModelRegistry:
     def _current_rollout(self) -> Row | None:
         return self.rollouts().orderBy(F.desc("rollout_id")).first()
 
-    def _record(self, current: Row | None, details: Sequence) -> None:
+    def _record(self, current: Row | None, details: Sequence, live_from: datetime | None = None) -> None:
         rollout_id = current["rollout_id"] + 1 if current else 1
-        rollout = (rollout_id, datetime.now(UTC).replace(tzinfo=None), *details)
+        rollout = (rollout_id, live_from or datetime.now(UTC).replace(tzinfo=None), *details)
         local_table(self.spark, [rollout], _ROLLOUT_SCHEMA).write.mode("append").parquet(f"{self.path}/rollouts")

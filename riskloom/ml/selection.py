@@ -8,12 +8,15 @@ from functools import partial
 from itertools import product
 from statistics import mean
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.classifiers import Examples
-from riskloom.ml.linear import LinearModel, probabilities, score_with_each
-from riskloom.ml.penalty_grid import Penalty, fit_without_each_fold
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, spread_for_training
+from riskloom.ml.linear import PLAIN, LinearModel, Term, probabilities, score_with_each
 from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics, roc_areas
 from riskloom.operators.sampling import (
     ClassCounts,
@@ -24,10 +27,10 @@ from riskloom.operators.sampling import (
     with_class_weights,
 )
 from riskloom.policy import DECISION_THRESHOLD
-from riskloom.schema import LABEL, PAYMENT_FEATURES
+from riskloom.schema import LABEL, PAYMENT_FEATURES, WEIGHT
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
-from riskloom.workspace import stage, staged
+from riskloom.workspace import checkpoint, stage
 
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
@@ -52,9 +55,10 @@ def cross_validate(
     The areas are null if a class is too rare to be in every fold. Ties go to the weaker penalty.
     """
     counts = ClassCounts.of(labelled)
-    settings = [Penalty(*setting) for setting in product(penalties, l1_shares)]
+    settings = list(product(penalties, l1_shares))
     if min(counts.normal, counts.fraud) >= folds:
-        summaries = [(mean(areas), min(areas), max(areas)) for areas in _held_out_areas(labelled, settings, folds)]
+        per_setting = _held_out_areas(labelled, counts, settings, folds)
+        summaries = [(mean(areas), min(areas), max(areas)) for areas in per_setting]
     else:
         summaries = [(None, None, None)] * len(settings)
     grid = local_table(
@@ -100,17 +104,39 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
     return judge_candidates(trained, scores, "strategy").drop("average_precision")
 
 
-def _held_out_areas(labelled: DataFrame, settings: Sequence[Penalty], folds: int) -> list[tuple[float, ...]]:
-    """Return, per setting, each fold's ROC area under the model that was trained on the other folds."""
-    with staged(stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds), "folds") as rows:
-        scored_folds = [
-            rows.where(F.col("fold") == fold).select(LABEL, probabilities(models).alias("scores"))
-            for fold, models in enumerate(fit_without_each_fold(rows, PAYMENT_FEATURES, settings, folds))
-        ]
-        by_fold = in_parallel(rows.sparkSession, [partial(roc_areas, fold, len(settings)) for fold in scored_folds])
+def _held_out_areas(
+    labelled: DataFrame, counts: ClassCounts, settings: Sequence[tuple[float, float]], folds: int
+) -> list[tuple[float, ...]]:
+    """Return, per setting, each fold's ROC area under the model that was trained on the other folds.
+
+    The validator reports only means of binned areas, so the exact area of each fold is taken from its models.
+    """
+    dealt = stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds)
+    rows = checkpoint(spread_for_training(dealt, counts.total))
+    regression = CLASSIFIERS[LOGISTIC]().setParams(labelCol=LABEL, weightCol=WEIGHT)
+    validator = CrossValidator(
+        estimator=regression,
+        estimatorParamMaps=[{regression.regParam: penalty, regression.elasticNetParam: l1} for penalty, l1 in settings],
+        evaluator=BinaryClassificationEvaluator(labelCol=LABEL),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(settings),
+        collectSubModels=True,
+    )
+    examples = rows.withColumns({WEIGHT: counts.row_weight(), "features": array_to_vector(F.array(*PAYMENT_FEATURES))})
+    scored_folds = [
+        rows.where(F.col("fold") == fold).select(LABEL, probabilities(list(map(_as_numbers, models))).alias("scores"))
+        for fold, models in enumerate(validator.fit(examples.drop(*PAYMENT_FEATURES)).subModels)
+    ]
+    by_fold = in_parallel(rows.sparkSession, [partial(roc_areas, fold, len(settings)) for fold in scored_folds])
     return list(zip(*by_fold, strict=True))
 
 
+def _as_numbers(fitted: LogisticRegressionModel) -> LinearModel:
+    slopes = zip(PAYMENT_FEATURES, fitted.coefficients.toArray().tolist(), strict=True)
+    return LinearModel(0, PLAIN, fitted.intercept, tuple(Term(name, slope, 1.0) for name, slope in slopes))
+
+
 def _with_synthetic_frauds(labelled: DataFrame) -> DataFrame:
     synthetic = synthetic_frauds(labelled).select(F.lit(1).alias(LABEL), *PAYMENT_FEATURES)
     return labelled.select(*synthetic.columns).union(synthetic)

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs import training as jobs
 from riskloom.jobs.features import build_training_matrix
-from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier, score
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier, TrainingSet, score
 from riskloom.ml.linear import PLAIN, load_model
 from riskloom.ml.online import update_daily
-from riskloom.ml.penalty_grid import Penalty, fit_without_each_fold
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import cross_validate
-from riskloom.operators.sampling import is_test_row, with_class_weights
+from riskloom.operators.sampling import is_test_row
 from riskloom.queries import features_sql, training
 from riskloom.queries.inputs import feature_table
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
+from riskloom.session import session_settings
 from riskloom.sources.tables import publish, read_table, table_path
 from tests.support import assert_same_rows, files_below, frame, history_frame, roc_area, run_sql
 
@@ -78,14 +78,13 @@ def test_the_training_matrix_reports_its_weights_and_scaling(spark, awkward_dir,
     assert report["deviations"] == pytest.approx(complete[list(PAYMENT_FEATURES)].std().to_dict())
 
 
-def test_models_fitted_together_score_like_those_that_mllib_fits_alone(spark, any_dir):
-    rows = read_table(spark, any_dir, "card_history", LABELLED).withColumn("fold", F.pmod("row_id", F.lit(3)))
-    penalties = [Penalty(0.001, 1.0), Penalty(0.01, 0.5), Penalty(0.1, 0.0)]
-    together = fit_without_each_fold(rows, PAYMENT_FEATURES, penalties, folds=3)
-    for fold, penalty in enumerate(penalties):
-        others = Examples.of(with_class_weights(rows.where(F.col("fold") != fold)), PAYMENT_FEATURES)
-        both = (together[fold][fold], others.fit_logistic(*penalty))
-        assert_same_rows(*(model.score(rows).select("row_id", SCORE) for model in both), tolerance=0.01)
+def test_a_forest_does_not_depend_on_the_number_of_tasks(spark, large_dir):
+    def held_out_scores(tasks: int):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            rows = TrainingSet.of(read_table(spark, large_dir, "card_history").repartition(tasks))
+            return rows.held_out_scores({"forest": rows.examples.fit(CLASSIFIERS["random_forest"]().setNumTrees(3))})
+
+    assert_same_rows(held_out_scores(4), held_out_scores(200))
 
 
 def test_tuning_marks_and_saves_the_best_setting(spark, data_dir, tmp_path):
@@ -138,6 +137,13 @@ def test_a_better_challenger_goes_live_and_can_be_rolled_back(spark, data_dir, a
         registry.roll_back()
 
 
+def test_without_history_the_champion_stays(spark, awkward_dir, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.adopt(read_table(spark, awkward_dir, "saved_models"))
+    outcome = jobs.retrain_and_promote(read_table(spark, awkward_dir, "card_history").limit(0), registry)
+    assert outcome.collect() == [(0, 0, 5, None, None, None, 5)]
+
+
 def test_the_contest_is_held_on_the_last_three_days(spark, data_dir):
     history = history_frame(data_dir, ["time_s", *LABELLED])
     recent = history[history["time_s"] > history["time_s"].max() - 3 * 86400]
@@ -172,3 +178,5 @@ def test_resumed_updates_apply_no_day_twice(spark, awkward_dir, tmp_path):
     labelled = read_table(spark, awkward_dir, "card_history", ["time_s", *LABELLED])
     update_daily(model, labelled.where("time_s < 7 * 86400"), tmp_path)
     assert_same_rows(update_daily(model, labelled, tmp_path), training.mini_batch_model_updates(spark, awkward_dir))
+    with pytest.warns(UserWarning, match="2 labelled payments"):
+        update_daily(model, labelled.union(labelled.limit(2)), tmp_path)
