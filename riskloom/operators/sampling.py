@@ -78,7 +78,7 @@ def undersample(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def synthetic_frauds(
-    labelled: DataFrame, neighbours: int = 5, recall: float = 0.9, seed: int = DEFAULT_SEED
+    labelled: DataFrame, neighbours: int = 5, recall: float = 0.95, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Return SMOTE rows (Chawla et al., 2002) that bring fraud up to about the number of normal rows.
 

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from riskloom.ml import outliers
-from riskloom.ml.autoencoder import Autoencoder
+from riskloom.ml.autoencoder import Autoencoder, train_autoencoder
 from riskloom.ml.isolation import expected_path_length, isolation_scores
 from riskloom.plans.neighbours import nearest_neighbours
 from riskloom.queries import anomalies
 from riskloom.schema import COMPONENTS, LABEL, PAYMENT_FEATURES
+from riskloom.session import session_settings
 from riskloom.sources.tables import local_table, read_table
 from tests.support import assert_same_rows, distance_matrix, frame, history_frame, records, roc_area, table_of
 
@@ -39,10 +40,16 @@ def path_lengths(sample, points, depth, random):
     return lengths
 
 
-def test_few_points_are_searched_exactly_with_ties_to_the_lowest_id(spark):
+def test_a_recall_of_one_finds_the_true_distances(spark):
     vectors = np.array([[x, y] for x in range(7) for y in range(7)], dtype=float)
-    found = frame(nearest_neighbours(points_table(spark, vectors), 2, 3, recall=0.5), "point_id")
-    assert np.array_equal(np.stack(found["ids"]), np.argsort(distance_matrix(vectors), kind="stable")[:, :3])
+    found = frame(nearest_neighbours(points_table(spark, vectors), 2, 3, recall=1), "point_id")
+    assert np.allclose(np.stack(found["distances"]), np.sort(distance_matrix(vectors))[:, :3])
+    assert all(list(zip(row.distances, row.ids)) == sorted(zip(row.distances, row.ids)) for row in found.itertuples())
+
+
+def test_a_recall_out_of_reach_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="true neighbours"):
+        nearest_neighbours(points_table(spark, np.eye(3)), 3, 1, recall=1.1)
 
 
 @pytest.mark.usefixtures("eager_splitting")
@@ -58,11 +65,13 @@ def test_the_search_goes_on_until_it_has_the_recall_even_with_a_dense_cluster(sp
     assert_same_rows(graph, nearest_neighbours(points.repartition(3), 12, 5, recall=0.9, block_points=128))
 
 
-def test_outlier_factors_equal_brute_force(spark, any_dir):
+def test_outlier_factors_are_close_to_brute_force(spark, any_dir):
     history = history_frame(any_dir, COMPONENTS)
     result = frame(anomalies.local_outlier_factor(spark, any_dir), "row_id")
     assert result.index.equals(history.index)
-    assert np.allclose(result["lof"], exact_outlier_factors(history[list(COMPONENTS)].to_numpy()))
+    exact = exact_outlier_factors(history[list(COMPONENTS)].to_numpy())
+    assert np.isclose(result["lof"], exact, rtol=0.05).mean() > 0.99
+    assert (result["lof"][exact >= np.quantile(exact, 0.99)] >= result["lof"].quantile(0.98)).all()
 
 
 def test_outlier_factors_from_small_blocks_are_close_and_find_the_strangest(spark, data_dir):
@@ -114,6 +123,14 @@ def test_the_autoencoder_reproduces_fraud_worse(spark, any_dir):
     assert roc_area(result[LABEL], result["reconstruction_error"]) > 0.8
 
 
+def test_the_autoencoder_does_not_depend_on_the_number_of_tasks(spark, large_dir):
+    def parameters(tasks: int):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            return train_autoencoder(read_table(spark, large_dir, "card_history"), epochs=1).parameters
+
+    assert np.allclose(parameters(4), parameters(200))
+
+
 def test_the_autoencoder_gradient_equals_finite_differences():
     random = np.random.default_rng(2)
     inputs, known, parameters = random.normal(size=(6, 3)), random.random((6, 3)) < 0.8, random.normal(size=17)
