@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import draws
-from riskloom.functions.stats import sigmoid
+from riskloom.functions.stats import add_up, sigmoid
 from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.ml.linear import LinearModel
 from riskloom.operators.evaluation import roc_areas
@@ -54,16 +54,26 @@ def permutation_importance(labelled: DataFrame, model: LinearModel, seed: int =
     rings = max(1, labelled.count() // _ROWS_PER_RING)
     # Swapping the leading zero changes nothing, which gives the baseline.
     pushes = F.array(F.lit(0.0), *[term.slope * F.col(term.feature) for term in model.terms])
+    sizes = F.transform(pushes, lambda push: F.abs(push))
     dealt = labelled.select(
         LABEL,
         model.log_odds().alias("log_odds"),
+        (F.array_position(sizes, F.array_max(sizes)) - 1).alias("strongest"),
         pushes.alias("own"),
         draws.choice("ring", seed, rings, "row_id").alias("ring"),
         draws.shuffle_key("seat", seed, "row_id").alias("seat"),
     )
     ring = Window.partitionBy("ring").orderBy("seat")
     swapped = dealt.withColumn("borrowed", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))
-    scores = F.zip_with("borrowed", "own", lambda borrowed, own: sigmoid(F.col("log_odds") + (borrowed - own)))
+
+    def score(borrowed: Column, position: Column) -> Column:
+        """Taking the strongest push out of the sum could take all digits of the others along, so that one is redone."""
+        changed = F.transform("own", lambda own, other: F.when(other == position, borrowed).otherwise(own))
+        added_anew = F.aggregate(changed, F.lit(float(model.intercept)), lambda so_far, push: so_far + push)
+        adjusted = F.col("log_odds") + (borrowed - F.col("own")[position])
+        return sigmoid(F.when(position == F.col("strongest"), added_anew).otherwise(adjusted))
+
+    scores = F.transform("borrowed", score)
     with cached(swapped.select(LABEL, scores.alias("scores"))) as scored:
         baseline, *shuffled = roc_areas(scored, 1 + len(model.terms))
 
@@ -74,13 +84,20 @@ def permutation_importance(labelled: DataFrame, model: LinearModel, seed: int =
 
 def partial_dependence(rows: DataFrame, model: LinearModel, steps: int = 10) -> DataFrame:
     """Return the mean probability over all rows as each feature is set to even steps across its range."""
-    values = row_per_feature(rows, model.features, model.log_odds().alias("log_odds"))
+    # Adding up the other terms, instead of subtracting a feature's own, keeps them beside a huge value.
+    others = [
+        F.when(F.col("feature_no") != number, term.slope * F.col(term.feature)).otherwise(0.0)
+        for number, term in enumerate(model.terms)
+    ]
+    values = row_per_feature(rows, model.features, *model.features).select(
+        "feature_no", "value", add_up([F.lit(model.intercept), *others]).alias("without_feature")
+    )
     range_per_feature = values.groupBy("feature_no").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     slope = F.lit([term.slope for term in model.terms]).cast("array<double>")[F.col("feature_no")]
 
     def point(index: int) -> Column:
         grid_value = F.col("low") + index * (F.col("high") - F.col("low")) / steps
-        probability = sigmoid(F.col("log_odds") + slope * (grid_value - F.col("value")))
+        probability = sigmoid(F.col("without_feature") + slope * grid_value)
         return F.struct(
             F.lit(index).alias("grid_index"),
             grid_value.alias("grid_value"),

@@ -1,4 +1,8 @@
-"""Local surrogate explanations (Ribeiro, Singh and Guestrin, 2016) for the alerts of any classifier."""
+"""Local surrogate explanations (Ribeiro, Singh and Guestrin, 2016) for the alerts of any classifier.
+
+A perturbed copy of an alert takes a few of its features from a real payment, so it stays near the alert and has
+only values that occur. The linear model is anchored at the alert: there it gives the alert's own score.
+"""
 
 from collections.abc import Iterator
 
@@ -9,15 +13,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import draws
 from riskloom.functions.vectors import feature_name, to_lists, to_matrix
 from riskloom.ml.classifiers import features_of
 from riskloom.plans.skew import task_count
 from riskloom.policy import ALERT_THRESHOLD, DEFAULT_SEED
 from riskloom.schema import SCORE
 
-_KERNEL_WIDTH = 0.75
-_RIDGE = 1.0
-_SURROGATE = "intercept double, fit_r2 double, feature_no array<int>, weight array<double>"
+_MOST_CHANGED_FEATURES = 4
+_ALERTS_AT_ONCE = 64
+_RIDGE = 0.01
+_SURROGATE = "fit_r2 double, feature_no array<int>, weight array<double>"
 
 
 def explain_with_surrogates(
@@ -30,73 +36,82 @@ def explain_with_surrogates(
 ) -> DataFrame:
     """Return, per alert, the `terms` features of a small linear model that mimics `model` around it.
 
-    `weight` is the change in probability per deviation of the feature, `intercept` the surrogate's value at
-    the alert, and `fit_r2` how much of the model's local variation it captures. `model` comes from
-    `Examples.fit`. The perturbed copies are never shuffled: their noise is drawn again from the row's id.
+    `weight` is the change in probability per deviation of the feature, `intercept` the surrogate's value at the
+    alert, and `fit_r2` the share of the copies' squared change in score that it explains. `model` comes from
+    `Examples.fit`. One payment per copy is drawn from `rows` to lend its values; the copies are never shuffled.
     """
     features = features_of(model)
     width = len(features)
+    probability, scaled = vector_to_array("probability")[1], vector_to_array("features").alias("scaled")
+    draw = draws.uniform("donor", seed, "row_id")
+    donors = rows.where(draw * rows.count() < 2 * copies + 32).orderBy(draw).limit(copies)
+    lent = np.resize(to_matrix(model.transform(donors).select(scaled).toArrow()[0], width), (copies, width))
+    shuffled = np.random.default_rng(seed).permuted(np.tile(np.arange(width), (copies, 1)), axis=1)
+    is_changed = shuffled <= np.arange(copies)[:, None] % _MOST_CHANGED_FEATURES
 
-    def noise(row_id: int) -> np.ndarray:
-        return np.random.default_rng([seed, row_id % 2**64]).standard_normal((copies, width))
+    def copies_of(centres: pa.Array) -> np.ndarray:
+        return np.where(is_changed, lent, to_matrix(centres, width)[:, None])
 
     def perturb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, scores = batch["row_id"].to_pylist(), batch[SCORE].to_pylist()
-            for row_id, score, centre in zip(ids, scores, to_matrix(batch["scaled"], width), strict=True):
-                around = to_lists(centre + noise(row_id))
-                columns = [np.full(copies, row_id), np.full(copies, score), np.arange(copies), around]
-                yield pa.record_batch(columns, ["row_id", SCORE, "copy_no", "scaled"])
-
-    @F.arrow_udf(_SURROGATE)
-    def fit(row_ids: pa.Array, responses: pa.Array) -> pa.Array:
-        pairs = zip(row_ids.to_pylist(), to_matrix(responses, copies), strict=True)
-        return pa.array([fit_surrogate(noise(row_id), response, terms) for row_id, response in pairs])
-
-    probability = vector_to_array("probability")[1]
+        for batch in _in_pieces(batches):
+            ids, numbers = np.repeat(batch["row_id"].to_numpy(), copies), np.tile(np.arange(copies), batch.num_rows)
+            around = to_lists(copies_of(batch["scaled"]).reshape(-1, width))
+            yield pa.record_batch({"row_id": ids, "copy_no": numbers, "scaled": around})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_pieces(batches):
+            offsets = copies_of(batch["scaled"]) - to_matrix(batch["scaled"], width)[:, None]
+            changes = to_matrix(batch["responses"], copies) - batch[SCORE].to_numpy()[:, None]
+            explained, kept, weights = fit_surrogates(offsets, changes, terms)
+            lists = {"feature_no": to_lists(kept.astype(np.int32)), "weight": to_lists(weights)}
+            yield pa.record_batch({"row_id": batch["row_id"], SCORE: batch[SCORE], "fit_r2": explained, **lists})
+
+    # With the filter that the join below implies spelt out, both uses of the alerts share one exchange.
     alerts = (
         model.transform(rows)
-        .select("row_id", probability.alias(SCORE), vector_to_array("features").alias("scaled"))
-        .where(F.col(SCORE) > threshold)
+        .select("row_id", probability.alias(SCORE), scaled)
+        .where(F.col("row_id").isNotNull() & (F.col(SCORE) > threshold))
         .repartition(task_count(rows.sparkSession), "row_id")
     )
-    perturbed = alerts.mapInArrow(perturb, f"row_id bigint, {SCORE} double, copy_no bigint, scaled array<double>")
+    perturbed = alerts.mapInArrow(perturb, "row_id bigint, copy_no bigint, scaled array<double>")
     answered = model.stages[-1].transform(perturbed.withColumn("features", array_to_vector("scaled")))
     responses = F.sort_array(F.collect_list(F.struct("copy_no", probability.alias("response"))))["response"]
     return (
-        answered.groupBy("row_id", SCORE)
+        answered.groupBy("row_id")
         .agg(responses.alias("responses"))
-        .select("row_id", SCORE, fit("row_id", "responses").alias("surrogate"))
-        .select("*", F.posexplode_outer("surrogate.feature_no").alias("position", "feature_no"))
+        .join(alerts, "row_id")
+        .mapInArrow(fit, f"row_id bigint, {SCORE} double, {_SURROGATE}")
+        .select("row_id", SCORE, "fit_r2", "weight", F.posexplode("feature_no").alias("position", "feature_no"))
         .select(
             "row_id",
             feature_name(features),
             SCORE,
-            F.col("surrogate.weight")[F.col("position")].alias("weight"),
+            F.col("weight")[F.col("position")].alias("weight"),
             (F.col("position") + 1).alias("rank_no"),
-            "surrogate.intercept",
-            "surrogate.fit_r2",
+            F.col(SCORE).alias("intercept"),
+            "fit_r2",
         )
     )
 
 
-def fit_surrogate(offsets: np.ndarray, response: np.ndarray, terms: int) -> dict:
-    """Fit a ridge regression that trusts near copies most, keep its strongest features, and refit on those."""
-    closeness = np.exp(-(offsets**2).mean(axis=1) / (2 * _KERNEL_WIDTH**2))
-    mean_offset, mean_response = (np.average(values, axis=0, weights=closeness) for values in (offsets, response))
-    inputs = (offsets - mean_offset) * np.sqrt(closeness)[:, None]
-    target = (response - mean_response) * np.sqrt(closeness)
-
-    def ridge(columns: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(columns.T @ columns + _RIDGE * np.eye(columns.shape[1]), columns.T @ target)
-
-    kept = np.argsort(-np.abs(ridge(inputs)), kind="stable")[:terms]
-    weights = ridge(inputs[:, kept])
-    unexplained = target - inputs[:, kept] @ weights
-    strongest_first = np.argsort(-np.abs(weights), kind="stable")
-    return {
-        "intercept": mean_response - mean_offset[kept] @ weights,
-        "fit_r2": 1 - (unexplained @ unexplained) / (target @ target) if np.ptp(response) else 1.0,
-        "feature_no": kept[strongest_first].astype(np.int32),
-        "weight": weights[strongest_first],
-    }
+def fit_surrogates(offsets: np.ndarray, changes: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit each alert's `changes` (alerts x copies) to its `offsets` (alerts x copies x features), without intercept.
+
+    The features that move the score most are kept and refitted. Returns the share explained, those features, most
+    important first, and their weights.
+    """
+
+    def ridge(inputs: np.ndarray) -> np.ndarray:
+        transposed = inputs.transpose(0, 2, 1)
+        return np.linalg.solve(transposed @ inputs + _RIDGE * np.eye(inputs.shape[2]), transposed @ changes[..., None])
+
+    effects = np.abs(ridge(offsets)[..., 0]) * np.linalg.norm(offsets, axis=1)
+    kept = np.argsort(-effects, axis=1, kind="stable")[:, :terms]
+    inputs = np.take_along_axis(offsets, kept[:, None], axis=2)
+    weights = ridge(inputs)
+    unexplained, total = ((changes - (inputs @ weights)[..., 0]) ** 2).sum(axis=1), (changes**2).sum(axis=1)
+    return 1 - unexplained / np.where(total > 0, total, 1), kept, weights[..., 0]
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _ALERTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, _ALERTS_AT_ONCE))

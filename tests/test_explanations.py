@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from riskloom.ml.attribution import permutation_importance
+from riskloom.ml.attribution import partial_dependence, permutation_importance
 from riskloom.ml.classifiers import Examples, score
 from riskloom.ml.linear import PLAIN, LinearModel, Term, load_model
 from riskloom.ml.shapley import read_leaves, shapley_values
-from riskloom.ml.surrogates import explain_with_surrogates, fit_surrogate
+from riskloom.ml.surrogates import explain_with_surrogates, fit_surrogates
 from riskloom.operators.evaluation import roc_areas
 from riskloom.queries import explanations
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
@@ -63,10 +63,16 @@ def test_shapley_values_add_up_to_every_payments_score(spark, awkward_dir):
 
 
 def test_a_surrogate_recovers_a_linear_response():
-    offsets = np.random.default_rng(4).normal(size=(2000, 5))
-    surrogate = fit_surrogate(offsets, 0.8 + offsets @ [0, 0.1, 0, -0.3, 0], terms=2)
-    assert list(surrogate["feature_no"]) == [3, 1]
-    assert np.allclose([*surrogate["weight"], surrogate["intercept"], surrogate["fit_r2"]], [-0.3, 0.1, 0.8, 1], 0.01)
+    offsets = np.random.default_rng(4).normal(size=(1, 2000, 5))
+    explained, kept, weights = fit_surrogates(offsets, offsets @ [0, 0.1, 0, -0.3, 0], terms=2)
+    assert kept.tolist() == [[3, 1]]
+    assert np.allclose([*weights[0], *explained], [-0.3, 0.1, 1], 0.01)
+
+
+def test_surrogates_of_the_boosted_trees_meet_the_alert_and_fit_around_it(spark, data_dir):
+    alerts = frame(explanations.local_surrogate_explanations(spark, data_dir).where("rank_no = 1"), "row_id")
+    assert np.allclose(alerts["intercept"], alerts[SCORE])
+    assert alerts["fit_r2"].median() > 0.6
 
 
 def test_surrogates_explain_every_alert_by_the_features_that_matter(payments, trees):
@@ -108,3 +114,10 @@ def test_a_constant_feature_has_no_importance(spark, awkward_dir):
     importance = frame(permutation_importance(labelled, model), "feature")["importance"]
     assert importance["v28"] == 0
     assert importance["v2"] > 0.2
+
+
+def test_partial_dependence_keeps_the_other_terms_beside_a_huge_amount(spark):
+    model = LinearModel(1, PLAIN, -3.0, (Term("amount", 1.0, 1.0), Term("v1", 1.0, 1.0)))
+    rows = local_table(spark, [(0.0, -1.0), (1e18, -1.0)], "amount double, v1 double")
+    lowest = frame(partial_dependence(rows, model), "feature", "grid_index").loc[("amount", 0)]
+    assert lowest["mean_probability"] == pytest.approx(1 / (1 + math.exp(4)))
