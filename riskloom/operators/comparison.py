@@ -29,16 +29,21 @@ def experiment_arm(user_id: Column) -> Column:
     return F.when(number % 2 == 0, "A").when(number % 2 == 1, "B")
 
 
-def ab_test(scores: DataFrame, model_a: str, model_b: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Judge each model on its own arm's users. `z_score` tests the difference; positive means B errs more."""
+def served_in_arms(scores: DataFrame, model_a: str, model_b: str) -> DataFrame:
+    """Keep each model's scores of the users in its own `arm`."""
+    arm = F.col("arm")
+    assigned = scores.withColumn("arm", experiment_arm(F.col("user_id")))
+    its_model = F.when(arm == "A", model_a).when(arm == "B", model_b)
+    return assigned.where(F.col("model_name").isin(model_a, model_b) & (F.col("model_name") == its_model))
+
+
+def ab_test(served: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Judge the scores `served_in_arms`. `z_score` tests the difference; positive means that B errs more."""
     arm = F.col("arm")
-    served = scores.withColumn("arm", experiment_arm(F.col("user_id"))).where(
-        F.col("model_name") == F.when(arm == "A", model_a).when(arm == "B", model_b)
-    )
     counted = served.groupBy("arm").agg(
         F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_rows"), *outcome_counts(threshold)
     )
-    arms = local_table(scores.sparkSession, [("A",), ("B",)], "arm string").join(counted, "arm", "left").fillna(0)
+    arms = local_table(served.sparkSession, [("A",), ("B",)], "arm string").join(counted, "arm", "left").fillna(0)
 
     both_arms = Window.partitionBy()
     errors = F.col("fp") + F.col("fn")

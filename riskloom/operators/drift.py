@@ -43,7 +43,7 @@ def feature_drift(
     baseline = row_per_feature(transactions.where(date_of("event_time") < baseline_end), features)
     positions = [F.ceil(step * F.col("n_total") / DRIFT_BINS) - 1 for step in range(1, DRIFT_BINS)]
     edges_per_feature = (
-        value_ranks(baseline, ["feature_no"], "value")
+        value_ranks(baseline, ["feature_no"], "value", [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
         .groupBy("feature_no")
         .agg(F.array(*[value_at("value", position) for position in positions]).alias("edges"))
     )

@@ -14,6 +14,7 @@ from riskloom.functions.clock import date_of
 from riskloom.functions.stats import flag, ratio
 from riskloom.functions.vectors import sum_vectors, to_lists, to_matrix
 from riskloom.plans.distributions import cumulative_counts, equal_width_bin, histogram
+from riskloom.plans.skew import broadcast_if_few
 from riskloom.policy import ALERT_THRESHOLD, DECISION_THRESHOLD, DEFAULT_COSTS, Costs
 from riskloom.schema import LABEL, SCORE
 
@@ -153,23 +154,28 @@ def mark_best(candidates: DataFrame, metric: str, *tie_breakers: Column | str) -
     return candidates.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
-def score_density(scores: DataFrame, bins: int = 50, by: Sequence[str] = PER_MODEL) -> DataFrame:
-    """Return the density of each class's scores over that class's own range; a point widens by 0.5 each way."""
+def score_density(
+    scores: DataFrame, bins: int = 50, by: Sequence[str] = PER_MODEL, ranging_like: DataFrame | None = None
+) -> DataFrame:
+    """Return the density of each class's scores over that class's own range; a point widens by 0.5 each way.
+
+    If `scores` are costly to compute, `ranging_like` is a cheaper table with the same least and greatest scores.
+    """
     groups = [*by, LABEL]
     padding = 0.5 * flag(F.min(SCORE) == F.max(SCORE))
-    ranges = scores.groupBy(*groups).agg(
-        (F.min(SCORE) - padding).alias("low"), (F.max(SCORE) + padding).alias("high"), F.count("*").alias("n")
-    )
+    ends = (F.min(SCORE) - padding).alias("low"), (F.max(SCORE) + padding).alias("high")
+    ranges = (scores if ranging_like is None else ranging_like).groupBy(*groups).agg(*ends)
     low, high = F.col("low"), F.col("high")
     width = (high - low) / bins
     bin_of_row = equal_width_bin(F.col(SCORE), low, high, bins)
-    counted = histogram(scores.join(ranges, groups), ranges.columns, bin_of_row, bins, {"n_rows": F.count("*")})
+    ranged = scores.join(broadcast_if_few(ranges, ranges.count()), groups)
+    counted = histogram(ranged, ranges.columns, bin_of_row, bins, {"n_rows": F.count("*")})
     return counted.select(
         *groups,
         "bin",
         (low + F.col("bin") * width).alias("bin_low"),
         "n_rows",
-        ratio("n_rows", F.col("n") * width).alias("density"),
+        ratio("n_rows", F.sum("n_rows").over(Window.partitionBy(*groups)) * width).alias("density"),
     )
 
 

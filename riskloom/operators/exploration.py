@@ -93,7 +93,7 @@ def boxplot(history: DataFrame, column: str = "amount", fence_widths: float = 1.
 
     rows = complete_rows(history, [LABEL, column]).select(LABEL, column)
     two_boxes = (
-        value_ranks(rows, [LABEL], column)
+        value_ranks(rows, [LABEL], column, list(QUARTILES.values()))
         .groupBy(LABEL)
         .agg(*[quantile(share).alias(name) for name, share in QUARTILES.items()])
     )

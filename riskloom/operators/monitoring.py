@@ -26,15 +26,25 @@ def headline_figures(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> D
 
     Changes compare with the hour directly before, relatively for traffic, and are null after a silent hour.
     """
-    is_alert = F.col(SCORE) > threshold
-    hours = scores.groupBy("model_name", _period(HOUR).alias("hour")).agg(
+    hours = scores.groupBy("model_name", _period(HOUR).alias("hour"))
+    return with_hourly_changes(hours.agg(*tallies(F.col(SCORE) > threshold)))
+
+
+def tallies(is_alert: Column) -> list[Column]:
+    """Aggregates that add up over parts of a group: `n_rows`, `n_alerts`, `risk_sum` and `amount_prevented`."""
+    return [
         F.count("*").alias("n_rows"),
-        (F.count_if(is_alert) / F.count("*")).alias("fraud_rate"),
-        F.avg(SCORE).alias("avg_risk_score"),
+        F.count_if(is_alert).alias("n_alerts"),
+        F.sum(SCORE).alias("risk_sum"),
         total(F.when(is_alert, F.col("amount"))).alias("amount_prevented"),
-    )
+    ]
+
+
+def with_hourly_changes(hours: DataFrame) -> DataFrame:
+    """Turn `tallies` per `model_name` and `hour`, counted from 1970, into the `headline_figures`."""
+    rates = {"fraud_rate": ratio("n_alerts", "n_rows"), "avg_risk_score": ratio("risk_sum", "n_rows")}
     hour = F.col("hour")
-    return hours.select(
+    return hours.withColumns(rates).select(
         "model_name",
         from_micros(hour * HOUR).alias("hour_start"),
         (F.col("n_rows") / 60).alias("txns_per_minute"),
@@ -48,9 +58,9 @@ def headline_figures(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> D
     )
 
 
-def minute_statistics(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Return payments, alerts, mean risk and amounts per clock minute of one model's scores."""
-    is_alert = F.col(SCORE) > threshold
+def minute_statistics(scored: DataFrame) -> DataFrame:
+    """Return payments, alerts, mean risk and amounts per clock minute of one model's scores and their `is_fraud`."""
+    is_alert = F.col("is_fraud") == 1
     start = _period(MINUTE) * MINUTE
     return scored.groupBy(
         from_micros(start).alias("window_start"), from_micros(start + MINUTE).alias("window_end")
@@ -63,6 +73,20 @@ def minute_statistics(scored: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     )
 
 
+def merge_minutes(parts: DataFrame) -> DataFrame:
+    """Combine `minute_statistics` of different payments."""
+    mean = F.sum(F.col("avg_risk_score") * F.col("total_transactions")) / F.sum("total_transactions")
+    figures = [(mean if name == "avg_risk_score" else F.sum(name)).alias(name) for name in parts.columns[2:]]
+    return parts.groupBy("window_start", "window_end").agg(*figures)
+
+
+def latest_scores(scores: DataFrame, minutes: int = 60) -> DataFrame:
+    """Keep each model's last minutes, all that `recent_flow` needs. One row per model is broadcast."""
+    ends = scores.groupBy("model_name").agg(F.max("event_time").alias("_end"))
+    is_recent = to_micros("_end") - to_micros("event_time") < minutes * MINUTE
+    return scores.join(F.broadcast(ends), "model_name").where(is_recent).drop("_end")
+
+
 def recent_flow(scores: DataFrame, minutes: int = 60, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Return each model's payments and alerts in the last minutes of data, quiet minutes included."""
     per_minute = scores.groupBy("model_name", _period(MINUTE).alias("minute")).agg(
@@ -95,18 +119,21 @@ def risk_histogram(scores: DataFrame, bins: int = 50, threshold: float = ALERT_T
 
 def latest_alerts(scores: DataFrame, count: int = 5, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Return each model's latest alerts with the handling status that their score calls for."""
-    score = F.col(SCORE)
-    status = F.when(score > BLOCK_ABOVE, "Blocked").when(score > REVIEW_ABOVE, "Under Review").otherwise("Flagged")
     # Spark applies a limit on the row number before the shuffle, so a model's task sees few rows.
     rank = F.row_number().over(Window.partitionBy("model_name").orderBy(F.desc("event_time"), F.desc("record_id")))
     return (
-        scores.where(score > threshold)
+        scores.where(F.col(SCORE) > threshold)
         .select("model_name", rank.alias("rank_no"), "record_id", "event_time", "user_id", "amount", SCORE)
         .where(F.col("rank_no") <= count)
-        .withColumn("status", status)
+        .withColumn("status", handling_status())
     )
 
 
+def handling_status() -> Column:
+    score = F.col(SCORE)
+    return F.when(score > BLOCK_ABOVE, "Blocked").when(score > REVIEW_ABOVE, "Under Review").otherwise("Flagged")
+
+
 def quality_cards(labelled_scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Return the daily precision, recall and F1 of each model's alerts, and the change since the day before."""
     quality = quality_scores(F.col("tp"), F.col("fp"), F.col("fn"))

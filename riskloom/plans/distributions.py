@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.stats import approximate_quantiles
+from riskloom.plans.skew import in_few_tasks
 from riskloom.plans.timelines import Extent, Timelines, running_sum
 from riskloom.workspace import stage
 
+_SKETCH_ERROR = 0.002
+
 
 def cumulative_counts(
     rows: DataFrame, keys: Sequence[str], value: str, counts: Mapping[str, Column]
@@ -26,13 +30,28 @@ def cumulative_counts(
     return Timelines.of(tallies, keys, [value]).running(measures).rows
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The cumulative row counts `n`, `n_below` and `n_total` that `value_at` reads."""
-    return cumulative_counts(rows, keys, value, {"n": F.count("*")})
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """The cumulative row counts `n`, `n_below` and `n_total` from which `value_at` reads exact quantiles.
+
+    A sketch brackets each of the `shares`. Values outside all brackets are counted with the top of the bracket below
+    them, which changes no rank inside one, so only a sliver of the values is shuffled and sorted. The brackets are
+    broadcast: `keys` must take few values, as classes or features do.
+    """
+    ends = [min(max(share + side * 2 * _SKETCH_ERROR, 0), 1) for share in sorted(shares) for side in (-1, 1)]
+    sketched = approximate_quantiles(value, [float(end) for end in ends], _SKETCH_ERROR)
+    # A bracket must also reach two rows beyond the sketch's error, since positions are rounded.
+    is_wide_enough = F.count("*") * _SKETCH_ERROR >= 2
+    brackets = in_few_tasks(rows).groupBy(*keys).agg(F.when(is_wide_enough, sketched).alias("_ends"))
+
+    pooled = F.when(F.isnull("_ends"), F.col(value))
+    for low in reversed(range(0, len(ends), 2)):
+        pooled = pooled.when(F.col(value) >= F.col("_ends")[low], F.least(value, F.col("_ends")[low + 1]))
+    narrowed = rows.join(F.broadcast(brackets), list(keys)).select(*keys, pooled.otherwise(float("-inf")).alias(value))
+    return cumulative_counts(narrowed, keys, value, {"n": F.count("*")})
 
 
 def value_at(value: str, position: Column) -> Column:
-    """Aggregate over `value_ranks`: the value at `position` of the key's sorted values, counted from 0."""
+    """Aggregate over `value_ranks`: the key's sorted value at `position`, from 0, at one of the shares."""
     return F.max(F.when(F.col("n_below") <= position, F.col(value)))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import comparison, evaluation, model_cards
 from riskloom.schema import LABEL, SCORE
-from riskloom.sources.tables import read_scores, read_table
+from riskloom.sources.tables import distinct_scores, read_scores, read_table
 
 _JUDGED = (LABEL, SCORE)
 
@@ -32,7 +32,8 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's scores are spread for normal and for fraudulent payments."""
-    return evaluation.score_density(read_scores(spark, data_dir, _JUDGED))
+    scores = read_table(spark, data_dir, "model_scores", _JUDGED)
+    return evaluation.score_density(distinct_scores(scores), ranging_like=scores)
 
 
 def threshold_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_test_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rates of logistic regression (arm A) and boosted trees (arm B), each on its half of the users."""
-    scores = read_scores(spark, data_dir, [*_JUDGED, "user_id"])
-    return comparison.ab_test(scores, "logistic_regression", "boosted_trees")
+    scores = read_table(spark, data_dir, "model_scores", [*_JUDGED, "user_id"])
+    served = comparison.served_in_arms(scores, "logistic_regression", "boosted_trees")
+    return comparison.ab_test(distinct_scores(served))
 
 
 def model_card_slices(spark: SparkSession, data_dir: str) -> DataFrame:

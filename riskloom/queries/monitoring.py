@@ -1,13 +1,15 @@
 """The monitoring screen's panels, and warnings of drift."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs.dashboard import refresh_dashboard
 from riskloom.operators import drift, monitoring
+from riskloom.policy import ALERT_THRESHOLD
 from riskloom.queries.inputs import BASELINE_END
 from riskloom.schema import LABEL, SCORE
 from riskloom.sources.alerts import parse_log
-from riskloom.sources.tables import read_scores, read_table
+from riskloom.sources.tables import distinct_scores, read_scores, read_table
 from riskloom.workspace import new_folder
 
 _TIMED = (SCORE, "event_time")
@@ -20,7 +22,8 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_last_60_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and alerts per model and minute over the latest hour."""
-    return monitoring.recent_flow(read_scores(spark, data_dir, _TIMED))
+    latest = monitoring.latest_scores(read_table(spark, data_dir, "model_scores", _TIMED))
+    return monitoring.recent_flow(distinct_scores(latest))
 
 
 def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,8 @@ def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's five latest alerts with a handling status."""
-    return monitoring.latest_alerts(read_scores(spark, data_dir, _TIMED))
+    alerts = read_table(spark, data_dir, "model_scores", _TIMED).where(F.col(SCORE) > ALERT_THRESHOLD)
+    return monitoring.latest_alerts(distinct_scores(alerts))
 
 
 def model_quality_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from riskloom.schema import TABLES
 from riskloom.session import in_parallel
 from riskloom.sources.files import Folder
 
+_JOURNAL = "_replacing.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, filled: Sequence[str] = ()) -> DataFrame:
     """Read a standard table with its declared schema, keeping the rows that have all `filled` columns."""
@@ -24,8 +26,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_scores(spark: SparkSession, data_dir: str, filled: Sequence[str] = ()) -> DataFrame:
-    """Read the score table with one row per record and model; retried writes leave whole rows twice."""
-    return read_table(spark, data_dir, "model_scores", filled).dropDuplicates(["record_id", "model_name"])
+    """Read the score table with one row per record and model."""
+    return distinct_scores(read_table(spark, data_dir, "model_scores", filled))
+
+
+def distinct_scores(scores: DataFrame) -> DataFrame:
+    """Drop the whole rows that retried writes leave twice. Later filters stay above this shuffle, so filter first."""
+    return scores.dropDuplicates(["record_id", "model_name"])
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,6 +89,29 @@ def write_by_date(rows: DataFrame, path: str, date_column: str, mode: str = "app
     writer.mode(mode).parquet(path)
 
 
+def replace_safely(store: Folder, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Let `write` put `rows` in place of data in `store` from which they derive, so that no crash loses any.
+
+    They are first stored aside and named in a journal, from which `resume_replacing` finishes an interrupted write.
+    """
+    draft = store.create_own("draft")
+    try:
+        rows.write.parquet(f"{draft.path}/rows")
+    except Exception:
+        draft.remove()
+        raise
+    store.write_json(_JOURNAL, {"draft": f"{draft.path.rpartition('/')[2]}/rows"})
+    resume_replacing(store, write)
+    draft.remove()
+
+
+def resume_replacing(store: Folder, write: Callable[[DataFrame], None]) -> None:
+    """Carry out the `replace_safely` that the store's journal names, if there is one."""
+    if draft := store.exists(_JOURNAL) and store.read_json(_JOURNAL)["draft"]:
+        write(store.spark.read.parquet(f"{store.path}/{draft}"))
+        store.write_json(_JOURNAL, {"draft": None})
+
+
 def on_dates_of(rows: DataFrame, date_column: str) -> Column:
     """A filter for the dates that occur in `rows`. On a table laid out by date, no other folder is then read."""
     return F.col(date_column).isin([row[0] for row in rows.select(date_column).distinct().collect()])

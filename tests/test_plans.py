@@ -36,6 +36,17 @@ def test_latest_alerts_are_limited_before_they_are_shuffled(spark, tiny_dir):
     assert operators(monitoring.alert_table(spark, tiny_dir)).count("WindowGroupLimit") == 2
 
 
+def test_score_filters_reach_the_scan_below_the_removal_of_repeats(spark, tiny_dir):
+    assert "GreaterThan(fraud_probability,0.7)" in plan_of(monitoring.alert_table(spark, tiny_dir))
+    assert "In(model_name" in plan_of(evaluation.ab_test_comparison(spark, tiny_dir))
+
+
+@pytest.mark.parametrize("query", [evaluation.score_density, monitoring.flow_last_60_minutes])
+def test_scores_are_never_shuffled_to_join_them_on_a_model(spark, tiny_dir, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [step for step in operators(query(spark, tiny_dir)) if "Join" in step] == ["BroadcastHashJoin"]
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, tiny_dir):
     valid = parse_messages(read_table(spark, tiny_dir, "topic_messages")).where("status = 'ok' AND amount > 1")
     assert plan_of(valid).count("from_json(") == 1
