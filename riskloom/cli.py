@@ -6,31 +6,39 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import queries
-from riskloom.jobs import audit, compliance, dashboard, detector, exploration, features, ingest, training
+from riskloom.jobs import audit, compliance, dashboard, detector, exploration, features, ingest, serving, training
+from riskloom.jobs.quality import QualityTracker
 from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, SavedClassifier
 from riskloom.ml.registry import ModelRegistry
-from riskloom.operators import privacy
-from riskloom.policy import ALERT_THRESHOLD
-from riskloom.schema import TABLES
+from riskloom.operators import drift, privacy
+from riskloom.schema import LABEL, SCORE, TABLES
 from riskloom.session import build_session
 from riskloom.sources.exports import read_lines
 from riskloom.sources.history_store import HistoryStore
-from riskloom.sources.tables import publish, read_table
+from riskloom.sources.tables import publish, read_scores, read_table
 from riskloom.sources.topic import CAPTURE_SCHEMA
 from riskloom.streaming import bursts, duplicates, profiles, trailing, windows
-from riskloom.streaming.alerts import CONSOLE_TRIGGER
 from riskloom.streaming.features import live_features
-from riskloom.streaming.feeds import DEFAULT_TRIGGER, Feed, folder_feed, kafka_feed
+from riskloom.streaming.feeds import (
+    DEFAULT_TRIGGER,
+    MESSAGES_PER_BATCH,
+    Feed,
+    declare_finished,
+    folder_feed,
+    kafka_feed,
+)
 from riskloom.streaming.replay import MESSAGE_ORDER, Replay
 from riskloom.streaming.sinks import run_to_end
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
+StreamJob = Callable[[Feed], object]
 
 _PATH_HELP = {
     "input": "folder to read",
@@ -42,6 +50,7 @@ _PATH_HELP = {
     "report": "folder to write the report to",
     "progress": "folder in which the stream keeps its progress",
     "registry": "folder of the model registry",
+    "reports": "folder in which Parquet files of outcome reports arrive",
     "salt-file": "local file that holds the salt",
     "key-file": "local file that holds the 32-byte key",
 }
@@ -84,25 +93,36 @@ def build_parser() -> argparse.ArgumentParser:
     add("features", _features, "input", "output").add_argument("--format", choices=["csv", "parquet"], default="csv")
     add("train", _train, "features", "model", "report")
     add("score", _score, "features", "model", "output")
+    add("train-profiles", _train_profiles, "history", "model")
     add("retrain", _retrain, "data", "registry")
+    triggered = add("retrain-on-alerts", _retrain_on_alerts, "data", "registry")
+    triggered.add_argument("--baseline-end", type=date.fromisoformat, required=True, help="first date after it")
     add("roll-back", _roll_back, "registry")
 
-    detect = add("detect", _detect, "model", "progress", "output")
-    detect.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
-    detect.add_argument("--console-trigger", default=CONSOLE_TRIGGER, help="how often alerts are printed")
-    _add_stream_arguments(detect)
-    warn = add("warn", _warn, "model", "progress", "output")
-    warn.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
-    _add_stream_arguments(warn)
-    serve = add("train-and-serve", _train_and_serve, "history", "output")
-    serve.add_argument("--history-start", type=datetime.fromisoformat, required=True, help="moment of time_s = 0")
-    serve.add_argument("--classifier", choices=list(CLASSIFIERS), default=LOGISTIC)
-    _add_stream_arguments(serve)
+    live = ("model", "progress", "output")
+    detect, warn = add("detect", _detect, *live), add("warn", _warn, *live)
+    detect.add_argument("--console-seconds", type=float, default=detector.CONSOLE_SECONDS, help="pause between prints")
+    detect.add_argument("--console-limit", type=int, help="print only so many of the riskiest new alerts")
+    detect.add_argument("--screen", metavar="FOLDER", help="keep the monitoring panels current in this folder")
+    detect.add_argument("--refresh-seconds", type=float, default=dashboard.REFRESH_SECONDS)
+    serve, serve_best = add("train-and-serve", _train_and_serve, "history", "output"), add("serve", _serve, *live)
+    serve.add_argument("--classifier", choices=[*CLASSIFIERS, detector.ENSEMBLE], default=LOGISTIC)
+    serve_best.add_argument("--history", help="first train and choose the model on this labelled history")
+    track = add("track-quality", _track_quality, *live, "reports")
+    for command in (detect, warn):
+        command.add_argument("--threshold", type=float, help="alert above this score instead of the model's own")
     for command in (detect, serve):
         command.add_argument("--outputs", nargs="+", choices=detector.OUTPUTS, default=detector.OUTPUTS)
+    for command in (serve, serve_best, triggered):
+        command.add_argument("--history-start", type=datetime.fromisoformat, required=True, help="moment of time_s = 0")
+    for command in (detect, warn, serve, serve_best, track, add("decide", _decide, "registry", "progress", "output")):
+        _add_stream_arguments(command)
+
     follow = add("follow", _follow, "input", "progress", "output")
     follow.add_argument("job", choices=list(_TRANSACTION_STREAMS))
-    follow.add_argument("--trigger", help="how often to look for files; by default, catch up and stop")
+    for command in (follow, add("serve-profiles", _serve_profiles, "input", *live)):
+        command.add_argument("--trigger", help="how often to look for files; by default, catch up and stop")
+        _add_folder_arguments(command)
     add("capture", _capture, "data", "output")
     add("backfill", _backfill, "data", "model", "output")
 
@@ -147,15 +167,33 @@ def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--topic", default="transactions")
     command.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format of message files")
     command.add_argument("--trigger", default=DEFAULT_TRIGGER, help="how often a batch is scored and written")
+    _add_folder_arguments(command)
+
 
+def _add_folder_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--batch-limit", type=int, help="most files, or Kafka messages, in one batch")
+    command.add_argument("--finished", action="store_true", help="no more files come: write the last hour and stop")
 
-def _message_feed(spark: SparkSession, arguments: Arguments) -> Feed:
+
+def _run_on_messages(spark: SparkSession, arguments: Arguments, run: StreamJob) -> None:
     if arguments.kafka:
-        return kafka_feed(spark, arguments.kafka, arguments.topic, arguments.trigger)
-    if arguments.watch:
-        return folder_feed(spark, arguments.watch, CAPTURE_SCHEMA, arguments.format, arguments.trigger)
-    messages = spark.read.load(arguments.replay, arguments.format, CAPTURE_SCHEMA)
-    return Replay(messages, MESSAGE_ORDER).release()
+        limit = arguments.batch_limit or MESSAGES_PER_BATCH
+        run(kafka_feed(spark, arguments.kafka, arguments.topic, arguments.trigger, messages_per_batch=limit))
+    elif arguments.watch:
+        _run_on_folder(spark, arguments, (arguments.watch, CAPTURE_SCHEMA, arguments.format), run)
+    else:
+        with Replay(spark.read.load(arguments.replay, arguments.format, CAPTURE_SCHEMA), MESSAGE_ORDER) as replay:
+            run(replay.release())
+
+
+def _run_on_folder(spark: SparkSession, arguments: Arguments, files: Sequence[str], run: StreamJob) -> None:
+    """Run over the `files` of a path, schema and format. A finished folder is caught up with before it is closed."""
+    status_dir, trigger = f"{arguments.progress}/status", None if arguments.finished else arguments.trigger
+    new_feed = partial(folder_feed, spark, *files, trigger, status_dir, arguments.batch_limit)
+    run(new_feed())
+    if arguments.finished:
+        declare_finished(spark, status_dir)
+        run(new_feed())
 
 
 def _read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -191,11 +229,29 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
     publish(classifier.score(spark.read.parquet(arguments.features)), arguments.output, "scores")
 
 
-def _retrain(spark: SparkSession, arguments: Arguments) -> None:
-    """Train a new model version, and make it live if it beats the current one."""
+def _train_profiles(spark: SparkSession, arguments: Arguments) -> None:
+    """Train a model that also sees user profiles and merchant risk, and save it with the merchants' table."""
+    serving.train_profile_model(_read_history(spark, arguments.history), arguments.model)
+
+
+def _open_registry(spark: SparkSession, arguments: Arguments) -> ModelRegistry:
     registry = ModelRegistry(spark, arguments.registry)
     registry.adopt(read_table(spark, arguments.data, "saved_models"))
-    training.retrain_and_promote(read_table(spark, arguments.data, "card_history"), registry).show()
+    return registry
+
+
+def _retrain(spark: SparkSession, arguments: Arguments) -> None:
+    """Train a new model version, and make it live if it beats the current one."""
+    history = read_table(spark, arguments.data, "card_history")
+    training.retrain_and_promote(history, _open_registry(spark, arguments)).show()
+
+
+def _retrain_on_alerts(spark: SparkSession, arguments: Arguments) -> None:
+    """Retrain once for each date on which the stored scores show lasting degradation."""
+    scores = read_scores(spark, arguments.data, [SCORE, LABEL, "event_time"])
+    alerts = drift.model_degradation(scores, arguments.baseline_end)
+    history = read_table(spark, arguments.data, "card_history")
+    training.retrain_on_degradation(alerts, history, arguments.history_start, _open_registry(spark, arguments)).show()
 
 
 def _roll_back(spark: SparkSession, arguments: Arguments) -> None:
@@ -206,30 +262,64 @@ def _roll_back(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _detect(spark: SparkSession, arguments: Arguments) -> None:
-    """Run the live detector."""
+    """Run the live detector, and with it the monitoring screen if asked."""
     locations = (arguments.model, arguments.progress, arguments.output)
-    live = detector.Detector(spark, *locations, arguments.outputs, arguments.threshold, arguments.console_trigger)
-    live.run(_message_feed(spark, arguments))
+    outputs = {*arguments.outputs, *(["scores"] if arguments.screen else [])}
+    console = (arguments.console_seconds, arguments.console_limit)
+    live = detector.Detector(spark, *locations, outputs, arguments.threshold, *console)
+    screen = partial(dashboard.LiveDashboard(live, arguments.screen).run, refresh_seconds=arguments.refresh_seconds)
+    _run_on_messages(spark, arguments, screen if arguments.screen else live.run)
 
 
 def _warn(spark: SparkSession, arguments: Arguments) -> None:
     """Raise early warnings with a plain model, in the batch that brings each message."""
-    locations = (arguments.model, arguments.progress, arguments.output)
-    run_to_end(detector.alert_on_arrival(_message_feed(spark, arguments), *locations, arguments.threshold))
+    settings = (arguments.model, arguments.progress, arguments.output, arguments.threshold)
+    _run_on_messages(spark, arguments, lambda feed: run_to_end(detector.alert_on_arrival(feed, *settings)))
+
+
+def _decide(spark: SparkSession, arguments: Arguments) -> None:
+    """Decide and log every message with the registry's live model, following promotions and rollbacks."""
+    locations = (f"{arguments.registry}/models", f"{arguments.registry}/rollouts", arguments.progress, arguments.output)
+    _run_on_messages(spark, arguments, lambda feed: audit.audit_topic(feed, *locations).result())
+
+
+def _track_quality(spark: SparkSession, arguments: Arguments) -> None:
+    """Run the detector, and keep its daily precision, recall and cost current as outcomes are reported."""
+    tracker = QualityTracker(detector.Detector(spark, arguments.model, arguments.progress, arguments.output))
+    reports = partial(folder_feed, spark, arguments.reports, TABLES["message_outcomes"])
+    _run_on_messages(spark, arguments, lambda feed: tracker.run(feed, reports(trigger=feed.trigger)))
+    tracker.figures().orderBy("event_date", ascending=False).show()
 
 
 def _train_and_serve(spark: SparkSession, arguments: Arguments) -> None:
-    """Train a model with the detector's features, then run the detector with it."""
-    history, messages = _read_history(spark, arguments.history), _message_feed(spark, arguments)
-    detector.train_and_serve(
-        history, arguments.history_start, messages, arguments.output, arguments.outputs, arguments.classifier
-    )
+    """Train a model or an ensemble with the detector's features, then run the detector with it."""
+    history, folder = _read_history(spark, arguments.history), arguments.output
+    model = detector.train_live_model(history, arguments.history_start, f"{folder}/models", arguments.classifier)
+    arguments.progress = f"{folder}/progress"
+    live = detector.Detector(spark, model, arguments.progress, f"{folder}/output", arguments.outputs)
+    _run_on_messages(spark, arguments, live.run)
+
+
+def _serve(spark: SparkSession, arguments: Arguments) -> None:
+    """Score the topic with the train job's best model, at its cheapest threshold."""
+    if arguments.history:
+        features.build_feature_table(_read_history(spark, arguments.history), arguments.output)
+        training.train_and_select(spark, f"{arguments.output}/features", arguments.model, f"{arguments.output}/report")
+    settings = (arguments.history_start, arguments.model, arguments.progress, arguments.output)
+    _run_on_messages(spark, arguments, lambda feed: serving.serve_trained_model(feed, *settings).result())
+
+
+def _serve_profiles(spark: SparkSession, arguments: Arguments) -> None:
+    """Score transactions as they arrive in a folder, with the model that train-profiles saved."""
+    files, locations = (arguments.input, TABLES["card_txns"], "parquet"), (arguments.progress, arguments.output)
+    start = serving.serve_profile_model
+    _run_on_folder(spark, arguments, files, lambda feed: start(feed, arguments.model, *locations).result())
 
 
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job over Parquet files of typed transactions as they arrive in a folder."""
-    feed = folder_feed(spark, arguments.input, TABLES["card_txns"], trigger=arguments.trigger)
-    run_to_end(_TRANSACTION_STREAMS[arguments.job](feed, arguments.progress, arguments.output).query)
+    files, start = (arguments.input, TABLES["card_txns"], "parquet"), _TRANSACTION_STREAMS[arguments.job]
+    _run_on_folder(spark, arguments, files, lambda feed: start(feed, arguments.progress, arguments.output).result())
 
 
 def _capture(spark: SparkSession, arguments: Arguments) -> None:
@@ -271,16 +361,19 @@ def _encrypt(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _erase(spark: SparkSession, arguments: Arguments) -> None:
-    """Store copies of the tables without the users who asked to be forgotten."""
-    copies = compliance.copy_for_erasure(spark, arguments.data, arguments.output)
+    """Delete the users who asked to be forgotten from the stored copies of the tables, making those if need be."""
+    copies = compliance.open_for_erasure(spark, arguments.data, arguments.output)
     compliance.erase_users(copies, read_table(spark, arguments.data, "erasure_requests")).show()
     print(*(copy.path for copy in copies), sep="\n")
 
 
 def _retain(spark: SparkSession, arguments: Arguments) -> None:
-    """Store a copy of the transactions without the expired dates."""
+    """Keep a stored copy of the transactions without the expired dates."""
     copy = compliance.RetainedCopy(read_table(spark, arguments.data, "card_txns"), arguments.output)
-    print(f"Removed {len(copy.purge(arguments.run_date, arguments.days))} dates from {copy.path}.")
+    purge = copy.purge(arguments.run_date, arguments.days)
+    print(f"Removed {len(purge.removed)} dates from {copy.path}.")
+    if purge.left_to_owner:
+        raise SystemExit("\n".join(["Remove these expired folders of an earlier run:", *purge.left_to_owner]))
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

@@ -4,6 +4,8 @@ Spark's own `date_trunc`, `date_format` and `unix_micros` pass through the sessi
 readings that fall into a daylight-saving gap. Nothing here depends on that zone.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,21 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return (to_micros(end) - to_micros(start)) / 1000
 
 
+def seconds_since(start: datetime, timestamp: Column | str) -> Column:
+    return (to_micros(timestamp) - to_micros(_literal(start))) / SECOND
+
+
+def seconds_after(start: datetime, seconds: Column | str) -> Column:
+    """The moment so many seconds after `start`; null if that lies beyond the year 9999."""
+    seconds = as_column(seconds)
+    moment = F.timestamp_add("MICROSECOND", F.rint(seconds * SECOND).cast("long"), _literal(start))
+    return F.when(seconds < (datetime(9999, 12, 31) - start).total_seconds(), moment)
+
+
+def now() -> Column:
+    return from_instant(F.current_timestamp())
+
+
 def date_of(timestamp: Column | str) -> Column:
     return as_column(timestamp).cast("date")
 
@@ -75,7 +92,7 @@ def time_text(timestamp: Column | str) -> Column:
 
 def elapsed_hour_of_day(seconds: Column | str) -> Column:
     """Fractional hour of the day, for exports that count seconds from a midnight."""
-    return (as_column(seconds) % SECONDS_PER_DAY) / SECONDS_PER_HOUR
+    return F.pmod(seconds, F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR
 
 
 def elapsed_days(seconds: Column | str) -> Column:
@@ -84,4 +101,8 @@ def elapsed_days(seconds: Column | str) -> Column:
 
 def elapsed_day_of_week(seconds: Column | str) -> Column:
     """Day 0 to 6, where 0 is the weekday on which the export starts."""
-    return (elapsed_days(seconds) % 7).cast("int")
+    return F.pmod(elapsed_days(seconds), F.lit(7)).cast("int")
+
+
+def _literal(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

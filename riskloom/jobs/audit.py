@@ -1,14 +1,29 @@
 """An append-only record of how each transaction was decided, and by which model."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import date_of
+from riskloom.functions.clock import date_of, now
 from riskloom.functions.stats import sigmoid
-from riskloom.ml.linear import PLAIN
-from riskloom.schema import PAYMENT_FEATURES, SCORE
+from riskloom.ml.linear import PLAIN, read_models
+from riskloom.plans.skew import broadcast_if_few
+from riskloom.schema import PAYMENT_FEATURES, PAYMENT_KEY, SCORE, TABLES
 from riskloom.sources.tables import on_dates_of, read_or_empty, write_by_date
-from riskloom.workspace import stage
+from riskloom.sources.topic import parse_messages
+from riskloom.streaming.alerts import AlertOutputs
+from riskloom.streaming.feeds import Feed, is_timely
+from riskloom.streaming.sinks import StreamingTable, read_batches, write_batch
+from riskloom.workspace import cached
+
+DECISION_COLUMNS = ("decision_date", "rollout_id", "model_version", "threshold", SCORE, "decision")
+
+_MESSAGE_LOG_SCHEMA = (
+    "message_id bigint, decision_date date, rollout_id bigint, model_version bigint, threshold double, "
+    f"{SCORE} double, decision string, transaction_id string, user_id bigint, event_time timestamp_ntz, "
+    "amount double, scored_at timestamp_ntz"
+)
+# About 30 MB of slopes.
+_MOST_BROADCAST_PERIODS = 100_000
 
 
 def log_decisions(transactions: DataFrame, models: DataFrame, rollouts: DataFrame, log_dir: str) -> DataFrame:
@@ -17,7 +32,7 @@ def log_decisions(transactions: DataFrame, models: DataFrame, rollouts: DataFram
     A logged decision stays as it is, even if models or rollouts change afterwards.
     """
     spark = transactions.sparkSession
-    decisions = decide(transactions, models, rollouts)
+    decisions = decide(transactions, models, rollouts).select("record_id", *DECISION_COLUMNS)
     logged = read_or_empty(spark, log_dir, decisions.schema)
     dated = transactions.select(date_of("received_at").alias("decision_date"))
     undecided = decisions.join(logged.where(on_dates_of(dated, "decision_date")), "record_id", "anti")
@@ -25,14 +40,45 @@ def log_decisions(transactions: DataFrame, models: DataFrame, rollouts: DataFram
     return read_or_empty(spark, log_dir, decisions.schema).select(*decisions.columns)
 
 
-def decide(transactions: DataFrame, models: DataFrame, rollouts: DataFrame) -> DataFrame:
-    """Decide each record with the plain model and the threshold that were live when it was received.
+def audit_topic(
+    messages: Feed, models_path: str, rollouts_path: str, progress_dir: str, output_dir: str
+) -> StreamingTable:
+    """Decide every message in the batch that brings it, and return the log of those `decisions`.
+
+    Models and rollouts are read anew for each batch, so promotions and rollbacks take effect without a restart.
+    Messages that cannot be scored are logged as `invalid` or `untimely`. The `audited_alerts` are made from the
+    log, so even a batch that is retried after a rollback delivers just what was logged.
+    """
+    log_dir = f"{output_dir}/decisions"
+    refusal = F.when(F.col("status") != "ok", "invalid").when(~is_timely(), "untimely")
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # A model is saved before its rollout, so this order never sees a rollout without its model.
+        rollouts = read_or_empty(spark, rollouts_path, TABLES["model_rollouts"])
+        models = read_models(spark, models_path)
+        with cached(batch):
+            decided = decide(batch, models, rollouts, refusal).withColumn("scored_at", now())
+            write_batch(decided.select("message_id", *DECISION_COLUMNS, *PAYMENT_KEY, "scored_at"), log_dir, batch_id)
+        logged = read_batches(spark, log_dir, _MESSAGE_LOG_SCHEMA, range(batch_id, batch_id + 1))
+        audited_alerts(output_dir).deliver(logged.where("decision = 'alert'"), batch_id)
+
+    parsed = parse_messages(messages.rows).drop("payload")
+    query = messages.writer(parsed, f"{progress_dir}/checkpoint").foreachBatch(log).start()
+    return StreamingTable(query, lambda: read_batches(messages.spark, log_dir, _MESSAGE_LOG_SCHEMA))
+
+
+def audited_alerts(output_dir: str) -> AlertOutputs:
+    return AlertOutputs(output_dir, "message_id bigint, model_version bigint, threshold double")
+
+
+def decide(payments: DataFrame, models: DataFrame, rollouts: DataFrame, refusal: Column | None = None) -> DataFrame:
+    """Add the `DECISION_COLUMNS`, by the plain model and the threshold that were live when each row was received.
 
-    The `decision` is `alert` or `pass`; or `no_model` if none was live, or `unscored` if an input is null.
+    The `decision` is `alert` or `pass`; or `no_model` if none was live, or `unscored` if an input is null. Where
+    `refusal` is not null it is the decision, and the row gets no score.
     """
-    dated = transactions.withColumn("decision_date", date_of("received_at"))
-    # Stored, the schedule has a known size, by which Spark decides whether to broadcast it.
-    schedule = stage(_daily_schedule(rollouts, dated).join(_slopes(models), "model_version", "left"), "schedule")
+    dated, refusal = payments.withColumn("decision_date", date_of("received_at")), F.lit(refusal)
     received = F.col("received_at")
     is_live = (received >= F.col("live_from")) & (F.col("live_until").isNull() | (received < F.col("live_until")))
     pushes = (f"if(slope_{name} IS NULL, 0, slope_{name} * {name})" for name in PAYMENT_FEATURES)
@@ -42,21 +88,25 @@ def decide(transactions: DataFrame, models: DataFrame, rollouts: DataFrame) -> D
         .when(F.col(SCORE) > F.col("threshold"), "alert")
         .otherwise("pass")
     )
+    schedule = _daily_schedule(rollouts, models, dated)
     return (
         dated.join(schedule, (F.col("decision_date") == F.col("live_date")) & is_live, "left")
-        .withColumn(SCORE, sigmoid(F.expr(" + ".join(["intercept", *pushes]))))
-        .withColumn("decision", decision)
-        .select("record_id", "decision_date", "rollout_id", "model_version", "threshold", SCORE, "decision")
+        .withColumn(SCORE, F.when(refusal.isNull(), sigmoid(F.expr(" + ".join(["intercept", *pushes])))))
+        .withColumn("decision", F.coalesce(refusal, decision))
+        .select(*payments.columns, *DECISION_COLUMNS)
     )
 
 
-def _daily_schedule(rollouts: DataFrame, dated: DataFrame) -> DataFrame:
-    """Repeat each rollout for the dates on which it was live, which makes the as-of join an equi-join."""
-    first, last = (F.lit(day).cast("date") for day in dated.agg(F.min("decision_date"), F.max("decision_date")).first())
+def _daily_schedule(rollouts: DataFrame, models: DataFrame, dated: DataFrame) -> DataFrame:
+    """Repeat each rollout with its model for the dates on which it was live. That makes the as-of join an equi-join."""
+    first, last = dated.agg(F.min("decision_date"), F.max("decision_date")).first()
     live_until = F.lead("live_from").over(Window.orderBy("live_from", "rollout_id"))
-    start, end = F.greatest(date_of("live_from"), first), F.least(date_of("live_until"), last)
-    periods = rollouts.withColumn("live_until", live_until).where(start <= end)
-    return periods.withColumn("live_date", F.explode(F.sequence(start, end)))
+    start = F.greatest(date_of("live_from"), F.lit(first).cast("date"))
+    end = F.least(date_of("live_until"), F.lit(last).cast("date"))
+    periods = rollouts.withColumn("live_until", live_until).where((start <= end) & F.lit(first is not None))
+    days = periods.withColumn("live_date", F.explode(F.sequence(start, end)))
+    most_rows = rollouts.count() + ((last - first).days if first else 0)
+    return broadcast_if_few(days.join(_slopes(models), "model_version", "left"), most_rows, _MOST_BROADCAST_PERIODS)
 
 
 def _slopes(models: DataFrame) -> DataFrame:

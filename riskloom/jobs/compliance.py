@@ -1,9 +1,10 @@
-"""Erasure and retention.
+"""Erasure and retention, on lasting copies of the tables.
 
-Both delete, so both work on a copy that they make in a new folder of their own. Inputs are never changed, and
-it is for their owner to retire them once the copy has been checked.
+A copy has a fixed folder with a marker file, and a later run opens it again. A folder without the marker is
+refused, so neither job can be pointed at its inputs. It is for their owner to retire those.
 """
 
+import warnings
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import date_of
 from riskloom.plans.skew import look_up
 from riskloom.session import in_parallel
-from riskloom.sources.files import Folder
-from riskloom.sources.tables import local_table, read_table, write_by_date
-from riskloom.workspace import stage
+from riskloom.sources.files import Folder, OwnFolder
+from riskloom.sources.tables import local_table, read_table, replace_safely, resume_replacing, write_by_date
+from riskloom.workspace import staged
 
 TABLES_WITH_USERS = ("cardholders", "card_txns", "card_history", "model_scores")
 
+_MARKER = "_stored_copy"
 _ERASURE_SCHEMA = (
     "table_name string, rows_before bigint, rows_erased bigint, users_erased bigint, rows_kept bigint, "
     "users_kept bigint"
@@ -34,84 +36,108 @@ class _Census(NamedTuple):
     other_rows: int
     other_users: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, users: DataFrame) -> "_Census":
+        per_user = rows.groupBy("user_id").count().join(users.withColumn("asked", F.lit(True)), "user_id", "left")
+        figures = []
+        for group in (F.isnotnull("asked"), F.isnull("asked")):
+            figures += [F.zeroifnull(F.sum(F.when(group, F.col("count")))), F.count(F.when(group, F.col("user_id")))]
+        return cls(*per_user.agg(*figures).first())
 
-class ErasableCopy:
-    """A stored copy of a table with a `user_id` column, from which users can be deleted."""
 
-    def __init__(self, name: str, table: DataFrame, parent_dir: str):
-        self.name = name
-        self._schema = table.schema
-        self._folder = Folder(table.sparkSession, parent_dir).create_own(name)
-        self._generation = 0
-        table.write.parquet(self.path)
+class _StoredCopy:
+    """The copy of `source` named `name`. It is first written by its first job, without what that job deletes."""
+
+    def __init__(self, name: str, source: DataFrame, parent_dir: str):
+        self.name, self._source = name, source
+        self._folder = Folder(source.sparkSession, f"{parent_dir}/{name}")
+        if not self._folder.exists(_MARKER):
+            if self._folder.exists():
+                raise FileExistsError(f"{self._folder.path} exists and is not a stored copy.")
+            self._folder.write_text(_MARKER, "")
 
     @property
     def path(self) -> str:
-        return f"{self._folder.path}/generation-{self._generation}"
+        return f"{self._folder.path}/rows"
 
     def read(self) -> DataFrame:
-        """Read every file of the copy, so that one left over from an earlier generation would show."""
-        return self._folder.spark.read.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
+        return self._folder.spark.read.schema(self._source.schema).parquet(self.path)
+
+
+class ErasableCopy(_StoredCopy):
+    """A stored copy of a table with a `user_id` column, from which users can be deleted."""
 
     def erase(self, users: DataFrame) -> tuple:
         """Delete all rows of the distinct `users`, verify that none is left, and return the counts."""
-        before = after = self._census(users)
-        if before.rows_to_erase:
-            rows, old = self.read(), f"generation-{self._generation}"
+        resume_replacing(self._folder, self._write)
+        is_stored = self._folder.is_committed("rows")
+        rows = self.read() if is_stored else self._source
+        before = after = _Census.of(rows, users)
+        if before.rows_to_erase or not is_stored:
             kept = look_up(rows, users, ["user_id"], rows.columns[0], "anti").select(*rows.columns)
-            kept.write.parquet(f"{self._folder.path}/generation-{self._generation + 1}")
-            self._generation += 1
-            self._folder.remove(old)
-            after = self._census(users)
+            if is_stored:
+                replace_safely(self._folder, kept, self._write)
+            else:
+                self._write(kept)
+            after = _Census.of(self.read(), users)
         if after.rows_to_erase or after.other_rows != before.other_rows:
             raise RuntimeError(f"Erasure left {self.path} with {after}, from {before}.")
+        if drafts := [name for name in self._folder.names() if name != "rows"]:
+            warnings.warn(f"Remove {drafts} from {self._folder.path}, left by an interrupted run.", stacklevel=2)
         rows_before = before.rows_to_erase + before.other_rows
         return self.name, rows_before, before.rows_to_erase, before.users_to_erase, after.other_rows, after.other_users
 
-    def _census(self, users: DataFrame) -> _Census:
-        asked = users.withColumn("asked", F.lit(True))
-        per_user = self.read().groupBy("user_id").count().join(asked, "user_id", "left")
-        figures = []
-        for group in (F.isnotnull("asked"), F.isnull("asked")):
-            figures += [F.zeroifnull(F.sum(F.when(group, F.col("count")))), F.count(F.when(group, F.col("user_id")))]
-        return _Census(*per_user.agg(*figures).first())
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.parquet(self.path, "overwrite")
 
 
-def copy_for_erasure(spark: SparkSession, data_dir: str, parent_dir: str) -> list[ErasableCopy]:
-    """Copy the standard tables that name users."""
-    copying = [partial(ErasableCopy, name, read_table(spark, data_dir, name), parent_dir) for name in TABLES_WITH_USERS]
-    return in_parallel(spark, copying)
+def open_for_erasure(spark: SparkSession, data_dir: str, parent_dir: str) -> list[ErasableCopy]:
+    """Open, or begin, the copies of the standard tables that name users."""
+    return [ErasableCopy(name, read_table(spark, data_dir, name), parent_dir) for name in TABLES_WITH_USERS]
 
 
 def erase_users(copies: list[ErasableCopy], requests: DataFrame) -> DataFrame:
     """Honour all requests to be forgotten in every copy, and return what was deleted and kept per table."""
     spark = requests.sparkSession
-    users = stage(requests.where("user_id IS NOT NULL").select("user_id").distinct(), "erased")
-    return local_table(spark, in_parallel(spark, [partial(copy.erase, users) for copy in copies]), _ERASURE_SCHEMA)
+    with staged(requests.where("user_id IS NOT NULL").select("user_id").distinct(), "erased") as users:
+        return local_table(spark, in_parallel(spark, [partial(copy.erase, users) for copy in copies]), _ERASURE_SCHEMA)
+
+
+class Purge(NamedTuple):
+    """The expired dates that a purge removed or never stored, and the folders of those that it had to leave."""
+
+    removed: list[str]
+    left_to_owner: list[str]
 
 
-class RetainedCopy:
+class RetainedCopy(_StoredCopy):
     """A stored copy of transactions with one folder per `store_date`: when paid or, failing that, received."""
 
     def __init__(self, transactions: DataFrame, parent_dir: str):
         dated = transactions.withColumn("store_date", date_of(F.coalesce("event_time", "received_at")))
-        self._schema = dated.schema
-        self._folder = Folder(transactions.sparkSession, parent_dir).create_own("transactions")
-        write_by_date(dated, self.path, "store_date")
+        super().__init__("transactions", dated, parent_dir)
+        self._made_here: OwnFolder | None = None
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
-
-    def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(self.path)
+    def purge(self, run_date: date, retention_days: int) -> Purge:
+        """Remove the dates more than `retention_days` before `run_date`. No kept row is rewritten.
 
-    def purge(self, run_date: date, retention_days: int) -> list[str]:
-        """Remove the dates more than `retention_days` before `run_date`, and list them. No row is rewritten."""
+        The library removes only folders that it made in the same run. Dates that have expired in the copy of an
+        earlier run are therefore named, for the store's owner to remove.
+        """
         if retention_days < 0:
             raise ValueError(f"The retention period cannot be negative, got {retention_days}.")
         oldest_kept = run_date - timedelta(days=retention_days)
-        expired = [day for day in self._folder.partition_values("store_date") if date.fromisoformat(day) < oldest_kept]
+        if not self._folder.is_committed("rows"):
+            self._made_here = OwnFolder(self._folder, "rows")
+            is_kept = F.col("store_date") >= oldest_kept
+            write_by_date(self._source.where(is_kept), self.path, "store_date")
+            never_stored = self._source.where(~is_kept).select("store_date").distinct().collect()
+            return Purge(sorted(str(day) for (day,) in never_stored), [])
+
+        stored = Folder(self._folder.spark, self.path).partition_values("store_date")
+        expired = [day for day in stored if date.fromisoformat(day) < oldest_kept]
+        if self._made_here is None:
+            return Purge([], [f"{self.path}/store_date={day}" for day in expired])
         for day in expired:
-            self._folder.remove(f"store_date={day}")
-        return expired
+            self._made_here.remove(f"store_date={day}")
+        return Purge(expired, [])

@@ -1,12 +1,43 @@
-"""Refreshing all the data behind the monitoring screen."""
+"""Refreshing all the data behind the monitoring screen, from stored scores or from a running detector's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.clock import HOUR, MINUTE, SECOND, SECONDS_PER_HOUR, period_number, to_micros
+from riskloom.functions.stats import ratio
+from riskloom.jobs.detector import Detector
 from riskloom.operators import monitoring
+from riskloom.plans.distributions import equal_width_bin
 from riskloom.schema import LABEL, SCORE
+from riskloom.session import in_parallel, repeating
 from riskloom.sources.alerts import parse_log, read_log
+from riskloom.sources.exports import read_lines
 from riskloom.sources.tables import complete_rows, publish_all, read_scores, table_path
-from riskloom.workspace import stage
+from riskloom.streaming.carried import CarryOver
+from riskloom.streaming.feeds import Feed
+from riskloom.streaming.sinks import batch_paths
+from riskloom.workspace import staged
+
+REFRESH_SECONDS = 5
+FLOW_MINUTES = 60
+RISK_BINS = 50
+
+_LIVE_PANELS = {
+    "charts": "panel string, slot bigint, n_rows bigint, n_alerts bigint, risk_sum double, amount_prevented double",
+    "headline": (
+        "hour_start timestamp_ntz, txns_per_minute double, fraud_rate double, avg_risk_score double, "
+        "amount_prevented double, txns_change double, fraud_rate_change double, avg_risk_change double, "
+        "prevented_change double"
+    ),
+    "alert_table": (
+        f"message_id bigint, event_time timestamp_ntz, user_id bigint, amount double, {SCORE} double, status string"
+    ),
+    "logged_alerts": "logged_at timestamp_ntz, transaction_id string, risk double",
+}
 
 
 def refresh_dashboard(
@@ -16,15 +47,98 @@ def refresh_dashboard(
 
     `log_path` may name a detector's text log; by default the stored `alert_lines` are read.
     """
-    scores = stage(read_scores(spark, data_dir, [SCORE]).drop("transaction_id", "scored_at"), "scores")
-    timed = complete_rows(scores, ["event_time"])
     log = parse_log(read_log(spark, log_path or table_path(data_dir, "alert_lines")))
-    panels = {
-        "headline": monitoring.headline_figures(timed),
-        "flow": monitoring.recent_flow(timed),
-        "risk_histogram": monitoring.risk_histogram(scores),
-        "alert_table": monitoring.latest_alerts(timed),
-        "quality_cards": monitoring.quality_cards(complete_rows(timed, [LABEL])),
-        "logged_alerts": monitoring.latest_logged_alerts(log),
-    }
-    return publish_all(spark, panels, output_dir)
+    with staged(read_scores(spark, data_dir, [SCORE]).drop("transaction_id", "scored_at"), "scores") as scores:
+        timed = complete_rows(scores, ["event_time"])
+        panels = {
+            "headline": monitoring.headline_figures(timed),
+            "flow": monitoring.recent_flow(timed),
+            "risk_histogram": monitoring.risk_histogram(scores),
+            "alert_table": monitoring.latest_alerts(timed),
+            "quality_cards": monitoring.quality_cards(complete_rows(timed, [LABEL])),
+            "logged_alerts": monitoring.latest_logged_alerts(log),
+        }
+        return publish_all(spark, panels, output_dir)
+
+
+@dataclass(frozen=True)
+class LiveDashboard:
+    """The screen's panels in `panel_dir`, from the scores and the alert log that a detector writes.
+
+    A refresh reads only the batches that a panel hasn't seen, and replaces the panel without disturbing its readers.
+    """
+
+    detector: Detector
+    panel_dir: str
+
+    def run(self, messages: Feed, refresh_seconds: float = REFRESH_SECONDS) -> None:
+        """Run detector and refreshes until the feed ends or the query is stopped, and then refresh once more."""
+        with repeating(self.refresh, refresh_seconds):
+            self.detector.run(messages)
+
+    def panel(self, name: str) -> DataFrame:
+        """Read `charts` (tallies per hour, minute and risk bin), `headline`, `alert_table` or `logged_alerts`."""
+        return self._stored(name).latest(self.detector.spark)
+
+    def overview(self) -> DataFrame:
+        """Messages, alerts, mean risk and alerted amount per slot of the charts, and for each of the latest alerts."""
+        alerts = self.panel("alert_table").groupBy(F.lit("alerts").alias("panel"), F.col("message_id").alias("slot"))
+        slots = self.panel("charts").union(alerts.agg(*monitoring.tallies(F.lit(True))))
+        return slots.select(
+            "panel",
+            "slot",
+            F.col("n_rows").alias("n_messages"),
+            "n_alerts",
+            ratio("risk_sum", "n_rows").alias("avg_risk_score"),
+            F.col("amount_prevented").alias("alert_amount"),
+        )
+
+    def refresh(self) -> None:
+        advance = partial(self._advance, self.detector.last_batch())
+        updates = {"charts": self._charts, "alert_table": self._alert_table, "logged_alerts": self._logged_alerts}
+        in_parallel(self.detector.spark, [partial(advance, *entry) for entry in updates.items()])
+        advance("headline", self._headline)
+
+    def _stored(self, name: str) -> CarryOver:
+        return CarryOver(f"{self.panel_dir}/{name}", _LIVE_PANELS[name])
+
+    def _advance(self, last_batch: int, name: str, update: Callable[[range], DataFrame]) -> None:
+        stored = self._stored(name)
+        if new := range(stored.last_batch(self.detector.spark) + 1, last_batch + 1):
+            stored.save(update(new), last_batch)
+
+    def _charts(self, batches: range) -> DataFrame:
+        def start(width: int) -> Column:
+            return period_number(to_micros("event_time"), width) * (width // SECOND)
+
+        risk_bin = equal_width_bin(F.col(SCORE), F.lit(0.0), F.lit(1.0), RISK_BINS)
+        slots = F.map_from_arrays(F.lit(["headline", "flow", "risk"]), F.array(start(HOUR), start(MINUTE), risk_bin))
+        placed = self.detector.scores(batches).select("*", F.explode(slots).alias("panel", "slot"))
+        fresh = placed.groupBy("panel", "slot").agg(*monitoring.tallies(F.col("is_fraud") == 1))
+        known = fresh.union(self.panel("charts"))
+
+        panel, last, step = F.col("panel"), F.col("last"), MINUTE // SECOND
+        first_minute = last - (FLOW_MINUTES - 1) * step
+        always_shown = F.when(panel == "flow", F.sequence(first_minute, last, F.lit(step)))
+        always_shown = always_shown.when(panel == "risk", F.sequence(F.lit(0), F.lit(RISK_BINS - 1)))
+        dated = known.withColumn("last", F.max("slot").over(Window.partitionBy("panel")))
+        quiet = dated.where("slot = last").select("panel", F.explode(always_shown).alias("slot"))
+        shown = dated.where((panel != "flow") | (F.col("slot") >= first_minute))
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in known.columns[2:]]
+        return shown.unionByName(quiet, allowMissingColumns=True).groupBy("panel", "slot").agg(*sums)
+
+    def _headline(self, _: range) -> DataFrame:
+        keys = {"model_name": F.lit("live"), "hour": period_number("slot", SECONDS_PER_HOUR)}
+        hours = self.panel("charts").where("panel = 'headline'").withColumns(keys)
+        return monitoring.with_hourly_changes(hours).drop("model_name")
+
+    def _alert_table(self, batches: range) -> DataFrame:
+        shown = self.panel("alert_table")
+        new = self.detector.scores(batches).where("is_fraud = 1").withColumn("status", monitoring.handling_status())
+        return shown.union(new.select(shown.columns)).orderBy(F.desc("event_time"), F.desc("message_id")).limit(5)
+
+    def _logged_alerts(self, batches: range) -> DataFrame:
+        spark, shown = self.detector.spark, self.panel("logged_alerts")
+        if folders := batch_paths(spark, self.detector.alert_outputs.log_dir, batches):
+            shown = shown.union(parse_log(read_lines(spark, folders)).where("is_valid").select(shown.columns))
+        return shown.orderBy(*map(F.desc, shown.columns)).limit(10)

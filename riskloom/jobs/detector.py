@@ -1,6 +1,8 @@
 """The live detector: topic messages in; alerts, statistics and scores out."""
 
+import math
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,31 +12,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.functions.clock import SECOND, from_instant
+from riskloom.functions.clock import now, seconds_after, to_micros
 from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, SavedClassifier, spread_for_training
+from riskloom.ml.ensemble import VOTE_SCHEMA, Ensemble
 from riskloom.ml.linear import PLAIN, VELOCITY, LinearModel, load_model
-from riskloom.operators.monitoring import minute_statistics
+from riskloom.operators.monitoring import merge_minutes, minute_statistics
 from riskloom.operators.sampling import with_class_weights
-from riskloom.operators.velocity import LIVE_FEATURES, with_live_features
+from riskloom.operators.velocity import LIVE_FEATURES, PANE, with_live_features
 from riskloom.policy import ALERT_THRESHOLD
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
-from riskloom.session import in_parallel
-from riskloom.sources.tables import complete_rows, publish, read_or_empty
+from riskloom.session import in_parallel, repeating
+from riskloom.sources.tables import complete_rows, publish
 from riskloom.sources.topic import CAPTURE_SCHEMA, MESSAGE_FIELDS, parse_messages
-from riskloom.streaming.alerts import CONSOLE_TRIGGER, AlertOutputs
-from riskloom.streaming.features import for_each_featured_batch
-from riskloom.streaming.feeds import Feed, is_timely
-from riskloom.streaming.sinks import append_to_table, run_to_end, write_batch
+from riskloom.streaming.alerts import AlertOutputs
+from riskloom.streaming.carried import CarryOver, Notes
+from riskloom.streaming.features import FeaturedBatch, for_each_featured_batch
+from riskloom.streaming.feeds import Feed
+from riskloom.streaming.settling import Intake, last_settled_batch
+from riskloom.streaming.sinks import read_batches, run_to_end, write_batch
 from riskloom.workspace import cached
 
 OUTPUTS = ("alerts", "console", "statistics", "scores", "set_aside")
+ENSEMBLE = "ensemble"
+CONSOLE_SECONDS = 10
 
-Model = LinearModel | SavedClassifier
+Model = LinearModel | SavedClassifier | Ensemble
 
 _SCORE_SCHEMA = (
     "message_id bigint, transaction_id string, user_id bigint, event_time timestamp_ntz, amount double, "
     f"amount_zscore double, high_velocity_flag int, model_version bigint, {SCORE} double, is_fraud int, "
-    "scored_at timestamp_ntz"
+    f"scored_at timestamp_ntz, {VOTE_SCHEMA}"
 )
 _STATISTICS_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, total_transactions bigint, fraud_count bigint, "
@@ -46,13 +53,14 @@ _STATISTICS_SCHEMA = (
 class Detector:
     """Scores each valid, timely message once, as soon as its hourly features are final.
 
-    `model_path` holds a `SavedClassifier`, or logistic models of which the newest velocity one is used.
-    `outputs` chooses what is made of the scores, all in `output_dir`:
+    `model_path` holds a `SavedClassifier`, an `Ensemble`, or logistic models of which the newest velocity one is
+    used. The model's own threshold applies unless `threshold` is given. `outputs` chooses what is made of the
+    scores, all in `output_dir`:
 
-    - `alerts`: CSV files and a text log of the scores above `threshold`; `console` also prints those.
-    - `statistics`: a table of figures per minute.
+    - `alerts`: CSV files and a text log. `console` also prints them, or the `console_limit` riskiest.
+    - `statistics`: a table of figures per minute, provisional ones for the last hour included.
     - `scores`: a table of all scored messages.
-    - `set_aside`: a table of the messages that were not scored, with the reason.
+    - `set_aside`: a table of the messages that will not be scored, with the reason.
 
     Started again with the same `progress_dir`, it carries on without losing or doubling anything.
     """
@@ -62,8 +70,9 @@ class Detector:
     progress_dir: str
     output_dir: str
     outputs: Collection[str] = OUTPUTS
-    threshold: float = ALERT_THRESHOLD
-    console_trigger: str = CONSOLE_TRIGGER
+    threshold: float | None = None
+    console_seconds: float = CONSOLE_SECONDS
+    console_limit: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.outputs) - set(OUTPUTS)):
@@ -72,44 +81,56 @@ class Detector:
             raise ValueError("The console shows the written alerts, so it needs the alerts output too.")
 
     def run(self, messages: Feed) -> None:
-        """Run until the feed ends or the process is interrupted, then stop all queries."""
-        run_to_end(*self.start(messages))
-        if "console" in self.outputs and not messages.trigger:
-            run_to_end(self._start_console(None))
+        """Run until the feed ends or the query is stopped."""
+        with repeating(self._print_new_alerts, self.console_seconds) if "console" in self.outputs else nullcontext():
+            run_to_end(self.start(messages))
 
-    def start(self, messages: Feed) -> list[StreamingQuery]:
-        """Load the model and start the queries."""
+    def start(self, messages: Feed) -> StreamingQuery:
+        """Load the model and start the one query that reads and parses the topic for all outputs."""
         model = load_for_serving(self.spark, self.model_path, VELOCITY)
-        parsed = parse_messages(messages.rows)
-        valid = messages.with_rows(_valid(parsed))
-        scoring_dir = f"{self.progress_dir}/scoring"
-        queries = [for_each_featured_batch(valid, "message_id", scoring_dir, partial(self._score, model))]
-        if "set_aside" in self.outputs:
-            queries.append(self._start_set_aside(messages, parsed))
-        if "console" in self.outputs and messages.trigger:
-            queries.append(self._start_console(self.console_trigger))
-        return queries
+        intake = message_intake(f"{self.output_dir}/set_aside" if "set_aside" in self.outputs else None)
+        parsed = messages.with_rows(parse_messages(messages.rows))
+        return for_each_featured_batch(parsed, intake, "message_id", self._scoring_dir, partial(self._handle, model))
+
+    def last_batch(self) -> int:
+        """The id of the latest batch whose outputs are complete; -1 if there is none."""
+        return last_settled_batch(self.spark, self._scoring_dir)
 
     def alerts(self) -> DataFrame:
         return self.alert_outputs.read(self.spark)
 
     def statistics(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.output_dir}/statistics", _STATISTICS_SCHEMA).drop("batch_id")
+        """Read the figures up to the current minute. One that is not final yet counts the scores on arrival."""
+        provisional = self._open_minutes.latest(self.spark)
+        final = read_batches(self.spark, f"{self.output_dir}/statistics", _STATISTICS_SCHEMA)
+        return final.union(provisional.join(final, "window_start", "anti"))
 
-    def scores(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.output_dir}/scores", _SCORE_SCHEMA).drop("batch_id")
+    def scores(self, batches: range | None = None) -> DataFrame:
+        return read_batches(self.spark, f"{self.output_dir}/scores", _SCORE_SCHEMA, batches)
 
     def set_aside(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.output_dir}/set_aside", f"{CAPTURE_SCHEMA}, reason string")
+        return read_batches(self.spark, f"{self.output_dir}/set_aside", f"{CAPTURE_SCHEMA}, reason string")
 
     @property
     def alert_outputs(self) -> AlertOutputs:
         return message_alerts(self.output_dir)
 
-    def _score(self, model: Model, featured: DataFrame, batch_id: int) -> None:
-        with cached(_decide(model, featured, self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
+    @property
+    def _scoring_dir(self) -> str:
+        return f"{self.progress_dir}/scoring"
+
+    @property
+    def _open_minutes(self) -> CarryOver:
+        return CarryOver(f"{self.output_dir}/open_minutes", _STATISTICS_SCHEMA)
+
+    def _handle(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
+        is_due = {self._write_final: batch.settlement.closes_panes, self._write_open: "statistics" in self.outputs}
+        in_parallel(self.spark, [partial(write, model, batch, batch_id) for write in is_due if is_due[write]])
+
+    def _write_final(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
+        with cached(_decide(model, batch.final(), self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
             # A batch holds whole five-minute panes, so the figures of its minutes are final.
-            minutes = minute_statistics(rows, self.threshold).hint("rebalance")
+            minutes = minute_statistics(rows).hint("rebalance")
             writes = {
                 "alerts": lambda: self.alert_outputs.deliver(rows.where("is_fraud = 1"), batch_id),
                 "statistics": lambda: write_batch(minutes, f"{self.output_dir}/statistics", batch_id),
@@ -117,20 +138,25 @@ class Detector:
             }
             in_parallel(rows.sparkSession, [write for name, write in writes.items() if name in self.outputs])
 
-    def _start_set_aside(self, messages: Feed, parsed: DataFrame) -> StreamingQuery:
-        reason = F.when(F.col("status") != "ok", F.col("status")).when(~is_timely(), "untimely")
-        rejected = parsed.select(*messages.rows.columns, reason.alias("reason")).where("reason IS NOT NULL")
-        table = append_to_table(messages, rejected, f"{self.progress_dir}/set_aside", f"{self.output_dir}/set_aside")
-        return table.query
+    def _write_open(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
+        fresh = minute_statistics(_decide(model, batch.provisional(), self.threshold))
+        parts = fresh.union(self._open_minutes.before(fresh.sparkSession, batch_id))
+        is_open = to_micros("window_start") >= batch.settlement.first_open_pane * PANE
+        self._open_minutes.save(merge_minutes(parts.where(is_open)), batch_id)
 
-    def _start_console(self, trigger: str | None) -> StreamingQuery:
-        return self.alert_outputs.show_on_console(self.spark, f"{self.progress_dir}/console", trigger)
+    def _print_new_alerts(self) -> None:
+        printed, last = Notes(f"{self.progress_dir}/console"), self.last_batch()
+        if new := range(printed.last_batch(self.spark) + 1, last + 1):
+            self.alert_outputs.show(self.spark, new, self.console_limit)
+            printed.save(self.spark, last)
 
 
 def load_for_serving(spark: SparkSession, path: str, feature_set: str) -> Model:
     """Load the model at `path`, refusing one that needs more than the features of `feature_set`."""
     if SavedClassifier.is_at(spark, path):
         model = SavedClassifier.load(spark, path)
+    elif Ensemble.is_at(spark, path):
+        model = Ensemble.load(path)
     else:
         model = load_model(spark, path, feature_set)
     available = LIVE_FEATURES if feature_set == VELOCITY else PAYMENT_FEATURES
@@ -143,8 +169,14 @@ def message_alerts(output_dir: str) -> AlertOutputs:
     return AlertOutputs(output_dir, "message_id bigint")
 
 
+def message_intake(set_aside_dir: str | None) -> Intake:
+    """Of parsed messages, hold the fields of the valid ones, and set the others aside as they came."""
+    fault = F.nullif(F.col("status"), F.lit("ok"))
+    return Intake(["message_id", *MESSAGE_FIELDS], fault, set_aside_dir, StructType.fromDDL(CAPTURE_SCHEMA).names)
+
+
 def alert_on_arrival(
-    messages: Feed, model_path: str, progress_dir: str, output_dir: str, threshold: float = ALERT_THRESHOLD
+    messages: Feed, model_path: str, progress_dir: str, output_dir: str, threshold: float | None = None
 ) -> StreamingQuery:
     """Deliver `message_alerts` in the batch that brings each valid message, however late it is.
 
@@ -152,26 +184,28 @@ def alert_on_arrival(
     plain model instead, so it waits for nothing, keeps no state and shuffles only the alerts.
     """
     model = load_for_serving(messages.spark, model_path, PLAIN)
-    alerts = _decide(model, _valid(parse_messages(messages.rows)), threshold).where("is_fraud = 1")
+    alerts = _decide(model, parse_messages(messages.rows).where("status = 'ok'"), threshold).where("is_fraud = 1")
     writer = messages.writer(alerts, f"{progress_dir}/checkpoint")
     return writer.foreachBatch(message_alerts(output_dir).deliver).start()
 
 
 def train_live_model(history: DataFrame, history_start: datetime, model_dir: str, classifier: str = LOGISTIC) -> str:
-    """Train one of the standard classifiers with the detector's own features; return the saved model's path.
+    """Train a standard classifier, or their `ENSEMBLE`, with the detector's own features; return its saved path.
 
-    `history_start` is the moment from which the history's `time_s` counts.
+    `history_start` is the moment from which the history's `time_s` counts. Times beyond the calendar count as null.
     """
-    start = F.lit(history_start.isoformat()).cast("timestamp_ntz")
-    event_time = F.timestamp_add("MICROSECOND", F.rint(F.col("time_s") * SECOND).cast("long"), start)
-    labelled = complete_rows(history, [LABEL, "user_id", "time_s", *PAYMENT_FEATURES])
-    featured = with_live_features(with_class_weights(labelled).withColumn("event_time", event_time), "row_id")
+    timed = history.withColumn("event_time", seconds_after(history_start, "time_s"))
+    labelled = complete_rows(timed, [LABEL, "user_id", "event_time", *PAYMENT_FEATURES])
+    featured = with_live_features(with_class_weights(labelled), "row_id")
     examples = Examples.of(spread_for_training(featured, labelled.count()), LIVE_FEATURES)
     path = f"{model_dir}/{classifier}"
     if classifier == LOGISTIC:
         examples.fit_logistic(feature_set=VELOCITY).save(history.sparkSession, path, "overwrite")
+    elif classifier == ENSEMBLE:
+        Ensemble.fit(examples).save(path)
     else:
-        SavedClassifier(examples.fit(CLASSIFIERS[classifier]()), classifier).save(history.sparkSession, path)
+        fitted = examples.fit(CLASSIFIERS[classifier]())
+        SavedClassifier(fitted, classifier, math.nextafter(ALERT_THRESHOLD, 1)).save(history.sparkSession, path)
     return path
 
 
@@ -198,10 +232,6 @@ def backfill_scores(transactions: DataFrame, model_path: str, output_dir: str) -
     return publish(model.score(featured).select(*kept), output_dir, "scores")
 
 
-def _valid(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status = 'ok'").select("message_id", "received_at", *MESSAGE_FIELDS)
-
-
-def _decide(model: Model, rows: DataFrame, threshold: float) -> DataFrame:
-    verdict = {"is_fraud": (F.col(SCORE) > threshold).cast("int"), "scored_at": from_instant(F.current_timestamp())}
-    return model.score(rows).withColumns(verdict)
+def _decide(model: Model, rows: DataFrame, threshold: float | None) -> DataFrame:
+    scored = model.score(rows).withColumn("scored_at", now())
+    return scored if threshold is None else scored.withColumn("is_fraud", (F.col(SCORE) > threshold).cast("int"))

@@ -17,6 +17,7 @@ from riskloom.workspace import stage
 
 SUNDAY, SATURDAY = 1, 7
 UNKNOWN_PEER_GROUP = "unknown"
+MERCHANT_PRIOR_ROWS = 20
 
 # 1970-01-05, from which weekly phases are measured.
 _FIRST_MONDAY = 4 * DAY
@@ -121,7 +122,9 @@ def overall_fraud_rate(labelled: DataFrame) -> float | None:
     return labelled.agg(F.avg(LABEL)).first()[0]
 
 
-def merchant_risk_table(labelled: DataFrame, base_rate: float | None, prior_rows: float = 20) -> DataFrame:
+def merchant_risk_table(
+    labelled: DataFrame, base_rate: float | None, prior_rows: float = MERCHANT_PRIOR_ROWS
+) -> DataFrame:
     """Return each merchant's fraud rate, smoothed as if it had `prior_rows` more payments at `base_rate`."""
     smoothed = (F.col("merchant_frauds") + prior_rows * _rate(base_rate)) / (F.col("merchant_rows") + prior_rows)
     return (

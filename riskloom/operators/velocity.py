@@ -48,6 +48,13 @@ def summarise_panes(transactions: DataFrame) -> DataFrame:
     )
 
 
+def merge_panes(panes: DataFrame) -> DataFrame:
+    """Combine the few `PANE_SCHEMA` rows that describe parts of the same pane."""
+    return panes.groupBy("user_id", "pane").agg(
+        F.sum("n_rows").alias("n_rows"), moments.merge_all(F.sort_array(F.collect_list("amounts"))).alias("amounts")
+    )
+
+
 def with_live_features(
     transactions: DataFrame, row_key: str, panes: DataFrame | None = None, high_velocity: int = HIGH_VELOCITY
 ) -> DataFrame:
@@ -58,20 +65,12 @@ def with_live_features(
     """
     panes = summarise_panes(transactions) if panes is None else panes
     hour = Window.partitionBy("user_id").orderBy("pane").rangeBetween(1 - PANES_PER_WINDOW, 0)
-    amounts = F.col("amounts")
     windows = panes.select(
         "user_id",
         "pane",
         F.sum("n_rows").over(hour).alias("trans_count_1h"),
-        moments.merge_all(F.collect_list(amounts).over(hour)).alias("amounts"),
-    ).select(
-        "user_id",
-        "pane",
-        "trans_count_1h",
-        amounts["sum"].alias("sum_amount_1h"),
-        amounts["mean"].alias("avg_amount_1h"),
-        moments.sample_std(amounts).alias("std_amount_1h"),
-    )
+        moments.merge_all(F.collect_list("amounts").over(hour)).alias("amounts"),
+    ).select("user_id", "pane", *_figures_of_merged_panes())
     features = {
         "hour_of_day": F.hour("event_time"),
         "day_of_week": F.dayofweek("event_time"),
@@ -93,23 +92,29 @@ def window_matches(transactions: DataFrame) -> DataFrame:
     """Pair each record with every sliding hourly window of its user that covers it, both ends included.
 
     That makes twelve rows per record, or thirteen if it falls exactly on the end of a window with payments.
-    Each record lists its own windows, which turns the interval join into an equi-join.
+    Each pane merges its windows from the panes around it, so rows multiply only after the last shuffle.
     """
-    rows = transactions.withColumn("pane", pane_number())
-
-    def window_starts(panes_back: Column | int) -> Column:
-        return F.explode(F.sequence(F.col("pane") - panes_back, F.col("pane"))).alias("first_pane")
-
-    members = rows.select("user_id", "amount", window_starts(PANES_PER_WINDOW - 1))
-    windows = members.groupBy("user_id", "first_pane").agg(*window_figures())
-    on_mark = flag(to_micros("event_time") % PANE == 0)
-    candidates = rows.select("record_id", "user_id", window_starts(PANES_PER_WINDOW - 1 + on_mark))
+    around = Window.partitionBy("user_id").orderBy("pane").rangeBetween(-PANES_PER_WINDOW, PANES_PER_WINDOW - 1)
+    nearby = F.collect_list(F.struct("pane", "n_rows", "amounts")).over(around).alias("nearby")
+
+    def window_from(first_pane: Column) -> Column:
+        inside = F.filter("nearby", lambda other: (other["pane"] - first_pane).between(0, PANES_PER_WINDOW - 1))
+        n_rows = F.aggregate(inside["n_rows"], F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        amounts = moments.merge_all(inside["amounts"])
+        return F.struct(first_pane.alias("first_pane"), n_rows.alias("trans_count_1h"), amounts.alias("amounts"))
+
+    its_windows = F.transform(F.sequence(F.col("pane") - PANES_PER_WINDOW, "pane"), window_from).alias("windows")
+    windows = summarise_panes(transactions).select("user_id", "pane", nearby).select("user_id", "pane", its_windows)
+    on_mark = (to_micros("event_time") % PANE == 0).alias("on_mark")
+    rows = transactions.select("record_id", "user_id", pane_number().alias("pane"), on_mark)
+    covers_row = F.col("on_mark") | (F.col("first_pane") > F.col("pane") - PANES_PER_WINDOW)
     start = F.col("first_pane") * PANE
-    return look_up(candidates, windows, ["user_id", "first_pane"], "record_id", "inner").select(
-        "record_id",
-        from_micros(start).alias("window_start"),
-        from_micros(start + HOUR).alias("window_end"),
-        *WINDOW_FIGURES,
+    bounds = from_micros(start).alias("window_start"), from_micros(start + HOUR).alias("window_end")
+    return (
+        look_up(rows, windows, ["user_id", "pane"], "record_id")
+        .select("record_id", "pane", "on_mark", F.inline_outer("windows"))
+        .where(covers_row & (F.col("trans_count_1h") > 0))
+        .select("record_id", *bounds, *_figures_of_merged_panes())
     )
 
 
@@ -129,3 +134,10 @@ def activity_per_period(transactions: DataFrame) -> DataFrame:
             F.count_distinct("merchant_id").alias("n_merchants"),
         )
     )
+
+
+def _figures_of_merged_panes() -> list[Column]:
+    """The `WINDOW_FIGURES`, from a window's `trans_count_1h` and the summary of its `amounts`."""
+    amounts = F.col("amounts")
+    figures = (F.col("trans_count_1h"), amounts["sum"], amounts["mean"], moments.sample_std(amounts))
+    return [figure.alias(name) for figure, name in zip(figures, WINDOW_FIGURES, strict=True)]

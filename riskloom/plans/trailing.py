@@ -2,22 +2,34 @@
 
 Spark re-aggregates a sliding range frame for every row, which is quadratic for a busy key. Here a span is
 the difference of two running totals: the one at the row's time and the one just before the span starts.
+Amounts are totalled digit by digit as integers, so that difference is exact whatever lies outside the span.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.stats import add_up
 from riskloom.plans.skew import Cuts
 from riskloom.plans.timelines import Timelines, running_sum
 
-_OUTSIZED_AMOUNT = 1e9
-_PARTS = ("_rows", "_cents", "_dust", "_outsized")
+# Digits of this width can be added over half a trillion rows before 64 bits overflow.
+_DIGIT_BITS = 24
+# A double has 53 significant bits, from 2^-1074 to 2^1023.
+_SIGNIFICANT_BITS, _LOWEST_BIT, _HIGHEST_BIT = 53, -1074, 1023
 
 RunningTotal = Callable[[str, int], Column]
 
 
+def digit_places(rows: DataFrame) -> list[int]:
+    """The exponents of two, highest first, of the digits that some `amount` may use: about five, at most 88."""
+    exponents = rows.agg(F.collect_set(F.floor(F.log2(F.abs("amount"))))).first()[0]
+    places = range(_LOWEST_BIT, _HIGHEST_BIT + 1, _DIGIT_BITS)
+    return [at for at in reversed(places) if any(-_SIGNIFICANT_BITS - _DIGIT_BITS < at - top <= 1 for top in exponents)]
+
+
 def trailing_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,74 +37,65 @@ def trailing_totals(
     cuts: Cuts | None,
     counted: Column | bool = True,
     wanted: Column | bool = True,
+    places: Sequence[int] | None = None,
 ) -> DataFrame:
     """Return `keys`, `record_id`, and `count_<label>` and `amount_<label>` for each labelled span.
 
     `rows` need `record_id` (unique within a key), `event_us` and `amount`. A span covers the key's rows from
     `event_us` minus its microseconds through `event_us`. Only `counted` rows add to the totals, and
-    only `wanted` rows are returned. `cuts` names the keys that are too large for one task.
+    only `wanted` rows are returned. `cuts` names the keys that are too large for one task. If `rows` are costly
+    to compute, pass the `digit_places` of a cheaper table with the same amounts.
     """
-    parts = _exact_parts(F.col("amount"), F.lit(counted))
-    rows = rows.select(*keys, "record_id", "event_us", F.lit(wanted).alias("_wanted"), *parts)
+    places = digit_places(rows) if places is None else places
+    amount = F.when(F.lit(counted), F.col("amount"))
+    units = {f"_digit{number}": math.ldexp(1, place) for number, place in enumerate(places)}
+    digits = [(amount % (unit * 2**_DIGIT_BITS) / unit).cast("long").alias(name) for name, unit in units.items()]
+    flags = F.lit(wanted).alias("_wanted"), F.lit(counted).cast("long").alias("_rows")
+    rows, parts = rows.select(*keys, "record_id", "event_us", *flags, *digits), ["_rows", *units]
     if cuts is None:
-        return _by_frames(rows, keys, spans)
-    ordinary = _by_frames(rows.where(~cuts.is_hot()), keys, spans)
-    return ordinary.unionByName(_by_probes(rows.where(cuts.is_hot()), keys, spans))
-
+        readings = _by_frames(rows, keys, spans, parts)
+    else:
+        ordinary = _by_frames(rows.where(~cuts.is_hot()), keys, spans, parts)
+        readings = ordinary.unionByName(_by_probes(rows.where(cuts.is_hot()), keys, spans, parts))
 
-def _exact_parts(amount: Column, counted: Column) -> list[Column]:
-    """Split an amount so that subtracting long running totals loses nothing.
-
-    Whole cents add up exactly. Fractions of a cent and outsized amounts get totals of their own, where they
-    neither drown nor swamp the rest.
-    """
-    amount = F.coalesce(F.when(counted, amount), F.lit(0.0))
-    ordinary = F.when(F.abs(amount) < _OUTSIZED_AMOUNT, amount).otherwise(0.0)
-    cents = F.rint(ordinary * 100)
-    parts = (counted.cast("long"), cents, ordinary - cents / 100, amount - ordinary)
-    return [part.alias(name) for part, name in zip(parts, _PARTS, strict=True)]
+    figures = []
+    for label, span in spans.items():
+        within = {part: F.col(f"{part}_0") - F.col(f"{part}_{span + 1}") for part in parts}
+        spend = add_up([F.lit(0.0), *(within[name] * unit for name, unit in units.items())])
+        figures += [within["_rows"].alias(f"count_{label}"), spend.alias(f"amount_{label}")]
+    return readings.select(*keys, "record_id", *figures)
 
 
-def _by_frames(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
+def _by_frames(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, int], parts: Sequence[str]) -> DataFrame:
     timeline = Window.partitionBy(*keys).orderBy("event_us")
 
     def total(part: str, ago: int) -> Column:
         return F.zeroifnull(F.sum(part).over(timeline.rangeBetween(Window.unboundedPreceding, -ago)))
 
-    readings = rows.select(*keys, "record_id", "_wanted", *_readings(total, spans))
-    return _differences(readings.where("_wanted"), keys, spans)
+    return rows.select(*keys, "record_id", "_wanted", *_readings(total, spans, parts)).where("_wanted").drop("_wanted")
 
 
-def _by_probes(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
+def _by_probes(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, int], parts: Sequence[str]) -> DataFrame:
     """A span may start in another segment, so each row sends an empty probe there to read the total."""
     offsets = F.when(F.col("_wanted"), F.lit(_offsets(spans))).otherwise(F.lit([0]))
     probes = rows.withColumn("_ago", F.explode(offsets)).withColumns(
         {
             "event_us": F.col("event_us") - F.col("_ago"),
-            **{part: F.when(F.col("_ago") == 0, F.col(part)) for part in _PARTS},
+            **{part: F.when(F.col("_ago") == 0, F.col(part)) for part in parts},
         }
     )
     timelines = Timelines.of(probes, keys, ["event_us", "record_id", "_ago"])
-    read = timelines.running_with_ties({f"{part}_so_far": running_sum(part) for part in _PARTS}).rows
+    read = timelines.running_with_ties({f"{part}_so_far": running_sum(part) for part in parts}).rows
 
     def total(part: str, ago: int) -> Column:
         return F.max(F.when(F.col("_ago") == ago, F.col(f"{part}_so_far")))
 
-    readings = read.where("_wanted").groupBy(*keys, "record_id").agg(*_readings(total, spans))
-    return _differences(readings, keys, spans)
+    return read.where("_wanted").groupBy(*keys, "record_id").agg(*_readings(total, spans, parts))
 
 
 def _offsets(spans: Mapping[str, int]) -> list[int]:
     return [0, *sorted({span + 1 for span in spans.values()})]
 
 
-def _readings(total: RunningTotal, spans: Mapping[str, int]) -> list[Column]:
-    return [total(part, ago).alias(f"{part}_{ago}") for ago in _offsets(spans) for part in _PARTS]
-
-
-def _differences(readings: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
-    columns = []
-    for label, span in spans.items():
-        count, cents, dust, outsized = (F.col(f"{part}_0") - F.col(f"{part}_{span + 1}") for part in _PARTS)
-        columns += [count.alias(f"count_{label}"), (cents / 100 + dust + outsized).alias(f"amount_{label}")]
-    return readings.select(*keys, "record_id", *columns)
+def _readings(total: RunningTotal, spans: Mapping[str, int], parts: Sequence[str]) -> list[Column]:
+    return [total(part, ago).alias(f"{part}_{ago}") for ago in _offsets(spans) for part in parts]

@@ -36,7 +36,7 @@ def encrypt_personal_data(spark: SparkSession, data_dir: str, key: bytes | None
 
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """What honouring all requests to be forgotten deletes from, and leaves in, stored copies of the tables."""
-    copies = compliance.copy_for_erasure(spark, data_dir, new_folder(spark, "erasure"))
+    copies = compliance.open_for_erasure(spark, data_dir, new_folder(spark, "erasure"))
     return compliance.erase_users(copies, read_table(spark, data_dir, "erasure_requests"))
 
 

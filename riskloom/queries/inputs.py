@@ -1,12 +1,15 @@
 """What several ready-made queries share: the dates that they assume, and inputs derived from the tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs.detector import Detector
 from riskloom.operators.features import training_features
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming.replay import MESSAGE_ORDER, Replay
+from riskloom.workspace import new_folder
 
 # The Monday midnight from which `time_s` counts.
 HISTORY_START = datetime(2025, 3, 3)
@@ -26,3 +29,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_replay(spark: SparkSession, data_dir: str) -> Replay:
     """The captured topic, ready to be played as a stream in order of arrival."""
     return Replay(read_table(spark, data_dir, "topic_messages").drop("topic_partition"), MESSAGE_ORDER)
+
+
+def saved_model_detector(spark: SparkSession, data_dir: str, outputs: Sequence[str]) -> Detector:
+    """A detector with the saved velocity model and a fresh working folder."""
+    folder = new_folder(spark, "detector")
+    return Detector(spark, table_path(data_dir, "saved_models"), f"{folder}/progress", folder, outputs)

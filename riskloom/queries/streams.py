@@ -1,12 +1,13 @@
 """The streaming jobs, run to the end over a replay of the stored tables. Each returns its final output."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.detector import Detector, alert_on_arrival, message_alerts, train_and_serve
 from riskloom.operators.velocity import WINDOW_FIGURES
-from riskloom.queries.inputs import HISTORY_START, topic_replay
+from riskloom.queries.inputs import HISTORY_START, saved_model_detector, topic_replay
 from riskloom.schema import PAYMENT_FEATURES, SCORE
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import bursts, duplicates, features, lateness, profiles, trailing, windows
@@ -93,7 +94,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloom_duplicate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row may be a resent payment, by a compact memory that misses none."""
-    return _run(duplicates.screen_duplicates, _transactions(spark, data_dir, ["transaction_id", "user_id", "amount"]))
+    screen = partial(duplicates.screen_duplicates, capacity=read_table(spark, data_dir, "card_txns").count())
+    return _run(screen, _transactions(spark, data_dir, ["transaction_id", "user_id", "amount"]))
 
 
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +129,12 @@ def _transactions(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
 def _run(start: Callable[[Feed, str, str], StreamingTable], replay: Replay) -> DataFrame:
     with replay:
         feed = replay.release()
-        folder = new_folder(feed.spark, start.__name__)
+        folder = new_folder(feed.spark, "stream")
         return start(feed, f"{folder}/progress", f"{folder}/table").result()
 
 
 def _run_detector(spark: SparkSession, data_dir: str, outputs: Sequence[str]) -> Detector:
-    folder = new_folder(spark, "detector")
-    detector = Detector(spark, table_path(data_dir, "saved_models"), f"{folder}/progress", folder, outputs)
+    detector = saved_model_detector(spark, data_dir, outputs)
     with topic_replay(spark, data_dir) as topic:
         detector.run(topic.release())
     return detector

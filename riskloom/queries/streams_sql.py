@@ -16,11 +16,11 @@ from riskloom.queries.common_sql import (
 )
 from riskloom.queries.ingestion_sql import PARSED_MESSAGES
 
-_KEPT_MESSAGES = f"""kept AS (
+KEPT_MESSAGES = f"""kept AS (
     FROM ({PARSED_MESSAGES}) JOIN topic_messages USING (message_id) WHERE status = 'ok' AND {IS_TIMELY})"""
 
 DETECTOR_ALERTS = f"""
-WITH {_KEPT_MESSAGES}
+WITH {KEPT_MESSAGES}
 SELECT message_id, transaction_id, user_id, amount, fraud_probability, event_time
 FROM {with_live_scores("kept")} WHERE fraud_probability > 0.7
 """
@@ -31,7 +31,7 @@ FROM ({PARSED_MESSAGES}), {newest_model("plain")} WHERE status = 'ok' AND fraud_
 """
 
 MINUTE_STATISTICS = f"""
-WITH {_KEPT_MESSAGES}
+WITH {KEPT_MESSAGES}
 SELECT date_trunc('minute', event_time) AS window_start, window_start + INTERVAL 1 MINUTE AS window_end,
     count(*) AS total_transactions, count(*) FILTER (fraud_probability > 0.7) AS fraud_count,
     avg(fraud_probability) AS avg_risk_score, sum(amount) AS total_amount,

@@ -8,10 +8,10 @@ from riskloom.ml.linear import PLAIN, load_model
 from riskloom.ml.online import update_daily
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import compare_imbalance_strategies
-from riskloom.operators import sampling
-from riskloom.queries.inputs import feature_table
-from riskloom.schema import LABEL, PAYMENT_FEATURES
-from riskloom.sources.tables import publish, read_table, table_path
+from riskloom.operators import drift, sampling
+from riskloom.queries.inputs import BASELINE_END, HISTORY_START, feature_table
+from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
+from riskloom.sources.tables import publish, read_scores, read_table, table_path
 from riskloom.workspace import new_folder
 
 
@@ -71,9 +71,14 @@ def imbalance_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contest between the saved plain model and a newly trained one, and which is live after it."""
-    registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    registry.adopt(read_table(spark, data_dir, "saved_models"))
-    return training.retrain_and_promote(read_table(spark, data_dir, "card_history"), registry)
+    return training.retrain_and_promote(read_table(spark, data_dir, "card_history"), _registry(spark, data_dir))
+
+
+def triggered_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contest that each date of a degradation alert starts, and which version is live after it."""
+    degradation = drift.model_degradation(read_scores(spark, data_dir, [SCORE, LABEL, "event_time"]), BASELINE_END)
+    history = read_table(spark, data_dir, "card_history")
+    return training.retrain_on_degradation(degradation, history, HISTORY_START, _registry(spark, data_dir))
 
 
 def mini_batch_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +88,11 @@ def mini_batch_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_daily(model, labelled, new_folder(spark, "updates"))
 
 
+def _registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    registry.adopt(read_table(spark, data_dir, "saved_models"))
+    return registry
+
+
 def _train(spark: SparkSession, data_dir: str, classifier: str) -> DataFrame:
     return training.train_classifier(feature_table(spark, data_dir), classifier, new_folder(spark, "model"))

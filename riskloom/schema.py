@@ -26,6 +26,7 @@ TABLES = {
     ),
     "history_lines": "line_id bigint, file_name string, line_text string",
     "topic_messages": "message_id bigint, topic_partition int, received_at timestamp_ntz, payload string",
+    "message_outcomes": "outcome_id bigint, message_id bigint, reported_at timestamp_ntz, fraud_class int",
     "model_scores": (
         "record_id bigint, model_name string, transaction_id string, user_id bigint, "
         "event_time timestamp_ntz, amount double, fraud_probability double, scored_at timestamp_ntz, "

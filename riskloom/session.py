@@ -1,5 +1,7 @@
 """Building a Spark session, adjusting it for a while, and keeping it busy."""
 
+import logging
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -55,3 +57,28 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]], wi
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def repeating(action: Callable[[], object], seconds: float) -> Iterator[None]:
+    """Run `action` beside the block after every pause of `seconds`, and once more when the block has ended well.
+
+    A failure on the way is logged, and the action tried again. That of the last run is raised.
+    """
+    ended = threading.Event()
+
+    def repeat() -> None:
+        while not ended.wait(seconds):
+            try:
+                action()
+            except Exception:
+                logging.getLogger(__name__).exception("A periodic step failed and will be tried again.")
+
+    thread = threading.Thread(target=repeat, daemon=True)
+    thread.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        thread.join()
+    action()

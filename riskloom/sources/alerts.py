@@ -1,5 +1,7 @@
 """Where alerts go: CSV files per batch and a text log, and how to read both back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,11 +29,11 @@ ALERT_CSV = {
 _LOG_LINE = r"\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?): ([^ ]++) - Risk: (\d++\.\d\d)%\z"
 
 
-def read_alert_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read the alerts of all batches; none if no batch has had one yet."""
-    if not Folder(spark, path).exists():
+def read_alert_files(spark: SparkSession, folders: Sequence[str], schema: str | StructType) -> DataFrame:
+    """Read the alerts below some folders. A folder that doesn't exist yet holds none."""
+    if not (existing := [path for path in folders if Folder(spark, path).exists()]):
         return local_table(spark, [], schema)
-    return spark.read.options(**ALERT_CSV).csv(path, schema=schema, recursiveFileLookup=True)
+    return spark.read.options(**ALERT_CSV).csv(existing, schema=schema, recursiveFileLookup=True)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

@@ -15,12 +15,13 @@ _PADDING = '[ "]*+'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _FIELD = f"{_PADDING}(?:{_NUMBER})?+{_PADDING}"
 _ONLY_NUMBERS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_FIELDS) - 1}}}\r?\z"
+_NO_QUOTED_COMMA = r'\A(?:[^"]*+"[^",]*+(?:"|\z))*+[^"]*+\z'
 _HEADER = r'\A *+(?:Time|" *+Time *+") *+(?:,|\r?\z)'
 _BLANK = r"(?U)\A\s*+\z"
 _QUOTED = '"[^"]*+"?'
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read all text files below `path` as `line_id`, `file_name` and `line_text`."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -43,7 +44,8 @@ def parse_raw_export(lines: DataFrame) -> DataFrame:
     """
     text, numbers = F.col("line_text"), F.col("_numbers")
     unpadded = F.replace(F.replace(F.replace(text, F.lit(" ")), F.lit('"')), F.lit("\r"))
-    parsed = F.when(text.rlike(_ONLY_NUMBERS), F.split(unpadded, ",")).try_cast("array<double>")
+    is_well_formed = text.rlike(_ONLY_NUMBERS) & text.rlike(_NO_QUOTED_COMMA)
+    parsed = F.when(is_well_formed, F.split(unpadded, ",")).try_cast("array<double>")
     overflows = F.greatest(F.array_max(numbers), -F.array_min(numbers)) == float("inf")
     has_bad_number = holds(overflows | ~F.element_at(numbers, -1).isin(0, 1))
     field_count = F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ","))

@@ -36,7 +36,7 @@ class Folder:
 
     def create_own(self, label: str) -> "OwnFolder":
         """Make a subfolder with a name nobody else has."""
-        return OwnFolder(self, label)
+        return OwnFolder(self, f"{label}-{uuid.uuid4().hex[:12]}")
 
     def names(self) -> list[str]:
         """List the entries in name order, leaving out the hidden ones that Spark ignores too."""
@@ -55,7 +55,10 @@ class Folder:
             raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's time. Object stores ignore this, which is an error here."""
         self._files.setTimes(self._locate(name), epoch_millis, -1)
+        if self._files.getFileStatus(self._locate(name)).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self.path} does not let file times be set.")
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file. A new one is written under a hidden name first, so it never appears in part."""
@@ -85,8 +88,8 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run has just made, and so the only kind from which the library removes files."""
 
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex[:12]}")
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
         if self.exists():
             raise FileExistsError(self.path)
         self.create()

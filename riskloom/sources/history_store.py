@@ -10,7 +10,15 @@ from riskloom.functions.clock import date_of
 from riskloom.functions.stats import total
 from riskloom.schema import PAYMENT_KEY, TABLES
 from riskloom.session import in_parallel
-from riskloom.sources.tables import complete_rows, on_dates_of, read_or_empty, write_by_date
+from riskloom.sources.files import Folder
+from riskloom.sources.tables import (
+    complete_rows,
+    on_dates_of,
+    read_or_empty,
+    replace_safely,
+    resume_replacing,
+    write_by_date,
+)
 
 _DELIVERY_SCHEMA = (
     "record_id bigint, transaction_id string, user_id bigint, event_time timestamp_ntz, amount double, event_date date"
@@ -26,7 +34,7 @@ class HistoryStore:
     `payments` holds the first delivery of each payment and the number of deliveries; a date of it is rebuilt
     when that date gets a new delivery. `deliveries` lists the id and payment key of every accepted record, so
     that none counts twice. `rejected` holds records without an id or a time. Loads may overlap, repeat and come
-    in any order, but not run at the same time. Running a failed load again completes it.
+    in any order, but not run at the same time. A failed load loses nothing, and running it again completes it.
     """
 
     spark: SparkSession
@@ -58,6 +66,8 @@ class HistoryStore:
         )
 
     def _accept(self, transactions: DataFrame) -> None:
+        store = Folder(self.spark, self.path)
+        resume_replacing(store, self._replace_dates)
         offered = complete_rows(transactions, _REQUIRED).withColumn("event_date", date_of("event_time"))
         is_offered = on_dates_of(offered, "event_date")
         known = self._deliveries().where(is_offered)
@@ -71,7 +81,11 @@ class HistoryStore:
         is_outdated = on_dates_of(outdated, "event_date")
         records = stored.drop("n_deliveries").unionByName(offered)
         rebuilt = _first_deliveries(records.where(is_outdated), delivered.where(is_outdated))
-        write_by_date(rebuilt, f"{self.path}/payments", "event_date", "overwrite")
+        if not delivered.where(is_outdated).isEmpty():
+            replace_safely(store, rebuilt, self._replace_dates)
+
+    def _replace_dates(self, payments: DataFrame) -> None:
+        write_by_date(payments, f"{self.path}/payments", "event_date", "overwrite")
 
     def _deliveries(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/deliveries", _DELIVERY_SCHEMA)

@@ -13,14 +13,10 @@ from riskloom.policy import ALERT_THRESHOLD
 from riskloom.schema import SCORE
 from riskloom.session import in_parallel
 from riskloom.sources.alerts import ALERT_CSV, read_alert_files
-from riskloom.sources.files import Folder
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.sinks import write_batch
+from riskloom.streaming.sinks import batch_paths, write_batch
 from riskloom.workspace import cached
 
-CONSOLE_TRIGGER = "10 seconds"
-CONSOLE_ROWS = 20
-
 _ALERTS_PER_FILE = 500_000
 _ALERT_COLUMNS = (
     f"transaction_id string, user_id bigint, amount double, {SCORE} double, event_time timestamp_ntz, "
@@ -67,39 +63,27 @@ class AlertOutputs:
                 ],
             )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_alert_files(spark, self.files_dir, self.schema)
-
-    def show_on_console(
-        self, spark: SparkSession, checkpoint_dir: str, trigger: str | None = CONSOLE_TRIGGER
-    ) -> StreamingQuery:
-        """Print how many alerts are new, and the riskiest of them. Following the files spares a second scoring."""
-        path = Folder(spark, self.files_dir).create().path
-        files = spark.readStream.load(path, "csv", self.schema, recursiveFileLookup=True, **ALERT_CSV)
-
-        def show(alerts: DataFrame, _: int) -> None:
-            print(f"{alerts.count()} new fraud alerts")
-            alerts.orderBy(F.desc(SCORE)).show(CONSOLE_ROWS, truncate=False)
+    def read(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
+        """Read the alerts of some batches, by default of all."""
+        folders = [self.files_dir] if batches is None else batch_paths(spark, self.files_dir, batches)
+        return read_alert_files(spark, folders, self.schema)
 
-        return Feed(files, trigger).writer(files.drop("message", "log_line"), checkpoint_dir).foreachBatch(show).start()
+    def show(self, spark: SparkSession, batches: range, limit: int | None = None) -> None:
+        """Print how many alerts the batches had, and all of them or the `limit` riskiest, a file at a time."""
+        alerts = self.read(spark, batches)
+        if count := alerts.count():
+            print(f"{count} new fraud alerts")
+            shown = alerts if limit is None else alerts.orderBy(F.desc(SCORE)).limit(limit)
+            for (message,) in shown.select("message").toLocalIterator():
+                print(" | ".join(message.splitlines()))
 
 
 def deliver_alerts(
-    scores: Feed,
-    progress_dir: str,
-    outputs: AlertOutputs,
-    threshold: float = ALERT_THRESHOLD,
-    retry_horizon: str = "7 days",
+    scores: Feed, progress_dir: str, outputs: AlertOutputs, threshold: float = ALERT_THRESHOLD
 ) -> StreamingQuery:
-    """Deliver one alert per record and model from a stream of `model_scores` rows that may repeat.
+    """Deliver one alert per record and model from a stream of `model_scores` rows that may repeat at any time.
 
-    An alert is remembered for `retry_horizon` after it was read. Going by that time, not by the row's own,
-    means that no alert is ever dropped for being late.
+    The keys of the alerts, a small share of all scores, are remembered for good in Spark's state on disk.
     """
-    alerts = (
-        scores.rows.where(F.col(SCORE) > threshold)
-        .withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", retry_horizon)
-        .dropDuplicatesWithinWatermark(["record_id", "model_name"])
-    )
+    alerts = scores.rows.where(F.col(SCORE) > threshold).dropDuplicates(["record_id", "model_name"])
     return scores.writer(alerts, f"{progress_dir}/checkpoint").foreachBatch(outputs.deliver).start()

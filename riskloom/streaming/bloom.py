@@ -1,73 +1,39 @@
-"""A Bloom filter that grows with its contents (Almeida et al., 2007), for use as streaming state."""
-
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+"""One page of a paged Bloom filter: a small value of fixed size, for use as streaming state."""
 
 import numpy as np
 
-_FIRST_CAPACITY = 1024
-_FIRST_PROBES = 8
-
-
-@dataclass(frozen=True)
-class _Layer:
-    """A plain Bloom filter. Each layer holds twice as much as the last at half the false-alarm rate.
-
-    The rates start at 2^-8, so however many layers there are, they add up to less than 0.8%.
-    """
+# At its capacity a page errs for 0.05% of unseen fingerprints, and at its limit for 0.8%.
+PAGE_CAPACITY = 1024
+PAGE_LIMIT = 1536
 
-    first_item: int = 0
-    first_bit: int = 0
-    capacity: int = _FIRST_CAPACITY
-    probes: int = _FIRST_PROBES
+_PAGE_BITS = 14
+_PROBES = 11
 
-    @property
-    def n_bits(self) -> int:
-        return 8 * math.ceil(self.capacity * self.probes / math.log(2) / 8)
 
-    def following(self) -> "_Layer":
-        return _Layer(self.first_item + self.capacity, self.first_bit + self.n_bits, 2 * self.capacity, self.probes + 1)
+class BloomPage:
+    """A set of 64-bit fingerprints in two kilobytes. It may err toward "seen", and never forgets."""
 
-    def places(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield each probe's byte offsets and bit masks. Probes come from the SplitMix64 generator."""
-        state = fingerprints.astype(np.uint64) + np.uint64(self.first_bit)
-        for _ in range(self.probes):
-            state = state + np.uint64(0x9E3779B97F4A7C15)
-            mixed = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-            bit = self.first_bit + ((mixed ^ (mixed >> np.uint64(31))) % np.uint64(self.n_bits)).astype(np.int64)
-            yield bit >> 3, (1 << (bit & 7)).astype(np.uint8)
-
-
-class GrowingBloomFilter:
-    """A set of 64-bit fingerprints that takes a few bytes for each, may err toward "seen", and never forgets."""
-
-    def __init__(self, bits: bytes = b"", n_items: int = 0):
-        self._bits = np.frombuffer(bits, dtype=np.uint8)
+    def __init__(self, bits: bytes = bytes(2**_PAGE_BITS // 8), n_items: int = 0):
+        self._bits = np.unpackbits(np.frombuffer(bits, dtype=np.uint8))
         self.n_items = n_items
 
     def to_bytes(self) -> bytes:
-        return self._bits.tobytes()
+        return np.packbits(self._bits).tobytes()
 
     def may_contain(self, fingerprints: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(fingerprints), dtype=bool)
-        for layer in self._layers():
-            found |= np.all([self._bits[offset] & mask for offset, mask in layer.places(fingerprints)], axis=0)
-        return found
+        return self._bits[_places(fingerprints)].all(axis=1)
 
     def add(self, fingerprints: np.ndarray) -> None:
-        numbers = self.n_items + np.arange(len(fingerprints))
         self.n_items += len(fingerprints)
-        layers = list(self._layers())
-        self._bits = np.pad(self._bits, (0, sum(layer.n_bits for layer in layers) // 8 - len(self._bits)))
-        for layer in layers:
-            belongs = (numbers >= layer.first_item) & (numbers < layer.first_item + layer.capacity)
-            for offset, mask in layer.places(fingerprints[belongs]):
-                np.bitwise_or.at(self._bits, offset, mask)
-
-    def _layers(self) -> Iterator[_Layer]:
-        layer = _Layer()
-        while layer.first_item < self.n_items:
-            yield layer
-            layer = layer.following()
+        if self.n_items > PAGE_LIMIT:
+            raise OverflowError("The duplicate screen is too full to stay accurate; start one with more capacity.")
+        self._bits[_places(fingerprints)] = 1
+
+
+def _places(fingerprints: np.ndarray) -> np.ndarray:
+    """Each fingerprint's bits, from the SplitMix64 generator."""
+    steps = np.arange(1, _PROBES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = fingerprints.astype(np.uint64)[:, None] + steps
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return state >> np.uint64(64 - _PAGE_BITS)

@@ -11,8 +11,9 @@ from riskloom.functions.clock import period_number
 from riskloom.functions.stats import total
 from riskloom.operators.patterns import BURST_GAP, BURST_PAYMENTS, chain_totals, link_pieces, long_chains
 from riskloom.session import in_parallel, session_settings
+from riskloom.streaming.carried import CarryOver
 from riskloom.streaming.feeds import EVENT_INSTANT, Feed
-from riskloom.streaming.sinks import CarryOver, StreamingTable, write_batch
+from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached
 
 GAPS_PER_STRETCH = 128

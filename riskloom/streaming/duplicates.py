@@ -1,5 +1,6 @@
 """Recognising resent payments: exactly for a limited time, or approximately for good."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -9,15 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.functions.clock import to_micros
-from riskloom.plans.skew import task_count
 from riskloom.schema import PAYMENT_KEY
 from riskloom.sources.tables import complete_rows
-from riskloom.streaming.bloom import GrowingBloomFilter
+from riskloom.streaming.bloom import PAGE_CAPACITY, BloomPage
 from riskloom.streaming.feeds import EVENT_INSTANT, Feed
 from riskloom.streaming.sinks import StreamingTable, append_to_table, fixed_at_first_start, write_batch
 
 _VERDICT_COLUMNS = ["record_id", "transaction_id", "maybe_duplicate"]
-_SHARDS_PER_TASK = 4
 
 
 def drop_resent(feed: Feed, progress_dir: str, table_dir: str) -> StreamingTable:
@@ -43,34 +42,35 @@ def drop_resent(feed: Feed, progress_dir: str, table_dir: str) -> StreamingTable
     return StreamingTable.of_files(feed.spark, query, table_dir, payments.schema)
 
 
-def screen_duplicates(feed: Feed, progress_dir: str, table_dir: str, shards: int | None = None) -> StreamingTable:
+def screen_duplicates(feed: Feed, progress_dir: str, table_dir: str, capacity: int = 10**9) -> StreamingTable:
     """Mark each row with an id as `maybe_duplicate` if its id, user and amount may have been seen before.
 
-    No duplicate is missed, however late it comes, and under 1% of the other rows are marked. Payments are
-    hashed into `shards` Bloom filters in Spark's state. That number is fixed when the stream first starts.
+    No duplicate is missed, however late it comes, and under 1% of the other rows are marked. The memory is a Bloom
+    filter of two bytes for each of `capacity` payments, which is fixed when the stream first starts. It lies in
+    Spark's state as small pages, and a batch touches only those of its own payments. Far beyond its capacity the
+    stream fails rather than raise more false alarms.
     """
-    wanted_shards = shards or _SHARDS_PER_TASK * task_count(feed.spark)
-    shards = fixed_at_first_start(feed.spark, progress_dir, "shards", wanted_shards)
+    pages = fixed_at_first_start(feed.spark, progress_dir, "pages", max(1, math.ceil(capacity / PAGE_CAPACITY)))
 
     def settle_local_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A copy within a chunk needs no filter and may go to any shard, so a flood of copies is spread out."""
+        """A copy within a chunk needs no filter and may go to any page, so a flood of copies is spread out."""
         for chunk in chunks:
             chunk = _mark_copies(chunk)
-            yield chunk.assign(shard=np.where(chunk["maybe_duplicate"], chunk["shard"], chunk["fingerprint"] % shards))
+            yield chunk.assign(page=np.where(chunk["maybe_duplicate"], chunk["page"], chunk["fingerprint"] % pages))
 
     rows = complete_rows(feed.rows, ["transaction_id"]).select(
         "record_id",
         "transaction_id",
         to_micros("received_at").alias("received_us"),
         F.xxhash64("transaction_id", F.isnull("user_id"), "user_id", "amount").alias("fingerprint"),
-        F.pmod(F.xxhash64("record_id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("record_id"), F.lit(pages)).alias("page"),
         F.lit(False).alias("maybe_duplicate"),
     )
     verdicts = (
         rows.mapInPandas(settle_local_copies, rows.schema)
-        .groupBy("shard")
+        .groupBy("page")
         .applyInPandasWithState(
-            _screen_shard,
+            _screen_page,
             rows.select(*_VERDICT_COLUMNS).schema,
             "bits binary, n_items bigint",
             "append",
@@ -85,9 +85,14 @@ def _mark_copies(rows: pd.DataFrame) -> pd.DataFrame:
     return in_order.assign(maybe_duplicate=in_order["maybe_duplicate"] | in_order.duplicated("fingerprint"))
 
 
-def _screen_shard(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = GrowingBloomFilter(*state.get) if state.exists else GrowingBloomFilter()
-    rows = _mark_copies(pd.concat(chunks))
+def _screen_page(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = BloomPage(*state.get) if state.exists else BloomPage()
+    rows = None
+    # Only the earliest row of each payment has to wait for the last chunk.
+    for chunk in chunks:
+        rows = _mark_copies(pd.concat([rows, chunk]))
+        yield rows.loc[rows["maybe_duplicate"], _VERDICT_COLUMNS]
+        rows = rows[~rows["maybe_duplicate"]].copy()
     fingerprints = rows["fingerprint"].to_numpy()
     rows["maybe_duplicate"] |= seen.may_contain(fingerprints)
     seen.add(fingerprints[~rows["maybe_duplicate"]])

@@ -1,66 +1,107 @@
-"""The detector's hourly features on the stream, exactly one row per payment.
+"""Model features on the stream, exactly one row per payment.
 
-A payment's window ends at the next five-minute mark, so its features are final only when the watermark has
-passed that mark. Until then the payment waits in Spark's state under its own key, which spreads a busy user's
-payments over all tasks. Released payments go through the same batch code as training and backfills.
+A payment's features are final once its five-minute pane is closed. Its rows then go through the same batch code
+as training and backfills, together with the little that is remembered of earlier ones.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from riskloom.operators.velocity import (
-    PANE,
-    PANE_SCHEMA,
-    PANES_PER_WINDOW,
-    pane_number,
-    summarise_panes,
-    with_live_features,
-)
+from riskloom.functions.clock import seconds_since
+from riskloom.operators.features import RECENT_PAYMENTS, training_features
+from riskloom.operators.velocity import PANE_SCHEMA, PANES_PER_WINDOW, merge_panes, summarise_panes, with_live_features
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
-from riskloom.streaming.feeds import EVENT_INSTANT, Feed
-from riskloom.streaming.sinks import CarryOver, StreamingTable, write_batch
+from riskloom.streaming.carried import CarryOver, KeyedTable
+from riskloom.streaming.feeds import Feed
+from riskloom.streaming.settling import Intake, Settlement, for_each_settlement
+from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached
 
-BatchHandler = Callable[[DataFrame, int], None]
+_RECENT_SCHEMA = "user_id bigint, recent array<struct<time_s: double, row_id: bigint, amount: double>>"
 
 
-def for_each_featured_batch(feed: Feed, row_key: str, progress_dir: str, handle: BatchHandler) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` with the timely rows whose `with_live_features` have become final.
+@dataclass(frozen=True)
+class FeaturedBatch:
+    """A settlement, with all the panes so far that the hourly features of its rows need."""
 
-    `row_key` is a unique column of the feed. A five-minute pane is never split over two calls. After a failure
-    a call is repeated with the same rows and id.
-    """
+    settlement: Settlement
+    panes: DataFrame
+    row_key: str
+
+    def final(self) -> DataFrame:
+        """The released rows `with_live_features`."""
+        return with_live_features(self.settlement.released, self.row_key, self.panes)
+
+    def provisional(self) -> DataFrame:
+        """The rows that begin to wait, with the features that they have if nothing else arrives for their hour."""
+        return with_live_features(self.settlement.waiting, self.row_key, self.panes)
+
+
+def for_each_featured_batch(
+    feed: Feed, intake: Intake, row_key: str, progress_dir: str, handle: Callable[[FeaturedBatch, int], None]
+) -> StreamingQuery:
+    """Call `handle(batch, batch_id)` for each batch. `row_key` is a unique column among the intake's."""
     recent_panes = CarryOver(f"{progress_dir}/panes", PANE_SCHEMA)
 
-    def add_features(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with cached(batch):
-            newest_pane = batch.agg(F.max(pane_number())).first()[0]
-            if newest_pane is None:
-                return
-            panes = summarise_panes(batch).unionByName(recent_panes.before(spark, batch_id))
-            still_needed = panes.where(F.col("pane") > newest_pane + 1 - PANES_PER_WINDOW)
-            in_parallel(
-                spark,
-                [
-                    lambda: handle(with_live_features(batch, row_key, panes), batch_id),
-                    lambda: recent_panes.save(still_needed, batch_id),
-                ],
-            )
-
-    waiting = feed.timely_rows(filled=["user_id"]).groupBy(F.window(EVENT_INSTANT, f"{PANE} microseconds"), row_key)
-    settled = waiting.agg(F.first(F.struct(*feed.rows.columns)).alias("row")).select("row.*")
-    return feed.writer(settled, f"{progress_dir}/checkpoint").foreachBatch(add_features).start()
+    def add_panes(settlement: Settlement, batch_id: int) -> None:
+        spark = settlement.arrived.sparkSession
+        parts = summarise_panes(settlement.arrived).unionByName(recent_panes.before(spark, batch_id))
+        panes = merge_panes(parts.repartition("user_id"))
+        still_needed = panes.where(F.col("pane") > settlement.first_open_pane - PANES_PER_WINDOW)
+        batch = FeaturedBatch(settlement, panes, row_key)
+        in_parallel(spark, [lambda: handle(batch, batch_id), lambda: recent_panes.save(still_needed, batch_id)])
+
+    return for_each_settlement(feed, intake, progress_dir, add_panes)
 
 
 def live_features(feed: Feed, progress_dir: str, table_dir: str, row_key: str = "record_id") -> StreamingTable:
-    """Append every timely row, with its features, to a table."""
+    """Append every timely row, with its features, to a table. The others go to `set_aside` in `progress_dir`."""
+    columns, fault = feed.rows.columns, F.when(F.isnull("user_id"), "incomplete")
+
+    def append(batch: FeaturedBatch, batch_id: int) -> None:
+        if batch.settlement.closes_panes:
+            write_batch(batch.final(), table_dir, batch_id)
+
+    intake = Intake(columns, fault, f"{progress_dir}/set_aside", columns)
     schema = with_live_features(local_table(feed.spark, [], feed.rows.schema), row_key).schema
-    query = for_each_featured_batch(
-        feed, row_key, progress_dir, lambda rows, batch_id: write_batch(rows, table_dir, batch_id)
-    )
+    query = for_each_featured_batch(feed, intake, row_key, progress_dir, append)
     return StreamingTable.of_files(feed.spark, query, table_dir, schema)
+
+
+def for_each_batch_with_training_features(
+    feed: Feed,
+    intake: Intake,
+    row_key: str,
+    history_start: datetime,
+    progress_dir: str,
+    handle: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Call `handle(rows, batch_id)` with released rows and the `training_features` that the whole stream gives them.
+
+    `time_s` counts from `history_start`. Each user's last few payments are remembered, however long ago they were.
+    """
+    last_payments = KeyedTable(f"{progress_dir}/last_payments", StructType.fromDDL(_RECENT_SCHEMA), "user_id")
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("time_s"), F.desc("row_id")))
+
+    def add_features(settlement: Settlement, batch_id: int) -> None:
+        if not settlement.closes_panes:
+            return
+        timed = {"row_id": F.col(row_key), "time_s": seconds_since(history_start, "event_time")}
+        new = settlement.released.withColumns(timed)
+        earlier = last_payments.rows_for(new, batch_id).select("user_id", F.inline("recent"))
+        with cached(new.unionByName(earlier, allowMissingColumns=True)) as both:
+            featured = training_features(both).where(F.isnotnull(row_key))
+            # The gap of the oldest recent payment reaches one row further back.
+            latest = both.withColumn("age", age).where(F.col("age") <= RECENT_PAYMENTS + 1).groupBy("user_id")
+            recent = latest.agg(F.collect_list(F.struct("time_s", "row_id", "amount")).alias("recent"))
+            steps = [lambda: handle(featured, batch_id), lambda: last_payments.upsert(recent, batch_id)]
+            in_parallel(new.sparkSession, steps)
+
+    return for_each_settlement(feed, intake, progress_dir, add_features)

@@ -1,5 +1,6 @@
 """Where a stream's rows come from: Kafka or a watched folder. To play a stored table, see `replay`."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -7,16 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.clock import HOUR, SECOND, from_instant, to_instant, to_micros
+from riskloom.functions.clock import HOUR, SECOND, from_micros, to_instant, to_micros
+from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows
 from riskloom.sources.topic import WIRE_TIME_FORMAT
 
 MAX_DELAY = HOUR
 DEFAULT_TRIGGER = "5 seconds"
+MESSAGES_PER_BATCH = 5_000_000
 EVENT_INSTANT = "event_instant"
+CLOSED = "closed"
 
+_END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
 _KAFKA_OFFSET_BITS = 47
 
+# Streaming state belongs on disk, not on the heap, and a batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def is_timely() -> Column:
     """True for a row that was received from zero to `MAX_DELAY` after it was paid."""
@@ -55,7 +68,9 @@ class Feed:
         return rows.withWatermark(EVENT_INSTANT, f"{MAX_DELAY + SECOND} microseconds")
 
     def writer(self, results: DataFrame, checkpoint_dir: str) -> DataStreamWriter:
-        """Begin a query over results derived from this feed."""
+        """Begin a query over results of this feed. Unless the session says otherwise, its state is in RocksDB."""
+        for key, value in _STATE_SETTINGS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         writer = results.writeStream.option("checkpointLocation", checkpoint_dir)
         return writer.trigger(processingTime=self.trigger) if self.trigger else writer.trigger(availableNow=True)
 
@@ -66,24 +81,48 @@ def kafka_feed(
     topic: str = "transactions",
     trigger: str | None = DEFAULT_TRIGGER,
     options: Mapping[str, str] | None = None,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> Feed:
     """Subscribe to a topic. Needs Spark's Kafka connector; `options` are passed on to it."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, **(options or {})}
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": messages_per_batch}
+    settings |= options or {}
     return Feed(messages_of_kafka(spark.readStream.load(format="kafka", **settings)), trigger)
 
 
 def messages_of_kafka(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into topic messages, with partition and offset as the id."""
+    """Turn Kafka records into topic messages, with partition and offset as the id.
+
+    A stamp is read as the end of its millisecond; otherwise a message sent at once would seem to precede its payment.
+    """
     message_id = F.shiftleft(F.col("partition").cast("long"), _KAFKA_OFFSET_BITS) + F.col("offset")
     return records.select(
         message_id.alias("message_id"),
-        from_instant("timestamp").alias("received_at"),
+        from_micros(F.unix_millis("timestamp") * 1000 + 999).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def folder_feed(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", trigger: str | None = DEFAULT_TRIGGER
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    trigger: str | None = DEFAULT_TRIGGER,
+    status_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> Feed:
-    """Watch a folder for new Parquet or JSON files."""
-    return Feed(spark.readStream.load(path, file_format, schema, **WIRE_TIME_FORMAT), trigger)
+    """Watch a folder for new Parquet or JSON files. With a `status_dir`, the feed can be `declare_finished`."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    rows = spark.readStream.load(path, file_format, schema, **WIRE_TIME_FORMAT, **limit)
+    return Feed(rows, trigger, closing_stream(spark, status_dir) if status_dir else None)
+
+
+def declare_finished(spark: SparkSession, status_dir: str) -> None:
+    """Tell a feed that has caught up that no more rows will come, so that its queries write their last hour."""
+    Folder(spark, status_dir).write_text(f"{uuid.uuid4().hex}.txt", CLOSED)
+
+
+def closing_stream(spark: SparkSession, status_dir: str) -> DataFrame:
+    """A stream that reads one status file per batch, and has a row at the end of time for one that says `CLOSED`."""
+    status = spark.readStream.option("maxFilesPerTrigger", 1).text(Folder(spark, status_dir).create().path)
+    return status.where(F.col("value") == CLOSED).select(F.expr(_END_OF_TIME).alias(EVENT_INSTANT))

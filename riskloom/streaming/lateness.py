@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from riskloom.functions.clock import DAY, period_number, to_micros
 from riskloom.plans.timelines import Extent, Timelines, running_max
 from riskloom.session import in_parallel
+from riskloom.streaming.carried import CarryOver
 from riskloom.streaming.feeds import MAX_DELAY, Feed
-from riskloom.streaming.sinks import CarryOver, StreamingTable, write_batch
+from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached
 
 _MARK_SCHEMA = "received_at timestamp_ntz, event_time timestamp_ntz"

@@ -13,8 +13,9 @@ from riskloom.functions.stats import steady_std
 from riskloom.functions.vectors import feature_name, row_per_feature
 from riskloom.schema import PAYMENT_FEATURES
 from riskloom.sources.tables import complete_rows
+from riskloom.streaming.carried import CarryOver, KeyedTable
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.sinks import CarryOver, KeyedTable, StreamingTable
+from riskloom.streaming.sinks import StreamingTable
 
 _PROFILE_SCHEMA = (
     "user_id bigint, n_txns bigint, mean_amount double, std_amount double, max_amount double, "

@@ -5,18 +5,16 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.plans.skew import task_count
 from riskloom.sources.files import Folder
-from riskloom.streaming.feeds import EVENT_INSTANT, Feed
+from riskloom.streaming.feeds import CLOSED, Feed, closing_stream
 from riskloom.workspace import scratch_folder
 
 RECORD_ORDER = ("received_at", "record_id")
 MESSAGE_ORDER = ("received_at", "message_id")
+REPORT_ORDER = ("reported_at", "outcome_id")
 
-_CLOSED = "closed"
-_END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00Z'"
 _FEWEST_ROWS_PER_FILE = 2_500
 _MOST_ROWS_PER_FILE = 250_000
 
@@ -27,7 +25,7 @@ class Replay:
     The table is range-partitioned by `order` into files, which `release` moves into a watched folder. A second
     folder gets one status file per batch; the last says that the stream is closed, which lets every open window
     finish. Releasing only some batches, and the rest later, is a stop and a restart. Leaving a `with` block
-    removes the files.
+    removes the files. The shared folder must let file times be set, as HDFS and mounted file systems do.
     """
 
     def __init__(self, table: DataFrame, order: Sequence[str] = RECORD_ORDER, batches: int = 3):
@@ -55,8 +53,7 @@ class Replay:
             self._release_batch()
             batches = batches and batches - 1
         rows = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_batch)
-        status = self._spark.readStream.option("maxFilesPerTrigger", 1).text(self._status.path)
-        closing = status.where(F.col("value") == _CLOSED).select(F.expr(_END_OF_TIME).alias(EVENT_INSTANT))
+        closing = closing_stream(self._spark, self._status.path)
         return Feed(rows.parquet(self._inbox.path), trigger=None, closing=closing)
 
     def _release_batch(self) -> None:
@@ -66,7 +63,7 @@ class Replay:
             self._clock += 1000
             self._folder.move(f"waiting/{name}", f"inbox/{name}")
             self._inbox.set_modified(name, self._clock)
-        self._status.write_text(f"{self._clock}.txt", "open" if self._waiting else _CLOSED)
+        self._status.write_text(f"{self._clock}.txt", "open" if self._waiting else CLOSED)
         self._status.set_modified(f"{self._clock}.txt", self._clock)
 
     def _subfolder(self, name: str) -> Folder:

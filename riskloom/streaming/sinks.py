@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,7 +12,6 @@ from riskloom.sources.tables import local_table, read_or_empty
 from riskloom.streaming.feeds import Feed
 
 _BATCH = "batch_id"
-_STAMP = "_batch.json"
 
 
 @dataclass(frozen=True)
@@ -65,73 +63,18 @@ def write_batch(rows: DataFrame, table_dir: str, batch_id: int, file_format: str
         rows.write.save(path, file_format, "overwrite", **options)
 
 
-@dataclass(frozen=True)
-class CarryOver:
-    """A table that each batch hands on to the next, kept in two alternating slots.
-
-    A batch reads the slot written before it and writes the other one. A retry therefore starts from the same
-    rows as the first attempt, and the space used does not grow with the number of batches.
-    """
-
-    path: str
-    schema: str | StructType
-
-    def before(self, spark: SparkSession, batch_id: float) -> DataFrame:
-        """Read what the latest earlier batch left; no rows at the start of the stream."""
-        slot = self._slot_before(spark, batch_id)
-        if slot is None:
-            return local_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/slot-{slot}")
+def batch_paths(spark: SparkSession, table_dir: str, batches: range) -> list[str]:
+    """The folders of those `batches` that wrote any. Following a table this way never lists it."""
+    table = Folder(spark, table_dir)
+    return [batch_path(table_dir, batch_id) for batch_id in batches if table.is_committed(f"{_BATCH}={batch_id}")]
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        return self.before(spark, float("inf"))
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        slot = Folder(spark, f"{self.path}/slot-{1 if self._slot_before(spark, batch_id) == 0 else 0}")
-        rows.write.mode("overwrite").parquet(slot.path)
-        slot.write_json(_STAMP, {_BATCH: batch_id})
-
-    def _slot_before(self, spark: SparkSession, batch_id: float) -> int | None:
-        folder = Folder(spark, self.path)
-        stamps = {slot: f"slot-{slot}/{_STAMP}" for slot in (0, 1)}
-        written = {folder.read_json(stamp)[_BATCH]: slot for slot, stamp in stamps.items() if folder.exists(stamp)}
-        return written.get(max((other for other in written if other < batch_id), default=None))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per `key`, into which every batch of a stream upserts its changes.
-
-    A batch writes only its own rows, and reading takes each key's newest. Every `compact_every` batches that
-    view is stored as a snapshot, after which the folders of the changes are used again.
-    """
-
-    path: str
-    schema: StructType
-    key: str
-    compact_every: int = 32
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or add rows. Batches must come without gaps; repeating the latest is harmless."""
-        turn = batch_id % self.compact_every
-        stamped = changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        stamped.write.mode("overwrite").parquet(f"{self.path}/changes/turn={turn}")
-        if turn == self.compact_every - 1:
-            self._snapshots.save(self._newest(self._snapshots.before(changes.sparkSession, batch_id)), batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read the current rows. A filter on the key reaches the files."""
-        return self._newest(self._snapshots.latest(spark)).select(*self.schema.names)
-
-    @property
-    def _snapshots(self) -> CarryOver:
-        return CarryOver(f"{self.path}/snapshot", StructType([*self.schema]).add(_BATCH, "long"))
-
-    def _newest(self, snapshot: DataFrame) -> DataFrame:
-        changes = read_or_empty(snapshot.sparkSession, f"{self.path}/changes", snapshot.schema).drop("turn")
-        newest = F.max_by(F.struct(*snapshot.drop(self.key).columns), _BATCH)
-        return snapshot.union(changes).groupBy(self.key).agg(newest.alias("row")).select(self.key, "row.*")
+def read_batches(spark: SparkSession, table_dir: str, schema: str, batches: range | None = None) -> DataFrame:
+    """Read some batches of a Parquet table, by default all."""
+    if batches is None:
+        return read_or_empty(spark, table_dir, schema).drop(_BATCH)
+    paths = batch_paths(spark, table_dir, batches)
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
 def fixed_at_first_start(spark: SparkSession, progress_dir: str, name: str, value: int) -> int:

@@ -11,11 +11,12 @@ from riskloom.functions.clock import HOUR, MINUTE, period_number, to_micros
 from riskloom.functions.stats import flag
 from riskloom.plans.skew import find_cuts
 from riskloom.plans.timelines import Extent, Timelines, running_sum
-from riskloom.plans.trailing import trailing_totals
+from riskloom.plans.trailing import digit_places, trailing_totals
 from riskloom.session import in_parallel
 from riskloom.sources.tables import complete_rows
+from riskloom.streaming.carried import CarryOver
 from riskloom.streaming.feeds import MAX_DELAY, Feed, is_timely
-from riskloom.streaming.sinks import CarryOver, StreamingTable, write_batch
+from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached
 
 LIVE_SPANS = MappingProxyType({"1m": MINUTE, "5m": 5 * MINUTE, "1h": HOUR})
@@ -77,7 +78,7 @@ def velocity_on_arrival(new: DataFrame, earlier: DataFrame, spans: Mapping[str,
     members = _in_blocks(timelines.rows)
     # A block is part of a group, so it can be oversized only if a group is.
     cuts = find_cuts(members, blocks) if timelines.cuts else None
-    totals = trailing_totals(members, blocks, spans, cuts, counted=F.col("counted"), wanted=F.col("asks"))
+    totals = trailing_totals(members, blocks, spans, cuts, F.col("counted"), F.col("asks"), digit_places(rows))
     figures = [F.sum(name).alias(name) for name in totals.drop(*blocks, "record_id").columns]
     return totals.groupBy(*group, "record_id").agg(*figures).drop(*group)
 

@@ -45,6 +45,7 @@ def write_all(folder: Path, seed: int = 7) -> None:
         ],
         "saved_models": _models(draw),
         "model_rollouts": _rollouts(),
+        "message_outcomes": _outcomes(random.Random(seed)),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -132,7 +133,8 @@ def _history_lines(draw: random.Random) -> list[dict]:
         if draw.random() < 0.5:
             fields[draw.choice([0, 1, 29])] = draw.choice(_ODD_FIELDS)
         texts.append(",".join(fields[: draw.choice([31] * 9 + [30])]) + draw.choice([""] * 8 + ["\r", ",1"]))
-    lines = enumerate(texts + texts[3:9])
+    quoted_commas = ["1," * 29 + '"12,1"', '"' + "1," * 30 + '1"', '"1,2",' + "1," * 28 + "1"]
+    lines = enumerate(texts + texts[3:9] + quoted_commas)
     return [{"line_id": number, "file_name": f"part {number % 3}.csv", "line_text": text} for number, text in lines]
 
 
@@ -165,6 +167,15 @@ def _messages(draw: random.Random) -> list[dict]:
     return messages
 
 
+def _outcomes(draw: random.Random) -> list[dict]:
+    """Reports that come early or late, tie, contradict each other, give no verdict or name no message."""
+    return [
+        {"outcome_id": number, "message_id": draw.randrange(-10, 1100), "reported_at": at(days=draw.choice([0, 9, 40]))}
+        | {"fraud_class": draw.choice([0, 0, 1, None])}
+        for number in range(1500)
+    ]
+
+
 def _scores(draw: random.Random, transactions: list[dict]) -> list[dict]:
     def score(row: dict, model: str, probability: float | None, label: int | None) -> dict:
         copied = {name: row[name] for name in ("record_id", "transaction_id", "user_id", "event_time", "amount")}

@@ -67,6 +67,12 @@ def test_profiles_catch_up_with_the_files_that_have_arrived(spark, tiny_dir, tmp
     assert_same_rows(profile_table(f"{tmp_path}/profiles").read(spark), run_sql(tiny_dir, streams_sql.USER_PROFILES))
 
 
+def test_a_finished_folder_gets_its_last_hour(spark, tiny_dir, tmp_path):
+    read_table(spark, tiny_dir, "card_txns").write.parquet(f"{tmp_path}/in")
+    run("follow", "sliding-velocity", "--finished", input=tmp_path / "in", progress=tmp_path, output=tmp_path / "out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(tiny_dir, streams_sql.SLIDING_WINDOWS))
+
+
 def test_a_promotion_is_rolled_back(spark, tiny_dir, tmp_path, capsys):
     registry = ModelRegistry(spark, str(tmp_path))
     registry.adopt(read_table(spark, tiny_dir, "saved_models"))

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.jobs.audit import log_decisions
-from riskloom.jobs.compliance import RetainedCopy, copy_for_erasure, erase_users
+from riskloom.jobs.compliance import RetainedCopy, erase_users, open_for_erasure
 from riskloom.operators import privacy
 from riskloom.queries import compliance
 from riskloom.sources.tables import publish, read_table
@@ -58,24 +58,35 @@ def test_secrets_do_not_appear_in_query_plans(spark, awkward_dir):
         assert KEY.decode() not in plan_of(rows)
 
 
-def test_no_file_holds_an_erased_user_and_a_second_run_deletes_nothing(spark, awkward_dir, tmp_path):
+def test_later_requests_reach_the_same_copies_and_a_repeated_run_deletes_nothing(spark, awkward_dir, tmp_path):
     inputs, requests = files_below(awkward_dir), read_table(spark, awkward_dir, "erasure_requests")
-    copies = copy_for_erasure(spark, awkward_dir, tmp_path)
-    erase_users(copies, requests)
+    for asked in (requests.where("user_id = 3"), requests):
+        erase_users(open_for_erasure(spark, awkward_dir, tmp_path), asked)
     on_disk = spark.read.schema("user_id bigint").parquet(str(tmp_path), recursiveFileLookup=True)
     assert on_disk.join(requests, "user_id").isEmpty()
+    files, copies = files_below(tmp_path), open_for_erasure(spark, awkward_dir, tmp_path)
     for copy in copies:
         original = read_table(spark, awkward_dir, copy.name)
         assert_same_rows(copy.read(), original.join(requests, "user_id", "anti").select(*original.columns))
 
-    files = files_below(tmp_path)
     assert {row["rows_erased"] for row in erase_users(copies, requests).collect()} == {0}
     assert (files_below(tmp_path), files_below(awkward_dir)) == (files, inputs)
 
 
+def test_a_folder_that_is_no_stored_copy_is_refused(spark, awkward_dir, tmp_path):
+    (tmp_path / "cardholders").mkdir()
+    with pytest.raises(FileExistsError):
+        open_for_erasure(spark, awkward_dir, tmp_path)
+
+
 def test_a_purge_removes_expired_dates_and_touches_no_other(spark, awkward_dir, tmp_path):
-    copy = RetainedCopy(read_table(spark, awkward_dir, "card_txns"), tmp_path)
+    transactions = read_table(spark, awkward_dir, "card_txns")
+    copy = RetainedCopy(transactions, tmp_path)
+    assert copy.purge(date(2025, 3, 24), 20) == (["2025-03-03"], [])
     kept = {name: time for name, time in files_below(copy.path).items() if name >= "store_date=2025-03-10"}
-    assert copy.purge(date(2025, 3, 24), 14)[-1] == "2025-03-09"
-    assert copy.purge(date(2025, 3, 24), 14) == []
+    assert copy.purge(date(2025, 3, 24), 14).removed[-1] == "2025-03-09"
+
+    later_run = RetainedCopy(transactions, tmp_path)
+    assert later_run.purge(date(2025, 3, 24), 14) == ([], [])
+    assert later_run.purge(date(2025, 3, 25), 14) == ([], [f"{copy.path}/store_date=2025-03-10"])
     assert files_below(copy.path) == kept != {}

@@ -1,5 +1,8 @@
 """The live detector from end to end."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -8,13 +11,13 @@ from pyspark.sql import functions as F
 from riskloom.jobs.detector import Detector, load_for_serving, train_and_serve
 from riskloom.ml.linear import PLAIN, VELOCITY, LinearModel, Term
 from riskloom.operators.velocity import with_live_features
-from riskloom.queries import streams, streams_sql
+from riskloom.queries import serving_sql, streams, streams_sql
 from riskloom.queries.inputs import HISTORY_START, topic_replay
-from riskloom.schema import SCORE
+from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
 from riskloom.sources.tables import read_table, table_path
-from riskloom.sources.topic import parse_messages
-from riskloom.streaming.feeds import is_timely
-from tests.support import assert_same_rows, forget_last_commit, frame, roc_area, run_sql
+from riskloom.sources.topic import CAPTURE_SCHEMA, encode_messages, parse_messages
+from riskloom.streaming.feeds import declare_finished, folder_feed, is_timely
+from tests.support import assert_same_rows, forget_last_commit, frame, roc_area, run_sql, table_of
 
 
 def test_all_outputs_are_complete_after_a_crash(spark, awkward_dir, tmp_path, capsys):
@@ -33,6 +36,46 @@ def test_all_outputs_are_complete_after_a_crash(spark, awkward_dir, tmp_path, ca
     assert sum(announced) == detector.alerts().count()
 
 
+def test_a_running_detector_accounts_for_every_message_of_a_watched_folder(spark, awkward_dir, tmp_path, capsys):
+    start, inbox, status = datetime(1969, 12, 31, 22), tmp_path / "inbox", f"{tmp_path}/status"
+    models = table_path(awkward_dir, "saved_models")
+    detector = Detector(spark, models, f"{tmp_path}/progress", tmp_path, threshold=0, console_seconds=0.2)
+
+    def send(message_id: int, paid: int, received: int) -> None:
+        times = {"event_time": start + timedelta(minutes=paid), "received_at": start + timedelta(minutes=received)}
+        row = {"record_id": message_id, "transaction_id": "T1", "user_id": 1, **dict.fromkeys(PAYMENT_FEATURES, 1.0)}
+        encode_messages(table_of(spark, "card_txns", [row | times])).write.mode("append").parquet(str(inbox))
+        wait_until(lambda: detector.last_batch() == message_id)
+
+    def wait_until(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    inbox.mkdir()
+    new_feed = partial(folder_feed, spark, str(inbox), CAPTURE_SCHEMA, status_dir=status)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(detector.run, new_feed(trigger="1 second"))
+        try:
+            send(0, paid=0, received=0)
+            assert detector.scores().isEmpty() and detector.statistics().first()["window_start"] == start
+            send(1, paid=90, received=90)
+            wait_until(lambda: "1 new fraud alerts" in capsys.readouterr().out)
+            send(2, paid=2, received=60)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert detector.set_aside().select("message_id", "reason").collect() == [(2, "lagging")]
+    assert detector.statistics().count() == 2
+
+    declare_finished(spark, status)
+    detector.run(new_feed(trigger=None))
+    assert list(frame(detector.scores(), "message_id").index) == [0, 1]
+    assert [row["total_transactions"] for row in detector.statistics().collect()] == [1, 1]
+
+
 @pytest.mark.parametrize("classifier", ["logistic_regression", "random_forest"])
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, awkward_dir, tmp_path, classifier):
     history = read_table(spark, awkward_dir, "card_history")
@@ -51,6 +94,12 @@ def test_a_newly_trained_model_finds_the_saved_models_alerts(spark, data_dir):
     assert roc_area(scores.index.isin(alerts), scores) > 0.9
 
 
+def test_a_served_forest_finds_the_reported_fraud(spark, data_dir):
+    outcomes = frame(run_sql(data_dir, serving_sql.FINAL_OUTCOMES), "message_id")
+    judged = frame(streams.stream_forest_scores(spark, data_dir), "message_id").join(outcomes, how="inner")
+    assert roc_area(judged[LABEL], judged[SCORE]) > 0.85
+
+
 @pytest.mark.parametrize(("feature_set", "feature"), [(VELOCITY, "pca_magnitude"), (PLAIN, "amount_zscore")])
 def test_a_model_that_needs_more_than_the_stream_has_is_refused(spark, tmp_path, feature_set, feature):
     LinearModel(1, feature_set, 0.0, (Term("v1", 1.0, 1.0), Term(feature, 1.0, 1.0))).save(spark, f"{tmp_path}/model")

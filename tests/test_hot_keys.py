@@ -101,7 +101,7 @@ def test_a_salted_look_up_equals_the_plain_join(spark, rows, how):
 
 
 def test_a_huge_amount_leaves_no_trace_in_later_spans(spark):
-    amounts = [9e14, 0.01, 0.004, 0.02]
+    amounts = [9e14, 0.01, 0.004, 0.02, 1e30, 2e9, -1e40, 1e18, 1.7e308, 5e-324, 0.0, -0.1]
     payments = [(1, number, 100 * number, amount) for number, amount in enumerate(amounts)]
     rows = local_table(spark, payments, "user_id int, record_id bigint, event_us bigint, amount double")
     totals = trailing_totals(rows, ["user_id"], {"short": 10}, cuts=None)

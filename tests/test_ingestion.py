@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import re
+import shutil
 from datetime import UTC, date, datetime
 
 import pytest
@@ -112,11 +113,11 @@ def test_only_strict_json_of_the_right_kind_fills_a_field(spark):
     assert [outcome for outcome in found if outcome not in expected.values()] == []
 
 
-def test_kafka_records_become_messages_with_distinct_ids(spark):
+def test_kafka_records_get_distinct_ids_and_arrive_at_the_end_of_their_millisecond(spark):
     sent = [(partition, 7, at(hours=5).replace(tzinfo=UTC), '{"é": 1}'.encode()) for partition in (0, 2)]
     topic = local_table(spark, sent, "partition int, offset bigint, timestamp timestamp, value binary")
     first, second = records(messages_of_kafka(topic), "message_id")
-    assert first == {"message_id": 7, "received_at": at(hours=5), "payload": '{"é": 1}'}
+    assert first == {"message_id": 7, "received_at": at(hours=5, microseconds=999), "payload": '{"é": 1}'}
     assert second["message_id"] > 7
 
 
@@ -133,3 +134,17 @@ def test_loads_may_overlap_repeat_and_come_in_any_order(spark, awkward_dir, tmp_
     assert_same_rows(store.daily_totals(), run_sql(awkward_dir, ingestion_sql.STORED_PAYMENTS_PER_DATE))
     assert_same_rows(store.rejected(), transactions.where("transaction_id IS NULL OR event_time IS NULL"))
     assert re.search(r"PartitionFilters: \[.*2025-03-09", plan_of(store.payments(date(2025, 3, 9))))
+
+
+def test_a_crash_while_dates_are_replaced_loses_no_payment(spark, awkward_dir, tmp_path, monkeypatch):
+    def crash_between_deleting_and_moving(*_):
+        shutil.rmtree(tmp_path / "payments" / "event_date=2025-03-09")
+        raise OSError("made-up crash")
+
+    transactions, store = read_table(spark, awkward_dir, "card_txns"), HistoryStore(spark, str(tmp_path))
+    store.load(transactions.where("record_id < 500"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(HistoryStore, "_replace_dates", crash_between_deleting_and_moving)
+        store.load(transactions.where("record_id >= 500"))
+    store.load(transactions.where("record_id >= 500"))
+    assert_same_rows(store.daily_totals(), run_sql(awkward_dir, ingestion_sql.STORED_PAYMENTS_PER_DATE))

@@ -19,6 +19,8 @@ from riskloom.queries import (
     ingestion_sql,
     monitoring,
     monitoring_sql,
+    serving,
+    serving_sql,
     streams,
     streams_sql,
     training,
@@ -75,6 +77,9 @@ STATEMENTS = {
     streams.stream_burst_sessions: streams_sql.BURST_SESSIONS,
     streams.stream_user_profiles: streams_sql.USER_PROFILES,
     streams.stream_baseline_merge: streams_sql.HOURLY_BASELINES,
+    serving.live_quality_job: serving_sql.DAILY_QUALITY,
+    serving.live_dashboard_job: serving_sql.LIVE_PANELS,
+    serving.live_audit_job: serving_sql.MESSAGE_DECISIONS,
     monitoring.dashboard_refresh_job: monitoring_sql.HEADLINE_FIGURES,
     monitoring.flow_last_60_minutes: monitoring_sql.RECENT_FLOW,
     monitoring.risk_histogram: monitoring_sql.RISK_HISTOGRAM,

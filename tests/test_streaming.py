@@ -13,10 +13,11 @@ from riskloom.sources.alerts import read_log
 from riskloom.sources.tables import read_table
 from riskloom.streaming import bursts, duplicates, features, lateness, profiles, trailing, windows
 from riskloom.streaming.alerts import AlertOutputs, deliver_alerts
-from riskloom.streaming.bloom import GrowingBloomFilter
+from riskloom.streaming.bloom import PAGE_LIMIT, BloomPage
+from riskloom.streaming.carried import CarryOver, KeyedTable
 from riskloom.streaming.ingest import ingest_topic, read_ingested
 from riskloom.streaming.replay import MESSAGE_ORDER, Replay
-from riskloom.streaming.sinks import CarryOver, KeyedTable, run_to_end
+from riskloom.streaming.sinks import run_to_end
 from tests.support import assert_same_rows, at, files_below, forget_last_commit, frame, run_sql, table_of
 
 TRUE_DUPLICATES = """
@@ -76,7 +77,9 @@ def transactions(spark, awkward_dir):
 def test_a_crash_changes_nothing_and_little_state_remains(spark, awkward_dir, transactions, tmp_path, job, sql):
     table, expected = table_after_a_crash(spark, transactions, job, tmp_path), run_sql(awkward_dir, sql)
     assert_same_rows(table.read().select(*expected.column_names), expected)
-    assert sum(state["numRowsTotal"] for state in table.query.lastProgress["stateOperators"]) < 50
+    states = table.query.lastProgress["stateOperators"]
+    assert sum(state["numRowsTotal"] for state in states) < 50
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in states)
 
 
 def test_every_row_is_either_on_time_or_diverted(spark, awkward_dir, transactions, tmp_path):
@@ -132,15 +135,17 @@ def test_the_duplicate_screen_remembers_across_a_crash(spark, awkward_dir, trans
     assert_screened(table.read(), awkward_dir)
 
 
-def test_a_grown_bloom_filter_stays_small_and_accurate():
-    seen, unseen = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 120_000))
-    memory = GrowingBloomFilter()
+def test_a_bloom_page_keeps_its_size_and_refuses_more_than_it_can_tell_apart():
+    seen, unseen = np.split(np.random.default_rng(0).integers(-(2**63), 2**63, 120_000), [PAGE_LIMIT])
+    page = BloomPage()
     for batch in np.array_split(seen, 7):
-        memory = GrowingBloomFilter(memory.to_bytes(), memory.n_items)
-        memory.add(batch)
-    assert memory.may_contain(seen).all()
-    assert memory.may_contain(unseen).mean() < 0.01
-    assert len(memory.to_bytes()) < 4 * len(seen)
+        page = BloomPage(page.to_bytes(), page.n_items)
+        page.add(batch)
+    assert page.may_contain(seen).all()
+    assert page.may_contain(unseen).mean() < 0.01
+    assert len(page.to_bytes()) == 2048
+    with pytest.raises(OverflowError):
+        page.add(unseen[:1])
 
 
 def test_bursts_are_joined_across_stretches_and_batches(spark, tmp_path):
@@ -173,12 +178,14 @@ def test_a_retried_batch_is_handed_the_same_rows_again(spark, tmp_path):
     assert carried.latest(spark).count() == 5
 
 
-def test_upserts_survive_compactions_and_retries(spark, tmp_path):
+def test_upserts_survive_compactions_and_retries_and_disturb_no_reader(spark, tmp_path):
     def changes(batch_id):
-        return spark.range(batch_id, 6, numPartitions=1).withColumn("changed_in", F.lit(batch_id))
+        return spark.range(batch_id, 13, numPartitions=1).withColumn("changed_in", F.lit(batch_id))
 
-    table = KeyedTable(str(tmp_path), changes(0).schema, "id", compact_every=2)
-    for batch_id in (0, 1, 2, 3, 3, 4):
+    table, readers = KeyedTable(str(tmp_path), changes(0).schema, "id", compact_every=2), {}
+    for batch_id in (0, 1, 2, 3, 3, *range(4, 12)):
         table.upsert(changes(batch_id), batch_id)
-    assert dict(table.read(spark).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
-    assert len(list(tmp_path.glob("changes/*"))) == 2
+        readers[batch_id] = table.read(spark)
+    for opened_in in (5, 11):
+        assert dict(readers[opened_in].collect()) == {key: min(key, opened_in) for key in range(13)}
+    assert (len(list(tmp_path.glob("slot-*"))), len(files_below(tmp_path / "notes"))) == (10, 8)
