@@ -26,9 +26,9 @@ from riskloom.sources.tables import complete_rows, publish
 from riskloom.sources.topic import CAPTURE_SCHEMA, MESSAGE_FIELDS, parse_messages
 from riskloom.streaming.alerts import AlertOutputs
 from riskloom.streaming.carried import CarryOver, Notes
-from riskloom.streaming.features import FeaturedBatch, for_each_featured_batch
+from riskloom.streaming.features import with_hourly_features
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.settling import Intake, last_settled_batch
+from riskloom.streaming.settling import Intake, Settlement, for_each_settlement, last_settled_batch
 from riskloom.streaming.sinks import read_batches, run_to_end, write_batch
 from riskloom.workspace import cached
 
@@ -89,8 +89,14 @@ class Detector:
         """Load the model and start the one query that reads and parses the topic for all outputs."""
         model = load_for_serving(self.spark, self.model_path, VELOCITY)
         intake = message_intake(f"{self.output_dir}/set_aside" if "set_aside" in self.outputs else None)
-        parsed = messages.with_rows(parse_messages(messages.rows))
-        return for_each_featured_batch(parsed, intake, "message_id", self._scoring_dir, partial(self._handle, model))
+        steps = [with_hourly_features("message_id", self._scoring_dir, partial(self._write_final, model))]
+        if "statistics" in self.outputs:
+            steps.append(partial(self._write_open_minutes, model))
+
+        def handle(settlement: Settlement, batch_id: int) -> None:
+            in_parallel(self.spark, [partial(step, settlement, batch_id) for step in steps])
+
+        return for_each_settlement(messages.with_rows(parse_messages(messages.rows)), intake, self._scoring_dir, handle)
 
     def last_batch(self) -> int:
         """The id of the latest batch whose outputs are complete; -1 if there is none."""
@@ -100,7 +106,10 @@ class Detector:
         return self.alert_outputs.read(self.spark)
 
     def statistics(self) -> DataFrame:
-        """Read the figures up to the current minute. One that is not final yet counts the scores on arrival."""
+        """Read the figures up to the current minute.
+
+        Until a minute is final, its risks and alerts are estimates from the velocity within each message's own batch.
+        """
         provisional = self._open_minutes.latest(self.spark)
         final = read_batches(self.spark, f"{self.output_dir}/statistics", _STATISTICS_SCHEMA)
         return final.union(provisional.join(final, "window_start", "anti"))
@@ -123,12 +132,8 @@ class Detector:
     def _open_minutes(self) -> CarryOver:
         return CarryOver(f"{self.output_dir}/open_minutes", _STATISTICS_SCHEMA)
 
-    def _handle(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
-        is_due = {self._write_final: batch.settlement.closes_panes, self._write_open: "statistics" in self.outputs}
-        in_parallel(self.spark, [partial(write, model, batch, batch_id) for write in is_due if is_due[write]])
-
-    def _write_final(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
-        with cached(_decide(model, batch.final(), self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
+    def _write_final(self, model: Model, featured: DataFrame, batch_id: int) -> None:
+        with cached(_decide(model, featured, self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
             # A batch holds whole five-minute panes, so the figures of its minutes are final.
             minutes = minute_statistics(rows).hint("rebalance")
             writes = {
@@ -138,10 +143,10 @@ class Detector:
             }
             in_parallel(rows.sparkSession, [write for name, write in writes.items() if name in self.outputs])
 
-    def _write_open(self, model: Model, batch: FeaturedBatch, batch_id: int) -> None:
-        fresh = minute_statistics(_decide(model, batch.provisional(), self.threshold))
+    def _write_open_minutes(self, model: Model, settlement: Settlement, batch_id: int) -> None:
+        fresh = minute_statistics(_decide(model, with_live_features(settlement.waiting, "message_id"), self.threshold))
         parts = fresh.union(self._open_minutes.before(fresh.sparkSession, batch_id))
-        is_open = to_micros("window_start") >= batch.settlement.first_open_pane * PANE
+        is_open = to_micros("window_start") >= settlement.first_open_pane * PANE
         self._open_minutes.save(merge_minutes(parts.where(is_open)), batch_id)
 
     def _print_new_alerts(self) -> None:

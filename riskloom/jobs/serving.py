@@ -28,8 +28,9 @@ from riskloom.sources.files import Folder
 from riskloom.sources.tables import complete_rows, local_table, publish
 from riskloom.sources.topic import parse_messages
 from riskloom.streaming.carried import KeyedTable
-from riskloom.streaming.features import for_each_batch_with_training_features
+from riskloom.streaming.features import with_training_features
 from riskloom.streaming.feeds import Feed
+from riskloom.streaming.settling import for_each_settlement
 from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached, checkpoint
 
@@ -65,7 +66,8 @@ def serve_trained_model(
             message_alerts(output_dir).deliver(scored.where("is_fraud = 1"), batch_id)
 
     parsed, intake = messages.with_rows(parse_messages(messages.rows)), message_intake(f"{output_dir}/set_aside")
-    query = for_each_batch_with_training_features(parsed, intake, "message_id", history_start, progress_dir, score)
+    handle = with_training_features("message_id", history_start, progress_dir, score)
+    query = for_each_settlement(parsed, intake, progress_dir, handle)
     return StreamingTable.of_files(messages.spark, query, table_dir, schema)
 
 

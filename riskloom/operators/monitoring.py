@@ -9,6 +9,7 @@ from riskloom.functions.clock import HOUR, MINUTE, date_of, from_micros, millis_
 from riskloom.functions.stats import approximate_quantiles, ratio, total
 from riskloom.operators.evaluation import outcome_counts, quality_scores
 from riskloom.plans.distributions import equal_width_bin, histogram
+from riskloom.plans.skew import broadcast_if_few
 from riskloom.policy import ALERT_THRESHOLD
 from riskloom.schema import SCORE
 
@@ -81,10 +82,10 @@ def merge_minutes(parts: DataFrame) -> DataFrame:
 
 
 def latest_scores(scores: DataFrame, minutes: int = 60) -> DataFrame:
-    """Keep each model's last minutes, all that `recent_flow` needs. One row per model is broadcast."""
+    """Keep each model's last minutes, all that `recent_flow` needs."""
     ends = scores.groupBy("model_name").agg(F.max("event_time").alias("_end"))
     is_recent = to_micros("_end") - to_micros("event_time") < minutes * MINUTE
-    return scores.join(F.broadcast(ends), "model_name").where(is_recent).drop("_end")
+    return scores.join(broadcast_if_few(ends, ends.count()), "model_name").where(is_recent).drop("_end")
 
 
 def recent_flow(scores: DataFrame, minutes: int = 60, threshold: float = ALERT_THRESHOLD) -> DataFrame:

@@ -48,13 +48,6 @@ def summarise_panes(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_panes(panes: DataFrame) -> DataFrame:
-    """Combine the few `PANE_SCHEMA` rows that describe parts of the same pane."""
-    return panes.groupBy("user_id", "pane").agg(
-        F.sum("n_rows").alias("n_rows"), moments.merge_all(F.sort_array(F.collect_list("amounts"))).alias("amounts")
-    )
-
-
 def with_live_features(
     transactions: DataFrame, row_key: str, panes: DataFrame | None = None, high_velocity: int = HIGH_VELOCITY
 ) -> DataFrame:

@@ -5,84 +5,63 @@ as training and backfills, together with the little that is remembered of earlie
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import seconds_since
 from riskloom.operators.features import RECENT_PAYMENTS, training_features
-from riskloom.operators.velocity import PANE_SCHEMA, PANES_PER_WINDOW, merge_panes, summarise_panes, with_live_features
+from riskloom.operators.velocity import PANE_SCHEMA, PANES_PER_WINDOW, summarise_panes, with_live_features
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
 from riskloom.streaming.carried import CarryOver, KeyedTable
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.settling import Intake, Settlement, for_each_settlement
+from riskloom.streaming.settling import Intake, Settlement, SettlementHandler, for_each_settlement
 from riskloom.streaming.sinks import StreamingTable, write_batch
 from riskloom.workspace import cached
 
 _RECENT_SCHEMA = "user_id bigint, recent array<struct<time_s: double, row_id: bigint, amount: double>>"
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-@dataclass(frozen=True)
-class FeaturedBatch:
-    """A settlement, with all the panes so far that the hourly features of its rows need."""
 
-    settlement: Settlement
-    panes: DataFrame
-    row_key: str
+def with_hourly_features(row_key: str, progress_dir: str, handle: BatchHandler) -> SettlementHandler:
+    """Call `handle(rows, batch_id)` with a settlement's released rows `with_live_features`, if it closes any pane.
 
-    def final(self) -> DataFrame:
-        """The released rows `with_live_features`."""
-        return with_live_features(self.settlement.released, self.row_key, self.panes)
-
-    def provisional(self) -> DataFrame:
-        """The rows that begin to wait, with the features that they have if nothing else arrives for their hour."""
-        return with_live_features(self.settlement.waiting, self.row_key, self.panes)
-
-
-def for_each_featured_batch(
-    feed: Feed, intake: Intake, row_key: str, progress_dir: str, handle: Callable[[FeaturedBatch, int], None]
-) -> StreamingQuery:
-    """Call `handle(batch, batch_id)` for each batch. `row_key` is a unique column among the intake's."""
+    `row_key` is a unique column. Only the summaries of the last hour's closed panes are remembered.
+    """
     recent_panes = CarryOver(f"{progress_dir}/panes", PANE_SCHEMA)
 
-    def add_panes(settlement: Settlement, batch_id: int) -> None:
-        spark = settlement.arrived.sparkSession
-        parts = summarise_panes(settlement.arrived).unionByName(recent_panes.before(spark, batch_id))
-        panes = merge_panes(parts.repartition("user_id"))
-        still_needed = panes.where(F.col("pane") > settlement.first_open_pane - PANES_PER_WINDOW)
-        batch = FeaturedBatch(settlement, panes, row_key)
-        in_parallel(spark, [lambda: handle(batch, batch_id), lambda: recent_panes.save(still_needed, batch_id)])
+    def add_features(settlement: Settlement, batch_id: int) -> None:
+        if not settlement.closes_panes:
+            return
+        with cached(settlement.released) as rows:
+            panes = summarise_panes(rows).unionByName(recent_panes.before(rows.sparkSession, batch_id))
+            still_needed = panes.where(F.col("pane") > settlement.first_open_pane - PANES_PER_WINDOW)
+            steps = [
+                lambda: handle(with_live_features(rows, row_key, panes), batch_id),
+                lambda: recent_panes.save(still_needed, batch_id),
+            ]
+            in_parallel(rows.sparkSession, steps)
 
-    return for_each_settlement(feed, intake, progress_dir, add_panes)
+    return add_features
 
 
 def live_features(feed: Feed, progress_dir: str, table_dir: str, row_key: str = "record_id") -> StreamingTable:
     """Append every timely row, with its features, to a table. The others go to `set_aside` in `progress_dir`."""
     columns, fault = feed.rows.columns, F.when(F.isnull("user_id"), "incomplete")
-
-    def append(batch: FeaturedBatch, batch_id: int) -> None:
-        if batch.settlement.closes_panes:
-            write_batch(batch.final(), table_dir, batch_id)
-
+    append = with_hourly_features(row_key, progress_dir, lambda rows, batch_id: write_batch(rows, table_dir, batch_id))
     intake = Intake(columns, fault, f"{progress_dir}/set_aside", columns)
+    query = for_each_settlement(feed, intake, progress_dir, append)
     schema = with_live_features(local_table(feed.spark, [], feed.rows.schema), row_key).schema
-    query = for_each_featured_batch(feed, intake, row_key, progress_dir, append)
     return StreamingTable.of_files(feed.spark, query, table_dir, schema)
 
 
-def for_each_batch_with_training_features(
-    feed: Feed,
-    intake: Intake,
-    row_key: str,
-    history_start: datetime,
-    progress_dir: str,
-    handle: Callable[[DataFrame, int], None],
-) -> StreamingQuery:
+def with_training_features(
+    row_key: str, history_start: datetime, progress_dir: str, handle: BatchHandler
+) -> SettlementHandler:
     """Call `handle(rows, batch_id)` with released rows and the `training_features` that the whole stream gives them.
 
     `time_s` counts from `history_start`. Each user's last few payments are remembered, however long ago they were.
@@ -104,4 +83,4 @@ def for_each_batch_with_training_features(
             steps = [lambda: handle(featured, batch_id), lambda: last_payments.upsert(recent, batch_id)]
             in_parallel(new.sparkSession, steps)
 
-    return for_each_settlement(feed, intake, progress_dir, add_features)
+    return add_features

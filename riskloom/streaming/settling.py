@@ -42,21 +42,18 @@ class Intake:
 
 @dataclass(frozen=True)
 class Settlement:
-    """A batch's usable rows, and all the rows of the five-minute panes that it closes, if it closes any."""
+    """The rows of a batch that begin to wait, and all rows of the five-minute panes that it closes, if any."""
 
-    arrived: DataFrame
+    waiting: DataFrame
     released: DataFrame
     first_open_pane: int
     closes_panes: bool
 
-    @property
-    def waiting(self) -> DataFrame:
-        return self.arrived.where(pane_number() >= self.first_open_pane)
 
+SettlementHandler = Callable[[Settlement, int], None]
 
-def for_each_settlement(
-    feed: Feed, intake: Intake, progress_dir: str, handle: Callable[[Settlement, int], None]
-) -> StreamingQuery:
+
+def for_each_settlement(feed: Feed, intake: Intake, progress_dir: str, handle: SettlementHandler) -> StreamingQuery:
     """Call `handle(settlement, batch_id)` for each batch. After a failure a call is repeated with the same rows.
 
     A pane closes once a row has come that was paid `MAX_DELAY` after its end, and all close when the feed does.
@@ -80,15 +77,15 @@ def for_each_settlement(
             due = [f"{slots}-{slot}" for slot, first, _ in held if max(first, was_open) < first_open]
             earlier = spark.read.schema(arrived.schema).parquet(*due) if due else local_table(spark, [], arrived.schema)
             released = arrived.union(earlier).where(pane_number().between(was_open, first_open - 1))
-            settlement = Settlement(arrived, released, first_open, first_open > was_open)
+            waiting = arrived.where(pane_number() >= first_open)
 
-            actions = [lambda: handle(settlement, batch_id)]
+            actions = [lambda: handle(Settlement(waiting, released, first_open, first_open > was_open), batch_id)]
             still_held = [entry for entry in held if entry[-1] >= first_open]
             if newest is not None and newest >= first_open:
                 # A retry needs the slots that this batch empties, so only the next one may use them again.
                 free = next(slot for slot in count() if all(slot != taken for taken, _, _ in held))
                 still_held.append((free, oldest, newest))
-                actions.append(lambda: settlement.waiting.write.parquet(f"{slots}-{free}", "overwrite"))
+                actions.append(lambda: waiting.write.parquet(f"{slots}-{free}", "overwrite"))
             if has_faults and intake.set_aside_dir:
                 unusable = judged.where(is_row & F.isnotnull("reason")).select(*intake.set_aside_columns, "reason")
                 actions.append(lambda: write_batch(unusable, intake.set_aside_dir, batch_id))
