@@ -4,6 +4,7 @@ Every stage is a function of `(spark, docs, sf_dir)` that works on all that the
 return the columns of `documents`. Further columns are dropped, and an empty table passes through as an empty one.
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.jaccard import drop_near_duplicates
 from riskloom.llm.mixing import mix_sources
-from riskloom.llm.packing import pack_documents
+from riskloom.llm.packing import assemble_sequences, pack_documents
 from riskloom.llm.quality import keep_good_documents
 from riskloom.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE, cycled_weights, read_corpus_table
 from riskloom.llm.substrings import remove_repeated_passages
 from riskloom.llm.tokens import read_tokenizer
+from riskloom.session import build_session
 from riskloom.workspace import staged
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -81,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with latest.pop_all():
                 docs = latest.enter_context(staged(prepare(spark, docs, sf_dir), name))
         return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet table for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up the last sequence")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), arguments.data)
+    assemble_sequences(pieces, arguments.pad_id).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
