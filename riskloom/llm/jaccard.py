@@ -6,7 +6,7 @@ segment, or on one but for a single token. The join goes through four steps:
 1. Screening. A document with more than H segment subsets that nobody else has is settled at no cost. That is most
    of a corpus, and spares it the much larger one-deletion index.
 2. Probing. The others, each distinct set once, index their subsets and one-deletion neighbourhoods. Each spends
-   its H + 1 steps on the shortest inverted lists, and so steers round boilerplate.
+   its H + 1 steps on the shortest inverted lists, and so avoids boilerplate.
 3. Verifying. Lists are pooled under the first set that probes them, and intersected exactly in tiles of bounded
    size. A tile reports a spanning forest, never its pairs.
 4. Finishing. Where a pool took several tiles, its sets outside the largest component are held against all of it.
@@ -181,14 +181,17 @@ class _Verifier:
         """Tiles that hold every link which the components `found` still lack.
 
         Both ends of a link probe for each other, so the end in the lesser component is enough. That end is never in
-        the greatest component of the pool where it finds the other. Pools whose leaders are linked count as one.
+        the greatest component of the pool where it finds the other. Pools that consist mostly of the same component
+        overlap, and count as one area.
         """
         keep = self._keep
+        labelled = keep(component_of(pools, found, "node", "label"))
+        most_counted = F.max(F.struct("count", "label"))["label"]
+        areas = keep(labelled.groupBy("leader", "label").count().groupBy("leader").agg(most_counted.alias("area")))
+        in_areas = labelled.join(areas, "leader").groupBy("area", "node", "weight", "label")
         sizes = keep(found.groupBy(F.col("component").alias("label")).count())
-        in_areas = component_of(pools, found, "leader", "area").groupBy("area", "node", "weight")
-        labelled = component_of(in_areas.agg(F.max("probes").alias("probes")), found, "node", "label")
-        members = keep(labelled.join(sizes, "label", "left"))
-        greatest = keep(members.groupBy("area").agg(F.max(F.struct("count", "label"))["label"].alias("greatest")))
+        members = keep(in_areas.agg(F.max("probes").alias("probes")).join(sizes, "label", "left"))
+        greatest = keep(members.groupBy("area").agg(most_counted.alias("greatest")))
         members = members.join(greatest, "area").withColumn("seeks", F.expr("probes AND label != greatest"))
         grids = keep(
             members.groupBy("area")
