@@ -9,16 +9,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import offsets_of, text_slices, utf8_texts
+from riskloom.llm.text import offsets_of, text_slices
 from riskloom.llm.tokens import ID_BYTES, pack_ids, text_encoder
 from riskloom.plans.skew import broadcast_if_few
 from riskloom.sources.tables import local_table
 from riskloom.workspace import stage
 
+_TEXT_BYTES_AT_ONCE = 2**23
 _TOKENIZED = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
 
 
@@ -76,17 +78,17 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
 def _tokenize(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encode, ending, so_far = None, pack_ids([end_id]), 0
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
         encode = encode or text_encoder(tokenizer)
-        ids = [encode(text) + ending for text in utf8_texts(batch["text"])]
-        counts = np.array([len(one) // ID_BYTES for one in ids], np.int64)
+        ids = pc.binary_join_element_wise(encode(batch["text"]), ending, b"")
+        counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "part": np.full(len(ids), TaskContext.get().partitionId(), np.int32),
                 "before": so_far + offsets_of(counts)[:-1],
                 "doc_tokens": counts,
-                "ids": pa.array(ids, pa.binary()),
+                "ids": ids,
             }
         )
         so_far += int(counts.sum())

@@ -46,18 +46,18 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(or_empty(text), r"\s\s+|[\t-\r]", " "))
 
 
-def slices_of(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about two megabytes, which bounds a task's working arrays."""
+def slices_of(batch: pa.RecordBatch, row_bytes: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about `size` bytes, which bounds a task's working arrays."""
     weights = row_bytes.astype(np.int64) + _ROW_BYTES
-    numbers = (np.cumsum(weights) - weights) // _SLICE_BYTES
+    numbers = (np.cumsum(weights) - weights) // size
     for first, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers)]):
         yield batch.slice(first, end - first)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The `slices_of` batches by the size of their column `text`."""
     for batch in batches:
-        yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size)
 
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:

@@ -5,18 +5,21 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 64
-_SHORT_WORD_BYTES = 7
+_REMEMBERED_WORDS = 400_000
 
-# Latin letters, then closing punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+# A plain word is Latin letters, then any closing punctuation.
+_CLOSING_MARKS = ".,;:!?#$%&*"
+_LATIN_LETTERS = "".join(chr(code) for code in (*range(0x80), *range(0xC0, 0x100)) if chr(code).isalpha())
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]{{1,40}}[{_CLOSING_MARKS}]*$"
 
 # The steps of a tokenizer that lower-cases, drops white space and encodes each run of letters on its own.
 _WORDWISE_NORMALIZERS = [
@@ -49,23 +52,42 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its packed ids, without added special tokens.
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.BinaryArray]:
+    """A function from texts to their packed ids, without added special tokens. A null text has none.
 
-    If the tokenizer's own steps show that it encodes each word alone, the ids of words are remembered, which is
-    many times faster and gives the same result.
+    If the tokenizer's own steps show that it encodes each word alone, each distinct word is encoded once, and the
+    letters of a plain one go straight to the vocabulary. That gives the same ids many times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_wordwise(json.loads(definition)):
-        return lambda text: _encode(tokenizer, text)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    merge = tokenizer.model.tokenize
 
+    def encode_text(text: str) -> bytes:
+        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    @lru_cache(_REMEMBERED_WORDS)
+    def encode_letters(letters: str) -> bytes:
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return pack_ids([token.id for token in merge(spelled)])
+
+    def encode_by_word(texts: pa.Array) -> pa.BinaryArray:
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        distinct, is_plain = coded.dictionary, pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _CLOSING_MARKS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LATIN_LETTERS), distinct)
+        ids = pc.binary_join_element_wise(_each_once(encode_letters, letters), _each_once(encode_text, rests), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    if _is_wordwise(json.loads(definition)):
+        return encode_by_word
+    return lambda texts: _each_once(encode_text, texts.fill_null(""))
+
+
+def _each_once(encode: Callable[[str], bytes], texts: pa.Array) -> pa.BinaryArray:
+    coded = texts.dictionary_encode()
+    return pa.array(list(map(encode, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary()).take(coded.indices)
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -76,27 +98,3 @@ def _is_wordwise(definition: dict) -> bool:
         and all(re.fullmatch(r"<\S+>", token["content"]) for token in added)
         and not definition["model"].get("dropout")
     )
-
-
-class _WordIds(dict):
-    """Packed ids by word, computed when first asked for and forgotten when there are too many."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        longest_kept = _MAX_REMEMBERED_BYTES
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif (letters := plain[1].lower().encode()) == word:
-            spelled = plain[1] if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-        else:
-            ids, longest_kept = self[letters] + self[plain[2].encode()], _SHORT_WORD_BYTES
-        if len(word) <= longest_kept:
-            if len(self) >= _MAX_REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids

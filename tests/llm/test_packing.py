@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,7 +26,7 @@ def test_remembering_words_changes_no_id(name):
     draw = random.Random(0)
     texts = ["<|ENDOFTEXT|>", *("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000))]
     encode = text_encoder(read_tokenizer(name))
-    assert [encode(text.encode()) for text in texts] == list(map(pack_ids, plain_ids(texts, name)))
+    assert encode(pa.array(texts)).to_pylist() == list(map(pack_ids, plain_ids(texts, name)))
 
 
 def test_the_pieces_tile_documents_and_sequences_without_a_shuffle(spark, tiny_dir):
