@@ -7,7 +7,7 @@ segment, or on one but for a single token. The join goes through four steps:
    of a corpus, and spares it the much larger one-deletion index.
 2. Probing. The others, each distinct set once, index their subsets and one-deletion neighbourhoods. Each spends
    its H + 1 steps on the shortest inverted lists, and so avoids boilerplate.
-3. Verifying. Lists are pooled under the first set that probes them, and intersected exactly in tiles of bounded
+3. Verifying. Probed lists are pooled under their first member, and intersected exactly in tiles of bounded
    size. A tile reports a spanning forest, never its pairs.
 4. Finishing. Where a pool took several tiles, its sets outside the largest component are held against all of it.
    A large group of near copies thus costs linear time, and only its stragglers cost more.
@@ -124,10 +124,12 @@ def _pools(sets: DataFrame, scheme: SegmentScheme, keep: Keep) -> DataFrame:
     )
     listed = keep(entries.join(lengths, "signature"))
     probes = keep(_cheapest_probes(listed))
-    leaders = keep(probes.groupBy(*_LIST).agg(F.min("node").alias("leader")))
     # A set that gets by without probing any list has no partner, so nobody needs to find it.
     findable = listed.select(*probes.columns).join(probes.select("node").distinct(), "node", "semi")
     in_lists = probes.withColumn("probes", F.lit(True)).unionByName(findable.withColumn("probes", F.lit(False)))
+    # The lists of a group of copies have many different probers, but few different first members.
+    lists = in_lists.groupBy(*_LIST).agg(F.min("node").alias("leader"), F.max("probes").alias("is_probed"))
+    leaders = keep(lists.where("is_probed").drop("is_probed"))
     return keep(in_lists.join(leaders, _LIST).groupBy("leader", "node", "weight").agg(F.max("probes").alias("probes")))
 
 
