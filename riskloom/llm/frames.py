@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,10 @@ from riskloom.workspace import staged
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark removes a query's shuffle files as soon as it ends. This suits writing a table."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @contextmanager
@@ -22,8 +25,13 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
     Such a table survives the loss of executors, so the shuffle files behind it are dropped at once. It also lets
     adaptive execution split the hot keys of a join, which it cannot do when one side is an unwritten aggregate.
     """
-    with ExitStack() as tables, session_settings(spark, _DROP_FINISHED_SHUFFLES):
-        yield lambda rows: tables.enter_context(staged(rows, label))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with dropping_shuffles(spark):
+            return tables.enter_context(staged(rows, label))
+
+    with ExitStack() as tables:
+        yield keep
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

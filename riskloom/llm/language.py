@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from riskloom.functions.draws import uniform
 from riskloom.llm.frames import spare_name, working_tables
@@ -111,7 +113,8 @@ def train_language_model(
     spark = labelled.sparkSession
     with working_tables(spark, "language") as keep:
         sample = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)), docs_per_language)
-        examples = keep(sample.mapInArrow(_examples, "lang string, draw double, excerpt int, features array<float>"))
+        schema = StructType.fromDDL("lang string, draw double, excerpt int").add("features", VectorUDT())
+        examples = keep(sample.mapInArrow(_examples, schema))
         counts = dict(examples.groupBy("lang").count().collect())
         family_of = {language: name for name, members in families.items() for language in members}
         learned = {}
@@ -157,7 +160,7 @@ def _fit(examples: DataFrame, counts: Mapping[str, int], sides: Sides) -> tuple[
         .select(
             is_first.cast("double").alias("label"),
             F.when(is_first, second / first).otherwise(1.0).alias("weight"),
-            array_to_vector("features").alias("features"),
+            "features",
         )
     )
     machine = LinearSVC(maxIter=30, regParam=1e-4, tol=1e-4, standardization=False, weightCol="weight").fit(rows)
@@ -169,13 +172,19 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _words(batch["text"])
         for length in (0, *_EXCERPT_WORDS):
             parts = [words[len(words) // 2 :][:length] for words in texts] if length else texts
-            features = pa.array([_features(words) for words in parts], pa.list_(pa.float32()))
+            features = pa.array([_sparse(_features(words)) for words in parts], to_arrow_type(VectorUDT.sqlType()))
             excerpt = np.full(len(texts), length, np.int32)
             yield pa.record_batch(
                 {"lang": batch["lang"], "draw": batch["draw"], "excerpt": excerpt, "features": features}
             )
 
 
+def _sparse(features: np.ndarray) -> dict:
+    """The stored form of MLlib's sparse vectors."""
+    indices = np.flatnonzero(features).astype(np.int32)
+    return {"type": 0, "size": len(features), "indices": indices, "values": features[indices].astype(float)}
+
+
 def _words(texts: pa.Array) -> list[list[bytes]]:
     return [text.translate(LOWER_ALPHANUMERIC).split() for text in utf8_texts(pc.utf8_lower(texts))]
 
