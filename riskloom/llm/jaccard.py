@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import component_of, connected_components, smallest_reachable
 from riskloom.llm.frames import Keep, spare_name, working_tables
-from riskloom.llm.repeats import is_repeated, sightings
+from riskloom.llm.repeats import in_repeatable_order, is_repeated, sightings
 from riskloom.llm.shingles import SegmentScheme, ShingleSets
 from riskloom.llm.text import slices_of, text_slices
 from riskloom.workspace import stage
@@ -57,7 +57,7 @@ def jaccard_components(
         raise ValueError("A shingle needs at least one word, and the threshold must be from 0.01 to 1.")
     scheme = SegmentScheme(Fraction(threshold).limit_denominator(10_000))
     with working_tables(docs.sparkSession, "jaccard") as keep:
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        texts = in_repeatable_order(docs.select(F.col("doc_id").cast("bigint"), "text"), keep)
         described = keep(_described(texts, scheme, shingle_words, keep))
         suspects = described.where(F.col("set_digest").isNotNull())
         nodes = keep(suspects.groupBy("set_digest").agg(F.min("row").alias("node")))

@@ -3,14 +3,19 @@
 A task first settles the repeats within each slice of its texts, and only one occurrence per slice travels under
 the fingerprint itself. A slice has tens of thousands of fingerprints, so even one that is in every document makes
 up a tiny share of the shuffle, and no key is hot.
+
+Where an occurrence travels thus depends on its slice. A task that is run again after the loss of an executor must
+cut the same slices, or occurrences would fall between the readers of its first output and those of its second.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.frames import Keep
+
 _SETTLED_PER_KEY = 128
 
 
@@ -22,6 +27,11 @@ class Sightings(NamedTuple):
     is_witness: np.ndarray
 
 
+def in_repeatable_order(texts: DataFrame, keep: Keep) -> DataFrame:
+    """Rows that every attempt of a task reads in the same order. A scan does; what a shuffle feeds is stored first."""
+    return keep(texts) if "Exchange" in texts._jdf.queryExecution().executedPlan().toString() else texts
+
+
 def sightings(fingerprints: np.ndarray) -> Sightings:
     """Settle the repeats among one slice's fingerprints. Further occurrences get keys that merely spread them."""
     order = np.argsort(fingerprints)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.frames import dropping_shuffles
-from riskloom.llm.repeats import is_repeated, sightings
+from riskloom.llm.frames import dropping_shuffles, working_tables
+from riskloom.llm.repeats import in_repeatable_order, is_repeated, sightings
 from riskloom.llm.text import AS_WRITTEN, Words, text_slices
 from riskloom.sources.tables import quoted
 from riskloom.workspace import stage
@@ -54,8 +54,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     others = [name for name in docs.columns if name.lower() not in added.names]
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text", F.struct(*map(quoted, others)).alias("rest"))
 
-    with dropping_shuffles(docs.sparkSession):
-        anchors = rows.drop("rest").mapInArrow(cover.anchors, "key bigint, settled boolean, doc bigint, place int")
+    with dropping_shuffles(docs.sparkSession), working_tables(docs.sparkSession, "passages") as keep:
+        texts = in_repeatable_order(rows.drop("rest"), keep)
+        anchors = texts.mapInArrow(cover.anchors, "key bigint, settled boolean, doc bigint, place int")
         shared = stage(_places_per_doc(anchors.withColumn("wanted", is_repeated("key")), "anchors"), "anchors")
 
     # Both uses of `anchored` read the same columns, so that they share one exchange of the texts.
