@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.frames import working_tables
 from riskloom.llm.text import or_empty
-from riskloom.llm.warc_format import Archive, Record, encode_record, message
+from riskloom.llm.warc_format import DAMAGED, Archive, Record, encode_record, message
 from riskloom.plans.skew import task_count
 from riskloom.sources.files import COMMIT_MARKER, Folder
 
@@ -39,6 +39,7 @@ _RECORDS = pa.schema(
     {
         "path": pa.string(),
         "offset": pa.int64(),
+        "stored_bytes": pa.int64(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to": pa.string(),
@@ -83,19 +84,21 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, com
     return written
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, report_damage: bool = False) -> DataFrame:
     """Read the `*.warc.gz` files at `path` in ranges of `split_bytes`, without any index.
 
     A task looks for the gzip magic in its range, tries each candidate by decoding it, and owns the records that begin
-    inside. Returns `path`, `offset`, `record_type`, `record_id`, `refers_to`, `url`, `date`, `content_type`,
-    `payload_bytes`, `payload_digest` (hexadecimal SHA-1) and `payload`. A revisit has no payload, and size and digest
-    as its headers declare them; otherwise both come from the bytes read. Missing headers are null. An empty folder
-    gives no rows, and a damaged file an error that names the place.
+    inside. Returns `path`, `offset`, `stored_bytes`, `record_type`, `record_id`, `refers_to`, `url`, `date`,
+    `content_type`, `payload_bytes`, `payload_digest` (hexadecimal SHA-1) and `payload`. A revisit has no payload, and
+    size and digest as its headers declare them; otherwise both come from the bytes read. Missing headers are null.
+
+    An empty folder gives no rows. A damaged or cut-off file is an error that names the place. With `report_damage`,
+    each unreadable stretch is instead one row of the type `damaged`, without a payload, and reading goes on after it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes)))
     ranges = files.select("path", "length", starts.alias("start")).repartition(task_count(spark))
-    return ranges.mapInArrow(partial(_read_ranges, split_bytes), from_arrow_schema(_RECORDS))
+    return ranges.mapInArrow(partial(_read_ranges, split_bytes, report_damage), from_arrow_schema(_RECORDS))
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -142,13 +145,13 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
     return encode_record(headers, message("HTTP/1.1 200 OK", http, b"" if is_revisit else page["payload"]), level)
 
 
-def _read_ranges(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(split_bytes: int, report_damage: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         files, name = _locate(part["path"])
         rows, held = [], 0
         with io.BufferedReader(files.open_input_file(name), _BUFFER_BYTES) as file:
             archive = Archive(file, part["length"], part["path"])
-            for record in archive.records_starting_in(part["start"], part["start"] + split_bytes):
+            for record in archive.records_starting_in(part["start"], part["start"] + split_bytes, report_damage):
                 rows.append(_record_row(part["path"], record))
                 held += len(record.block) + record.end - record.offset
                 if held >= _BATCH_BYTES:
@@ -163,11 +166,14 @@ def _record_row(path: str, record: Record) -> dict:
         declared = http.get("content-length", "")
         payload, size = None, int(declared) if declared.isdecimal() else None
         digest = _hexadecimal(headers.get("warc-payload-digest", ""))
+    elif headers.get("warc-type") == DAMAGED:
+        payload = size = digest = None
     else:
         size, digest = len(payload), hashlib.sha1(payload, usedforsecurity=False).hexdigest()
     return {
         "path": path,
         "offset": record.offset,
+        "stored_bytes": record.end - record.offset,
         "record_type": headers.get("warc-type"),
         "record_id": headers.get("warc-record-id"),
         "refers_to": headers.get("warc-refers-to"),

@@ -5,6 +5,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+DAMAGED = "damaged"
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _BLANK_LINE = b"\r\n\r\n"
@@ -47,26 +49,25 @@ class Archive:
     def __init__(self, file: BinaryIO, length: int, name: str):
         self._file, self._length, self._name = file, length, name
 
-    def records_starting_in(self, start: int, end: int) -> Iterator[Record]:
+    def records_starting_in(self, start: int, end: int, report_damage: bool = False) -> Iterator[Record]:
         """Read the records that begin in the range, to their ends wherever those lie.
 
-        The reader also makes sure that the next range will accept the place where it stops. So every record is read
-        exactly once, or a reader raises: damage is never passed over in silence.
+        The reader stops only at a place that a later range will accept, so it also takes the few records just before
+        damage. Every record is thus read exactly once. Damage raises, or with `report_damage` becomes one record of
+        the type `DAMAGED` that reaches to where intact records resume. It is never passed over in silence.
         """
-        end = min(end, self._length)
-        offset = self._first_record(start, end) if start else 0
+        offset = self._first_record(start, min(end, self._length)) if start else 0
         if offset is None:
             return
-        horizon = None
-        while offset < (horizon or self._length):
+        while offset < self._length and (offset < end or not self._begins_chain(offset)):
             record = self._decode(offset)
             if record is None:
-                raise ValueError(f"{self._name} has no intact gzipped WARC record at byte {offset}.")
-            if offset < end:
-                yield record
+                if not report_damage:
+                    raise ValueError(f"{self._name} has no intact gzipped WARC record at byte {offset}.")
+                resumed = self._first_record(offset + 1, self._length) or self._length
+                record = Record(offset, resumed, {"warc-type": DAMAGED}, b"")
+            yield record
             offset = record.end
-            if offset >= end and horizon is None:
-                horizon = self._horizon(offset)
 
     def _first_record(self, start: int, end: int) -> int | None:
         for base in range(start, end, _SCAN_BYTES):

@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.llm.queries import TABLES
 from riskloom.llm.warc import page_id_of, read_warc, write_warc
-from riskloom.llm.warc_format import Archive, encode_record
+from riskloom.llm.warc_format import DAMAGED, Archive, encode_record
 from riskloom.sources.tables import local_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import records
@@ -45,6 +45,31 @@ def test_damage_anywhere_is_reported(damaged_at):
         blocks_by_ranges(bytes(content), 10_000)
 
 
+@pytest.mark.parametrize("split_bytes", [1500, 10_000, 10**6])
+@pytest.mark.parametrize("damaged", [[0], [14], [99], [3, 4, 70]])
+def test_reported_damage_costs_only_the_damaged_records(damaged, split_bytes):
+    # Some members of a made-up archive are deliberately cut short.
+    blocks = [random.Random(seed).randbytes(2000) for seed in range(100)]
+    members = [archive_of([block], 6) for block in blocks]
+    content = b"".join(member[:900] if number in damaged else member for number, member in enumerate(members))
+    archive = Archive(io.BytesIO(content), len(content), "test")
+    starts = range(0, len(content), split_bytes)
+    found = [record for start in starts for record in archive.records_starting_in(start, start + split_bytes, True)]
+
+    intact = [record.block for record in found if record.headers["warc-type"] != DAMAGED]
+    assert intact == [block for number, block in enumerate(blocks) if number not in damaged]
+    assert [0, *(record.end for record in found)] == [*(record.offset for record in found), len(content)]
+
+
+def test_a_cut_off_file_gives_its_records_and_a_row_for_the_rest(spark, tmp_path):
+    # A made-up archive, deliberately cut off in its last record.
+    whole = archive_of([b"one", b"two"], 6)
+    (tmp_path / "cut.warc.gz").write_bytes(whole + archive_of([b"three"], 6)[:30])
+    rows = records(read_warc(spark, str(tmp_path), split_bytes=50, report_damage=True), "offset")
+    assert [row["payload"] for row in rows] == [b"one", b"two", None]
+    assert (rows[2]["record_type"], rows[2]["offset"], rows[2]["stored_bytes"]) == (DAMAGED, len(whole), 30)
+
+
 def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     long_page, folder = " ".join(prose(1, 50_000)), str(tmp_path / "web archive")
     pages = [
