@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from riskloom.functions.draws import uniform
 from riskloom.llm.frames import spare_name, working_tables
 from riskloom.llm.text import LOWER_ALPHANUMERIC, text_slices, utf8_texts
 from riskloom.session import in_parallel
+from riskloom.sources.files import Folder
 
 UNDETERMINED = "und"
 
@@ -48,6 +49,7 @@ _GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_FACTORS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
 _EXCERPT_WORDS = (3, 12)
 _EXAMPLES_PER_TASK = 6000
+_MODEL_FILE = "language_model.json"
 
 Sides = tuple[tuple[str, ...], tuple[str, ...]]
 
@@ -85,6 +87,24 @@ class LanguageModel:
         columns = {name: F.col(verdict)[name] for name in ("family_pred", "lang_pred", "score")}
         return docs.withColumn(verdict, verdicts("text")).withColumns(columns).drop(verdict)
 
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the model to a folder that doesn't hold one yet."""
+        folder = Folder(spark, model_dir)
+        if folder.exists(_MODEL_FILE):
+            raise FileExistsError(f"{model_dir} already holds a model.")
+        machines = {"sides": self.sides, "weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}
+        folder.write_json(_MODEL_FILE, {"families": self.families, **machines})
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "LanguageModel":
+        saved = Folder(spark, model_dir).read_json(_MODEL_FILE)
+        return cls(
+            {name: tuple(members) for name, members in saved["families"].items()},
+            tuple((tuple(first), tuple(second)) for first, second in saved["sides"]),
+            np.array(saved["weights"], np.float32).reshape(-1, 2**_FEATURE_BITS),
+            np.array(saved["intercepts"]),
+        )
+
     def _decide(self, features: np.ndarray) -> tuple[str, str, float]:
         """Take the family with the widest margin, then the language that wins most duels within it."""
         margins = dict(zip(self.sides, (self.weights @ features + self.intercepts).tolist(), strict=True))
