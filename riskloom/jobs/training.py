@@ -65,11 +65,21 @@ def train_and_select(
     return leaderboard.withColumn("best_threshold", F.when(F.col("is_best"), threshold))
 
 
+def untrained_leaderboard(spark: SparkSession) -> DataFrame:
+    """The leaderboard of a table without rows: nothing is counted, and the ties go to the first model and threshold."""
+    scores = local_table(spark, [], f"model_name string, row_id bigint, {LABEL} int, {SCORE} double")
+    return _leaderboard(scores, list(CLASSIFIERS), 0).withColumn("best_threshold", F.when(F.col("is_best"), 0.0))
+
+
 def tune_logistic(history: DataFrame, model_dir: str) -> DataFrame:
-    """Cross-validate the logistic model's penalty, save the winner refitted on all rows, and return the grid."""
+    """Cross-validate the logistic model's penalty, save the winner refitted on all rows, and return the grid.
+
+    Without complete labelled rows the grid has no areas, and no model is saved.
+    """
     labelled = complete_rows(history, [LABEL, *PAYMENT_FEATURES])
     results = cross_validate(labelled)
-    refit_best(labelled, results).save(history.sparkSession, f"{model_dir}/model", "overwrite")
+    if not labelled.isEmpty():
+        refit_best(labelled, results).save(history.sparkSession, f"{model_dir}/model", "overwrite")
     return results
 
 

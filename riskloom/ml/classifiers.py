@@ -46,6 +46,10 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _DECISION_FILE = "decision.json"
 
 
+class NoLabelledRows(ValueError):
+    """A feature table has no complete labelled row, so there is nothing to train on or to score."""
+
+
 @dataclass(frozen=True)
 class Examples:
     """Weighted, labelled feature vectors with their scaling, to which any number of models can be fitted."""
@@ -121,6 +125,8 @@ class TrainingSet:
             "row_id", LABEL, *features, counts.row_weight().alias(WEIGHT), is_test_row().alias("is_test")
         )
         rows = checkpoint(spread_for_training(marked, counts.total))
+        if rows.isEmpty():
+            raise NoLabelledRows("The feature table has no complete labelled rows.")
         return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features, is_stored=True))
 
     def held_out_scores(self, models: Mapping[str, PipelineModel]) -> DataFrame:

@@ -27,7 +27,7 @@ from riskloom.operators.sampling import (
     with_class_weights,
 )
 from riskloom.policy import DECISION_THRESHOLD
-from riskloom.schema import LABEL, PAYMENT_FEATURES, WEIGHT
+from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE, WEIGHT
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
 from riskloom.workspace import checkpoint, stage
@@ -76,7 +76,10 @@ def refit_best(labelled: DataFrame, results: DataFrame) -> LinearModel:
 
 
 def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
-    """Train one model per way of handling rare fraud, and judge them all on the same untouched test side."""
+    """Train one model per way of handling rare fraud, and judge them all on the same untouched test side.
+
+    Without rows nothing is trained, and every strategy has counts of zero and no ROC area.
+    """
     spark = labelled.sparkSession
     rows = stage(stratified_split(labelled.select("row_id", LABEL, *PAYMENT_FEATURES)), "sides")
     row_count = rows.count()
@@ -94,8 +97,11 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
         # Undersampling leaves nothing of a side without fraud, from which no strategy can learn anyway.
         return Examples.of(prepared if size else train, PAYMENT_FEATURES).fit_logistic(), size
 
-    models, sizes = zip(*in_parallel(spark, [partial(fit, strategy) for strategy in strategies]), strict=True)
-    scores = score_with_each(test, dict(zip(strategies, models, strict=True)), "strategy")
+    if row_count:
+        models, sizes = zip(*in_parallel(spark, [partial(fit, strategy) for strategy in strategies]), strict=True)
+        scores = score_with_each(test, dict(zip(strategies, models, strict=True)), "strategy")
+    else:
+        sizes, scores = [0] * len(strategies), local_table(spark, [], f"strategy string, {LABEL} int, {SCORE} double")
     trained = local_table(
         spark,
         [(strategy, row_count, size) for strategy, size in zip(strategies, sizes, strict=True)],

@@ -1,9 +1,13 @@
-"""Preparing labelled rows, and training, choosing and updating models."""
+"""Preparing labelled rows, and training, choosing and updating models.
+
+A history without complete labelled rows gives no scores, and reports in which nothing is counted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import training
 from riskloom.jobs.features import build_training_matrix, split_history
+from riskloom.ml.classifiers import NoLabelledRows
 from riskloom.ml.linear import PLAIN, load_model
 from riskloom.ml.online import update_daily
 from riskloom.ml.registry import ModelRegistry
@@ -11,7 +15,7 @@ from riskloom.ml.selection import compare_imbalance_strategies
 from riskloom.operators import drift, sampling
 from riskloom.queries.inputs import BASELINE_END, HISTORY_START, feature_table
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE
-from riskloom.sources.tables import publish, read_scores, read_table, table_path
+from riskloom.sources.tables import local_table, publish, read_scores, read_table, table_path
 from riskloom.workspace import new_folder
 
 
@@ -56,7 +60,10 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test results of the three classifiers, with the best one and its cheapest threshold."""
     folder = new_folder(spark, "training")
     publish(feature_table(spark, data_dir), folder, "features")
-    return training.train_and_select(spark, f"{folder}/features", f"{folder}/best", f"{folder}/report")
+    try:
+        return training.train_and_select(spark, f"{folder}/features", f"{folder}/best", f"{folder}/report")
+    except NoLabelledRows:
+        return training.untrained_leaderboard(spark)
 
 
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +102,7 @@ def _registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
 
 
 def _train(spark: SparkSession, data_dir: str, classifier: str) -> DataFrame:
-    return training.train_classifier(feature_table(spark, data_dir), classifier, new_folder(spark, "model"))
+    try:
+        return training.train_classifier(feature_table(spark, data_dir), classifier, new_folder(spark, "model"))
+    except NoLabelledRows:
+        return local_table(spark, [], f"row_id bigint, {LABEL} int, is_test boolean, {SCORE} double, prediction int")

@@ -24,6 +24,12 @@ from tests.support import assert_same_rows, files_below, frame, history_frame, r
 LABELLED = [LABEL, *PAYMENT_FEATURES]
 
 
+@pytest.fixture
+def empty_dir(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "card_history").limit(0).write.parquet(table_path(tmp_path, "card_history"))
+    return str(tmp_path)
+
+
 @pytest.mark.parametrize(
     "query", [training.train_logistic_regression, training.train_random_forest, training.train_boosted_trees]
 )
@@ -69,6 +75,26 @@ def test_training_without_rows_is_refused(spark, awkward_dir):
         Examples.of(read_table(spark, awkward_dir, "card_history").limit(0), PAYMENT_FEATURES)
 
 
+def test_an_empty_history_has_no_scores(spark, empty_dir):
+    scored = training.train_boosted_trees(spark, empty_dir)
+    assert (scored.count(), scored.columns) == (0, ["row_id", LABEL, "is_test", SCORE, "prediction"])
+
+
+def test_an_empty_history_leaves_the_first_model_on_top(spark, empty_dir):
+    leaderboard = frame(training.model_training_job(spark, empty_dir), "model_name").loc[list(CLASSIFIERS)]
+    assert not leaderboard[["n_rows", "n_test", "total_cost"]].any(axis=None)
+    assert leaderboard["is_best"].tolist() == [True, False, False]
+    assert leaderboard["best_threshold"].dropna().to_dict() == {LOGISTIC: 0.0}
+
+
+@pytest.mark.parametrize(
+    ("query", "area", "candidates"),
+    [(training.cross_validated_tuning, "mean_auc", 9), (training.imbalance_strategy_comparison, "roc_auc", 4)],
+)
+def test_an_empty_history_lists_every_candidate_without_an_area(spark, empty_dir, query, area, candidates):
+    assert query(spark, empty_dir).select("n_rows", area).collect() == [(0, None)] * candidates
+
+
 def test_the_training_matrix_reports_its_weights_and_scaling(spark, awkward_dir, tmp_path):
     build_training_matrix(read_table(spark, awkward_dir, "card_history"), tmp_path)
     report = json.loads((tmp_path / "scaling.json").read_text())
