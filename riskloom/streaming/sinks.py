@@ -1,17 +1,21 @@
 """Outputs that a retried or restarted batch cannot double."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.session import repeating
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import local_table, read_or_empty
 from riskloom.streaming.feeds import Feed
 
 _BATCH = "batch_id"
+_LOSS_CHECK_SECONDS = 20
 
 
 @dataclass(frozen=True)
@@ -27,11 +31,23 @@ class StreamingTable:
         return cls(query, lambda: read_or_empty(spark, path, schema).select(*schema.names))
 
     def result(self) -> DataFrame:
-        """Wait for the query to end, and read the table."""
-        run_to_end(self.query)
+        """Wait for the query to end, and read the table. A batch whose watermark drops rows is logged as a warning."""
+        with repeating(partial(_warn_of_dropped_rows, self.query, reported=set()), _LOSS_CHECK_SECONDS):
+            run_to_end(self.query)
         return self.read()
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, reported: set[int]) -> None:
+    for progress in query.recentProgress:
+        if progress.batchId not in reported and any(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+            reported.add(progress.batchId)
+            logging.getLogger(__name__).warning(
+                "Batch %s dropped rows behind the watermark %s. The source lags; replay them to count them.",
+                progress.batchId,
+                progress.eventTime.get("watermark"),
+            )
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop the others too."""
     try:

@@ -1,17 +1,19 @@
 """The jobs as a user starts them. The salt and key here are made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from riskloom import queries
 from riskloom.cli import main
 from riskloom.ml.registry import ModelRegistry
-from riskloom.queries import behaviour_sql, streams_sql
+from riskloom.queries import behaviour_sql, serving_sql, streams_sql
+from riskloom.queries.inputs import BASELINE_END, HISTORY_START
 from riskloom.sources.exports import write_history_csv, write_lines
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming.profiles import profile_table
-from tests.support import assert_same_rows, files_below, run_sql
+from tests.support import assert_same_rows, files_below, run_sql, table_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -24,6 +26,10 @@ def entries(folder) -> set[str]:
     return {path.name for path in folder.iterdir() if not path.name.startswith(".")}
 
 
+def live_options(data_dir: str, folder) -> dict[str, object]:
+    return {"replay": table_path(data_dir, "topic_messages"), "progress": folder / "progress", "output": folder / "out"}
+
+
 def test_raw_files_are_explored_and_ingested(spark, awkward_dir, tmp_path):
     raw, report = f"{tmp_path}/raw", tmp_path / "report"
     write_lines(read_table(spark, awkward_dir, "history_lines"), raw)
@@ -73,6 +79,48 @@ def test_a_finished_folder_gets_its_last_hour(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(tiny_dir, streams_sql.SLIDING_WINDOWS))
 
 
+def test_rows_that_a_lagging_file_loses_are_warned_of(spark, tmp_path, caplog):
+    def is_warned_after_a_payment_at(hour: int) -> bool:
+        moment = datetime(2025, 3, 4, hour)
+        payment = {"record_id": hour, "amount": 1.0, "event_time": moment, "received_at": moment}
+        table_of(spark, "card_txns", [payment]).write.mode("append").parquet(f"{tmp_path}/in")
+        run("follow", "percentiles", input=tmp_path / "in", progress=tmp_path, output=tmp_path / "out")
+        return "dropped rows behind the watermark" in caplog.text
+
+    assert [is_warned_after_a_payment_at(hour) for hour in (10, 15, 11)] == [False, False, True]
+
+
+def test_the_detector_keeps_a_screen_current(spark, tiny_dir, tmp_path):
+    model, screen = table_path(tiny_dir, "saved_models"), tmp_path / "screen"
+    run("detect", **live_options(tiny_dir, tmp_path), model=model, screen=screen, console_limit=1)
+    handled = sum(spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("scores", "set_aside"))
+    assert handled == read_table(spark, tiny_dir, "topic_messages").count()
+    assert files_below(screen)
+
+
+def test_quality_is_tracked_from_a_folder_of_reports(spark, tiny_dir, tmp_path, capsys):
+    read_table(spark, tiny_dir, "message_outcomes").write.parquet(f"{tmp_path}/reports")
+    model = table_path(tiny_dir, "saved_models")
+    run("track-quality", **live_options(tiny_dir, tmp_path), model=model, reports=tmp_path / "reports")
+    assert str(max(run_sql(tiny_dir, serving_sql.DAILY_QUALITY)["event_date"].to_pylist())) in capsys.readouterr().out
+
+
+def test_a_profile_model_is_trained_and_served(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "card_txns").write.parquet(f"{tmp_path}/in")
+    run("train-profiles", history=table_path(awkward_dir, "card_history"), model=tmp_path / "model")
+    run("serve-profiles", input=tmp_path / "in", model=tmp_path / "model", progress=tmp_path, output=tmp_path / "out")
+    expected = run_sql(awkward_dir, serving_sql.PROFILE_FEATURES)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/scores").select(expected.column_names), expected)
+
+
+def test_the_registry_that_retraining_keeps_decides_the_topic(spark, tiny_dir, tmp_path):
+    registry = f"{tmp_path}/registry"
+    run("retrain-on-alerts", data=tiny_dir, registry=registry, baseline_end=BASELINE_END, history_start=HISTORY_START)
+    ModelRegistry(spark, registry).promote(1, threshold=0.0, live_from=HISTORY_START)
+    run("decide", **live_options(tiny_dir, tmp_path), registry=registry)
+    assert entries(tmp_path / "out") > {"alerts", "alert_log"}
+
+
 def test_a_promotion_is_rolled_back(spark, tiny_dir, tmp_path, capsys):
     registry = ModelRegistry(spark, str(tmp_path))
     registry.adopt(read_table(spark, tiny_dir, "saved_models"))
