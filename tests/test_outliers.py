@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskloom.ml import outliers
 from riskloom.ml.autoencoder import Autoencoder, train_autoencoder
@@ -65,6 +66,22 @@ def test_the_search_goes_on_until_it_has_the_recall_even_with_a_dense_cluster(sp
     assert_same_rows(graph, nearest_neighbours(points.repartition(3), 12, 5, recall=0.9, block_points=128))
 
 
+def test_many_unclustered_points_take_no_more_passes_than_a_few(spark, monkeypatch):
+    vectors, writes, write = np.random.default_rng(2).normal(size=(2400, 20)), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (writes.append(path), write(self, path)))
+    graph = nearest_neighbours(points_table(spark, vectors), 20, 10, recall=0.9, block_points=64)
+    found = np.stack(frame(graph, "point_id")["distances"])
+    assert len(writes) == 1
+    assert (found <= np.sort(distance_matrix(vectors))[:, [9]] + 1e-9).mean() > 0.89
+
+
+def test_outlier_factors_are_exact_at_a_recall_of_one(spark):
+    vectors = np.random.default_rng(3).standard_cauchy(size=(500, 3))
+    rows = local_table(spark, zip(range(500), *vectors.T.tolist()), "row_id bigint, x double, y double, z double")
+    found = frame(outliers.local_outlier_factors(rows, ["x", "y", "z"], recall=1, block_points=64), "row_id")
+    assert np.allclose(found["lof"], exact_outlier_factors(vectors))
+
+
 def test_outlier_factors_are_close_to_brute_force(spark, any_dir):
     history = history_frame(any_dir, COMPONENTS)
     result = frame(anomalies.local_outlier_factor(spark, any_dir), "row_id")
