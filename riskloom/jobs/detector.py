@@ -29,7 +29,7 @@ from riskloom.streaming.carried import CarryOver, Notes
 from riskloom.streaming.features import with_hourly_features
 from riskloom.streaming.feeds import Feed
 from riskloom.streaming.settling import Intake, Settlement, for_each_settlement, last_settled_batch
-from riskloom.streaming.sinks import read_batches, run_to_end, write_batch
+from riskloom.streaming.sinks import read_batches, run_to_end, stored_batch, write_batch
 from riskloom.workspace import cached
 
 OUTPUTS = ("alerts", "console", "statistics", "scores", "set_aside")
@@ -133,13 +133,15 @@ class Detector:
         return CarryOver(f"{self.output_dir}/open_minutes", _STATISTICS_SCHEMA)
 
     def _write_final(self, model: Model, featured: DataFrame, batch_id: int) -> None:
-        with cached(_decide(model, featured, self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))) as rows:
+        scored = _decide(model, featured, self.threshold).to(StructType.fromDDL(_SCORE_SCHEMA))
+        if is_stored := "scores" in self.outputs:
+            scored = stored_batch(scored, f"{self.output_dir}/scores", batch_id)
+        with nullcontext(scored) if is_stored else cached(scored) as rows:
             # A batch holds whole five-minute panes, so the figures of its minutes are final.
             minutes = minute_statistics(rows).hint("rebalance")
             writes = {
                 "alerts": lambda: self.alert_outputs.deliver(rows.where("is_fraud = 1"), batch_id),
                 "statistics": lambda: write_batch(minutes, f"{self.output_dir}/statistics", batch_id),
-                "scores": lambda: write_batch(rows, f"{self.output_dir}/scores", batch_id),
             }
             in_parallel(rows.sparkSession, [write for name, write in writes.items() if name in self.outputs])
 

@@ -85,6 +85,12 @@ def batch_paths(spark: SparkSession, table_dir: str, batches: range) -> list[str
     return [batch_path(table_dir, batch_id) for batch_id in batches if table.is_committed(f"{_BATCH}={batch_id}")]
 
 
+def stored_batch(rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Write a batch and read it back. Unlike cached rows, these don't send the model that scored them to every task."""
+    write_batch(rows, table_dir, batch_id)
+    return rows.sparkSession.read.schema(rows.schema).parquet(batch_path(table_dir, batch_id))
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str, batches: range | None = None) -> DataFrame:
     """Read some batches of a Parquet table, by default all."""
     if batches is None:

@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.plans.skew import MIN_GROUP_ROWS_SETTING
 from riskloom.session import build_session, session_settings
+from riskloom.streaming.alerts import AlertOutputs
 from tests import awkward_tables
 
 
@@ -60,6 +61,14 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def alert_sources(monkeypatch):
+    """Instead of delivering alerts, list the files from which they would be read."""
+    paths = []
+    monkeypatch.setattr(AlertOutputs, "deliver", lambda self, alerts, batch_id: paths.extend(alerts.inputFiles()))
+    return paths
+
+
 @pytest.fixture
 def eager_splitting(spark):
     """Make a key of a few dozen rows count as oversized, so that small tables take the large-scale path."""

@@ -36,6 +36,13 @@ def test_all_outputs_are_complete_after_a_crash(spark, awkward_dir, tmp_path, ca
     assert sum(announced) == detector.alerts().count()
 
 
+def test_alerts_are_made_from_the_stored_scores_without_the_model(spark, awkward_dir, tmp_path, alert_sources):
+    models = table_path(awkward_dir, "saved_models")
+    with topic_replay(spark, awkward_dir) as topic:
+        Detector(spark, models, f"{tmp_path}/progress", tmp_path, ["scores", "alerts"]).run(topic.release(1))
+    assert alert_sources and all(f"{tmp_path}/scores/" in path for path in alert_sources)
+
+
 def test_a_running_detector_accounts_for_every_message_of_a_watched_folder(spark, awkward_dir, tmp_path, capsys):
     start, inbox, status = datetime(1969, 12, 31, 22), tmp_path / "inbox", f"{tmp_path}/status"
     models = table_path(awkward_dir, "saved_models")
