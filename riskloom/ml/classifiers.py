@@ -31,11 +31,15 @@ LOGISTIC_SETTINGS = {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.5}
 FOREST_SETTINGS = {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "subsamplingRate": 0.8}
 BOOSTING_SETTINGS = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8}
 
+# Rows remember their node in each tree instead of walking down from the roots at every level, which gives the same
+# forest. Ten levels are too short a lineage to be worth a checkpoint. Shallow boosted trees gain nothing from this.
+_FOREST_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": -1}
+
 LOGISTIC = "logistic_regression"
 CLASSIFIERS: Mapping[str, Callable[[], Estimator]] = MappingProxyType(
     {
         LOGISTIC: lambda: LogisticRegression(family="binomial", **LOGISTIC_SETTINGS),
-        "random_forest": lambda: RandomForestClassifier(seed=DEFAULT_SEED, **FOREST_SETTINGS),
+        "random_forest": lambda: RandomForestClassifier(seed=DEFAULT_SEED, **FOREST_SETTINGS, **_FOREST_EXECUTION),
         "boosted_trees": lambda: GBTClassifier(seed=DEFAULT_SEED, **BOOSTING_SETTINGS),
     }
 )
