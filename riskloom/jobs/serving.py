@@ -31,7 +31,7 @@ from riskloom.streaming.carried import KeyedTable
 from riskloom.streaming.features import with_training_features
 from riskloom.streaming.feeds import Feed
 from riskloom.streaming.settling import for_each_settlement
-from riskloom.streaming.sinks import StreamingTable, write_batch
+from riskloom.streaming.sinks import StreamingTable, stored_batch, write_batch
 from riskloom.workspace import cached, checkpoint
 
 _MESSAGE_SCORES = (
@@ -61,9 +61,11 @@ def serve_trained_model(
     stamps = {"model_name": F.lit(classifier.name), "threshold": F.lit(classifier.threshold), "scored_at": now()}
 
     def score(featured: DataFrame, batch_id: int) -> None:
-        with cached(featured), cached(classifier.score_all(featured).withColumns(stamps).to(schema)) as scored:
-            write_batch(scored, table_dir, batch_id)
-            message_alerts(output_dir).deliver(scored.where("is_fraud = 1"), batch_id)
+        with cached(featured):
+            # Every task unpacks the whole model, and cached rows keep all their shuffle partitions, however small.
+            scored = classifier.score_all(featured).coalesce(messages.spark.sparkContext.defaultParallelism)
+            stored = stored_batch(scored.withColumns(stamps).to(schema), table_dir, batch_id)
+        message_alerts(output_dir).deliver(stored.where("is_fraud = 1"), batch_id)
 
     parsed, intake = messages.with_rows(parse_messages(messages.rows)), message_intake(f"{output_dir}/set_aside")
     handle = with_training_features("message_id", history_start, progress_dir, score)

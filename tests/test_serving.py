@@ -53,6 +53,15 @@ def test_training_features_on_the_stream_survive_a_crash(spark, awkward_dir, tmp
     assert_same_rows(alerts.select("message_id"), scores.where(F.col(SCORE) >= 0.2).select("message_id"))
 
 
+def test_a_served_models_alerts_are_made_from_its_stored_scores(spark, awkward_dir, tmp_path, alert_sources):
+    model = TrainingSet.of(feature_table(spark, awkward_dir)).examples.fit(CLASSIFIERS[LOGISTIC]().setMaxIter(1))
+    SavedClassifier(model, LOGISTIC).save(spark, f"{tmp_path}/model")
+    locations = (f"{tmp_path}/model", f"{tmp_path}/progress", str(tmp_path))
+    with topic_replay(spark, awkward_dir) as topic:
+        jobs.serve_trained_model(topic.release(1), HISTORY_START, *locations).result()
+    assert alert_sources and all(f"{tmp_path}/scores/" in path for path in alert_sources)
+
+
 def test_the_ensemble_and_each_member_find_the_reported_fraud(spark, data_dir):
     rows = frame(serving.stream_ensemble_job(spark, data_dir), "message_id")
     members = rows[list(MEMBER_SCORES.values())]
