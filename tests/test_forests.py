@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.ml.classifiers import CLASSIFIERS, TrainingSet
+from riskloom.ml.classifiers import CLASSIFIERS, Examples, TrainingSet
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -19,3 +19,10 @@ def test_remembering_each_rows_node_gives_the_same_forest(history):
     assert forest.getCacheNodeIds()
     models = (rows.examples.fit(one) for one in (forest, forest.copy().setCacheNodeIds(False)))
     assert_same_rows(*(rows.held_out_scores({FOREST: model}) for model in models))
+
+
+def test_among_the_standard_candidates_only_the_forest_remembers_nodes(history, monkeypatch):
+    monkeypatch.setattr(Examples, "fit", lambda self, classifier: classifier)
+    candidates = TrainingSet.of(history).examples.fit_all()
+    assert candidates[FOREST].getCacheNodeIds()
+    assert not candidates["boosted_trees"].getCacheNodeIds()
