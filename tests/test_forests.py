@@ -2,7 +2,8 @@
 
 import pytest
 
-from riskloom.ml.classifiers import CLASSIFIERS, Examples, TrainingSet
+from riskloom.jobs.training import train_classifier
+from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -26,3 +27,10 @@ def test_among_the_standard_candidates_only_the_forest_remembers_nodes(history,
     candidates = TrainingSet.of(history).examples.fit_all()
     assert candidates[FOREST].getCacheNodeIds()
     assert not candidates["boosted_trees"].getCacheNodeIds()
+
+
+def test_the_saved_forest_is_whole_and_was_grown_from_remembered_nodes(spark, history, tmp_path):
+    train_classifier(history, FOREST, str(tmp_path))
+    forest = SavedClassifier.load(spark, str(tmp_path)).model.stages[-1]
+    assert (len(forest.treeWeights), forest.getMaxDepth(), forest.getSubsamplingRate()) == (100, 10, 0.8)
+    assert forest.getCacheNodeIds()
