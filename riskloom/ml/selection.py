@@ -3,19 +3,18 @@
 `labelled` rows have a `row_id`, and non-null `fraud_class` and `PAYMENT_FEATURES`.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
 from statistics import mean
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples, spread_for_training
+from riskloom.ml.classifiers import CLASSIFIERS, LOGISTIC, Examples
 from riskloom.ml.linear import PLAIN, LinearModel, Term, probabilities, score_with_each
 from riskloom.operators.evaluation import confusion, mark_best, ranking_metrics, roc_areas
 from riskloom.operators.sampling import (
@@ -30,11 +29,16 @@ from riskloom.policy import DECISION_THRESHOLD
 from riskloom.schema import LABEL, PAYMENT_FEATURES, SCORE, WEIGHT
 from riskloom.session import in_parallel
 from riskloom.sources.tables import local_table
-from riskloom.workspace import checkpoint, stage
+from riskloom.workspace import cached, checkpoint, stage
 
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
 
+# A pass of the solver is so cheap that scheduling many small tasks would take longer than their work.
+_ROWS_PER_TASK = 400_000
+_FEWEST_TASKS = 4
+_TASKS_PER_CORE = 3
+
 
 def judge_candidates(candidates: DataFrame, scores: DataFrame, key: str) -> DataFrame:
     """Add the confusion matrix, cost and ranking metrics of its `scores` to each row of `candidates`."""
@@ -113,28 +117,28 @@ def compare_imbalance_strategies(labelled: DataFrame) -> DataFrame:
 def _held_out_areas(
     labelled: DataFrame, counts: ClassCounts, settings: Sequence[tuple[float, float]], folds: int
 ) -> list[tuple[float, ...]]:
-    """Return, per setting, each fold's ROC area under the model that was trained on the other folds.
+    """Return, per setting, each fold's exact ROC area under the model that was trained on the other folds.
 
-    The validator reports only means of binned areas, so the exact area of each fold is taken from its models.
+    One pass over a fold scores it for all settings. `CrossValidator` would sort it once for each.
     """
+    spark = labelled.sparkSession
     dealt = stratified_folds(labelled.select("row_id", LABEL, *PAYMENT_FEATURES), folds)
-    rows = checkpoint(spread_for_training(dealt, counts.total))
-    regression = CLASSIFIERS[LOGISTIC]().setParams(labelCol=LABEL, weightCol=WEIGHT)
-    validator = CrossValidator(
-        estimator=regression,
-        estimatorParamMaps=[{regression.regParam: penalty, regression.elasticNetParam: l1} for penalty, l1 in settings],
-        evaluator=BinaryClassificationEvaluator(labelCol=LABEL),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(settings),
-        collectSubModels=True,
-    )
-    examples = rows.withColumns({WEIGHT: counts.row_weight(), "features": array_to_vector(F.array(*PAYMENT_FEATURES))})
-    scored_folds = [
-        rows.where(F.col("fold") == fold).select(LABEL, probabilities(list(map(_as_numbers, models))).alias("scores"))
-        for fold, models in enumerate(validator.fit(examples.drop(*PAYMENT_FEATURES)).subModels)
-    ]
-    by_fold = in_parallel(rows.sparkSession, [partial(roc_areas, fold, len(settings)) for fold in scored_folds])
+    tasks = max(_FEWEST_TASKS, math.ceil(counts.total / _ROWS_PER_TASK))
+    rows = checkpoint(dealt.repartition(tasks, "row_id").sortWithinPartitions("row_id"))
+    columns = [LABEL, counts.row_weight().alias(WEIGHT), array_to_vector(F.array(*PAYMENT_FEATURES)).alias("features")]
+    # Every running fit caches its own copy of the rows, so only as many run as it takes to keep the cores busy.
+    at_once = 1 + math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks)
+
+    def fit(examples: DataFrame, penalty: float, l1_share: float) -> LinearModel:
+        regression = CLASSIFIERS[LOGISTIC]().setParams(labelCol=LABEL, weightCol=WEIGHT)
+        return _as_numbers(regression.setParams(regParam=penalty, elasticNetParam=l1_share).fit(examples))
+
+    scored_folds = []
+    for fold in range(folds):
+        with cached(rows.where(F.col("fold") != fold).select(*columns)) as examples:
+            models = in_parallel(spark, [partial(fit, examples, *setting) for setting in settings], at_once)
+        scored_folds.append(rows.where(F.col("fold") == fold).select(LABEL, probabilities(models).alias("scores")))
+    by_fold = in_parallel(spark, [partial(roc_areas, fold, len(settings)) for fold in scored_folds])
     return list(zip(*by_fold, strict=True))
 
 
