@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.ml import Estimator, PipelineModel
@@ -61,6 +61,7 @@ class Examples:
     features: tuple[str, ...]
     vectors: DataFrame
     scaler: StandardScalerModel
+    scaled: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], is_stored: bool = False) -> "Examples":
@@ -77,18 +78,23 @@ class Examples:
         vectors = rows.select(*columns) if is_stored else checkpoint(rows.select(*columns))
         if vectors.isEmpty():
             raise ValueError("There are no complete labelled rows to train on.")
-        return cls(tuple(features), vectors, StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors))
+        scaler = StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors)
+        return cls(tuple(features), vectors, scaler, scaler.transform(vectors).drop("unscaled"))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier to the features at unit deviation. The result scores rows with the feature columns."""
-        fitted = classifier.copy({classifier.weightCol: WEIGHT}).fit(self.scaler.transform(self.vectors))
+        fitted = classifier.copy({classifier.weightCol: WEIGHT}).fit(self.scaled)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="unscaled")
         return PipelineModel([assembler, self.scaler, fitted])
 
     def fit_all(self, candidates: Mapping[str, Estimator] | None = None) -> dict[str, PipelineModel]:
-        """Fit several classifiers side by side, by default the three standard ones."""
+        """Fit several classifiers side by side, by default the three standard ones.
+
+        They share one stored copy of the scaled vectors, which each would otherwise build up to three times.
+        """
         candidates = candidates or {name: build() for name, build in CLASSIFIERS.items()}
-        fits = [partial(self.fit, classifier) for classifier in candidates.values()]
+        shared = replace(self, scaled=checkpoint(self.scaled))
+        fits = [partial(shared.fit, classifier) for classifier in candidates.values()]
         return dict(zip(candidates, in_parallel(self.vectors.sparkSession, fits), strict=True))
 
     def fit_logistic(
@@ -134,13 +140,13 @@ class TrainingSet:
         return cls(rows, counts, Examples.of(rows.where("NOT is_test"), features, is_stored=True))
 
     def held_out_scores(self, models: Mapping[str, PipelineModel]) -> DataFrame:
-        """Return every model's score of every test row."""
-        test = self.rows.where("is_test")
-        scores = [
-            score(model, test).select(F.lit(name).alias("model_name"), "row_id", LABEL, SCORE)
-            for name, model in models.items()
-        ]
-        return reduce(DataFrame.union, scores)
+        """Return every model's score of every test row, from one pass in which each task unpacks the models once."""
+        test, columns = self.rows.where("is_test"), [f"_score_{position}" for position in range(len(models))]
+        for column, model in zip(columns, models.values(), strict=True):
+            test = score(model, test).drop("prediction").withColumnRenamed(SCORE, column)
+        by_name = F.map_from_arrays(F.lit(list(models)), F.array(*columns))
+        scores = test.select("row_id", LABEL, F.explode(by_name).alias("model_name", SCORE))
+        return scores.select("model_name", "row_id", LABEL, SCORE)
 
 
 @dataclass(frozen=True)
