@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SECONDS_PER_DAY
-from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet, score
+from riskloom.ml.classifiers import CLASSIFIERS, Examples, SavedClassifier, TrainingSet, score_with_saved
 from riskloom.ml.linear import PLAIN, LinearModel, load_model, score_with_each
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.selection import cross_validate, judge_candidates, refit_best
@@ -30,7 +30,7 @@ def train_classifier(feature_table: DataFrame, name: str, model_dir: str) -> Dat
     spark = feature_table.sparkSession
     training = TrainingSet.of(feature_table)
     SavedClassifier(training.examples.fit(CLASSIFIERS[name]()), name).save(spark, model_dir)
-    scored = score(SavedClassifier.load(spark, model_dir).model, training.rows)
+    scored = score_with_saved(model_dir, training.rows)
     return scored.select("row_id", LABEL, "is_test", SCORE, "prediction")
 
 

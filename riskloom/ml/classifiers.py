@@ -7,13 +7,19 @@ from functools import partial
 from types import MappingProxyType
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskloom.ml.forest import Forest
 from riskloom.ml.linear import PLAIN, LinearModel, Term
 from riskloom.operators.sampling import ClassCounts, is_test_row
 from riskloom.policy import DECISION_THRESHOLD, DEFAULT_SEED
@@ -207,4 +213,18 @@ def features_of(model: PipelineModel) -> list[str]:
 def score(model: PipelineModel, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Add `fraud_probability` and `prediction` to a table or stream whose features are all non-null."""
     scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(SCORE))
+    return _with_prediction(scored, threshold)
+
+
+def score_with_saved(model_dir: str, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Load a `SavedClassifier` and `score` a large table with it. A forest is applied one tree at a time."""
+    spark = rows.sparkSession
+    model = SavedClassifier.load(spark, model_dir).model
+    if not isinstance(model.stages[-1], RandomForestClassificationModel):
+        return score(model, rows, threshold)
+    forest = Forest.read(spark, model, f"{model_dir}/model")
+    return _with_prediction(rows.withColumn(SCORE, forest.probability()), threshold)
+
+
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.withColumn("prediction", (F.col(SCORE) > threshold).cast("int"))
